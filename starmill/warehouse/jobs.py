@@ -1,0 +1,76 @@
+"""Entry points that take a folder of CSV files and the location of a warehouse."""
+
+from __future__ import annotations
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmill.schemas import LAYERS
+from starmill.sources.delivery import read_delivery
+from starmill.sources.tables import new_load_id
+from starmill.warehouse import loads, summaries
+from starmill.warehouse.catalog import Warehouse
+
+
+def run_bronze_load(
+    spark: SparkSession,
+    source_dir: str,
+    location: str,
+    *,
+    prefix: str = "",
+    load_id: str | None = None,
+    allow_missing: bool = False,
+) -> DataFrame:
+    """Load a folder of CSV files into bronze and account for every line of each feed."""
+    warehouse = Warehouse(spark, location, prefix)
+    lines = read_delivery(spark, source_dir)
+    inventory = loads.load_bronze(warehouse, lines, load_id or new_load_id(), allow_missing)
+    return summaries.bronze_summary(warehouse, inventory)
+
+
+def run_silver_load(
+    spark: SparkSession,
+    location: str,
+    as_of: date,
+    load_time: datetime | None = None,
+    *,
+    prefix: str = "",
+    load_id: str | None = None,
+) -> DataFrame:
+    """Clean the stored bronze layer into silver, stamped with ``load_time`` or the clock."""
+    warehouse = Warehouse(spark, location, prefix)
+    load_time = load_time or datetime.now()
+    loads.load_silver(warehouse, as_of, load_time, load_id or new_load_id())
+    return summaries.silver_summary(warehouse, load_time)
+
+
+def run_gold_publish(
+    spark: SparkSession, location: str, as_of: date, *, prefix: str = "", load_id: str | None = None
+) -> DataFrame:
+    """Publish the star schema and both reports from the stored silver layer."""
+    warehouse = Warehouse(spark, location, prefix)
+    loads.publish_gold(warehouse, as_of, load_id or new_load_id())
+    return summaries.object_summary(warehouse, ["gold"])
+
+
+def run_full_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    location: str,
+    as_of: date,
+    load_time: datetime | None = None,
+    *,
+    prefix: str = "",
+    load_id: str | None = None,
+    allow_missing: bool = False,
+) -> DataFrame:
+    """Go from CSV files to star schema, reports and quality checks in one call.
+
+    Give the ``load_id`` of a refresh that stopped to resume it where it left off.
+    """
+    warehouse = Warehouse(spark, location, prefix)
+    lines = read_delivery(spark, source_dir)
+    load_time, load_id = load_time or datetime.now(), load_id or new_load_id()
+    loads.refresh(warehouse, lines, as_of, load_time, load_id, allow_missing)
+    return summaries.object_summary(warehouse, LAYERS)
