@@ -10,6 +10,7 @@ from starmill.functions.numbers import sum_or_zero
 from starmill.operators.quantiles import quantile_scores
 from starmill.operators.sketches import rolling_distinct
 from starmill.operators.staging import materialize
+from starmill.plans.revenue import customer_revenue
 from starmill.plans.star import Star
 
 # Each sketch has 2 to this power of registers, for a standard error of about 1%.
@@ -46,12 +47,15 @@ def cohort_retention(star: Star) -> DataFrame:
     """
     first_month = F.min("order_month").over(Window.partitionBy("customer_key"))
     cells = (
-        dated_purchases(star, "sales_amount")
-        .groupBy("customer_key", month_start("order_date").alias("order_month"))
-        .agg(F.sum("sales_amount").alias("sales"))
+        customer_revenue(star, "customer_key", order_month=month_start("order_date"))
+        .dropna(subset=["customer_key", "order_month"])
         .withColumn("cohort_month", first_month)
-        .groupBy("cohort_month", months_crossed("cohort_month", "order_month").alias("months_since"))
-        .agg(F.count("*").alias("active_customers"), sum_or_zero("sales").alias("total_sales"))
+        .withColumn("months_since", months_crossed("cohort_month", "order_month"))
+        .groupBy("cohort_month", "months_since")
+        .agg(
+            F.count("*").alias("active_customers"),
+            sum_or_zero("total_revenue").alias("total_sales"),
+        )
     )
     # Everybody in a cohort is active in its first month, which is therefore its fullest.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import sum_or_zero
 from starmill.functions.text import match_key
-from starmill.operators.cooccurrence import frequent_pairs
+from starmill.operators.cooccurrence import associated_pairs
 from starmill.operators.history import as_of_join
-from starmill.operators.joins import lookup
 from starmill.operators.ranking import number_rows, top_per_group
-from starmill.operators.staging import materialize
+from starmill.plans.revenue import product_revenue
 from starmill.plans.star import Star
 
 # Revenue classes, each with the percentage of all revenue after which it is full; the rest is C.
@@ -23,11 +22,9 @@ def yearly_performance(star: Star) -> DataFrame:
     product, sales = Window.partitionBy("product_key"), F.col("total_sales")
     prior_year = F.sum(sales).over(product.orderBy("order_year").rangeBetween(-1, -1))
     return (
-        star.sales("product_key", "order_date", "sales_amount")
-        .dropna(subset=["product_key", "order_date"])
-        .groupBy("product_key", F.year("order_date").alias("order_year"))
-        .agg(sum_or_zero("sales_amount").alias("total_sales"))
-        .join(star.products("product_key", "product_name"), "product_key", "left")
+        product_revenue(star, "product_key", "product_name", order_year=F.year("order_date"))
+        .dropna(subset=["product_key", "order_year"])
+        .withColumn("total_sales", F.zeroifnull("total_revenue"))
         .select(
             "product_key",
             "order_year",
@@ -46,9 +43,8 @@ def revenue_pareto(star: Star) -> DataFrame:
     """
     sales, running = F.col("total_sales"), F.col("running_sales")
     totals = (
-        star.sales("product_key", "sales_amount")
-        .groupBy("product_key")
-        .agg(F.sum("sales_amount").alias("total_sales"))
+        product_revenue(star, "product_key")
+        .withColumnRenamed("total_revenue", "total_sales")
         .where(F.col("product_key").isNotNull() & (sales > 0))
     )
     ranked = number_rows(
@@ -129,21 +125,7 @@ def bought_together(star: Star, min_orders: int = 3) -> DataFrame:
 
     Lift is how many times more often the two are ordered together than chance would have it.
     """
-    contents = materialize(
-        star.sales("order_number", "product_key").dropna().distinct().toDF("basket", "item")
-    )
-    order_count = contents.select("basket").distinct().count()
-    orders_per_item = contents.groupBy("item").count()
-    pairs = described = materialize(frequent_pairs(contents, min_orders))
-    for side in "ab":
-        support = orders_per_item.toDF(f"item_{side}", f"orders_{side}")
-        described = lookup(described, support, f"item_{side}", keys_like=pairs)
-    together, first = F.col("baskets").cast("double"), F.col("orders_a").cast("double")
-    return described.select(
-        F.col("item_a").alias("product_key_a"),
-        F.col("item_b").alias("product_key_b"),
-        F.col("baskets").alias("pair_orders"),
-        "orders_a",
-        "orders_b",
-        (together * order_count / (first * F.col("orders_b"))).alias("lift"),
+    lines = star.sales("order_number", "product_key").toDF("basket", "item")
+    return associated_pairs(lines, min_orders).toDF(
+        "product_key_a", "product_key_b", "pair_orders", "orders_a", "orders_b", "lift"
     )

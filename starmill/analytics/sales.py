@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import month_number, month_start
 from starmill.functions.numbers import sum_or_zero
 from starmill.functions.text import match_key
+from starmill.operators.cubes import cube_totals
+from starmill.operators.frames import where_computed
 from starmill.operators.sketches import heavy_hitters
 from starmill.plans.star import Star
 
@@ -50,32 +50,14 @@ def dashboard_totals(star: Star) -> DataFrame:
 
     ``total_level`` adds 4 where the year is totalled over, 2 for the country and 1 for the
     category, which tells a subtotal from an unknown value.
-
-    A cube with two exact distinct counts would copy each line 24 times. Here lines are
-    first reduced to one row per cell and order and one per cell and customer, and only
-    those are rolled up.
     """
-    cell = ["order_year", "country", "category"]
-    member = ["order_number", "customer_key"]
-    lines = star.sales("order_date", "country", "category", *member, "sales_amount").withColumn(
-        "order_year", F.year("order_date")
-    )
-    is_per_customer = F.grouping("order_number") == 1
-    members = lines.groupingSets([[*cell, name] for name in member], *cell, *member).agg(
-        F.when(is_per_customer, F.count("*")).alias("line_count"),
-        F.when(is_per_customer, F.sum("sales_amount")).alias("total_sales"),
-    )
-    subtotals = [[*kept, *member] for size in range(4) for kept in combinations(cell, size)]
-    rolled_up = members.groupingSets(subtotals, *member, *cell).agg(
-        F.grouping_id().cast("int").alias("total_level"),
-        F.sum("line_count").alias("line_count"),
-        F.sum("total_sales").alias("total_sales"),
-    )
-    return rolled_up.groupBy("total_level", *cell).agg(
-        F.sum("line_count").alias("line_count"),
-        sum_or_zero("total_sales").alias("total_sales"),
-        F.count("order_number").alias("total_orders"),
-        F.count("customer_key").alias("total_customers"),
+    columns = ["order_date", "country", "category", "order_number", "customer_key", "sales_amount"]
+    return cube_totals(
+        star.sales(*columns, reread=True).withColumn("order_year", F.year("order_date")),
+        dimensions=("order_year", "country", "category"),
+        sums={"line_count": F.lit(1), "total_sales": F.col("sales_amount")},
+        distinct={"total_orders": "order_number", "total_customers": "customer_key"},
+        level="total_level",
     )
 
 
@@ -85,10 +67,10 @@ def shipping_performance(star: Star) -> DataFrame:
     Lines that lack a date or shipped before they were ordered are left out. The exact
     percentile is read from a count of lines per delay, so no task holds a country's lines.
     """
+    shipments = star.sales("country", "order_date", "shipping_date", "due_date")
     delays = (
-        star.sales("country", "order_date", "shipping_date", "due_date")
+        where_computed(shipments, F.col("shipping_date") >= F.col("order_date"))
         .withColumn("delay", F.datediff("shipping_date", "order_date"))
-        .where(F.col("delay") >= 0)
         .groupBy("country", month_start("order_date").alias("order_month"), "delay")
         .agg(
             F.count("*").alias("lines"),

@@ -57,7 +57,8 @@ def _fit(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
     if points.isEmpty():
         return [[0.0] * len(FEATURES)]
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(vectors)
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row").fit(vectors)
     return sorted(center.tolist() for center in model.clusterCenters())
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmill.functions.dates import months_after, months_crossed
 from starmill.functions.numbers import sum_or_zero
 from starmill.operators.staging import materialize
+from starmill.plans.revenue import product_revenue
 from starmill.plans.star import Star
 
 # Seasons are learned from this many years.
@@ -30,13 +31,9 @@ def category_forecast(star: Star, cutoff: date, months: int = 6) -> DataFrame:
     """
     if cutoff.day != 1 or not 1 <= months <= 12:
         raise ValueError("The cutoff must be the first of a month, and months from 1 to 12.")
-    month, revenue = F.col("month"), F.col("revenue")
-    monthly = materialize(
-        star.sales("category", "order_date", "sales_amount")
-        .dropna(subset="order_date")
-        .groupBy("category", months_crossed(F.lit(cutoff), "order_date").alias("month"))
-        .agg(sum_or_zero("sales_amount").alias("revenue"))
-    )
+    month, revenue = F.col("month"), F.col("total_revenue")
+    from_cutoff = months_crossed(F.lit(cutoff), "order_date")
+    monthly = materialize(product_revenue(star, "category", month=from_cutoff))
     history = monthly.where(month.between(-12 * HISTORY_YEARS, -1))
     company = dict(history.groupBy("month").agg(F.greatest(F.sum(revenue), F.lit(0))).collect())
 

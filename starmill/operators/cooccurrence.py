@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.numbers import sum_or_zero
+from starmill.operators.frames import side_by_side
 from starmill.operators.joins import lookup
 from starmill.operators.ranking import top_per_group
 from starmill.operators.staging import materialize
@@ -12,21 +14,47 @@ from starmill.operators.staging import materialize
 PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = 256) -> DataFrame:
-    """``item_a`` < ``item_b`` and their number of shared ``baskets``, if at least ``min_baskets``.
+def associated_pairs(lines: DataFrame, min_baskets: int, tile_size: int = 256) -> DataFrame:
+    """The pairs of items that at least ``min_baskets`` baskets hold, from ``basket`` and ``item``.
 
-    ``contents`` is a stored table of distinct, non-null ``basket`` and ``item``.
-
-    Items in too few baskets are pruned first. Pairs are then formed only from lists of
-    about ``tile_size`` items and are counted map-side. A bulk basket, one larger than
-    that, could yield far more pairs than the result has, so it is handled by prefix
-    filtering: each item withholds its ``min_baskets - 1`` largest bulk baskets from
-    pairing. A frequent pair still turns up, in the smallest basket that it shares, and
-    its withheld baskets are added by looking them up. No basket or pair is dropped.
+    Returns ``item_a`` < ``item_b``, the ``baskets`` with both, ``baskets_a`` and
+    ``baskets_b`` with each, and ``lift``. Nulls and repeated lines do not count.
     """
-    rare = contents.groupBy("item").count().where(F.col("count") < min_baskets)
+    contents = materialize(lines.select("basket", "item").dropna().distinct())
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    bulk_sizes = materialize(sizes.where(F.col("size") > tile_size))
+    bulk_basket = F.when(F.col("size") > tile_size, F.col("basket")).alias("basket")
+    support, census = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(contents.groupBy("item").count()),
+        lambda: materialize(sizes.groupBy(bulk_basket, "size").count()),
+    )
+    all_baskets = census.agg(sum_or_zero("count")).first()[0]
+    bulk_sizes = census.dropna().drop("count")
+
+    rare = support.where(F.col("count") < min_baskets)
+    pairs = described = materialize(
+        _frequent_pairs(contents, rare, bulk_sizes, min_baskets, tile_size)
+    )
+    for side in "ab":
+        table = support.toDF(f"item_{side}", f"baskets_{side}")
+        described = lookup(described, table, f"item_{side}", keys_like=pairs)
+    together, with_first = F.col("baskets").cast("double"), F.col("baskets_a").cast("double")
+    lift = together * all_baskets / (with_first * F.col("baskets_b"))
+    return described.select(*PAIR, "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def _frequent_pairs(
+    contents: DataFrame, rare: DataFrame, bulk_sizes: DataFrame, min_baskets: int, tile_size: int
+) -> DataFrame:
+    """Count the pairs that reach ``min_baskets``, without listing those of the largest baskets.
+
+    Rare items are pruned first. Pairs are then formed only from lists of about
+    ``tile_size`` items and are counted map-side. A bulk basket, one larger than that,
+    could yield far more pairs than the result has, so it is handled by prefix filtering:
+    each item withholds its ``min_baskets - 1`` largest bulk baskets from pairing. A
+    frequent pair still turns up, in the smallest basket that it shares, and its withheld
+    baskets are added by looking them up. No basket or pair is dropped.
+    """
     pruned = lookup(contents, rare, "item").where(F.col("count").isNull()).drop("count")
     sized = lookup(pruned, bulk_sizes, "basket", keys_like=contents)
 
@@ -106,7 +134,7 @@ def _shared_withheld(candidates: DataFrame, withheld: DataFrame, bulk: DataFrame
     probes = probes.select(*PAIR, F.explode(baskets).alias("basket"))
     members = materialize(bulk.select(_membership("item"), F.lit(True).alias("is_member")))
     for side in PAIR:
-        asked = materialize(probes.select(*PAIR, "basket", _membership(side)))
+        asked = materialize(probes.select(*PAIR, "basket")).select("*", _membership(side))
         probes = lookup(asked, members, "membership").where("is_member")
     return probes
 

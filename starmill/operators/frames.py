@@ -9,7 +9,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on computed columns after computing them once.
+
+    Spark pushes an ordinary filter below the projection, copying a column's whole
+    expression for each mention. With several parsed dates that makes a method too large
+    for the JIT compiler, and the scan ten times slower. A generator stays where it is.
+    """
+    passing = F.explode(F.when(condition, F.array(F.lit(True))))
+    return rows.select("*", passing.alias("_passes")).drop("_passes")
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few known rows, such as a catalog listing, read without Python workers."""
     struct = StructType.fromDDL(schema)
@@ -41,3 +53,8 @@ def concurrently(
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """``concurrently``, for different jobs that take no argument."""
+    return concurrently(spark, lambda job: job(), jobs)

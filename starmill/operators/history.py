@@ -21,13 +21,15 @@ def newest_per_key(rows: DataFrame, key: str, dated_by: str, seen: str | None =
     of rows. As an aggregate this reduces a hot key before the shuffle and runs on streams.
     """
     values = [name for name in rows.columns if name != key]
-    preference = [-F.unix_date(dated_by), *(F.col(name) for name in values if name != dated_by)]
-    nulls_last = F.struct(*(part for value in preference for part in (value.isNull(), value)))
-    aggregates = [F.min_by(F.struct(*values), nulls_last).alias("_newest")]
+    others = (part for name in values if name != dated_by for part in (F.isnull(name), name))
+    ranked = F.struct(F.isnull(dated_by), -F.unix_date(dated_by), *others, dated_by)
     extra = [seen] if seen else []
-    aggregates += [F.count("*").alias(name) for name in extra]
-    newest = rows.where(F.col(key).isNotNull()).groupBy(key).agg(*aggregates)
-    return newest.select(key, "_newest.*", *extra)
+    return (
+        rows.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.min(ranked).alias("_newest"), *(F.count("*").alias(name) for name in extra))
+        .select(key, *(f"_newest.{name}" for name in values), *extra)
+    )
 
 
 def with_next_start(rows: DataFrame, key: Column, start: str, next_start: str) -> DataFrame:

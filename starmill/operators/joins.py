@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import concurrently
+from starmill.operators.frames import side_by_side
 
 # The frequent-items sketch that finds hot keys: how many it reports and how many it tracks.
 # A key that misses the list holds under a thousandth of the rows and is joined as usual.
@@ -16,17 +16,22 @@ _HOT_KEYS_TRACKED = 10_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, keys_like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    keys_like: DataFrame | None = None,
+    even_rows: bool = False,
 ) -> DataFrame:
     """Left-join ``table`` to ``rows`` on the column ``key`` that both have.
 
     ``table`` should scan stored files, so that its size is known. Within the session's
     broadcast threshold it is broadcast and ``rows`` are not shuffled at all. Beyond it
-    both sides are shuffled, with hot keys and null keys salted over all partitions.
-    The result is that of a plain left join either way.
+    both sides are shuffled, with the hot keys of either side, null included, salted over
+    all partitions. The result is that of a plain left join either way.
 
     Hot keys are found in one shuffle-free pass over each side's key column. Pass
-    ``keys_like`` if some DataFrame holds the keys of ``rows`` and is cheaper to scan.
+    ``keys_like`` if some DataFrame holds the keys of ``rows`` and is cheaper to scan, or
+    ``even_rows`` if no key can be hot in ``rows``, as after an aggregation by key.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
@@ -34,24 +39,29 @@ def lookup(
     spark = rows.sparkSession
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = table.where(F.col(key).isNotNull())
-    sides = [rows if keys_like is None else keys_like, table]
-    in_rows, in_table = concurrently(spark, lambda side: hot_keys(side, key, salts), sides)
-
-    is_scattered = F.col(key).isNull() | F.col(key).isin(in_rows)
-    left = rows.withColumn("_row_salt", _salt_where(is_scattered, rows.columns, salts))
-    right = table.withColumn("_row_salt", _every_salt_where(F.col(key).isin(in_rows), salts))
+    in_rows, in_table = side_by_side(
+        spark,
+        lambda: [] if even_rows else hot_keys(rows if keys_like is None else keys_like, key, salts),
+        lambda: hot_keys(table, key, salts),
+    )
+    left, right, on = rows, table, [key]
+    if in_rows:
+        is_hot = _is_among(key, in_rows)
+        left = left.withColumn("_row_salt", _salt_where(is_hot, rows.columns, salts))
+        right = right.withColumn("_row_salt", _every_salt_where(is_hot, salts))
+        on.append("_row_salt")
     if not in_table:
-        return left.join(right, [key, "_row_salt"], "left").drop("_row_salt")
+        return left.join(right, on, "left").drop("_row_salt")
 
-    is_hot_in_table = F.col(key).isNotNull() & F.col(key).isin(in_table)
-    left = left.withColumn("_table_salt", _every_salt_where(is_hot_in_table, salts))
+    is_hot = _is_among(key, in_table)
+    left = left.withColumn("_table_salt", _every_salt_where(is_hot, salts))
     right = right.withColumns(
-        {"_table_salt": _salt_where(is_hot_in_table, table.columns, salts), "_found": F.lit(True)}
+        {"_table_salt": _salt_where(is_hot, table.columns, salts), "_found": F.lit(True)}
     )
     # A key that is hot in the table has matches, so a copy that met an empty salt is surplus.
     return (
-        left.join(right, [key, "_row_salt", "_table_salt"], "left")
-        .where(F.col("_found").isNotNull() | ~is_hot_in_table)
+        left.join(right, [*on, "_table_salt"], "left")
+        .where(F.col("_found").isNotNull() | ~is_hot)
         .drop("_row_salt", "_table_salt", "_found")
     )
 
@@ -63,7 +73,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: str, partitions: int) -> list:
-    """The non-null keys that would each fill a quarter or more of an even partition.
+    """The keys, null included, that would each fill a quarter or more of an even partition.
 
     A key with fewer rows than there are partitions is never hot: copying its matches
     to every partition would cost more than the join itself.
@@ -71,7 +81,7 @@ def hot_keys(rows: DataFrame, key: str, partitions: int) -> list:
     sketch = F.call_function(
         "approx_top_k", F.col(key), F.lit(_HOT_KEYS_REPORTED), F.lit(_HOT_KEYS_TRACKED)
     )
-    total, frequent = rows.where(F.col(key).isNotNull()).agg(F.count("*"), sketch).first()
+    total, frequent = rows.agg(F.count("*"), sketch).first()
     least = max(total / partitions / 4, partitions)
     return [entry["item"] for entry in frequent if entry["count"] >= least]
 
@@ -84,6 +94,11 @@ def salt(columns: Sequence[str], salts: int) -> Column:
     return F.pmod(F.xxhash64(*columns, F.spark_partition_id()), F.lit(salts)).cast("int")
 
 
+def _is_among(key: str, keys: list) -> Column:
+    listed = F.col(key).isin([each for each in keys if each is not None])
+    return F.when(F.col(key).isNull(), None in keys).otherwise(listed)
+
+
 def _salt_where(condition: Column, columns: Sequence[str], salts: int) -> Column:
     return F.when(condition, salt(columns, salts)).otherwise(0)
 

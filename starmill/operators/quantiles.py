@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import int_div
 from starmill.operators.ranking import number_rows
+from starmill.operators.staging import materialize
 
 # Integers are searched in bands of 65,536 consecutive values.
 _BAND_BITS = 16
@@ -21,12 +22,9 @@ def exact_median(rows: DataFrame, key: str, value: str, median: str) -> DataFram
     show which bands hold the middle, and only their values are then walked. However
     many rows or different values a key has, no window sees more than one band.
     """
-    counts = (
-        rows.dropna(subset=[key, value])
-        .groupBy(key, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", F.shiftright(value, _BAND_BITS))
-    )
+    counts = materialize(
+        rows.dropna(subset=[key, value]).groupBy(key, value).agg(F.count("*").alias("_rows"))
+    ).withColumn("_band", F.shiftright(value, _BAND_BITS))
     total = F.col("_total")
     middles = [int_div(total + 1, 2), int_div(total + 2, 2)]
     holds_middle = (F.col("_through") >= middles[0]) & (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmill.functions.dates import months_crossed
 from starmill.functions.numbers import int_avg
 from starmill.operators.frames import union_all
+from starmill.plans.revenue import customer_revenue, product_revenue
 from starmill.plans.star import Star
 
 
@@ -71,50 +72,28 @@ def average_cost_by(star: Star, attribute: str) -> DataFrame:
 
 def revenue_by(star: Star, attribute: str) -> DataFrame:
     """Revenue per value of a product attribute, largest first."""
-    return _product_revenue(star, attribute).orderBy(F.desc("total_revenue"))
+    return product_revenue(star, attribute).orderBy(F.desc("total_revenue"))
 
 
 def top_products(star: Star, count: int = 5) -> DataFrame:
     """The product names with the highest revenue."""
-    revenue = _product_revenue(star, "product_name")
+    revenue = product_revenue(star, "product_name")
     return revenue.orderBy(F.desc("total_revenue"), "product_name").limit(count)
 
 
 def worst_products(star: Star, count: int = 5) -> DataFrame:
     """The sold product names with the lowest revenue. Only the rows kept are numbered."""
     order = ["total_revenue", "product_name"]
-    worst = _product_revenue(star, "product_name").orderBy(*order).limit(count)
+    worst = product_revenue(star, "product_name").orderBy(*order).limit(count)
     rank = F.row_number().over(Window.orderBy(*order))
     return worst.withColumn("rank_products", rank.cast("bigint"))
 
 
 def top_customers(star: Star, count: int = 10) -> DataFrame:
-    """The customers with the highest revenue. Names are fetched for the winners only."""
-    order = [F.desc("total_revenue"), F.asc("customer_key")]
-    winners = _revenue_per(star, "customer_key").orderBy(*order).limit(count)
-    return (
-        star.customers("customer_key", "first_name", "last_name")
-        .join(F.broadcast(winners), "customer_key")
-        .unionByName(winners.where(F.col("customer_key").isNull()), allowMissingColumns=True)
-        .orderBy(*order)
-        .limit(count)
-    )
+    """The customers with the highest revenue; all unknown customers compete as one."""
+    revenue = customer_revenue(star, "customer_key", "first_name", "last_name")
+    return revenue.orderBy(F.desc("total_revenue"), "customer_key").limit(count)
 
 
 def _largest_first(rows: DataFrame, attribute: str, measure: Column, name: str) -> DataFrame:
     return rows.groupBy(attribute).agg(measure.alias(name)).orderBy(F.desc(name))
-
-
-def _revenue_per(star: Star, key: str) -> DataFrame:
-    sales = star.sales(key, "sales_amount")
-    return sales.groupBy(key).agg(F.sum("sales_amount").alias("total_revenue"))
-
-
-def _product_revenue(star: Star, attribute: str) -> DataFrame:
-    """Totals per product come first, so the attribute is joined to products and not to lines."""
-    return (
-        _revenue_per(star, "product_key")
-        .join(star.products("product_key", attribute), "product_key", "left")
-        .groupBy(attribute)
-        .agg(F.sum("total_revenue").alias("total_revenue"))
-    )

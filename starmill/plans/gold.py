@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -134,17 +134,13 @@ PRODUCTS = Dimension(
     compared_as=match_key,
 )
 
-DIMENSIONS = (CUSTOMERS, PRODUCTS)
+# In the order of joining: customers last, so that totals per customer find their rows together.
+DIMENSIONS = (PRODUCTS, CUSTOMERS)
 
 
-def link_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Cleaned order lines under their gold names, with the columns of two linkable dimensions.
-
-    No line is lost: one without a match gets nulls, and one with several is repeated.
-    A line takes the product's current version, whatever its order date. Customers are
-    joined last, so that a total per customer finds its rows already side by side.
-    """
-    lines = sales.select(
+def fact_lines(sales: DataFrame) -> DataFrame:
+    """Cleaned order lines under their gold names, with a join column for each dimension."""
+    return sales.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
@@ -154,16 +150,24 @@ def link_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
         F.col("sls_price").alias("price"),
         *(dimension.line_link() for dimension in DIMENSIONS),
     )
-    with_products = lookup(lines, products, PRODUCTS.link)
-    linked = lookup(with_products, customers, CUSTOMERS.link, keys_like=lines)
-    return linked.drop(CUSTOMERS.link, PRODUCTS.link)
+
+
+def link_lines(lines: DataFrame, linkable: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Join dimension columns to order lines.
+
+    No line is lost: one without a match gets nulls, and one with several is repeated.
+    A line takes the product's current version, whatever its order date.
+    """
+    linked = lines
+    for dimension, table in linkable.items():
+        linked = lookup(linked, table, dimension.link, keys_like=lines).drop(dimension.link)
+    return linked
 
 
 def build_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The sales fact: cleaned order lines with the keys of the two finished dimensions."""
-    linked = link_sales(
-        sales,
-        CUSTOMERS.linkable(customers, CUSTOMERS.key),
-        PRODUCTS.linkable(products, PRODUCTS.key),
-    )
-    return linked.select(*GOLD["fact_sales"])
+    keys = {
+        PRODUCTS: PRODUCTS.linkable(products, PRODUCTS.key),
+        CUSTOMERS: CUSTOMERS.linkable(customers, CUSTOMERS.key),
+    }
+    return link_lines(fact_lines(sales), keys).select(*GOLD["fact_sales"])

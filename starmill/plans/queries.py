@@ -21,7 +21,7 @@ def silver_of(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Layer:
 
 def star_of(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Star:
     """The star schema of a folder of extracts, computed on demand."""
-    return DerivedStar(silver_of(spark, data_dir, as_of))
+    return DerivedStar(spark, silver_of(spark, data_dir, as_of))
 
 
 def silver_crm_cust_info(spark: SparkSession, data_dir: str) -> DataFrame:

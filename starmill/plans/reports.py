@@ -7,6 +7,7 @@ totalled first and the dimension joined afterwards, one row to one row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -37,14 +38,11 @@ def customer_report(star: Star, as_of: date) -> DataFrame:
     Undated lines are left out. ``total_orders`` and ``total_products`` count order
     lines, not distinct values, so ``avg_order_value`` is an average per line.
     """
-    totals = customer_totals(star, as_of)
-    customers = star.customers(
-        "customer_key", "customer_number", "first_name", "last_name", "birthdate"
-    )
+    attributes = ["customer_number", "first_name", "last_name", "birthdate"]
     age = years_crossed("birthdate", F.lit(as_of))
     sales, lifespan = F.col("total_sales"), F.col("lifespan")
     return (
-        totals.join(customers, "customer_key", "left")
+        customer_totals(star, as_of, attributes)
         .withColumns(
             {
                 "customer_name": full_name("first_name", "last_name"),
@@ -59,22 +57,37 @@ def customer_report(star: Star, as_of: date) -> DataFrame:
     )
 
 
-def customer_totals(star: Star, as_of: date) -> DataFrame:
-    """The figures of the customer report that come from the fact alone."""
-    last_order = F.max("order_date")
-    return (
-        star.sales(
-            "customer_key", "product_key", "order_number", "order_date", "sales_amount", "quantity"
+def customer_totals(star: Star, as_of: date, attributes: Sequence[str] = ()) -> DataFrame:
+    """Per customer key, the figures of the customer report that come from dated fact rows."""
+    sums = {
+        "total_orders": F.count("order_number"),
+        "total_sales": F.sum("sales_amount"),
+        "total_quantity": F.sum("quantity"),
+        "total_products": F.count("product_key"),
+    }
+
+    def summarize(lines: DataFrame, customer: str) -> DataFrame:
+        return (
+            lines.dropna(subset="order_date")
+            .groupBy(customer)
+            .agg(
+                *(total.alias(name) for name, total in sums.items()),
+                F.min("order_date").alias("first_order"),
+                F.max("order_date").alias("last_order"),
+            )
         )
-        .where(F.col("order_date").isNotNull())
-        .groupBy("customer_key")
+
+    described_by = ["customer_key", *attributes]
+    columns = ["product_key", "order_number", "order_date", "sales_amount", "quantity"]
+    last_order = F.max("last_order")
+    # Grouping once more brings the lines of all unknown customers into one row.
+    return (
+        star.per_customer(described_by, columns, summarize)
+        .groupBy(*described_by)
         .agg(
-            F.count("order_number").alias("total_orders"),
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            F.count("product_key").alias("total_products"),
+            *(F.sum(name).alias(name) for name in sums),
             last_order.alias("last_order_date"),
-            months_crossed(F.min("order_date"), last_order).alias("lifespan"),
+            months_crossed(F.min("first_order"), last_order).alias("lifespan"),
             months_crossed(last_order, F.lit(as_of)).alias("recency"),
         )
     )

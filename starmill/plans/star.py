@@ -7,16 +7,24 @@ the published gold tables or directly over the silver layer.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmill.operators.frames import concurrently
-from starmill.operators.joins import lookup
+from starmill.operators.frames import side_by_side
+from starmill.operators.joins import fits_broadcast, lookup
 from starmill.operators.staging import materialize
-from starmill.plans.gold import CUSTOMERS, DIMENSIONS, PRODUCTS, Dimension, link_sales
+from starmill.plans.gold import CUSTOMERS, DIMENSIONS, PRODUCTS, Dimension, fact_lines, link_lines
 from starmill.schemas import GOLD, Layer
 
+# Takes fact rows and the name of a column, and aggregates them by that column and perhaps more.
+Summary = Callable[[DataFrame, str], DataFrame]
+
+# How many copies of an order line one row of a repeat count may stand for.
+_COPIES_PER_ROW = 1_000
+
 
 class Star(ABC):
     """Customers, products and sales under one numbering of surrogate keys."""
@@ -29,18 +37,45 @@ class Star(ABC):
         """The product dimension, or the named columns of it."""
         return self._dimension(PRODUCTS, columns or PRODUCTS.columns)
 
-    def sales(self, *columns: str) -> DataFrame:
-        """The sales fact, or one row per fact row with the named fact and dimension columns."""
+    def sales(self, *columns: str, reread: bool = False) -> DataFrame:
+        """The sales fact, or one row per fact row with the named fact and dimension columns.
+
+        Set ``reread`` if the rows will be read several times, so that no shuffle is repeated.
+        """
         columns = columns or tuple(GOLD["fact_sales"])
-        return self._sales_with(columns).select(*columns)
+        rows, joined = self._sales_with(columns)
+        rows = rows.select(*columns)
+        return materialize(rows) if reread and not all(map(fits_broadcast, joined)) else rows
+
+    def per_customer(
+        self, attributes: Sequence[str], columns: Sequence[str], summarize: Summary
+    ) -> DataFrame:
+        """Summarize fact ``columns`` per customer, and only then join the ``attributes``.
+
+        The lines shrink map-side before anything is shuffled, however much one customer
+        buys. Lines without a customer come as one or more groups with null attributes.
+        """
+        return self._summarized(CUSTOMERS, attributes, columns, summarize)
+
+    def per_product(
+        self, attributes: Sequence[str], columns: Sequence[str], summarize: Summary
+    ) -> DataFrame:
+        """As ``per_customer``, for products."""
+        return self._summarized(PRODUCTS, attributes, columns, summarize)
 
     @abstractmethod
     def _dimension(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
         """Exactly these columns of a dimension."""
 
     @abstractmethod
-    def _sales_with(self, columns: Sequence[str]) -> DataFrame:
-        """The fact's rows with at least these columns."""
+    def _sales_with(self, columns: Sequence[str]) -> tuple[DataFrame, list[DataFrame]]:
+        """The fact's rows with at least these columns, and the tables that were joined for it."""
+
+    @abstractmethod
+    def _summarized(
+        self, per: Dimension, attributes: Sequence[str], columns: Sequence[str], summarize: Summary
+    ) -> DataFrame:
+        """The summary of fact columns per row of a dimension, with the row's attributes."""
 
 
 class StoredStar(Star):
@@ -49,17 +84,31 @@ class StoredStar(Star):
     def __init__(self, gold: Layer):
         self._gold = gold
 
-    def _dimension(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
+    def _dimension(self, dimension, columns):
         return self._gold(dimension.table).select(*columns)
 
-    def _sales_with(self, columns: Sequence[str]) -> DataFrame:
-        sales = fact = self._gold("fact_sales")
-        for dimension in DIMENSIONS:
-            wanted = [name for name in dimension.columns[1:] if name in columns]
-            if wanted:
-                attributes = self._dimension(dimension, [dimension.key, *wanted])
-                sales = lookup(sales, attributes, dimension.key, keys_like=fact)
-        return sales
+    def _sales_with(self, columns):
+        tables = {
+            dimension.key: self._keyed(dimension, columns)
+            for dimension in DIMENSIONS
+            if set(columns) & set(dimension.columns) - {dimension.key}
+        }
+        fact = self._gold("fact_sales")
+        sales = fact.select(*(name for name in fact.columns if name in (*columns, *tables)))
+        for key, table in tables.items():
+            sales = lookup(sales, table, key, keys_like=fact)
+        return sales, list(tables.values())
+
+    def _summarized(self, per, attributes, columns, summarize):
+        summary = summarize(self.sales(per.key, *columns), per.key)
+        if list(attributes) == [per.key]:
+            return summary
+        described = summary.join(self._keyed(per, attributes), per.key, "left")
+        return described if per.key in attributes else described.drop(per.key)
+
+    def _keyed(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
+        wanted = [name for name in dimension.columns if name in (dimension.key, *columns)]
+        return self._dimension(dimension, wanted)
 
 
 class DerivedStar(Star):
@@ -69,27 +118,67 @@ class DerivedStar(Star):
     dimension is sorted and numbered, once, only if its surrogate key is asked for.
     """
 
-    def __init__(self, silver: Layer):
+    def __init__(self, spark: SparkSession, silver: Layer):
+        self._spark = spark
         self._silver = silver
         self._numbered: dict[Dimension, DataFrame] = {}
 
-    def _dimension(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
+    def _dimension(self, dimension, columns):
         if dimension not in self._numbered:
             if dimension.key not in columns:
                 return dimension.rows(self._silver).select(*columns)
             self._numbered[dimension] = dimension.build(self._silver)
         return self._numbered[dimension].select(*columns)
 
-    def _sales_with(self, columns: Sequence[str]) -> DataFrame:
-        lines = self._silver("crm_sales_details")
-        customers, products = concurrently(
-            lines.sparkSession, lambda dimension: self._linkable(dimension, columns), DIMENSIONS
+    def _sales_with(self, columns):
+        lines, tables = self._join_inputs(columns)
+        return _link_and_repeat(lines, tables), list(tables.values())
+
+    def _summarized(self, per, attributes, columns, summarize):
+        lines, tables = self._join_inputs([*attributes, *columns])
+        own = tables.pop(per)
+        summary = summarize(_link_and_repeat(lines, tables), per.link)
+        return lookup(summary, own, per.link, even_rows=True).drop(per.link)
+
+    def _join_inputs(self, columns: Sequence[str]) -> tuple[DataFrame, dict[Dimension, DataFrame]]:
+        lines, *tables = side_by_side(
+            self._spark,
+            lambda: fact_lines(self._silver("crm_sales_details")),
+            *(partial(self._linkable, dimension, columns) for dimension in DIMENSIONS),
         )
-        return link_sales(lines, customers, products)
+        unused = (name for name in GOLD["fact_sales"] if name not in columns)
+        return lines.drop(*unused), dict(zip(DIMENSIONS, tables, strict=True))
 
     def _linkable(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
         """The dimension's share of the columns, stored so that its size is known to the join."""
         wanted = [name for name in dimension.columns if name in columns]
         rows = self._dimension(dimension, sorted({dimension.natural_key, *wanted}))
         linkable = dimension.linkable(rows, *wanted)
+        if not wanted:
+            return materialize(_repeat_counts(linkable, dimension))
         return linkable if dimension in self._numbered else materialize(linkable)
+
+
+def _repeat_counts(linkable: DataFrame, dimension: Dimension) -> DataFrame:
+    """The natural keys that occur more than once, and how often.
+
+    A dimension that supplies no column still multiplies the lines of such keys. They are
+    few, so this table can be broadcast long after the dimension has outgrown that.
+    """
+    counts = linkable.dropna().groupBy(dimension.link).count().where(F.col("count") > 1)
+    remaining = F.explode(F.sequence("count", F.lit(1), F.lit(-_COPIES_PER_ROW)))
+    return counts.withColumn("remaining", remaining).select(
+        dimension.link, F.least("remaining", F.lit(_COPIES_PER_ROW)).alias(_copies(dimension))
+    )
+
+
+def _link_and_repeat(lines: DataFrame, tables: dict[Dimension, DataFrame]) -> DataFrame:
+    linked = link_lines(lines, tables)
+    for copies in set(map(_copies, tables)) & set(linked.columns):
+        linked = linked.withColumn(copies, F.explode_outer(F.sequence(F.lit(1), copies)))
+        linked = linked.drop(copies)
+    return linked
+
+
+def _copies(dimension: Dimension) -> str:
+    return f"{dimension.link}_copies"

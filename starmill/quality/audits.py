@@ -172,7 +172,7 @@ def price_outliers(star: Star, factor: int = 5) -> DataFrame:
     product's other lines can expose it.
     """
     price, median = F.col("price"), F.col("median_price")
-    lines = star.sales("order_number", "product_key", "order_date", "price").where(
+    lines = star.sales("order_number", "product_key", "order_date", "price", reread=True).where(
         F.col("product_key").isNotNull() & (price > 0)
     )
     medians = materialize(exact_median(lines, "product_key", "price", "median_price"))

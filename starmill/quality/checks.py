@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from operator import and_, or_
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.text import has_leading_space, match_key
-from starmill.operators.frames import union_all
+from starmill.operators.frames import union_all, where_computed
 from starmill.operators.joins import lookup
 from starmill.plans.star import Star
 from starmill.schemas import Layer
@@ -48,9 +47,9 @@ def invalid_primary_keys(rows: DataFrame, key: str) -> DataFrame:
     return counts.where(F.col(key).isNull() | (F.col("duplicate_count") > 1))
 
 
-def padded_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows in which any of the columns starts with a space. Trailing ones do no harm."""
-    return rows.where(reduce(or_, map(has_leading_space, columns)))
+def padded_rows(layer: Layer, table: str) -> DataFrame:
+    """A table's rows in which a watched column starts with a space. Trailing ones do no harm."""
+    return layer(table).where(reduce(or_, map(has_leading_space, UNPADDED_COLUMNS[table])))
 
 
 def padded_values(layer: Layer) -> DataFrame:
@@ -59,7 +58,7 @@ def padded_values(layer: Layer) -> DataFrame:
         layer(table).unpivot([], columns, "column_name", "found_value")
         for table, columns in UNPADDED_COLUMNS.items()
     )
-    return _count_values(padded_rows(values, ["found_value"]))
+    return _count_values(values.where(has_leading_space("found_value")))
 
 
 def distinct_values(silver: Layer, column: str) -> DataFrame:
@@ -85,7 +84,7 @@ def invalid_costs(products: DataFrame) -> DataFrame:
 
 def out_of_order(rows: DataFrame, first: str, *later: str) -> DataFrame:
     """The rows in which one of the ``later`` dates comes before ``first``. Nulls pass."""
-    return rows.where(reduce(or_, (F.col(name) < F.col(first) for name in later)))
+    return where_computed(rows, reduce(or_, (F.col(name) < F.col(first) for name in later)))
 
 
 def invalid_due_dates(raw_sales: DataFrame) -> DataFrame:
@@ -115,11 +114,10 @@ def implausible_birthdates(demographics: DataFrame, as_of: date) -> DataFrame:
 
 def repeated_dimension_keys(star: Star) -> DataFrame:
     """Repeated surrogate keys, and repeated natural keys, which multiply sales in the fact."""
+    products = star.products("product_key", "product_number")
     keys = [
         star.customers("customer_key", "customer_id"),
-        star.products("product_key", "product_number").withColumn(
-            "product_number", match_key("product_number")
-        ),
+        products.withColumn("product_number", match_key("product_number")),
     ]
     values = union_all(
         rows.select(*(F.col(name).cast("string") for name in rows.columns)).unpivot(
@@ -140,7 +138,7 @@ def orphan_facts(star: Star) -> DataFrame:
 
     The customer or product number is shown for the side that does match.
     """
-    fact = star.sales()
+    fact = star.sales(reread=True)
     customers = star.customers("customer_key", "customer_number").withColumn("_buyer", F.lit(True))
     products = star.products("product_key", "product_number").withColumn("_item", F.lit(True))
     with_products = lookup(fact, products, "product_key")

@@ -54,11 +54,51 @@ def dq_stray_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
     return _in_both_layers(spark, data_dir, checks.padded_values)
 
 
+def dq_customer_key_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of each cleaned customer that starts with a space, and so misses the ERP."""
+    return checks.padded_rows(silver_of(spark, data_dir), "crm_cust_info").select("cst_key")
+
+
+def dq_product_name_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name of each cleaned product version that still starts with a space."""
+    return checks.padded_rows(silver_of(spark, data_dir), "crm_prd_info").select("prd_nm")
+
+
+def dq_category_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned categories in which a label still starts with a space."""
+    return checks.padded_rows(silver_of(spark, data_dir), "erp_px_cat_g1v2")
+
+
 def dq_coded_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the five standardized columns, for a person to look over."""
     return checks.coded_values(silver_of(spark, data_dir))
 
 
+def dq_marital_status_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marital statuses that occur after cleaning."""
+    return checks.distinct_values(silver_of(spark, data_dir), "cst_marital_status")
+
+
+def dq_product_line_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product lines that occur after cleaning."""
+    return checks.distinct_values(silver_of(spark, data_dir), "prd_line")
+
+
+def dq_gender_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ERP genders that occur after cleaning."""
+    return checks.distinct_values(silver_of(spark, data_dir), "gen")
+
+
+def dq_country_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries that occur after cleaning, sorted so that stray spellings stand out."""
+    return checks.distinct_values(silver_of(spark, data_dir), "cntry").orderBy("cntry")
+
+
+def dq_maintenance_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The maintenance flags that occur after cleaning."""
+    return checks.distinct_values(silver_of(spark, data_dir), "maintenance")
+
+
 def dq_product_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned product versions whose cost is negative or missing."""
     return checks.invalid_costs(silver_of(spark, data_dir)("crm_prd_info"))

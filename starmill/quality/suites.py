@@ -23,22 +23,18 @@ from starmill.sources.tables import StoredTable
 def silver_violations(bronze: Layer, silver: Layer, as_of: date) -> dict[str, DataFrame]:
     """By name, the eleven checks that pass when they find nothing."""
     products, sales = silver("crm_prd_info"), silver("crm_sales_details")
-
-    def padded(table: str) -> DataFrame:
-        return checks.padded_rows(silver(table), checks.UNPADDED_COLUMNS[table])
-
     return {
         "customer_pk": checks.invalid_primary_keys(silver("crm_cust_info"), "cst_id"),
-        "customer_key_spaces": padded("crm_cust_info"),
+        "customer_key_spaces": checks.padded_rows(silver, "crm_cust_info"),
         "product_pk": checks.invalid_primary_keys(products, "prd_id"),
-        "product_name_spaces": padded("crm_prd_info"),
+        "product_name_spaces": checks.padded_rows(silver, "crm_prd_info"),
         "product_cost": checks.invalid_costs(products),
         "product_date_order": checks.out_of_order(products, "prd_start_dt", "prd_end_dt"),
         "raw_due_date": checks.invalid_due_dates(bronze("crm_sales_details")),
         "sales_date_order": checks.out_of_order(sales, "sls_order_dt", "sls_ship_dt", "sls_due_dt"),
         "sales_consistency": checks.inconsistent_amounts(sales),
         "birthdate_range": checks.implausible_birthdates(silver("erp_cust_az12"), as_of),
-        "category_spaces": padded("erp_px_cat_g1v2"),
+        "category_spaces": checks.padded_rows(silver, "erp_px_cat_g1v2"),
     }
 
 

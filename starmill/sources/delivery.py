@@ -9,15 +9,14 @@ line of which file a bad record stood.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.staging import materialize
-from starmill.schemas import BRONZE, DELIVERY_LINES, Columns
+from starmill.schemas import BRONZE, DELIVERY_LINES
 from starmill.sources.folders import Folder
+from starmill.sources.formats import line_pattern
 
 # The files of each feed, such as cust_info.csv or cust_info_00002.csv, in any case.
 FEED_FILES = {
@@ -29,16 +28,6 @@ FEED_FILES = {
     "erp_px_cat_g1v2": "PX_CAT_G1V2",
 }
 
-# How a non-empty field of each type must be written. Casting then checks range and calendar.
-_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-FIELD_FORMATS = {
-    "string": "[^,]++",
-    "int": "-?[0-9]++",
-    "bigint": "-?[0-9]++",
-    "date": _DATE,
-    "timestamp_ntz": _DATE + "(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?",
-}
-
 # The table of file splits is broadcast up to this many rows, about 250 TB of CSV text.
 _MAX_BROADCAST_SPLITS = 2_000_000
 
@@ -79,21 +68,28 @@ def feed_rows(lines: DataFrame, feed: str, keep: Iterable[str] = ()) -> DataFram
 
     Nothing is cleaned: an empty field is null and all other text stays as it is.
     """
+    line = F.col("line_text")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     typed = (
-        _field(position).try_cast(data_type).alias(name)
+        F.nullif(F.get("fields", position), F.lit("")).try_cast(data_type).alias(name)
         for position, (name, data_type) in enumerate(BRONZE[feed].items())
     )
-    return _split(lines, [feed]).where(_defect(BRONZE[feed]).isNull()).select(*keep, *typed)
+    is_loaded = (F.col("feed") == feed) & ~_is_skipped() & line.rlike(line_pattern(BRONZE[feed]))
+    return lines.where(is_loaded).withColumn("fields", F.split(text, ",")).select(*keep, *typed)
 
 
 def rejected_lines(lines: DataFrame, feeds: Iterable[str] = tuple(BRONZE)) -> DataFrame:
     """The lines that cannot be loaded, with the reason ``field_count`` or ``bad_value``."""
-    feeds = list(feeds)
-    reason = F.coalesce(*(F.when(F.col("feed") == feed, _defect(BRONZE[feed])) for feed in feeds))
-    return (
-        _split(lines, feeds)
-        .select("file_name", "line_no", "feed", reason.alias("reason"), "line_text")
-        .where(F.col("reason").isNotNull())
+    feeds, line = list(feeds), F.col("line_text")
+    is_valid = expected_fields = F.lit(None)
+    for feed in feeds:
+        is_feed, columns = F.col("feed") == feed, BRONZE[feed]
+        is_valid = F.when(is_feed, line.rlike(line_pattern(columns))).otherwise(is_valid)
+        expected_fields = F.when(is_feed, len(columns)).otherwise(expected_fields)
+    has_all_fields = F.size(F.split(line, ",")) == expected_fields
+    reason = F.when(has_all_fields, "bad_value").otherwise("field_count")
+    return lines.where(F.col("feed").isin(feeds) & ~_is_skipped() & ~is_valid).select(
+        "file_name", "line_no", "feed", reason.alias("reason"), line
     )
 
 
@@ -113,32 +109,6 @@ def _is_skipped() -> Column:
     return (F.col("line_no") == 1) | F.col("line_text").isin("", "\r")
 
 
-def _split(lines: DataFrame, feeds: list[str]) -> DataFrame:
-    """The feeds' data lines, with their text less one carriage return and their fields."""
-    line = F.col("line_text")
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    # A one-row generator, so that the line is split once and not again for each field's test.
-    parts = F.inline(F.array(F.struct(text.alias("_text"), F.split(text, ",").alias("_fields"))))
-    return lines.where(F.col("feed").isin(feeds) & ~_is_skipped()).select("*", parts)
-
-
-def _field(position: int) -> Column:
-    return F.nullif(F.get("_fields", position), F.lit(""))
-
-
-def _defect(columns: Columns) -> Column:
-    """Why a split line does not fit the columns, or null if it does."""
-    types = list(columns.values())
-    layout = ",".join(f"(?:{FIELD_FORMATS[data_type]})?" for data_type in types)
-    casts = (
-        _field(position).isNull() | _field(position).try_cast(data_type).isNotNull()
-        for position, data_type in enumerate(types)
-        if data_type != "string"
-    )
-    is_valid = reduce(and_, casts, F.col("_text").rlike(rf"\A{layout}\z"))
-    return F.when(F.size("_fields") != len(types), "field_count").when(~is_valid, "bad_value")
-
-
 def _feed_of(file_name: Column) -> Column:
     return F.coalesce(
         *(

@@ -21,5 +21,10 @@ def delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, DELIVERY_TABLE, DELIVERY_LINES)
 
 
+def extract_path(data_dir: str, name: str) -> str:
+    """Where a table of the folder lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, columns: Columns) -> DataFrame:
-    return spark.read.schema(ddl(columns)).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(columns)).parquet(extract_path(data_dir, name))

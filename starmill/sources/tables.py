@@ -45,6 +45,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns):
         self.spark = spark
+        self.path = path
         self.columns = columns
         self._folder = Folder(spark, path)
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.operators.frames import concurrently
+from starmill.operators.frames import side_by_side
 from starmill.operators.staging import materialize, scratch_folder
 from starmill.plans.queries import star_of
 from starmill.schemas import BRONZE, DELIVERY_LINES
@@ -27,8 +27,9 @@ def stream_sales_files(spark: SparkSession, data_dir: str, batches: int = BATCHE
 def stream_fact_sales(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The sales fact, built up as order lines arrive."""
     star = star_of(spark, data_dir)
-    inputs = [lambda: _sales(spark, data_dir, batches), star.customers, star.products]
-    sales, customers, products = concurrently(spark, lambda prepare: prepare(), inputs)
+    sales, customers, products = side_by_side(
+        spark, lambda: _sales(spark, data_dir, batches), star.customers, star.products
+    )
     return jobs.maintain_fact(sales, customers, products, scratch_folder(spark)).finish()
 
 
@@ -36,8 +37,11 @@ def stream_daily_category_revenue(
     spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """Daily revenue per product category, kept current as order lines arrive, late ones too."""
-    products = materialize(star_of(spark, data_dir).products("product_number", "category"))
-    sales = _sales(spark, data_dir, batches)
+    sales, products = side_by_side(
+        spark,
+        lambda: _sales(spark, data_dir, batches),
+        lambda: materialize(star_of(spark, data_dir).products("product_number", "category")),
+    )
     return jobs.maintain_daily_revenue(sales, products, scratch_folder(spark)).finish()
 
 

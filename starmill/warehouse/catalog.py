@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.catalog import Table
 
 from starmill.operators.frames import concurrently, literal_rows
+from starmill.plans.star import Star, StoredStar
 from starmill.schemas import AUDIT, LAYERS, Layer, ddl
 from starmill.sources.folders import Folder
 from starmill.sources.tables import StoredTable, new_load_id
@@ -45,6 +47,10 @@ class Warehouse:
         """The catalog's tables of one layer."""
         return partial(self.table, layer)
 
+    def star(self) -> Star:
+        """The published star schema, for analyses to run on."""
+        return StoredStar(self.layer("gold"))
+
     def sql_name(self, layer: str, name: str) -> str:
         """The name by which SQL finds a table."""
         return f"{self.prefix}{layer}.`{name}`"
@@ -65,6 +71,13 @@ class Warehouse:
         paths = self._gold_paths() if layer == "gold" else self._latest_paths(layer, names)
         concurrently(self.spark, lambda name: self._point(layer, name, paths[name]), paths)
 
+    def mount_bronze(self, name: str, path: str) -> None:
+        """Serve a bronze table from typed Parquet files that lie elsewhere, without a copy.
+
+        This lasts until the table is next loaded or the warehouse is next opened.
+        """
+        self._point("bronze", name, Folder(self.spark, path).qualified())
+
     def is_complete(self, layer: str) -> bool:
         """Whether one and the same load wrote every table of the layer."""
         loads = {self.stored(layer, name).last_load() for name in LAYERS[layer]}
@@ -125,7 +138,7 @@ class Warehouse:
         database, path = f"{self.prefix}{layer}", f"{self.location}/{layer}"
         if not self.spark.catalog.databaseExists(database):
             self.spark.sql(f"CREATE DATABASE {database} LOCATION :path", args={"path": path})
-        elif self.spark.catalog.getDatabase(database).locationUri != path:
+        elif unquote(self.spark.catalog.getDatabase(database).locationUri) != path:
             raise WarehouseError(f"Database {database} lies elsewhere; choose another prefix.")
 
     def _create_tables(self) -> None:

@@ -38,7 +38,7 @@ def run_silver_load(
     prefix: str = "",
     load_id: str | None = None,
 ) -> DataFrame:
-    """Clean the stored bronze layer into silver, stamped with ``load_time`` or the clock."""
+    """Clean the stored bronze layer into silver, stamped with the load time, by default now."""
     warehouse = Warehouse(spark, location, prefix)
     load_time = load_time or datetime.now()
     loads.load_silver(warehouse, as_of, load_time, load_id or new_load_id())
@@ -54,6 +54,11 @@ def run_gold_publish(
     return summaries.object_summary(warehouse, ["gold"])
 
 
+def run_checks(spark: SparkSession, location: str, as_of: date, *, prefix: str = "") -> DataFrame:
+    """Run the silver and gold quality checks, keeping what they find in the audit area."""
+    return loads.check_layers(Warehouse(spark, location, prefix), as_of, new_load_id())
+
+
 def run_full_refresh(
     spark: SparkSession,
     source_dir: str,

@@ -9,11 +9,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import concurrently
+from starmill.operators.frames import concurrently, side_by_side, union_all
 from starmill.plans.gold import CUSTOMERS, PRODUCTS, build_fact
 from starmill.plans.reports import customer_report, product_report
 from starmill.plans.silver import clean_layer
@@ -48,11 +49,11 @@ def load_bronze(
     if missing:
         log.warning("The delivery has no lines for %s, which will be left empty.", missing)
 
-    jobs = [
+    side_by_side(
+        warehouse.spark,
         lambda: store_bronze(warehouse, lambda feed: feed_rows(lines, feed), load_id),
         lambda: warehouse.store("audit", "rejected_lines", lambda: rejected_lines(lines), load_id),
-    ]
-    concurrently(warehouse.spark, lambda job: job(), jobs)
+    )
     return inventory
 
 
@@ -112,27 +113,23 @@ def publish_gold(warehouse: Warehouse, as_of: date, load_id: str) -> None:
     warehouse.publish("gold")
 
 
-def check_silver(warehouse: Warehouse, as_of: date, load_id: str) -> DataFrame:
-    """Run the silver checks on the stored layers; keep their findings and their outcome."""
+def check_layers(warehouse: Warehouse, as_of: date, load_id: str) -> DataFrame:
+    """Run the silver and gold checks; keep their findings and outcomes and return the latter."""
+    if not warehouse.is_complete("gold"):
+        raise WarehouseError("Gold has not been published in full; publish it before checking.")
     bronze, silver = warehouse.layer("bronze"), warehouse.layer("silver")
-    findings = warehouse.stored("audit", "silver_findings")
-
-    def outcome() -> DataFrame:
-        return suites.run_silver_suite(bronze, silver, as_of, findings, load_id)
-
-    warehouse.store("audit", "silver_checks", outcome, load_id)
-    return warehouse.stored("audit", "silver_checks").read()
-
-
-def check_gold(warehouse: Warehouse, load_id: str) -> DataFrame:
-    """Run the gold checks on the published star; keep their findings and their outcome."""
-    findings = warehouse.stored("audit", "gold_findings")
+    suite_of = {
+        "silver": partial(suites.run_silver_suite, bronze, silver, as_of),
+        "gold": partial(suites.run_gold_suite, warehouse.star()),
+    }
 
-    def outcome() -> DataFrame:
-        return suites.run_gold_suite(StoredStar(warehouse.layer("gold")), findings, load_id)
+    def check(layer: str) -> DataFrame:
+        findings, outcome = warehouse.stored("audit", f"{layer}_findings"), f"{layer}_checks"
+        warehouse.store("audit", outcome, lambda: suite_of[layer](findings, load_id), load_id)
+        rows = warehouse.stored("audit", outcome).read()
+        return rows.select(F.lit(layer).alias("layer"), "check_name", "findings", "status")
 
-    warehouse.store("audit", "gold_checks", outcome, load_id)
-    return warehouse.stored("audit", "gold_checks").read()
+    return union_all(concurrently(warehouse.spark, check, suite_of))
 
 
 def refresh(
@@ -156,11 +153,7 @@ def refresh(
     if "gold" in due:
         publish_gold(warehouse, as_of, load_id)
     if "checks" in due:
-        checks = [
-            lambda: check_silver(warehouse, as_of, load_id),
-            lambda: check_gold(warehouse, load_id),
-        ]
-        concurrently(warehouse.spark, lambda check: check(), checks)
+        check_layers(warehouse, as_of, load_id)
 
 
 def _replace_tables(

@@ -15,7 +15,7 @@ from starmill.defaults import AS_OF, LOAD_TIME
 from starmill.operators.staging import scratch_folder
 from starmill.schemas import BRONZE, LAYERS
 from starmill.sources.delivery import feed_rows, rejected_lines
-from starmill.sources.extracts import delivery_lines, raw_tables
+from starmill.sources.extracts import delivery_lines, extract_path, raw_tables
 from starmill.sources.tables import StoredTable, new_load_id
 from starmill.warehouse import loads, summaries
 from starmill.warehouse.catalog import Warehouse
@@ -58,7 +58,7 @@ def bronze_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds the raw tables; each table's rows before and after."""
-    warehouse = _with_bronze(spark, data_dir)
+    warehouse = _with_bronze(spark, data_dir, copy=True)
     before = summaries.row_counts(warehouse, ["bronze", "silver"], "rows_before")
     warehouse.reset()
     after = summaries.row_counts(warehouse, ["bronze", "silver"], "rows_after")
@@ -107,7 +107,7 @@ def warehouse_refresh_restart(
 ) -> DataFrame:
     """A recovery drill: stop a refresh midway, resume it and return the customer report."""
     lines, load_id = delivery_lines(spark, data_dir), new_load_id()
-    stopped = warehouse_of(spark, data_dir, as_of)
+    stopped = warehouse_of(spark, data_dir, as_of, copy_bronze=True)
     loads.refresh(
         stopped, lines, as_of, LOAD_TIME, load_id, allow_missing=True, stop_after=stop_after
     )
@@ -126,17 +126,23 @@ def eda_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_of(spark, data_dir).list_columns()
 
 
-def warehouse_of(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Warehouse:
-    """A trial warehouse with all three layers built from the folder's raw tables."""
-    warehouse, load_id = _with_bronze(spark, data_dir), new_load_id()
+def warehouse_of(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, copy_bronze: bool = False
+) -> Warehouse:
+    """A trial warehouse with silver and gold built from the folder's raw tables as its bronze."""
+    warehouse, load_id = _with_bronze(spark, data_dir, copy_bronze), new_load_id()
     loads.load_silver(warehouse, as_of, LOAD_TIME, load_id)
     loads.publish_gold(warehouse, as_of, load_id)
     return warehouse
 
 
-def _with_bronze(spark: SparkSession, data_dir: str) -> Warehouse:
+def _with_bronze(spark: SparkSession, data_dir: str, copy: bool = False) -> Warehouse:
     warehouse = _trial_warehouse(spark)
-    loads.store_bronze(warehouse, raw_tables(spark, data_dir), new_load_id())
+    if copy:
+        loads.store_bronze(warehouse, raw_tables(spark, data_dir), new_load_id())
+    else:
+        for name in BRONZE:
+            warehouse.mount_bronze(name, extract_path(data_dir, name))
     return warehouse
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -43,6 +44,17 @@ def write_extracts(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def write_csv_files(folder: Path, lines: Sequence[tuple]) -> str:
+    """Write the lines of a delivery as the CSV files that they came from."""
+    texts = defaultdict(list)
+    for file_name, _, _, text in sorted(lines):
+        texts[folder / file_name].append(text + "\n")
+    for path, its_lines in texts.items():
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("".join(its_lines).encode())
+    return str(folder)
+
+
 def raw_frame(spark: SparkSession, table: str, rows: Sequence[tuple]) -> DataFrame:
     """Rows of one of the extracts as a DataFrame."""
     return literal_rows(spark, rows, ddl(EXTRACT_COLUMNS[table]))
@@ -146,7 +158,7 @@ def _as_lines(tables: dict[str, list[tuple]], random: Random) -> list[tuple]:
     lines = []
     for feed, rows in tables.items():
         for part in (1, 2):
-            texts = ["﻿" + ",".join(BRONZE[feed]).upper(), "", " "]
+            texts = ["\ufeff" + ",".join(BRONZE[feed]).upper(), "", " "]
             for row in rows[part - 1 :: 2]:
                 fields = ["" if value is None else str(value) for value in row]
                 if random.random() < 0.3:
