@@ -9,11 +9,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill import jobs
 from starmill.operators.frames import literal_rows
 from starmill.registry import ready_made_queries
 from starmill.session import build_session
 from starmill.sources.tables import new_load_id
-from starmill.warehouse import jobs
+from starmill.streaming.jobs import ingest_sales_files
 from starmill.warehouse.catalog import Warehouse, WarehouseError
 
 log = logging.getLogger("starmill")
@@ -27,6 +28,14 @@ def init(spark: SparkSession, location: str, *, prefix: str, reset: bool) -> Dat
     return warehouse.list_tables()
 
 
+def ingest_sales(
+    spark: SparkSession, source_dir: str, job_dir: str, *, interval: str | None
+) -> DataFrame:
+    """Validate, clean and append each sales CSV file that lands in a folder, exactly once."""
+    lines = ingest_sales_files(spark, source_dir, job_dir, interval).finish()
+    return lines.groupBy("file_name").count()
+
+
 def sql(spark: SparkSession, location: str, statement: str, *, prefix: str) -> DataFrame:
     """Run SQL on the warehouse's tables, such as gold.report_customers."""
     Warehouse(spark, location, prefix)
@@ -60,6 +69,8 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
         jobs.run_full_refresh,
         "source_dir location --prefix --load-id --as-of --allow-missing",
     ),
+    "merge": (jobs.run_incremental_refresh, "source_dir location --prefix --load-id --as-of"),
+    "ingest-sales": (ingest_sales, "source_dir job_dir --interval"),
     "sql": (sql, "location statement --prefix"),
     "superseded": (superseded, "location --prefix"),
     "query": (query, "name data_dir"),
@@ -73,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
         "source_dir": {"help": "folder with the delivery's CSV files"},
         "location": {"help": "folder of the warehouse"},
         "data_dir": {"help": "folder with one <table>.parquet per source table"},
+        "job_dir": {"help": "folder for the job's tables and progress"},
         "statement": {"help": "a Spark SQL statement"},
         "name": {"choices": list(ready_made_queries()), "metavar": "name", "help": "see: queries"},
         "--prefix": {"default": "", "help": "put before bronze, silver and gold in the catalog"},
@@ -80,8 +92,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--load-id": {"default": new_load_id(), "help": "give that of a stopped run to resume it"},
         "--allow-missing": {"action": "store_true", "help": "empty the tables of absent feeds"},
         "--reset": {"action": "store_true", "help": "first drop everything in the warehouse"},
+        "--interval": {"help": "keep running and look this often, such as '1 minute'"},
         "--master": {"help": "Spark master, if spark-submit does not set one"},
-        "--output": {"help": "write the result as Parquet to this new folder instead of showing it"},
+        "--output": {"help": "write the result as Parquet to this new folder"},
         "--rows": {"type": int, "default": 200, "help": "how many rows to show"},
     }
     parser = argparse.ArgumentParser(prog="starmill", description=__doc__)

@@ -3,12 +3,14 @@
 Beside each package's code lies a ``sql`` folder with one DuckDB statement per result.
 The statements are written for clarity, not scale: they document the rules and are what
 the tests compare the Spark jobs with. A line ``-- uses: a, b`` names the other results
-that a statement reads; all other tables are the extracts. ``delivered_<result>`` is a
-result computed from the CSV delivery in place of the six raw tables.
+that a statement reads; all other tables are the extracts. Two prefixes run a result on
+other input: ``delivered_`` on the CSV delivery alone, and ``merged_`` on the cleaned
+tables after that delivery has been merged into them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
@@ -16,19 +18,26 @@ from pathlib import Path
 from starmill.schemas import BRONZE
 
 _USES = "-- uses:"
-_DELIVERED = "delivered_"
 
+# For each prefix, the tables and results that are replaced, and by what.
+_STAND_INS = {
+    "delivered": {table: f"bronze_{table}" for table in BRONZE},
+    "merged": {f"silver_{table}": f"{table}_after_merge" for table in BRONZE},
+}
 
-def sql_definition(name: str) -> str:
-    """One self-contained DuckDB statement for a result, over the extracts."""
+
+def sql_definition(name: str, given: Collection[str] = ()) -> str:
+    """One DuckDB statement for a result, which needs only the extracts and what is ``given``."""
     statements, pending = {}, [name]
     while pending:
         current = pending.pop()
-        statements[current] = _statement(current)
-        pending += [used for used in _uses(statements[current]) if used not in statements]
+        if current not in statements and current not in given:
+            statements[current] = _statement(current)
+            pending += _uses(statements[current])
     order = TopologicalSorter({step: _uses(text) for step, text in statements.items()})
-    steps = (f"{step} AS (\n{_body(statements[step])}\n)" for step in order.static_order())
-    return "WITH " + ", ".join(steps) + f"\nSELECT * FROM {name}"
+    steps = [step for step in order.static_order() if step in statements]
+    tables = ", ".join(f"{step} AS (\n{_body(statements[step])}\n)" for step in steps)
+    return f"WITH {tables}\nSELECT * FROM {name}"
 
 
 def defined_names() -> list[str]:
@@ -42,12 +51,13 @@ def _files() -> dict[str, Path]:
 
 
 def _statement(name: str) -> str:
-    if not name.startswith(_DELIVERED):
+    prefix, _, result = name.partition("_")
+    if prefix not in _STAND_INS:
         return _files()[name].read_text(encoding="utf-8")
-    feeds = ", ".join(f"bronze_{table}" for table in BRONZE)
-    stand_ins = ", ".join(f"{table} AS (FROM bronze_{table})" for table in BRONZE)
-    result = sql_definition(name.removeprefix(_DELIVERED))
-    return f"{_USES} {feeds}\nWITH {stand_ins}\nSELECT * FROM ({result})"
+    stand_ins = _STAND_INS[prefix]
+    tables = ", ".join(f"{table} AS (FROM {stand_in})" for table, stand_in in stand_ins.items())
+    statement = f"WITH {tables}\nSELECT * FROM ({sql_definition(result, given=stand_ins)})"
+    return f"{_USES} {', '.join(stand_ins.values())}\n{statement}"
 
 
 def _uses(statement: str) -> list[str]:

@@ -7,6 +7,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The days in each month of a common year, by month number.
+_DAYS_IN_MONTH = "array(0, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)"
+
 
 def date_from_int(number: Column) -> Column:
     """Read an integer as yyyymmdd; null unless it has eight digits and names a real day.
@@ -17,9 +20,13 @@ def date_from_int(number: Column) -> Column:
     year = (number / 10000).cast("int")
     month = (number / 100).cast("int") % 100
     day = number % 100
-    counted = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
-    is_real_month = number.between(10000101, 99991231) & month.between(1, 12)
-    return F.when(is_real_month, F.when(F.dayofmonth(counted) == day, counted))
+
+    def is_february_29(every_years: int) -> Column:
+        return number % (every_years * 10000) == 229
+
+    is_leap_day = is_february_29(4) & (~is_february_29(100) | is_february_29(400))
+    is_in_month = (day > 0) & ((day <= F.get(F.expr(_DAYS_IN_MONTH), month)) | is_leap_day)
+    return F.when(number.between(10000101, 99991231) & is_in_month, F.make_date(year, month, day))
 
 
 def month_start(day: Column | str) -> Column:

@@ -7,7 +7,10 @@ the load that brought it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.text import match_key
@@ -15,35 +18,65 @@ from starmill.operators.joins import lookup
 from starmill.operators.ranking import number_rows
 from starmill.operators.staging import materialize
 from starmill.plans.silver import clean_customers, clean_products, clean_sales
-from starmill.schemas import BRONZE, CLEANED
+from starmill.schemas import BRONZE, CLEANED, ddl
 from starmill.sources.tables import KeyedTable, StoredTable
 
 _LOAD = {"load_id": "string"}
 
 
-class CustomerTable:
+class MergedTable(ABC):
+    """One cleaned source table, loaded once in full and then merged delivery by delivery."""
+
+    def __init__(self, spark: SparkSession, path: str, name: str, key: Column, **extra: str):
+        self.name = name
+        self.table = KeyedTable(spark, path, {**CLEANED[name], **_LOAD, **extra}, key)
+
+    def load(self, raw: DataFrame, load_id: str) -> None:
+        """Start over from a full extract."""
+        self.table.replace(self._stored_form(raw, load_id), load_id)
+
+    @abstractmethod
+    def merge(self, raw: DataFrame, load_id: str) -> None:
+        """Apply the raw rows of a delivery."""
+
+    def cleaned(self) -> DataFrame:
+        """The rows as a silver table."""
+        return self._rows().select(*CLEANED[self.name])
+
+    def read(self, load_id: str) -> DataFrame:
+        """The rows, with ``is_delivered`` marking those that the given load brought."""
+        is_delivered = F.col("load_id") == load_id
+        return self._rows().select(*CLEANED[self.name], is_delivered.alias("is_delivered"))
+
+    def _rows(self) -> DataFrame:
+        return self.table.read()
+
+    @abstractmethod
+    def _stored_form(self, raw: DataFrame, load_id: str) -> DataFrame:
+        """Raw rows cleaned, with the further columns of the stored table."""
+
+
+class CustomerTable(MergedTable):
     """The newest cleaned record of every customer."""
 
     def __init__(self, spark: SparkSession, path: str):
-        columns = {**CLEANED["crm_cust_info"], **_LOAD, "change_type": "string"}
-        self.table = KeyedTable(spark, path, columns, F.col("cst_id"))
+        super().__init__(spark, path, "crm_cust_info", F.col("cst_id"), change_type="string")
 
     def merge(self, raw: DataFrame, load_id: str) -> None:
         """Insert new customers, and update those whose delivered record differs and is not older.
 
         An undated record is older than any dated one. Nothing is deleted.
         """
-        incoming = clean_customers(raw)
-        record = F.struct(*incoming.columns)
-        stored = self.table.read().select("cst_id", record.alias("stored"))
+        record = F.struct(*CLEANED[self.name])
+        stored = self._rows().select("cst_id", record.alias("stored"))
         stored_date = F.col("stored.cst_create_date")
         is_current = stored_date.isNull() | (F.col("cst_create_date") >= stored_date)
-        change = F.when(F.col("stored").isNull(), "inserted").when(
-            is_current & (record != F.col("stored")), "updated"
-        )
+        is_update = is_current & (record != F.col("stored"))
+        change = F.when(F.col("stored").isNull(), "inserted").when(is_update, "updated")
         changes = (
-            incoming.join(stored, "cst_id", "left")
-            .withColumns({"change_type": change, "load_id": F.lit(load_id)})
+            self._stored_form(raw, load_id)
+            .join(stored, "cst_id", "left")
+            .withColumn("change_type", change)
             .where(F.col("change_type").isNotNull())
         )
         self.table.upsert(changes, load_id)
@@ -51,52 +84,59 @@ class CustomerTable:
     def read(self, load_id: str) -> DataFrame:
         """All customers, with ``change_type`` saying what the given load did to each."""
         change = F.when(F.col("load_id") == load_id, F.col("change_type")).otherwise("unchanged")
-        return self.table.read().withColumn("change_type", change).drop("load_id")
+        return self._rows().select(*CLEANED[self.name], change.alias("change_type"))
 
+    def _stored_form(self, raw: DataFrame, load_id: str) -> DataFrame:
+        return _stamped(clean_customers(raw), load_id).withColumn("change_type", F.lit("inserted"))
 
-class SalesTable:
+
+class SalesTable(MergedTable):
     """Cleaned order lines, in which a delivered order replaces the stored one whole."""
 
     def __init__(self, spark: SparkSession, path: str):
-        columns = {**CLEANED["crm_sales_details"], **_LOAD}
-        self.table = KeyedTable(spark, path, columns, match_key("sls_ord_num"))
-
-    def load(self, raw: DataFrame, load_id: str) -> None:
-        """Start over from a full extract."""
-        self.table.replace(clean_sales(raw).withColumn("load_id", F.lit(load_id)), load_id)
+        super().__init__(spark, path, "crm_sales_details", match_key("sls_ord_num"))
 
     def merge(self, raw: DataFrame, load_id: str) -> None:
         """Apply new, late and corrected orders without reading or rewriting the stored ones.
 
         Lines without an order number are ignored, as they could never be replaced.
         """
-        orders = clean_sales(raw.where(F.col("sls_ord_num").isNotNull()))
-        self.table.upsert(orders.withColumn("load_id", F.lit(load_id)), load_id)
+        numbered = raw.where(F.col("sls_ord_num").isNotNull())
+        self.table.upsert(self._stored_form(numbered, load_id), load_id)
 
-    def read(self, load_id: str) -> DataFrame:
-        """All lines, with ``is_delivered`` marking those that the given load brought."""
-        return _mark_delivered(self.table.read(), load_id)
+    def _stored_form(self, raw: DataFrame, load_id: str) -> DataFrame:
+        return _stamped(clean_sales(raw), load_id)
+
+
+class ErpTable(MergedTable):
+    """A cleaned ERP table. Its rows carry no date, so for each id the latest delivery counts."""
 
+    def __init__(
+        self, spark: SparkSession, path: str, name: str, clean: Callable[[DataFrame], DataFrame]
+    ):
+        id_column = next(iter(CLEANED[name]))
+        super().__init__(spark, path, name, match_key(id_column))
+        self._clean = clean
+
+    def merge(self, raw: DataFrame, load_id: str) -> None:
+        """Replace the stored rows of every delivered id. Rows without an id are ignored."""
+        identified = self._stored_form(raw, load_id).where(self.table.key.isNotNull())
+        self.table.upsert(identified, load_id)
 
-class ProductHistory:
+    def _stored_form(self, raw: DataFrame, load_id: str) -> DataFrame:
+        return _stamped(self._clean(raw), load_id)
+
+
+class ProductHistory(MergedTable):
     """Cleaned product versions whose validity periods are kept closed as new ones arrive.
 
     Each row keeps its raw form too, because that decides the order of versions.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        raw_fields = ", ".join(f"{name}: {kind}" for name, kind in BRONZE["crm_prd_info"].items())
-        columns = {
-            **CLEANED["crm_prd_info"],
-            **_LOAD,
-            "product": "string",
-            "raw": f"struct<{raw_fields}>",
-        }
-        self.table = KeyedTable(spark, path, columns, F.col("product"))
-
-    def load(self, raw: DataFrame, load_id: str) -> None:
-        """Start over from a full extract."""
-        self.table.replace(self._cleaned(self._wrapped(raw, load_id)), load_id)
+        name = "crm_prd_info"
+        raw_type = f"struct<{ddl(BRONZE[name])}>"
+        super().__init__(spark, path, name, F.col("product"), product="string", raw=raw_type)
 
     def merge(self, raw: DataFrame, load_id: str) -> None:
         """Replace the stored versions of each delivered id, and rebuild the products concerned.
@@ -104,9 +144,9 @@ class ProductHistory:
         A product is concerned if it gains a version or loses one, as when a correction
         changes a version's key. Versions without an id are ignored.
         """
-        incoming = materialize(self._wrapped(raw.where(F.col("prd_id").isNotNull()), load_id))
+        incoming = materialize(_under_product(raw.where(F.col("prd_id").isNotNull()), load_id))
         delivered_ids = incoming.select("raw.prd_id", F.lit(True).alias("is_replaced")).distinct()
-        versions = self._versions().select("prd_id", *incoming.columns)
+        versions = self._rows().select("prd_id", *incoming.columns)
         stored = lookup(versions, delivered_ids, "prd_id")
         losing = stored.where("is_replaced").select("product")
         concerned = materialize(incoming.select("product").union(losing).distinct())
@@ -117,28 +157,14 @@ class ProductHistory:
             .select(*incoming.columns)
         )
         # A row that holds only its key replaces a product even if no version of it is left.
-        rebuilt = self._cleaned(staying.unionByName(incoming))
+        rebuilt = _with_cleaned_version(staying.unionByName(incoming))
         self.table.upsert(rebuilt.unionByName(concerned, allowMissingColumns=True), load_id)
 
-    def read(self, load_id: str) -> DataFrame:
-        """All versions, with ``is_delivered`` marking those that the given load brought."""
-        return _mark_delivered(self._versions().drop("product", "raw"), load_id)
-
-    def _versions(self) -> DataFrame:
+    def _rows(self) -> DataFrame:
         return self.table.read().where(F.col("load_id").isNotNull())
 
-    @staticmethod
-    def _wrapped(raw: DataFrame, load_id: str) -> DataFrame:
-        """Raw versions under their product, named as JSON so that null keys form one too."""
-        return raw.select(
-            F.to_json(F.array(match_key("prd_key"))).alias("product"),
-            F.struct(*BRONZE["crm_prd_info"]).alias("raw"),
-            F.lit(load_id).alias("load_id"),
-        )
-
-    @staticmethod
-    def _cleaned(wrapped: DataFrame) -> DataFrame:
-        return clean_products(wrapped.select("raw.*", "load_id", "product", "raw"))
+    def _stored_form(self, raw: DataFrame, load_id: str) -> DataFrame:
+        return _with_cleaned_version(_under_product(raw, load_id))
 
 
 class CustomerKeyMap:
@@ -159,8 +185,19 @@ class CustomerKeyMap:
 
     def read(self, load_id: str) -> DataFrame:
         """All ids and keys, with ``is_new`` marking those that the given load saw first."""
-        return _mark_delivered(self.table.read(), load_id, "is_new")
+        return self.table.read().withColumn("is_new", F.col("load_id") == load_id).drop("load_id")
+
+
+def _stamped(rows: DataFrame, load_id: str) -> DataFrame:
+    return rows.withColumn("load_id", F.lit(load_id))
+
+
+def _under_product(raw: DataFrame, load_id: str) -> DataFrame:
+    """Raw versions beside their product, which is named in JSON so that null keys form one too."""
+    product = F.to_json(F.array(match_key("prd_key")))
+    version = F.struct(*BRONZE["crm_prd_info"])
+    return _stamped(raw.select(product.alias("product"), version.alias("raw")), load_id)
 
 
-def _mark_delivered(rows: DataFrame, load_id: str, mark: str = "is_delivered") -> DataFrame:
-    return rows.withColumn(mark, F.col("load_id") == load_id).drop("load_id")
+def _with_cleaned_version(versions: DataFrame) -> DataFrame:
+    return clean_products(versions.select("raw.*", "load_id", "product", "raw"))

@@ -5,12 +5,17 @@ The table goes to ``location``, by default a new folder in the shared checkpoint
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.incremental.merges import CustomerKeyMap, CustomerTable, ProductHistory, SalesTable
+from starmill.defaults import AS_OF
+from starmill.incremental import merges
+from starmill.incremental.refresh import refresh_incrementally
 from starmill.operators.staging import scratch_folder
 from starmill.sources.delivery import feed_rows
 from starmill.sources.extracts import delivery_lines, raw_tables
+from starmill.warehouse.queries import bronze_warehouse_of
 
 _FIRST_LOAD = "extract"
 _NEXT_LOAD = "delivery"
@@ -18,45 +23,43 @@ _NEXT_LOAD = "delivery"
 
 def merge_customers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The cleaned customers after upserting the delivery, and what it did to each."""
-    extract, delivery = _loads(spark, data_dir, "crm_cust_info")
-    customers = CustomerTable(spark, location or scratch_folder(spark))
-    customers.merge(extract, _FIRST_LOAD)
-    customers.merge(delivery, _NEXT_LOAD)
-    return customers.read(_NEXT_LOAD)
+    return _merge(spark, data_dir, merges.CustomerTable(spark, location or scratch_folder(spark)))
 
 
 def merge_product_versions(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """The product history after merging new and corrected versions, with periods closed."""
-    extract, delivery = _loads(spark, data_dir, "crm_prd_info")
-    history = ProductHistory(spark, location or scratch_folder(spark))
-    history.load(extract, _FIRST_LOAD)
-    history.merge(delivery, _NEXT_LOAD)
-    return history.read(_NEXT_LOAD)
+    return _merge(spark, data_dir, merges.ProductHistory(spark, location or scratch_folder(spark)))
 
 
 def merge_sales_orders(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """The cleaned sales after applying new, late and corrected orders."""
-    extract, delivery = _loads(spark, data_dir, "crm_sales_details")
-    sales = SalesTable(spark, location or scratch_folder(spark))
-    sales.load(extract, _FIRST_LOAD)
-    sales.merge(delivery, _NEXT_LOAD)
-    return sales.read(_NEXT_LOAD)
+    return _merge(spark, data_dir, merges.SalesTable(spark, location or scratch_folder(spark)))
 
 
 def extend_customer_keys(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """The customer key map after the delivery, in which only new customers got new keys."""
-    extract, delivery = _loads(spark, data_dir, "crm_cust_info")
-    keys = CustomerKeyMap(spark, location or scratch_folder(spark))
-    keys.extend(extract, _FIRST_LOAD)
-    keys.extend(delivery, _NEXT_LOAD)
+    keys = merges.CustomerKeyMap(spark, location or scratch_folder(spark))
+    keys.extend(raw_tables(spark, data_dir)("crm_cust_info"), _FIRST_LOAD)
+    keys.extend(feed_rows(delivery_lines(spark, data_dir), "crm_cust_info"), _NEXT_LOAD)
     return keys.read(_NEXT_LOAD)
 
 
-def _loads(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, DataFrame]:
-    return raw_tables(spark, data_dir)(table), feed_rows(delivery_lines(spark, data_dir), table)
+def warehouse_incremental_refresh(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
+    """The customer report published after merging the delivery into all six tables."""
+    warehouse = bronze_warehouse_of(spark, data_dir)
+    refresh_incrementally(warehouse, delivery_lines(spark, data_dir), as_of, _NEXT_LOAD)
+    return warehouse.table("gold", "report_customers")
+
+
+def _merge(spark: SparkSession, data_dir: str, table: merges.MergedTable) -> DataFrame:
+    table.load(raw_tables(spark, data_dir)(table.name), _FIRST_LOAD)
+    table.merge(feed_rows(delivery_lines(spark, data_dir), table.name), _NEXT_LOAD)
+    return table.read(_NEXT_LOAD)

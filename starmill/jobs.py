@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.incremental.refresh import refresh_incrementally
 from starmill.schemas import LAYERS
 from starmill.sources.delivery import read_delivery
 from starmill.sources.tables import new_load_id
@@ -79,3 +80,19 @@ def run_full_refresh(
     load_time, load_id = load_time or datetime.now(), load_id or new_load_id()
     loads.refresh(warehouse, lines, as_of, load_time, load_id, allow_missing)
     return summaries.object_summary(warehouse, LAYERS)
+
+
+def run_incremental_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    location: str,
+    as_of: date,
+    *,
+    prefix: str = "",
+    load_id: str | None = None,
+) -> DataFrame:
+    """Merge CSV files of new and corrected rows into what is loaded, and publish gold again."""
+    warehouse = Warehouse(spark, location, prefix)
+    lines = read_delivery(spark, source_dir)
+    refresh_incrementally(warehouse, lines, as_of, load_id or new_load_id())
+    return summaries.object_summary(warehouse, ["gold"])

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.analytics.customers import dated_purchases
 from starmill.functions.dates import months_after
 from starmill.operators.staging import materialize
 from starmill.plans.star import Star
@@ -25,30 +24,35 @@ def repeat_purchase_scores(star: Star, cutoff: date, months: int = 6) -> DataFra
     of the history, and then applied at the cutoff. So nothing from the cutoff on affects
     a score; ``ordered_again`` shows what did happen.
     """
-    days = materialize(dated_purchases(star).distinct())
-    training = materialize(_histories(days, months_after(cutoff, -months), months))
-    score = _fit(training)
-    return _histories(days, F.lit(cutoff), months).select(
-        "customer_key", "last_order_date", "ordered_again", score.alias("score")
+
+    def summarize(lines: DataFrame, customer: str) -> DataFrame:
+        visits = lines.select(customer, "order_date").distinct()
+        return visits.groupBy(customer).agg(
+            _history(months_after(cutoff, -months), months).alias("earlier"),
+            _history(F.lit(cutoff), months).alias("at_cutoff"),
+        )
+
+    histories = star.per_customer(["customer_key"], ["order_date"], summarize)
+    histories = materialize(histories.dropna(subset="customer_key"))
+    training, scored = (
+        histories.select("customer_key", f"{period}.*").where(F.col("visits") > 0)
+        for period in ("earlier", "at_cutoff")
     )
+    score = _fit(training).alias("score")
+    return scored.select("customer_key", "last_order_date", "ordered_again", score)
 
 
-def _histories(days: DataFrame, cutoff: Column, months: int) -> DataFrame:
-    """What was known about each customer at the cutoff, and whether they came back."""
+def _history(cutoff: Column, months: int) -> Column:
+    """Aggregate over a customer's order days: what was known at the cutoff, and the outcome."""
     day = F.col("order_date")
-    earlier = F.when(day < cutoff, day)
-    return (
-        days.where(day < F.add_months(cutoff, months))
-        .groupBy("customer_key")
-        .agg(
-            F.max(earlier).alias("last_order_date"),
-            F.max(day >= cutoff).alias("ordered_again"),
-            F.datediff(cutoff, F.max(earlier)).alias("days_quiet"),
-            F.datediff(cutoff, F.min(earlier)).alias("days_known"),
-            F.count(earlier).alias("visits"),
-            F.count_if(earlier >= F.add_months(cutoff, -12)).alias("visits_last_year"),
-        )
-        .where(F.col("visits") > 0)
+    known = F.when(day < cutoff, day)
+    return F.struct(
+        F.max(known).alias("last_order_date"),
+        F.max((day >= cutoff) & (day < F.add_months(cutoff, months))).alias("ordered_again"),
+        F.datediff(cutoff, F.max(known)).alias("days_quiet"),
+        F.datediff(cutoff, F.min(known)).alias("days_known"),
+        F.count(known).alias("visits"),
+        F.count_if(known >= F.add_months(cutoff, -12)).alias("visits_last_year"),
     )
 
 
@@ -76,7 +80,8 @@ def _fit(training: DataFrame) -> Column:
         *(feature.alias(name) for name, feature in features.items()),
     )
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=_SHRINKAGE, maxIter=30, tol=1e-5).fit(vectors)
+    # With so few features, Newton steps converge in a handful of passes over the data.
+    model = GeneralizedLinearRegression(family="binomial", regParam=_SHRINKAGE).fit(vectors)
     terms = zip(model.coefficients.toArray().tolist(), features.values(), strict=True)
     log_odds = sum((weight * feature for weight, feature in terms), F.lit(model.intercept))
     return F.round(1 / (1 + F.exp(-log_odds)), 6)

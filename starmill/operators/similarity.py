@@ -58,7 +58,8 @@ def _signatures(
     for least_size, kept in sorted(kept_segments.items()):
         listed = sorted(set(_layouts(edits, kept, edits if as_longer else 0)))
         literal = ", ".join(f"array({', '.join(map(str, layout))})" for layout in listed)
-        layouts = F.when(F.col("size") >= least_size, F.expr(f"array({literal})")).otherwise(layouts)
+        is_this_large = F.col("size") >= least_size
+        layouts = F.when(is_this_large, F.expr(f"array({literal})")).otherwise(layouts)
 
     layout = F.col("layout")
     segments, length = layout[0], F.col("length") - layout[1]

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starmill.operators.staging import materialize
 from starmill.schemas import BRONZE, DELIVERY_LINES
@@ -33,23 +34,34 @@ _MAX_BROADCAST_SPLITS = 2_000_000
 
 
 def read_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per line of the feeds' CSV files anywhere under a folder.
+    """One row per line of the feeds' CSV files anywhere under a folder."""
+    return number_lines(delivered_text(spark, source_dir, spark.read))
 
-    Large files are read in parallel splits. The lines are stored once, and a line's
-    number is its place in its split plus the lines in the file's earlier splits.
-    """
-    text = spark.read.text(source_dir, lineSep="\n", recursiveFileLookup=True)
-    landed = materialize(
-        text.withColumn("feed", _feed_of(F.col("_metadata.file_name")))
+
+def delivered_text(
+    spark: SparkSession, source_dir: str, reader: DataFrameReader | DataStreamReader
+) -> DataFrame:
+    """The feeds' lines with their file and the split of it that they were read from."""
+    return (
+        reader.text(source_dir, lineSep="\n", recursiveFileLookup=True)
+        .withColumn("feed", _feed_of(F.col("_metadata.file_name")))
         .where(F.col("feed").isNotNull())
         .select(
             _path_within(Folder(spark, source_dir), "_metadata.file_path").alias("file_name"),
             "feed",
             F.col("value").alias("line_text"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
         )
     )
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Give freshly read ``delivered_text`` its line numbers.
+
+    Large files are read in parallel splits. The lines are stored once, and a line's
+    number is its place in its split plus the lines in the file's earlier splits.
+    """
+    landed = materialize(text.withColumn("place", F.monotonically_increasing_id()))
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split"))
     splits = materialize(
         landed.groupBy("file_name", "split").agg((lines_so_far - F.max("place")).alias("shift"))

@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: validated_lines
 SELECT
     try_cast(nullif(fields[1], '') AS BIGINT) AS prd_id,
     nullif(fields[2], '') AS prd_key,
@@ -7,5 +7,5 @@ SELECT
     nullif(fields[5], '') AS prd_line,
     try_cast(nullif(fields[6], '') AS TIMESTAMP) AS prd_start_dt,
     try_cast(nullif(fields[7], '') AS TIMESTAMP) AS prd_end_dt
-FROM judged_lines
+FROM validated_lines
 WHERE feed = 'crm_prd_info' AND reason IS NULL

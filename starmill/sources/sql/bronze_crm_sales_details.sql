@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: validated_lines
 SELECT
     nullif(fields[1], '') AS sls_ord_num,
     nullif(fields[2], '') AS sls_prd_key,
@@ -9,5 +9,5 @@ SELECT
     try_cast(nullif(fields[7], '') AS INTEGER) AS sls_sales,
     try_cast(nullif(fields[8], '') AS INTEGER) AS sls_quantity,
     try_cast(nullif(fields[9], '') AS INTEGER) AS sls_price
-FROM judged_lines
+FROM validated_lines
 WHERE feed = 'crm_sales_details' AND reason IS NULL

@@ -1,7 +1,7 @@
--- uses: judged_lines
+-- uses: validated_lines
 SELECT
     nullif(fields[1], '') AS cid,
     try_cast(nullif(fields[2], '') AS DATE) AS bdate,
     nullif(fields[3], '') AS gen
-FROM judged_lines
+FROM validated_lines
 WHERE feed = 'erp_cust_az12' AND reason IS NULL

@@ -1,2 +1,2 @@
--- uses: judged_lines
-SELECT file_name, line_no, feed, reason, line_text FROM judged_lines WHERE reason IS NOT NULL
+-- uses: validated_lines
+SELECT file_name, line_no, feed, reason, line_text FROM validated_lines WHERE reason IS NOT NULL

@@ -11,25 +11,28 @@ By default a job works through what has landed and ends; give it an ``interval``
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from starmill.functions.dates import months_crossed
 from starmill.functions.numbers import sum_or_zero
+from starmill.operators.frames import side_by_side
 from starmill.operators.joins import lookup
 from starmill.plans.gold import PRODUCTS, build_fact
 from starmill.plans.reports import customer_segment
 from starmill.plans.silver import clean_customers, clean_sales
-from starmill.schemas import GOLD
-from starmill.sources.delivery import feed_rows, rejected_lines
+from starmill.schemas import AUDIT, CLEANED, GOLD
+from starmill.sources.delivery import delivered_text, feed_rows, number_lines, rejected_lines
 from starmill.sources.tables import KeyedTable, StoredTable
 
 SALES_FEED = "crm_sales_details"
 
+LINE_ORIGIN = {"file_name": "string", "line_no": "bigint"}
+
 DAILY_REVENUE = {
     "order_date": "date",
     "category": "string",
@@ -38,39 +41,55 @@ DAILY_REVENUE = {
     "total_quantity": "bigint",
 }
 
+# Writes one batch to a table, under a load id.
+Store = Callable[[DataFrame, str], None]
+
 
 @dataclass(frozen=True)
 class RunningJob:
-    """The streaming queries of a job, and ``read`` for the present rows of its table."""
+    """A started streaming query and the table that it keeps current."""
 
-    queries: Sequence[StreamingQuery]
-    read: Callable[[], DataFrame]
+    query: StreamingQuery
+    table: StoredTable
 
     def finish(self) -> DataFrame:
         """Wait for the job to end, raising its error if it fails, and read its table."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            self.query.awaitTermination()
         finally:
-            self.stop()
-        return self.read()
+            self.query.stop()
+        return self.table.read()
 
-    def stop(self) -> None:
-        """Stop now; the job can be resumed later."""
-        for query in self.queries:
-            query.stop()
 
+def ingest_sales_files(
+    spark: SparkSession, source_dir: str, location: str, interval: str | None = None
+) -> RunningJob:
+    """``ingest_sales_lines`` for the sales CSV files that land, whole, anywhere under a folder."""
+    text = delivered_text(spark, source_dir, spark.readStream).where(F.col("feed") == SALES_FEED)
+    return ingest_sales_lines(text, location, interval, prepare=number_lines)
 
-def ingest_sales_lines(lines: DataFrame, location: str, interval: str | None = None) -> RunningJob:
+
+def ingest_sales_lines(
+    lines: DataFrame,
+    location: str,
+    interval: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> RunningJob:
     """Validate and clean delivered sales lines; append them to ``table`` or to ``rejected``."""
-    cleaned = clean_sales(feed_rows(lines, SALES_FEED, keep=["file_name", "line_no"]))
-    outputs = {"table": cleaned, "rejected": rejected_lines(lines, [SALES_FEED])}
-    queries = [
-        _writer(rows, f"{location}/progress/{name}", interval).start(f"{location}/{name}", "parquet")
-        for name, rows in outputs.items()
-    ]
-    reader = lines.sparkSession.read.schema(cleaned.schema)
-    return RunningJob(queries, lambda: reader.parquet(f"{location}/table"))
+    spark = lines.sparkSession
+    table = StoredTable(spark, f"{location}/table", {**LINE_ORIGIN, **CLEANED[SALES_FEED]})
+    rejected = StoredTable(spark, f"{location}/rejected", AUDIT["rejected_lines"])
+
+    def store(batch: DataFrame, load_id: str) -> None:
+        batch = prepare(batch)
+        cleaned = clean_sales(feed_rows(batch, SALES_FEED, keep=LINE_ORIGIN))
+        side_by_side(
+            spark,
+            lambda: _once(table, table.append)(cleaned, load_id),
+            lambda: _once(rejected, rejected.append)(rejected_lines(batch, [SALES_FEED]), load_id),
+        )
+
+    return RunningJob(_start(lines, store, location, interval), table)
 
 
 def maintain_fact(
@@ -86,7 +105,7 @@ def maintain_fact(
     def store(batch: DataFrame, load_id: str) -> None:
         table.append(build_fact(clean_sales(batch), customers, products), load_id)
 
-    return _start(_writer(raw_sales, f"{location}/progress", interval), table, store)
+    return RunningJob(_start(raw_sales, _once(table, store), location, interval), table)
 
 
 def maintain_daily_revenue(
@@ -118,7 +137,7 @@ def maintain_daily_revenue(
         )
         table.replace(totals, load_id)
 
-    return _start(_writer(raw_sales, f"{location}/progress", interval), table, store)
+    return RunningJob(_start(raw_sales, _once(table, store), location, interval), table)
 
 
 def maintain_latest_customers(
@@ -151,31 +170,33 @@ def maintain_customer_segments(
 
 
 def _upsert(aggregate: DataFrame, key: str, location: str, interval: str | None) -> RunningJob:
-    """Spark's state store keeps one small row per key; each batch writes the keys that it changed."""
+    """Spark's state store keeps one small row per key, and a batch writes the keys it changed.
+
+    A repeated batch must run again to rebuild its state; it then writes the same rows.
+    """
     columns = dict(aggregate.dtypes)
     table = KeyedTable(aggregate.sparkSession, f"{location}/table", columns, F.col(key))
-    writer = _writer(aggregate, f"{location}/progress", interval).outputMode("update")
-    return _start(writer, table, table.upsert, skip_stored=False)
+    return RunningJob(_start(aggregate, table.upsert, location, interval, "update"), table)
 
 
-def _start(
-    writer: DataStreamWriter,
-    table: StoredTable,
-    store: Callable[[DataFrame, str], None],
-    skip_stored: bool = True,
-) -> RunningJob:
-    """Store each batch. One that feeds the state store must run even if it was stored before."""
+def _once(table: StoredTable, store: Store) -> Store:
+    """Skip a repeated batch that the table already holds."""
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"batch-{batch_id}"
-        if not (skip_stored and table.last_load() == load_id):
+    def store_if_new(batch: DataFrame, load_id: str) -> None:
+        if table.last_load() != load_id:
             store(batch, load_id)
 
-    return RunningJob([writer.foreachBatch(each_batch).start()], table.read)
+    return store_if_new
 
 
-def _writer(stream: DataFrame, progress: str, interval: str | None) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", progress)
-    if interval:
-        return writer.trigger(processingTime=interval)
-    return writer.trigger(availableNow=True)
+def _start(
+    stream: DataFrame, store: Store, location: str, interval: str | None, mode: str = "append"
+) -> StreamingQuery:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode(mode)
+        .option("checkpointLocation", f"{location}/progress")
+        .trigger(**trigger)
+        .foreachBatch(lambda batch, batch_id: store(batch, f"batch-{batch_id}"))
+        .start()
+    )

@@ -11,7 +11,7 @@ from starmill.operators.frames import side_by_side
 from starmill.operators.staging import materialize, scratch_folder
 from starmill.plans.queries import star_of
 from starmill.schemas import BRONZE, DELIVERY_LINES
-from starmill.sources.extracts import delivery_lines, raw_tables
+from starmill.sources.extracts import DELIVERY_TABLE, extract_path
 from starmill.streaming import jobs
 from starmill.streaming.sources import replay
 
@@ -20,7 +20,7 @@ BATCHES = 3
 
 def stream_sales_files(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The delivery's sales lines, each validated, cleaned and appended exactly once."""
-    lines = replay(delivery_lines(spark, data_dir), DELIVERY_LINES, batches)
+    lines = replay(spark, extract_path(data_dir, DELIVERY_TABLE), DELIVERY_LINES, batches)
     return jobs.ingest_sales_lines(lines, scratch_folder(spark)).finish()
 
 
@@ -28,7 +28,10 @@ def stream_fact_sales(spark: SparkSession, data_dir: str, batches: int = BATCHES
     """The sales fact, built up as order lines arrive."""
     star = star_of(spark, data_dir)
     sales, customers, products = side_by_side(
-        spark, lambda: _sales(spark, data_dir, batches), star.customers, star.products
+        spark,
+        lambda: _replay_raw(spark, data_dir, jobs.SALES_FEED, batches),
+        star.customers,
+        star.products,
     )
     return jobs.maintain_fact(sales, customers, products, scratch_folder(spark)).finish()
 
@@ -39,7 +42,7 @@ def stream_daily_category_revenue(
     """Daily revenue per product category, kept current as order lines arrive, late ones too."""
     sales, products = side_by_side(
         spark,
-        lambda: _sales(spark, data_dir, batches),
+        lambda: _replay_raw(spark, data_dir, jobs.SALES_FEED, batches),
         lambda: materialize(star_of(spark, data_dir).products("product_number", "category")),
     )
     return jobs.maintain_daily_revenue(sales, products, scratch_folder(spark)).finish()
@@ -49,8 +52,7 @@ def stream_latest_customers(
     spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """The newest cleaned record of every customer, kept current as CRM records arrive."""
-    raw = raw_tables(spark, data_dir)("crm_cust_info")
-    records = replay(raw, BRONZE["crm_cust_info"], batches)
+    records = _replay_raw(spark, data_dir, "crm_cust_info", batches)
     return jobs.maintain_latest_customers(records, scratch_folder(spark)).finish()
 
 
@@ -58,9 +60,9 @@ def stream_customer_segments(
     spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """Each customer's spend, lifespan and value segment, kept current as order lines arrive."""
-    sales = _sales(spark, data_dir, batches)
+    sales = _replay_raw(spark, data_dir, jobs.SALES_FEED, batches)
     return jobs.maintain_customer_segments(sales, scratch_folder(spark)).finish()
 
 
-def _sales(spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
-    return replay(raw_tables(spark, data_dir)(jobs.SALES_FEED), BRONZE[jobs.SALES_FEED], batches)
+def _replay_raw(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:
+    return replay(spark, extract_path(data_dir, table), BRONZE[table], batches)

@@ -20,15 +20,17 @@ def landing_stream(
     return reader.parquet(folder)
 
 
-def replay(rows: DataFrame, columns: Columns, batches: int) -> DataFrame:
-    """A table's rows, unchanged, as a stream of about ``batches`` batches, for a backfill.
+def replay(spark: SparkSession, path: str, columns: Columns, batches: int) -> DataFrame:
+    """A Parquet table's rows, unchanged, as a stream of about ``batches`` batches, for a backfill.
 
-    A file stream can cut batches only between files, so the rows are first laid out as
-    enough files for every batch to keep all cores busy. That takes no shuffle.
+    A file stream can cut batches only between files. A table of too few is therefore
+    first laid out, without a shuffle, as enough files for each batch to use all cores.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/landing"
-    files_wanted = batches * spark.sparkContext.defaultParallelism
-    rows.write.option("maxRecordsPerFile", ceil(rows.count() / files_wanted)).parquet(folder)
-    files = len(spark.read.schema(ddl(columns)).parquet(folder).inputFiles())
-    return landing_stream(spark, folder, columns, ceil(files / batches))
+    reader = spark.read.schema(ddl(columns))
+    table = reader.parquet(path)
+    if len(table.inputFiles()) <= batches:
+        path = f"{scratch_folder(spark)}/landing"
+        files_wanted = batches * spark.sparkContext.defaultParallelism
+        table.write.option("maxRecordsPerFile", ceil(table.count() / files_wanted)).parquet(path)
+        table = reader.parquet(path)
+    return landing_stream(spark, path, columns, ceil(len(table.inputFiles()) / batches))

@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: validated_lines
 WITH typed AS (
     SELECT
         file_name,
@@ -12,7 +12,7 @@ WITH typed AS (
         try_cast(nullif(fields[7], '') AS INTEGER) AS sls_sales,
         try_cast(nullif(fields[8], '') AS INTEGER) AS sls_quantity,
         try_cast(nullif(fields[9], '') AS INTEGER) AS sls_price
-    FROM judged_lines
+    FROM validated_lines
     WHERE feed = 'crm_sales_details' AND reason IS NULL
 )
 SELECT * REPLACE (

@@ -78,10 +78,16 @@ class Warehouse:
         """
         self._point("bronze", name, Folder(self.spark, path).qualified())
 
-    def is_complete(self, layer: str) -> bool:
-        """Whether one and the same load wrote every table of the layer."""
-        loads = {self.stored(layer, name).last_load() for name in LAYERS[layer]}
-        return len(loads) == 1 and None not in loads
+    def require_complete(self, layer: str) -> str:
+        """Return the load that wrote all of a layer; fail if it is part old and part new."""
+        load_id, *others = {self.stored(layer, name).last_load() for name in LAYERS[layer]}
+        if others or load_id is None:
+            raise WarehouseError(f"The {layer} layer is unfinished; finish loading it first.")
+        return load_id
+
+    def merge_folder(self) -> str:
+        """Where the deliveries since the last full load are merged with it."""
+        return f"{self.location}/merged/{self.require_complete('bronze')}"
 
     def reset(self) -> None:
         """Drop everything in the three layers and recreate the empty bronze and silver tables.
@@ -89,12 +95,7 @@ class Warehouse:
         No file is deleted. For that reason a managed table that somebody has put into a
         layer, whose files would go with it, stops the reset before anything has changed.
         """
-        listed = {self.sql_name(layer, each.name): each.tableType for layer, each in self._listed()}
-        managed = [name for name, kind in listed.items() if kind == "MANAGED"]
-        if managed:
-            raise WarehouseError(f"Drop or move these managed tables first: {', '.join(managed)}")
-        for name, kind in listed.items():
-            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+        self._unregister({self.sql_name(layer, each.name): each for layer, each in self._listed()})
         load_id = new_load_id()
         concurrently(self.spark, lambda table: table.drop(load_id), self._stored_tables())
         self._create_tables()
@@ -130,8 +131,11 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The folders that no table uses any more, for a retention job to expire."""
+        merged = Folder(self.spark, f"{self.location}/merged")
+        in_use = {self.stored("bronze", name).last_load() for name in LAYERS["bronze"]}
+        paths = [path for table in self._stored_tables() for path in table.superseded()]
+        paths += [(merged / name).path for name in merged.names() if name not in in_use]
         published = set(self._gold_paths().values())
-        paths = (path for table in self._stored_tables() for path in table.superseded())
         return [path for path in paths if path not in published]
 
     def _create_database(self, layer: str) -> None:
@@ -163,13 +167,25 @@ class Warehouse:
         return next((paths for paths in by_load.values() if len(paths) == len(LAYERS["gold"])), {})
 
     def _point(self, layer: str, name: str, path: str) -> None:
-        table = self.sql_name(layer, name)
+        """Move a table in one step; any other object of its name is replaced."""
+        table, columns = self.sql_name(layer, name), LAYERS[layer][name]
+        statement = f"CREATE TABLE {table} ({ddl(columns)}) USING parquet"
         if self.spark.catalog.tableExists(table):
-            statement = f"ALTER TABLE {table} SET"
-        else:
-            statement = f"CREATE TABLE {table} ({ddl(LAYERS[layer][name])}) USING parquet"
+            entry = self.spark.catalog.getTable(table)
+            is_external = entry.tableType == "EXTERNAL"
+            if is_external and self.spark.table(table).dtypes == list(columns.items()):
+                statement = f"ALTER TABLE {table} SET"
+            else:
+                self._unregister({table: entry})
         self.spark.sql(f"{statement} LOCATION :path", args={"path": path})
 
+    def _unregister(self, entries: dict[str, Table]) -> None:
+        managed = [name for name, entry in entries.items() if entry.tableType == "MANAGED"]
+        if managed:
+            raise WarehouseError(f"Drop or move these managed tables first: {', '.join(managed)}")
+        for name, entry in entries.items():
+            self.spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {name}")
+
     def _listed(self) -> list[tuple[str, Table]]:
         return [
             (layer, table)

@@ -81,15 +81,18 @@ def load_silver(
     _replace_tables(warehouse, "silver", stamped, tables, load_id)
 
 
-def publish_gold(warehouse: Warehouse, as_of: date, load_id: str) -> None:
+def publish_gold(
+    warehouse: Warehouse, as_of: date, load_id: str, silver: Layer | None = None
+) -> None:
     """Store the star schema and both reports, then switch the catalog over to all five.
 
     Each object is built from the stored ones before it, so all share one numbering of
-    keys. Until the last is stored, analysts keep reading the earlier five.
+    keys. Until the last is stored, analysts keep reading the earlier five. ``silver``
+    stands in for the warehouse's own silver layer.
     """
-    if not warehouse.is_complete("silver"):
-        raise WarehouseError("The silver load is unfinished; finish it before publishing gold.")
-    silver = warehouse.layer("silver")
+    if silver is None:
+        warehouse.require_complete("silver")
+        silver = warehouse.layer("silver")
 
     def gold(name: str) -> DataFrame:
         return warehouse.stored("gold", name).read()
@@ -115,8 +118,7 @@ def publish_gold(warehouse: Warehouse, as_of: date, load_id: str) -> None:
 
 def check_layers(warehouse: Warehouse, as_of: date, load_id: str) -> DataFrame:
     """Run the silver and gold checks; keep their findings and outcomes and return the latter."""
-    if not warehouse.is_complete("gold"):
-        raise WarehouseError("Gold has not been published in full; publish it before checking.")
+    warehouse.require_complete("gold")
     bronze, silver = warehouse.layer("bronze"), warehouse.layer("silver")
     suite_of = {
         "silver": partial(suites.run_silver_suite, bronze, silver, as_of),

@@ -1,7 +1,8 @@
 """The warehouse's jobs, run over a folder of extracts.
 
 Each query works in a warehouse of its own in the shared checkpoint folder, so it is a
-trial run that touches no other. ``starmill.warehouse.jobs`` runs the same jobs in place.
+trial run that touches no other. ``starmill.jobs`` has the entry points that run the same
+jobs from a folder of CSV files into a warehouse location of your choice.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def bronze_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds the raw tables; each table's rows before and after."""
-    warehouse = _with_bronze(spark, data_dir, copy=True)
+    warehouse = bronze_warehouse_of(spark, data_dir, copy=True)
     before = summaries.row_counts(warehouse, ["bronze", "silver"], "rows_before")
     warehouse.reset()
     after = summaries.row_counts(warehouse, ["bronze", "silver"], "rows_after")
@@ -82,7 +83,7 @@ def load_silver(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Clean and store the raw tables; per table, the rows read, stored and stamped."""
-    warehouse = _with_bronze(spark, data_dir)
+    warehouse = bronze_warehouse_of(spark, data_dir)
     loads.load_silver(warehouse, as_of, load_time, new_load_id())
     return summaries.silver_summary(warehouse, load_time)
 
@@ -130,13 +131,14 @@ def warehouse_of(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, copy_bronze: bool = False
 ) -> Warehouse:
     """A trial warehouse with silver and gold built from the folder's raw tables as its bronze."""
-    warehouse, load_id = _with_bronze(spark, data_dir, copy_bronze), new_load_id()
+    warehouse, load_id = bronze_warehouse_of(spark, data_dir, copy_bronze), new_load_id()
     loads.load_silver(warehouse, as_of, LOAD_TIME, load_id)
     loads.publish_gold(warehouse, as_of, load_id)
     return warehouse
 
 
-def _with_bronze(spark: SparkSession, data_dir: str, copy: bool = False) -> Warehouse:
+def bronze_warehouse_of(spark: SparkSession, data_dir: str, copy: bool = False) -> Warehouse:
+    """A trial warehouse whose bronze layer is the folder's raw tables, in place or copied."""
     warehouse = _trial_warehouse(spark)
     if copy:
         loads.store_bronze(warehouse, raw_tables(spark, data_dir), new_load_id())

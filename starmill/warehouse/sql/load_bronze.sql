@@ -15,5 +15,5 @@ SELECT
     loaded_rows,
     (SELECT count(*) FROM bronze_rejected_lines WHERE feed = table_name) AS rejected_lines,
     (SELECT count(*) FROM source_csv_lines WHERE feed = table_name)
-        - (SELECT count(*) FROM judged_lines WHERE feed = table_name) AS skipped_lines
+        - (SELECT count(*) FROM validated_lines WHERE feed = table_name) AS skipped_lines
 FROM loaded

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import literal_rows, union_all
-from starmill.schemas import BRONZE, LAYERS, LOAD_TIME_COLUMN, SILVER
+from starmill.schemas import LAYERS, LOAD_TIME_COLUMN, SILVER
 from starmill.warehouse.catalog import Warehouse
 
 _REVENUE_COLUMNS = ("sls_sales", "sales_amount", "total_sales")

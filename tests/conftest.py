@@ -15,6 +15,8 @@ from tests.samples import awkward_tables, write_extracts
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tiny jobs end before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-warehouse")),

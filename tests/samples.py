@@ -66,7 +66,7 @@ def sale(order="SO1", product="P1", customer=1, day=20240115, quantity=1, price=
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """Extracts full of nulls, ties, copies, hot keys and extreme values, with a damaged delivery."""
+    """Extracts full of nulls, ties, copies, hot keys and extreme values, and a damaged delivery."""
     random = Random(seed)
     tables = _random_tables(random)
     tables[DELIVERY_TABLE] = _as_lines(_random_tables(random), random)
@@ -84,7 +84,7 @@ def _random_tables(random: Random) -> dict[str, list[tuple]]:
         return None if chance < 0.06 else values[0] if chance < 0.39 else random.choice(values)
 
     def spellings(keys: list[str]) -> list[str]:
-        odd = [change(key) for key in keys[:8] for change in (str.lower, " {}".format, "{} ".format)]
+        odd = [variant for key in keys[:8] for variant in (key.lower(), f" {key}", f"{key} ")]
         return keys + odd + ["", "  "]
 
     ids = [*range(1, 50), *random.sample(range(50, 70), 8), -3, 2**40, 2**63 - 1]
@@ -92,9 +92,9 @@ def _random_tables(random: Random) -> dict[str, list[tuple]]:
     products = [f"PN-{number:03d}" for number in range(1, 25)]
     product_keys = [f"{random.choice(['AA-BB', 'CC-DD', 'EE-FF'])}-{each}" for each in products]
     names = ["Ana", "Anna", " Ana ", "ANA", "Anä", "An🌲", "Ана", "Bo", "Bob\t", "\xa0Bo", "", " "]
-    days = [date(2020, 1, 1), date(2020, 1, 2), date(2024, 2, 29), date(1, 1, 1), date(9999, 12, 31)]
+    days = [date(2020, 1, 1), date(2020, 1, 2), date(2024, 2, 29), date.min, date.max]
     starts = [datetime(year, 1, 1, hour) for year in (2020, 2022, 2024, 1500) for hour in (0, 9)]
-    births = [date(1980, 5, 5), *(date(year, 1, 1) for year in (1900, 1924, 1925, 1975, 1995, 2006))]
+    births = [date(year, 1, 1) for year in (1980, 1900, 1924, 1925, 1975, 1995, 2006)]
     births += [date(1924, 12, 31), date(2025, 4, 1), date(2025, 4, 2)]
     int_days = [20240131, *(year * 10000 + day for year in range(2021, 2025) for day in (201, 715))]
     int_days += [20240229, 20230229, 20241301, 20240100, 20240431, 0, -20240101, 240101]

@@ -44,7 +44,22 @@ def test_step_by_step_load(run, tmp_path):
     assert (outcomes.count("pass"), outcomes.count("review")) == (14, 5)
     report = run("sql", *warehouse, "SELECT age, total_sales FROM cli_gold.report_customers")
     assert "|35 |3333 " in report
-    assert "bronze/crm_cust_info/000000001" in run("superseded", *warehouse)
+
+    def total_after_merging(order: str, amount: int) -> str:
+        folder = tmp_path / f"{order}-{amount}"
+        folder.mkdir()
+        (folder / "sales_details.csv").write_text(f"header\n{order},P1,1,20240105,,,,1,{amount}\n")
+        run("merge", folder, *warehouse)
+        return run("sql", *warehouse, "SELECT total_sales FROM cli_gold.report_customers")
+
+    assert "|3340 " in total_after_merging("SO2", 7)
+    assert "|107 " in total_after_merging("SO1", 100)
+    run("load-bronze", source, *warehouse)
+    assert "|3334 " in total_after_merging("SO3", 1)
+
+    superseded = run("superseded", *warehouse)
+    assert "bronze/crm_cust_info/000000001" in superseded and superseded.count("/merged/") == 1
+    assert "|sales_details.csv|1 " in run("ingest-sales", source, tmp_path / "ingest")
     assert "gold" not in run("init", *warehouse, "--reset")
 
 

@@ -7,31 +7,37 @@ from datetime import date, datetime
 import pytest
 
 from starmill.incremental.merges import CustomerKeyMap, CustomerTable, ProductHistory, SalesTable
+from starmill.operators.frames import literal_rows
 from starmill.sources.delivery import feed_rows
 from starmill.sources.extracts import delivery_lines, raw_tables
 from tests.comparison import rows_of
 from tests.samples import raw_frame, sale
 
 
-@pytest.mark.parametrize(
-    ("kind", "feed", "first", "next_"),
-    [
-        (CustomerTable, "crm_cust_info", CustomerTable.merge, CustomerTable.merge),
-        (ProductHistory, "crm_prd_info", ProductHistory.load, ProductHistory.merge),
-        (SalesTable, "crm_sales_details", SalesTable.load, SalesTable.merge),
-        (CustomerKeyMap, "crm_cust_info", CustomerKeyMap.extend, CustomerKeyMap.extend),
-    ],
-)
-def test_a_repeated_delivery_changes_nothing(spark, awkward_dir, tmp_path, kind, feed, first, next_):
-    delivery = feed_rows(delivery_lines(spark, awkward_dir), feed)
+@pytest.mark.parametrize("kind", [CustomerTable, ProductHistory, SalesTable])
+def test_a_repeated_delivery_changes_nothing(spark, awkward_dir, tmp_path, kind):
     table = kind(spark, str(tmp_path))
-    first(table, raw_tables(spark, awkward_dir)(feed), "extract")
-    next_(table, delivery, "delivery")
-    once = rows_of(table.read("delivery"))
+    delivery = feed_rows(delivery_lines(spark, awkward_dir), table.name)
+    table.load(raw_tables(spark, awkward_dir)(table.name), "extract")
+    table.merge(delivery, "delivery")
+    once = rows_of(table.cleaned())
 
     reopened = kind(spark, str(tmp_path))
-    next_(reopened, delivery, "delivery")
-    assert rows_of(reopened.read("delivery")) == once
+    reopened.merge(delivery, "again")
+    assert rows_of(reopened.cleaned()) == once
+
+
+def test_keys_stay_with_their_customers(spark, tmp_path):
+    keys = CustomerKeyMap(spark, str(tmp_path))
+    loads = {"first": [30, 20, 20, None], "second": [40, 10, 30], "again": [40, 10, 30]}
+    for load_id, ids in loads.items():
+        keys.extend(literal_rows(spark, zip(ids), "cst_id bigint"), load_id)
+    assert sorted(keys.read("second").collect()) == [
+        (10, 3, True),
+        (20, 1, False),
+        (30, 2, False),
+        (40, 4, True),
+    ]
 
 
 def test_only_changed_customers_are_written(spark, tmp_path):

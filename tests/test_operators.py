@@ -57,6 +57,19 @@ def test_lookup_spreads_hot_keys_and_equals_a_left_join(wide_spark, row_key, tab
     assert largest_partition_share(joined) < 0.1 < largest_partition_share(plain)
 
 
+def test_salted_rows_land_in_the_same_place_when_recomputed(shuffling_spark):
+    rows = shuffling_spark.range(3000).selectExpr("if(id % 2 = 0, 7, id) AS key", "id % 5 AS line")
+    table = shuffling_spark.range(300).selectExpr("if(id % 3 = 0, 9, id) AS key", "id AS attribute")
+    executor = shuffling_spark._jvm.org.apache.spark.SparkEnv.get()
+    seen = Counter()
+    # Partitions are fetched one by one, each after all shuffle output has been lost.
+    for row in lookup(rows, table, "key").toLocalIterator():
+        seen[tuple(row)] += 1
+        if seen.total() % 1000 == 1:
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert seen == rows_of(rows.join(table, "key", "left"))
+
+
 def test_only_small_tables_are_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

@@ -10,16 +10,22 @@ import pytest
 
 from starmill.definitions import sql_definition
 from starmill.plans.queries import star_of
+from starmill.schemas import AUDIT
+from starmill.sources.tables import StoredTable
 from starmill.streaming import jobs
 from starmill.streaming.sources import landing_stream
 from tests.comparison import assert_same_table, run_sql
-from tests.samples import EXTRACT_COLUMNS
+from tests.samples import EXTRACT_COLUMNS, awkward_tables, write_csv_files
 
 # By the result that it must give: each job, the table that it reads and its dimensions.
 JOBS = {
     "stream_sales_files": (jobs.ingest_sales_lines, "source_csv_lines", []),
     "stream_fact_sales": (jobs.maintain_fact, "crm_sales_details", ["customers", "products"]),
-    "stream_daily_category_revenue": (jobs.maintain_daily_revenue, "crm_sales_details", ["products"]),
+    "stream_daily_category_revenue": (
+        jobs.maintain_daily_revenue,
+        "crm_sales_details",
+        ["products"],
+    ),
     "stream_latest_customers": (jobs.maintain_latest_customers, "crm_cust_info", []),
     "stream_customer_segments": (jobs.maintain_customer_segments, "crm_sales_details", []),
 }
@@ -65,8 +71,17 @@ def test_a_job_resumes_without_losing_or_doubling(spark, awkward_dir, dimensions
 
     if name == "stream_sales_files":
         rejected = f"FROM ({sql_definition('bronze_rejected_lines')}) WHERE feed LIKE '%sales%'"
-        kept = spark.read.parquet(f"{location}/rejected").toArrow()
-        assert_same_table(kept, run_sql(rejected, awkward_dir))
+        kept = StoredTable(spark, f"{location}/rejected", AUDIT["rejected_lines"]).read()
+        assert_same_table(kept.toArrow(), run_sql(rejected, awkward_dir))
+
+
+def test_csv_files_are_ingested_as_they_land(spark, awkward_dir, tmp_path):
+    lines = awkward_tables()["source_csv_lines"]
+    for ending in ("1.csv", "2.csv"):
+        landed = [line for line in lines if line[0].endswith(ending)]
+        source_dir = write_csv_files(tmp_path / "landing", landed)
+        result = jobs.ingest_sales_files(spark, source_dir, str(tmp_path / "job")).finish()
+    assert_same_table(result.toArrow(), run_sql(sql_definition("stream_sales_files"), awkward_dir))
 
 
 def test_a_running_job_keeps_its_table_current(spark, awkward_dir, tmp_path):
@@ -81,8 +96,8 @@ def test_a_running_job_keeps_its_table_current(spark, awkward_dir, tmp_path):
             (tmp_path / "next.parquet").rename(landing / f"{number}.parquet")
             arrived += len(rows) - rows["cst_id"].null_count
             # The first wait may end with a trigger that had looked before the file landed.
-            job.queries[0].processAllAvailable()
-            job.queries[0].processAllAvailable()
-            assert sum(row.records_seen for row in job.read().collect()) == arrived
+            job.query.processAllAvailable()
+            job.query.processAllAvailable()
+            assert sum(row.records_seen for row in job.table.read().collect()) == arrived
     finally:
-        job.stop()
+        job.query.stop()

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from starmill import jobs
 from starmill.analytics import customers, products, sales
 from starmill.defaults import AS_OF, LOAD_TIME
 from starmill.definitions import sql_definition
@@ -15,7 +16,7 @@ from starmill.quality import audits
 from starmill.schemas import GOLD, LAYERS
 from starmill.sources.extracts import delivery_lines
 from starmill.sources.tables import StoredTable, new_load_id
-from starmill.warehouse import jobs, loads, queries
+from starmill.warehouse import loads, queries
 from starmill.warehouse.catalog import Warehouse, WarehouseError
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.samples import awkward_tables, write_csv_files
@@ -142,6 +143,7 @@ def test_a_refresh_survives_a_crash_in_every_layer(spark, awkward_dir, monkeypat
 
 def test_a_second_refresh_and_then_a_reset(spark, refreshed, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), new_prefix())
+    spark.sql(f"CREATE VIEW {warehouse.sql_name('gold', 'fact_sales')} AS SELECT 1 AS outdated")
     for load_id in ("first", "second"):
         lines = delivery_lines(spark, awkward_dir)
         loads.refresh(warehouse, lines, AS_OF, LOAD_TIME, load_id, stop_after="gold")
