@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill import jobs
@@ -38,13 +39,14 @@ def ingest_sales(
 
 def sql(spark: SparkSession, location: str, statement: str, *, prefix: str) -> DataFrame:
     """Run SQL on the warehouse's tables, such as gold.report_customers."""
-    Warehouse(spark, location, prefix)
+    Warehouse.existing(spark, location, prefix)
     return spark.sql(statement)
 
 
 def superseded(spark: SparkSession, location: str, *, prefix: str) -> DataFrame:
     """List the folders that no table uses any more."""
-    return literal_rows(spark, zip(Warehouse(spark, location, prefix).superseded()), "path string")
+    paths = Warehouse.existing(spark, location, prefix).superseded()
+    return literal_rows(spark, zip(paths), "path string")
 
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -117,7 +119,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.info("To resume this run, give --load-id %s", options["load_id"])
     try:
         result = run(build_session(master=master), **options)
-    except WarehouseError as error:
+    except (WarehouseError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     if output:

@@ -1,19 +1,44 @@
-"""Entry points that take a folder of CSV files and the location of a warehouse."""
+"""Entry points that take a folder of CSV files and the location of a warehouse.
+
+Give a job the ``load_id`` of a run that stopped, and it resumes where that left off.
+If the files or the as-of date have changed in between, it starts from the beginning.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.incremental.refresh import refresh_incrementally
 from starmill.schemas import LAYERS
-from starmill.sources.delivery import read_delivery
+from starmill.sources.delivery import delivery_fingerprint, read_delivery
 from starmill.sources.tables import new_load_id
 from starmill.warehouse import loads, summaries
 from starmill.warehouse.catalog import Warehouse
 
 
+def run_full_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    location: str,
+    as_of: date,
+    load_time: datetime | None = None,
+    *,
+    prefix: str = "",
+    load_id: str | None = None,
+    allow_missing: bool = False,
+) -> DataFrame:
+    """Go from CSV files to star schema, reports and quality checks in one call."""
+    load_id = _load_on(load_id, delivery_fingerprint(spark, source_dir), as_of)
+    warehouse = Warehouse(spark, location, prefix)
+    read_lines = partial(read_delivery, spark, source_dir)
+    loads.refresh(warehouse, read_lines, as_of, load_time or datetime.now(), load_id, allow_missing)
+    return summaries.object_summary(warehouse, LAYERS)
+
+
 def run_bronze_load(
     spark: SparkSession,
     source_dir: str,
@@ -24,9 +49,10 @@ def run_bronze_load(
     allow_missing: bool = False,
 ) -> DataFrame:
     """Load a folder of CSV files into bronze and account for every line of each feed."""
+    load_id = _load_on(load_id, delivery_fingerprint(spark, source_dir))
     warehouse = Warehouse(spark, location, prefix)
     lines = read_delivery(spark, source_dir)
-    inventory = loads.load_bronze(warehouse, lines, load_id or new_load_id(), allow_missing)
+    inventory = loads.load_bronze(warehouse, lines, load_id, allow_missing)
     return summaries.bronze_summary(warehouse, inventory)
 
 
@@ -40,9 +66,10 @@ def run_silver_load(
     load_id: str | None = None,
 ) -> DataFrame:
     """Clean the stored bronze layer into silver, stamped with the load time, by default now."""
-    warehouse = Warehouse(spark, location, prefix)
+    warehouse = Warehouse.existing(spark, location, prefix)
+    load_id = _load_on(load_id, warehouse.require_complete("bronze"), as_of)
     load_time = load_time or datetime.now()
-    loads.load_silver(warehouse, as_of, load_time, load_id or new_load_id())
+    loads.load_silver(warehouse, as_of, load_time, load_id)
     return summaries.silver_summary(warehouse, load_time)
 
 
@@ -50,36 +77,15 @@ def run_gold_publish(
     spark: SparkSession, location: str, as_of: date, *, prefix: str = "", load_id: str | None = None
 ) -> DataFrame:
     """Publish the star schema and both reports from the stored silver layer."""
-    warehouse = Warehouse(spark, location, prefix)
-    loads.publish_gold(warehouse, as_of, load_id or new_load_id())
+    warehouse = Warehouse.existing(spark, location, prefix)
+    load_id = _load_on(load_id, warehouse.require_complete("silver"), as_of)
+    loads.publish_gold(warehouse, as_of, load_id)
     return summaries.object_summary(warehouse, ["gold"])
 
 
 def run_checks(spark: SparkSession, location: str, as_of: date, *, prefix: str = "") -> DataFrame:
     """Run the silver and gold quality checks, keeping what they find in the audit area."""
-    return loads.check_layers(Warehouse(spark, location, prefix), as_of, new_load_id())
-
-
-def run_full_refresh(
-    spark: SparkSession,
-    source_dir: str,
-    location: str,
-    as_of: date,
-    load_time: datetime | None = None,
-    *,
-    prefix: str = "",
-    load_id: str | None = None,
-    allow_missing: bool = False,
-) -> DataFrame:
-    """Go from CSV files to star schema, reports and quality checks in one call.
-
-    Give the ``load_id`` of a refresh that stopped to resume it where it left off.
-    """
-    warehouse = Warehouse(spark, location, prefix)
-    lines = read_delivery(spark, source_dir)
-    load_time, load_id = load_time or datetime.now(), load_id or new_load_id()
-    loads.refresh(warehouse, lines, as_of, load_time, load_id, allow_missing)
-    return summaries.object_summary(warehouse, LAYERS)
+    return loads.check_layers(Warehouse.existing(spark, location, prefix), as_of, new_load_id())
 
 
 def run_incremental_refresh(
@@ -92,7 +98,13 @@ def run_incremental_refresh(
     load_id: str | None = None,
 ) -> DataFrame:
     """Merge CSV files of new and corrected rows into what is loaded, and publish gold again."""
-    warehouse = Warehouse(spark, location, prefix)
-    lines = read_delivery(spark, source_dir)
-    refresh_incrementally(warehouse, lines, as_of, load_id or new_load_id())
+    load_id = _load_on(load_id, delivery_fingerprint(spark, source_dir), as_of)
+    warehouse = Warehouse.existing(spark, location, prefix)
+    refresh_incrementally(warehouse, read_delivery(spark, source_dir), as_of, load_id)
     return summaries.object_summary(warehouse, ["gold"])
+
+
+def _load_on(load_id: str | None, *inputs: object) -> str:
+    """The id under which tables are recorded: the same only for the same run on the same input."""
+    digest = hashlib.sha256(repr(inputs).encode()).hexdigest()
+    return f"{load_id or new_load_id()}.{digest[:8]}"

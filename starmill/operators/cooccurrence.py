@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import sum_or_zero
 from starmill.operators.frames import side_by_side
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, shuffle_partitions
 from starmill.operators.ranking import top_per_group
 from starmill.operators.staging import materialize
 
@@ -110,7 +110,7 @@ def _pairs_by_tiles(offered: DataFrame, tile_size: int) -> DataFrame:
     )
     # A fixed partition count, as Spark would merge these small inputs with large outputs.
     meeting = ["basket", "lower", "upper"]
-    partitions = int(offered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(offered.sparkSession)
     as_upper, as_lower = (
         side.where(lower < upper).repartition(partitions, *meeting) for side in (as_upper, as_lower)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import side_by_side
@@ -37,7 +37,7 @@ def lookup(
         return rows.join(F.broadcast(table), key, "left")
 
     spark = rows.sparkSession
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(spark)
     table = table.where(F.col(key).isNotNull())
     in_rows, in_table = side_by_side(
         spark,
@@ -72,6 +72,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(rows: DataFrame, key: str, partitions: int) -> list:
     """The keys, null included, that would each fill a quarter or more of an even partition.
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from starmill.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Stores rows and returns a scan of them.
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them as Parquet and return a scan of that table.
@@ -18,25 +22,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     The lineage is cut and the table outlives any executor. Its true size is known
     too, which lets Spark decide soundly whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[Stage]:
+    """A ``materialize`` whose tables go when the block ends, for jobs that run indefinitely."""
+    with ExitStack() as releases:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            folder, release = _checkpoint_root(rows.sparkSession).create_temporary()
+            releases.callback(release)
+            return _store(rows, folder.path)
+
+        yield stage
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that every executor can reach and that goes when the application ends."""
-    folder = Folder(spark, _checkpoint_root(spark)) / f"starmill-{uuid.uuid4().hex}"
-    folder.create_temporary()
+    folder, _ = _checkpoint_root(spark).create_temporary()
     return folder.path
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _checkpoint_root(spark: SparkSession) -> Folder:
+    """The session's checkpoint folder. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmill-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        root = tempfile.mkdtemp(prefix="starmill-")
+        context.setCheckpointDir(root)
+    return Folder(spark, root)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -34,7 +35,9 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", os.cpu_count() or 8)
+    return builder.config(map=dict(settings or {})).getOrCreate()

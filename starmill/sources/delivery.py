@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from starmill.operators.staging import materialize
+from starmill.operators.staging import Stage, materialize
 from starmill.schemas import BRONZE, DELIVERY_LINES
 from starmill.sources.folders import Folder
 from starmill.sources.formats import line_pattern
@@ -38,6 +38,13 @@ def read_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return number_lines(delivered_text(spark, source_dir, spark.read))
 
 
+def delivery_fingerprint(spark: SparkSession, source_dir: str) -> int | None:
+    """A number that changes when a feed's file is added, removed or rewritten. Reads no content."""
+    files = spark.read.load(source_dir, "binaryFile", recursiveFileLookup=True)
+    of_feeds = files.where(_feed_of(F.col("_metadata.file_name")).isNotNull())
+    return of_feeds.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def delivered_text(
     spark: SparkSession, source_dir: str, reader: DataFrameReader | DataStreamReader
 ) -> DataFrame:
@@ -55,15 +62,15 @@ def delivered_text(
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, stage: Stage = materialize) -> DataFrame:
     """Give freshly read ``delivered_text`` its line numbers.
 
     Large files are read in parallel splits. The lines are stored once, and a line's
     number is its place in its split plus the lines in the file's earlier splits.
     """
-    landed = materialize(text.withColumn("place", F.monotonically_increasing_id()))
+    landed = stage(text.withColumn("place", F.monotonically_increasing_id()))
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split"))
-    splits = materialize(
+    splits = stage(
         landed.groupBy("file_name", "split").agg((lines_so_far - F.max("place")).alias("shift"))
     )
     if splits.count() <= _MAX_BROADCAST_SPLITS:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -44,14 +46,22 @@ class Folder:
         file_system, path = (self / name)._resolve()
         file_system.create(path, False).close()
 
-    def create_temporary(self) -> None:
-        """Create the folder for the life of this application. An existing one is an error."""
-        file_system, path = self._resolve()
-        if file_system.exists(path):
-            raise FileExistsError(self.path)
+    def create_temporary(self) -> tuple[Folder, Callable[[], None]]:
+        """Make a uniquely named subfolder that goes when the application ends.
+
+        Returns it with a function that removes it sooner. No other folder can be removed.
+        """
+        folder = self / f"starmill-{uuid.uuid4().hex}"
+        file_system, path = folder._resolve()
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+        def release() -> None:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+        return folder, release
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

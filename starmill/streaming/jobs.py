@@ -22,6 +22,7 @@ from starmill.functions.dates import months_crossed
 from starmill.functions.numbers import sum_or_zero
 from starmill.operators.frames import side_by_side
 from starmill.operators.joins import lookup
+from starmill.operators.staging import short_lived_tables
 from starmill.plans.gold import PRODUCTS, build_fact
 from starmill.plans.reports import customer_segment
 from starmill.plans.silver import clean_customers, clean_sales
@@ -66,30 +67,20 @@ def ingest_sales_files(
 ) -> RunningJob:
     """``ingest_sales_lines`` for the sales CSV files that land, whole, anywhere under a folder."""
     text = delivered_text(spark, source_dir, spark.readStream).where(F.col("feed") == SALES_FEED)
-    return ingest_sales_lines(text, location, interval, prepare=number_lines)
+    table, store_lines = _sales_sink(spark, location)
 
+    def store(batch: DataFrame, load_id: str) -> None:
+        with short_lived_tables() as stage:
+            store_lines(number_lines(batch, stage), load_id)
 
-def ingest_sales_lines(
-    lines: DataFrame,
-    location: str,
-    interval: str | None = None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> RunningJob:
-    """Validate and clean delivered sales lines; append them to ``table`` or to ``rejected``."""
-    spark = lines.sparkSession
-    table = StoredTable(spark, f"{location}/table", {**LINE_ORIGIN, **CLEANED[SALES_FEED]})
-    rejected = StoredTable(spark, f"{location}/rejected", AUDIT["rejected_lines"])
+    return RunningJob(_start(text, store, location, interval), table)
 
-    def store(batch: DataFrame, load_id: str) -> None:
-        batch = prepare(batch)
-        cleaned = clean_sales(feed_rows(batch, SALES_FEED, keep=LINE_ORIGIN))
-        side_by_side(
-            spark,
-            lambda: _once(table, table.append)(cleaned, load_id),
-            lambda: _once(rejected, rejected.append)(rejected_lines(batch, [SALES_FEED]), load_id),
-        )
 
-    return RunningJob(_start(lines, store, location, interval), table)
+def ingest_sales_lines(lines: DataFrame, location: str, interval: str | None = None) -> RunningJob:
+    """Validate and clean delivered sales lines; append them to ``table`` or to ``rejected``."""
+    table, store = _sales_sink(lines.sparkSession, location)
+    sales_lines = lines.where(F.col("feed") == SALES_FEED)
+    return RunningJob(_start(sales_lines, store, location, interval), table)
 
 
 def maintain_fact(
@@ -169,6 +160,21 @@ def maintain_customer_segments(
     return _upsert(customers, "customer_id", location, interval)
 
 
+def _sales_sink(spark: SparkSession, location: str) -> tuple[StoredTable, Store]:
+    table = StoredTable(spark, f"{location}/table", {**LINE_ORIGIN, **CLEANED[SALES_FEED]})
+    rejected = StoredTable(spark, f"{location}/rejected", AUDIT["rejected_lines"])
+    append_cleaned, append_rejected = (_once(each, each.append) for each in (table, rejected))
+
+    def store(lines: DataFrame, load_id: str) -> None:
+        side_by_side(
+            spark,
+            lambda: append_cleaned(clean_sales(feed_rows(lines, SALES_FEED, LINE_ORIGIN)), load_id),
+            lambda: append_rejected(rejected_lines(lines, [SALES_FEED]), load_id),
+        )
+
+    return table, store
+
+
 def _upsert(aggregate: DataFrame, key: str, location: str, interval: str | None) -> RunningJob:
     """Spark's state store keeps one small row per key, and a batch writes the keys it changed.
 

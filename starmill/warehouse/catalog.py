@@ -12,10 +12,13 @@ from pyspark.sql.catalog import Table
 
 from starmill.operators.frames import concurrently, literal_rows
 from starmill.plans.star import Star, StoredStar
-from starmill.schemas import AUDIT, LAYERS, Layer, ddl
+from starmill.schemas import AUDIT, BRONZE, LAYERS, Layer, ddl
 from starmill.sources.folders import Folder
 from starmill.sources.tables import StoredTable, new_load_id
 
+# The folders of a warehouse that hold declared tables.
+_AREAS = {**LAYERS, "audit": AUDIT}
+
 
 class WarehouseError(RuntimeError):
     """The warehouse is not in a state that allows what was asked."""
@@ -39,6 +42,13 @@ class Warehouse:
             self._create_database(layer)
         self._create_tables()
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str, prefix: str = "") -> Warehouse:
+        """Open a warehouse that must be there already, so that a mistyped path makes no new one."""
+        if not Folder(spark, location).holds("bronze"):
+            raise WarehouseError(f"There is no warehouse at {location}.")
+        return cls(spark, location, prefix)
+
     def table(self, layer: str, name: str) -> DataFrame:
         """A table as the catalog has it."""
         return self.spark.table(self.sql_name(layer, name))
@@ -57,8 +67,7 @@ class Warehouse:
 
     def stored(self, area: str, name: str) -> StoredTable:
         """The files behind a table of a layer, or of the ``audit`` area beside the layers."""
-        columns = {**LAYERS, "audit": AUDIT}[area][name]
-        return StoredTable(self.spark, f"{self.location}/{area}/{name}", columns)
+        return StoredTable(self.spark, f"{self.location}/{area}/{name}", _AREAS[area][name])
 
     def store(self, area: str, name: str, rows: Callable[[], DataFrame], load_id: str) -> None:
         """Replace a table's stored rows, unless this very load has already done so."""
@@ -97,7 +106,7 @@ class Warehouse:
         """
         self._unregister({self.sql_name(layer, each.name): each for layer, each in self._listed()})
         load_id = new_load_id()
-        concurrently(self.spark, lambda table: table.drop(load_id), self._stored_tables())
+        concurrently(self.spark, lambda table: table.drop(load_id), self._tables())
         self._create_tables()
 
     def list_tables(self) -> DataFrame:
@@ -131,10 +140,15 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The folders that no table uses any more, for a retention job to expire."""
-        merged = Folder(self.spark, f"{self.location}/merged")
-        in_use = {self.stored("bronze", name).last_load() for name in LAYERS["bronze"]}
-        paths = [path for table in self._stored_tables() for path in table.superseded()]
-        paths += [(merged / name).path for name in merged.names() if name not in in_use]
+        merged, tables, paths = Folder(self.spark, self.location) / "merged", self._tables(), []
+        in_use = {self.stored("bronze", name).last_load() for name in BRONZE}
+        for full_load in merged.names():
+            folder = merged / full_load
+            if full_load in in_use:
+                tables += [StoredTable(self.spark, (folder / name).path, {}) for name in BRONZE]
+            else:
+                paths.append(folder.path)
+        paths += [path for table in tables for path in table.superseded()]
         published = set(self._gold_paths().values())
         return [path for path in paths if path not in published]
 
@@ -194,6 +208,5 @@ class Warehouse:
             if not table.isTemporary
         ]
 
-    def _stored_tables(self) -> list[StoredTable]:
-        areas = {**LAYERS, "audit": AUDIT}
-        return [self.stored(area, name) for area, tables in areas.items() for name in tables]
+    def _tables(self) -> list[StoredTable]:
+        return [self.stored(area, name) for area, tables in _AREAS.items() for name in tables]

@@ -7,7 +7,7 @@ a job again with the same id and the same input skips those tables and does the
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 from functools import partial
 
@@ -136,7 +136,7 @@ def check_layers(warehouse: Warehouse, as_of: date, load_id: str) -> DataFrame:
 
 def refresh(
     warehouse: Warehouse,
-    lines: DataFrame,
+    read_lines: Callable[[], DataFrame],
     as_of: date,
     load_time: datetime,
     load_id: str,
@@ -145,11 +145,16 @@ def refresh(
 ) -> None:
     """Rebuild the whole warehouse from one delivery and check the result.
 
-    Failed checks are recorded in the audit area and do not undo the refresh.
+    A resumed run reads the delivery only if it had not finished loading it. Failed
+    checks are recorded in the audit area and do not undo the refresh.
     ``stop_after`` ends the run early, at one of ``REFRESH_STEPS``.
     """
     due = REFRESH_STEPS[: REFRESH_STEPS.index(stop_after) + 1]
-    load_bronze(warehouse, lines, load_id, allow_missing)
+    from_delivery = [("audit", "rejected_lines"), *(("bronze", name) for name in BRONZE)]
+    if any(warehouse.stored(*table).last_load() != load_id for table in from_delivery):
+        load_bronze(warehouse, read_lines(), load_id, allow_missing)
+    else:
+        warehouse.publish("bronze")
     silver_tables = [name for name in SILVER if f"silver.{name}" in due]
     load_silver(warehouse, as_of, load_time, load_id, silver_tables)
     if "gold" in due:

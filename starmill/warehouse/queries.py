@@ -8,6 +8,7 @@ jobs from a folder of CSV files into a warehouse location of your choice.
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ def publish_gold(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Build and check the whole warehouse from the delivery; the rows and revenue per table."""
-    warehouse, lines = _trial_warehouse(spark), delivery_lines(spark, data_dir)
+    warehouse, lines = _trial_warehouse(spark), partial(delivery_lines, spark, data_dir)
     loads.refresh(warehouse, lines, as_of, LOAD_TIME, new_load_id(), allow_missing=True)
     return summaries.object_summary(warehouse, LAYERS).drop("unkeyed_rows")
 
@@ -107,7 +108,7 @@ def warehouse_refresh_restart(
     stop_after: str = "silver.crm_sales_details",
 ) -> DataFrame:
     """A recovery drill: stop a refresh midway, resume it and return the customer report."""
-    lines, load_id = delivery_lines(spark, data_dir), new_load_id()
+    lines, load_id = partial(delivery_lines, spark, data_dir), new_load_id()
     stopped = warehouse_of(spark, data_dir, as_of, copy_bronze=True)
     loads.refresh(
         stopped, lines, as_of, LOAD_TIME, load_id, allow_missing=True, stop_after=stop_after

@@ -31,6 +31,9 @@ def test_step_by_step_load(run, tmp_path):
     source = tmp_path / "delivery"
     source.mkdir()
     warehouse = [tmp_path / "warehouse", "--prefix", "cli_"]
+    run("sql", *warehouse, "SELECT 1", status=1)
+    run("refresh", tmp_path / "nowhere", *warehouse, status=1)
+    assert not warehouse[0].exists()
     assert "crm_sales_details" in run("init", *warehouse)
     run("refresh", source, *warehouse, status=1)
     run("check", *warehouse, status=1)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import accumulate, combinations, pairwise
+from pathlib import Path
 from random import Random
 from statistics import median
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -21,7 +23,7 @@ from starmill.operators.joins import fits_broadcast, lookup
 from starmill.operators.quantiles import exact_median, quantile_scores
 from starmill.operators.ranking import number_rows
 from starmill.operators.similarity import close_texts
-from starmill.operators.staging import materialize
+from starmill.operators.staging import materialize, short_lived_tables
 from tests.comparison import rows_of
 
 
@@ -81,6 +83,14 @@ def test_materialized_rows_lie_in_the_checkpoint_folder(spark):
     assert folder.removeprefix("file:") in file
 
 
+def test_short_lived_tables_take_nothing_else_with_them(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_tables() as stage:
+        file = Path(urlparse(stage(spark.range(3)).inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists() and lasting.count() == 3
+
+
 def test_numbers_and_running_totals_cross_slices(wide_spark):
     random = Random(1)
     values = [random.choice([None, 5, 5, random.randint(-(2**40), 2**40)]) for _ in range(3000)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -106,6 +107,22 @@ def test_a_missing_feed_stops_the_load_before_anything_changes(spark, refreshed,
     assert files_of(refreshed) == before
 
 
+def test_a_reused_load_id_skips_only_unchanged_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    places = [str(tmp_path / "in"), str(tmp_path / "warehouse")]
+    options = {"prefix": new_prefix(), "load_id": "night", "allow_missing": True}
+
+    def rows_loaded() -> int:
+        summary = jobs.run_bronze_load(spark, *places, **options)
+        return sum(row.loaded_rows for row in summary.collect())
+
+    (tmp_path / "in" / "LOC_A101.csv").write_text("CID,CNTRY\nK1,US\n")
+    assert rows_loaded() == rows_loaded() == 1
+    (tmp_path / "in" / "LOC_A101.csv").write_text("CID,CNTRY\nK1,US\nK2,DE\n")
+    assert rows_loaded() == 2
+    assert len(list(tmp_path.glob("warehouse/bronze/erp_loc_a101/*night*"))) == 2
+
+
 def test_a_prefix_in_use_elsewhere_is_refused(spark, refreshed, tmp_path):
     with pytest.raises(WarehouseError, match="elsewhere"):
         Warehouse(spark, str(tmp_path), refreshed.prefix)
@@ -114,7 +131,8 @@ def test_a_prefix_in_use_elsewhere_is_refused(spark, refreshed, tmp_path):
 def test_a_refresh_survives_a_crash_in_every_layer(spark, awkward_dir, monkeypatch):
     warehouse = queries.warehouse_of(spark, awkward_dir, copy_bronze=True)
     earlier = {name: rows_of(warehouse.table("gold", name)) for name in GOLD}
-    lines, written, replace = delivery_lines(spark, awkward_dir), [], StoredTable.replace
+    lines = partial(delivery_lines, spark, awkward_dir)
+    written, replace = [], StoredTable.replace
     crashes = ["bronze/crm_prd_info", "silver/crm_sales_details", "gold/report_products"]
 
     def crashing_replace(table, rows, load_id):
@@ -135,7 +153,8 @@ def test_a_refresh_survives_a_crash_in_every_layer(spark, awkward_dir, monkeypat
             with pytest.raises(WarehouseError, match="unfinished"):
                 loads.publish_gold(warehouse, AS_OF, "too-early")
 
-    loads.refresh(warehouse, lines, AS_OF, LOAD_TIME, "night")
+    must_not_read = partial(pytest.fail, "The delivery was read again.")
+    loads.refresh(warehouse, must_not_read, AS_OF, LOAD_TIME, "night")
     assert len(written) == len(set(written))
     for name in GOLD:
         assert_delivered(warehouse.table("gold", name), name, awkward_dir)
@@ -144,8 +163,8 @@ def test_a_refresh_survives_a_crash_in_every_layer(spark, awkward_dir, monkeypat
 def test_a_second_refresh_and_then_a_reset(spark, refreshed, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), new_prefix())
     spark.sql(f"CREATE VIEW {warehouse.sql_name('gold', 'fact_sales')} AS SELECT 1 AS outdated")
+    lines = partial(delivery_lines, spark, awkward_dir)
     for load_id in ("first", "second"):
-        lines = delivery_lines(spark, awkward_dir)
         loads.refresh(warehouse, lines, AS_OF, LOAD_TIME, load_id, stop_after="gold")
     assert_delivered(warehouse.table("gold", "fact_sales"), "fact_sales", awkward_dir)
 
