@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -16,11 +17,19 @@ from starmill.incremental.merges import (
 )
 from starmill.operators.frames import concurrently
 from starmill.plans.silver import clean_categories, clean_demographics, clean_locations
+from starmill.schemas import Layer
 from starmill.sources.delivery import feed_rows, rejected_lines
-from starmill.warehouse.catalog import Warehouse
+from starmill.warehouse.catalog import Warehouse, WarehouseError
 from starmill.warehouse.loads import publish_gold
 
 
+class CleanedState(NamedTuple):
+    """Six cleaned tables that belong together, and the load that last wrote them."""
+
+    layer: Layer
+    load_id: str
+
+
 def refresh_incrementally(
     warehouse: Warehouse, lines: DataFrame, as_of: date, load_id: str
 ) -> None:
@@ -30,7 +39,6 @@ def refresh_incrementally(
     replaced it. Bronze and silver stay as that load left them. An absent feed changes
     nothing. After a failure, run again with the same ``load_id``.
     """
-    tables = merged_tables(warehouse, as_of)
 
     def merge(merged: MergedTable) -> None:
         if not merged.table.exists():
@@ -39,8 +47,19 @@ def refresh_incrementally(
             merged.merge(feed_rows(lines, merged.name), load_id)
 
     warehouse.store("audit", "rejected_lines", lambda: rejected_lines(lines), load_id)
-    concurrently(warehouse.spark, merge, tables.values())
-    publish_gold(warehouse, as_of, load_id, silver=cache(lambda name: tables[name].cleaned()))
+    concurrently(warehouse.spark, merge, merged_tables(warehouse, as_of).values())
+    publish_gold(warehouse, as_of, load_id, silver=latest_cleaned(warehouse, as_of).layer)
+
+
+def latest_cleaned(warehouse: Warehouse, as_of: date) -> CleanedState:
+    """The merged tables if a delivery has been merged since the last full load, else silver."""
+    tables = merged_tables(warehouse, as_of)
+    load_id, *others = {merged.table.last_load() for merged in tables.values()}
+    if others:
+        raise WarehouseError("A merge is unfinished; finish it first.")
+    if load_id is None:
+        return CleanedState(warehouse.layer("silver"), warehouse.require_complete("silver"))
+    return CleanedState(cache(lambda name: tables[name].cleaned()), load_id)
 
 
 def merged_tables(warehouse: Warehouse, as_of: date) -> dict[str, MergedTable]:

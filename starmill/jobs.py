@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.incremental.refresh import refresh_incrementally
+from starmill.incremental.refresh import latest_cleaned, refresh_incrementally
 from starmill.schemas import LAYERS
 from starmill.sources.delivery import delivery_fingerprint, read_delivery
 from starmill.sources.tables import new_load_id
@@ -76,10 +76,10 @@ def run_silver_load(
 def run_gold_publish(
     spark: SparkSession, location: str, as_of: date, *, prefix: str = "", load_id: str | None = None
 ) -> DataFrame:
-    """Publish the star schema and both reports from the stored silver layer."""
+    """Publish the star schema and both reports from silver and any deliveries merged since."""
     warehouse = Warehouse.existing(spark, location, prefix)
-    load_id = _load_on(load_id, warehouse.require_complete("silver"), as_of)
-    loads.publish_gold(warehouse, as_of, load_id)
+    cleaned = latest_cleaned(warehouse, as_of)
+    loads.publish_gold(warehouse, as_of, _load_on(load_id, cleaned.load_id, as_of), cleaned.layer)
     return summaries.object_summary(warehouse, ["gold"])
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,37 +34,16 @@ def lookup(
     ``keys_like`` if some DataFrame holds the keys of ``rows`` and is cheaper to scan, or
     ``even_rows`` if no key can be hot in ``rows``, as after an aggregation by key.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, "left")
+    profiled = rows if keys_like is None else keys_like
+    return _left_join(rows, table, key, lambda: [] if even_rows else hot_keys(profiled, key))
 
-    spark = rows.sparkSession
-    salts = shuffle_partitions(spark)
-    table = table.where(F.col(key).isNotNull())
-    in_rows, in_table = side_by_side(
-        spark,
-        lambda: [] if even_rows else hot_keys(rows if keys_like is None else keys_like, key, salts),
-        lambda: hot_keys(table, key, salts),
-    )
-    left, right, on = rows, table, [key]
-    if in_rows:
-        is_hot = _is_among(key, in_rows)
-        left = left.withColumn("_row_salt", _salt_where(is_hot, rows.columns, salts))
-        right = right.withColumn("_row_salt", _every_salt_where(is_hot, salts))
-        on.append("_row_salt")
-    if not in_table:
-        return left.join(right, on, "left").drop("_row_salt")
 
-    is_hot = _is_among(key, in_table)
-    left = left.withColumn("_table_salt", _every_salt_where(is_hot, salts))
-    right = right.withColumns(
-        {"_table_salt": _salt_where(is_hot, table.columns, salts), "_found": F.lit(True)}
-    )
-    # A key that is hot in the table has matches, so a copy that met an empty salt is surplus.
-    return (
-        left.join(right, [*on, "_table_salt"], "left")
-        .where(F.col("_found").isNotNull() | ~is_hot)
-        .drop("_row_salt", "_table_salt", "_found")
-    )
+def lookup_each(rows: DataFrame, tables: Sequence[DataFrame], key: str) -> DataFrame:
+    """``lookup`` in several tables by one key, looking for the hot keys of ``rows`` only once."""
+    joined, hot_in_rows = rows, cache(lambda: hot_keys(rows, key))
+    for table in tables:
+        joined = _left_join(joined, table, key, hot_in_rows)
+    return joined
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -78,7 +58,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str, partitions: int) -> list:
+def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys, null included, that would each fill a quarter or more of an even partition.
 
     A key with fewer rows than there are partitions is never hot: copying its matches
@@ -88,6 +68,7 @@ def hot_keys(rows: DataFrame, key: str, partitions: int) -> list:
         "approx_top_k", F.col(key), F.lit(_HOT_KEYS_REPORTED), F.lit(_HOT_KEYS_TRACKED)
     )
     total, frequent = rows.agg(F.count("*"), sketch).first()
+    partitions = shuffle_partitions(rows.sparkSession)
     least = max(total / partitions / 4, partitions)
     return [entry["item"] for entry in frequent if entry["count"] >= least]
 
@@ -100,6 +81,38 @@ def salt(columns: Sequence[str], salts: int) -> Column:
     return F.pmod(F.xxhash64(*columns, F.spark_partition_id()), F.lit(salts)).cast("int")
 
 
+def _left_join(
+    rows: DataFrame, table: DataFrame, key: str, hot_in_rows: Callable[[], list]
+) -> DataFrame:
+    """A hot key's rows are scattered over the salts and its matches copied to every salt."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "left")
+
+    salts = shuffle_partitions(rows.sparkSession)
+    table = table.where(F.col(key).isNotNull())
+    in_rows, in_table = side_by_side(rows.sparkSession, hot_in_rows, lambda: hot_keys(table, key))
+    left, right, on = rows, table, [key]
+    if in_rows:
+        is_hot = _is_among(key, in_rows)
+        left = left.withColumn("_row_salt", _salt_where(is_hot, rows.columns, salts))
+        right = right.withColumn("_row_salt", _every_salt_where(is_hot, salts))
+        on.append("_row_salt")
+    if not in_table:
+        return left.join(right, on, "left").drop("_row_salt")
+
+    is_hot = _is_among(key, in_table)
+    left = left.withColumn("_table_salt", _every_salt_where(is_hot, salts))
+    right = right.withColumns(
+        {"_table_salt": _salt_where(is_hot, table.columns, salts), "_found": F.lit(True)}
+    )
+    # A key that is hot in the table has matches, so a copy that met an empty salt is surplus.
+    return (
+        left.join(right, [*on, "_table_salt"], "left")
+        .where(F.col("_found").isNotNull() | ~is_hot)
+        .drop("_row_salt", "_table_salt", "_found")
+    )
+
+
 def _is_among(key: str, keys: list) -> Column:
     listed = F.col(key).isin([each for each in keys if each is not None])
     return F.when(F.col(key).isNull(), None in keys).otherwise(listed)

@@ -31,12 +31,18 @@ def rolling_distinct(
     after_here = period.orderBy(F.desc("_position")).rangeBetween(Window.unboundedPreceding, -1)
     head = F.hll_union_agg(F.when(is_own, F.col(sketch))).over(up_to_here)
     tail = F.hll_union_agg(F.when(~is_own, F.col(sketch))).over(after_here)
+    # An empty tail has Spark's default precision, to which a union would lower the head's.
+    has_tail = F.hll_sketch_estimate("_tail") > 0
+    window = F.when(has_tail, F.hll_union("_head", "_tail")).otherwise(F.col("_head"))
+    # Merged with itself, a sketch estimates from its registers alone and not from the order
+    # in which they were filled, so the same set of values always gives the same number.
+    settled = F.hll_union(window, window)
     return (
         both_roles.withColumns({"_head": head, "_tail": tail})
         .where(is_own)
         .select(
             *(name for name in daily.columns if name != sketch),
-            F.hll_sketch_estimate(F.hll_union("_head", "_tail", True)).alias(estimate),
+            F.hll_sketch_estimate(settled).alias(estimate),
         )
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.text import match_key
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, lookup_each
 from starmill.operators.ranking import number_rows
 from starmill.plans.silver import UNKNOWN
 from starmill.schemas import GOLD, Layer
@@ -26,8 +26,7 @@ def customer_rows(silver: Layer) -> DataFrame:
     demographics = silver("erp_cust_az12").select(link, "bdate", "gen")
     locations = silver("erp_loc_a101").select(link, "cntry")
     gender = F.coalesce(F.nullif("cst_gndr", F.lit(UNKNOWN)), "gen", F.lit(UNKNOWN))
-    with_demographics = lookup(customers, demographics, "_link")
-    return lookup(with_demographics, locations, "_link", keys_like=customers).select(
+    return lookup_each(customers, [demographics, locations], "_link").select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),

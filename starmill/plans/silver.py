@@ -102,8 +102,8 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return raw.withColumns(
         {
             "sls_order_dt": date_from_int(F.col("sls_order_dt")),
-            "sls_ship_dt": date_from_int(F.col("sls_ship_dt")),
-            "sls_due_dt": date_from_int(F.col("sls_due_dt")),
+            "sls_ship_dt": _in_own_method(date_from_int(F.col("sls_ship_dt"))),
+            "sls_due_dt": _in_own_method(date_from_int(F.col("sls_due_dt"))),
             "sls_sales": repaired_amount(amount, quantity, price),
             "sls_price": repaired_price(amount, quantity, price),
         }
@@ -150,3 +150,13 @@ def clean_locations(raw: DataFrame) -> DataFrame:
 def clean_categories(raw: DataFrame) -> DataFrame:
     """The category lookup with trimmed labels."""
     return raw.withColumns({name: F.trim(name) for name in ("cat", "subcat", "maintenance")})
+
+
+def _in_own_method(value: Column) -> Column:
+    """The same value, mentioned twice so that Spark generates a separate method for it.
+
+    With all three dates inline, the JIT compiler needs seconds for the scan's loop and
+    starts over at each new kind of bad value, which halves the fact's throughput. The
+    order date stays inline because filters on it would copy both mentions.
+    """
+    return F.greatest(value, value)

@@ -48,15 +48,20 @@ def test_step_by_step_load(run, tmp_path):
     report = run("sql", *warehouse, "SELECT age, total_sales FROM cli_gold.report_customers")
     assert "|35 |3333 " in report
 
+    def total() -> str:
+        return run("sql", *warehouse, "SELECT total_sales FROM cli_gold.report_customers")
+
     def total_after_merging(order: str, amount: int) -> str:
         folder = tmp_path / f"{order}-{amount}"
         folder.mkdir()
         (folder / "sales_details.csv").write_text(f"header\n{order},P1,1,20240105,,,,1,{amount}\n")
         run("merge", folder, *warehouse)
-        return run("sql", *warehouse, "SELECT total_sales FROM cli_gold.report_customers")
+        return total()
 
     assert "|3340 " in total_after_merging("SO2", 7)
     assert "|107 " in total_after_merging("SO1", 100)
+    run("publish-gold", *warehouse)
+    assert "|107 " in total()
     run("load-bronze", source, *warehouse)
     assert "|3334 " in total_after_merging("SO3", 1)
 

@@ -55,6 +55,18 @@ def test_rolling_distinct_stays_close_on_large_counts(spark):
         assert row.buyers == pytest.approx(exact, rel=0.05)
 
 
+def test_estimates_ignore_row_order_and_repeats(spark):
+    def estimates(visits):
+        day = F.date_from_unix_date((F.col("id") % 120).cast("int")).alias("day")
+        daily = visits.groupBy(F.lit("all").alias("group"), day).agg(
+            F.hll_sketch_agg("id", 13).alias("sketch")
+        )
+        return rows_of(rolling_distinct(daily, "group", "day", "sketch", 90, "buyers"))
+
+    visits = spark.range(30_000)
+    assert estimates(visits) == estimates(visits.union(visits).repartition(5, F.hash("id")))
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
 def test_order_value_percentiles(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
