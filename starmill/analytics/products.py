@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +55,7 @@ def revenue_pareto(star: Star) -> DataFrame:
     )
     revenue = ranked.agg(sum_or_zero(sales)).first()[0]
     classes = (
-        F.when(running - sales < -(-revenue * percent // 100), label)
+        F.when(running - sales < ceil(revenue * Fraction(percent, 100)), label)
         for label, percent in REVENUE_CLASSES.items()
     )
     return ranked.select(

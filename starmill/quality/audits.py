@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from starmill.functions.dates import date_from_int, month_start
 from starmill.functions.numbers import sum_or_zero
 from starmill.functions.text import match_key
-from starmill.operators.frames import literal_rows, union_all
+from starmill.operators.frames import side_by_side, union_all
 from starmill.operators.joins import lookup
 from starmill.operators.quantiles import exact_median
 from starmill.operators.staging import materialize
+from starmill.plans.gold import CUSTOMERS, PRODUCTS, Dimension
 from starmill.plans.silver import clean_sales, repaired_amount, repaired_price
 from starmill.plans.star import Star
-from starmill.schemas import BRONZE, Layer
+from starmill.schemas import Layer
 
 # The links between the two systems: the CRM's table and key, then the ERP's.
 SYSTEM_LINKS = {
@@ -114,48 +115,37 @@ def link_coverage(silver: Layer) -> DataFrame:
     )
 
 
-def column_profile(bronze: Layer) -> DataFrame:
-    """Nulls, exact distinct values, blanks, stray spaces and longest text of every raw column.
+def unmatched_keys(sales: DataFrame, star: Star) -> DataFrame:
+    """The customer ids and product numbers of cleaned lines that no dimension row has.
 
-    Each table is read once and reduced to a count per column and value, so that text
-    is then examined once per distinct value rather than once per row.
+    Each comes with the lines and revenue that it leaves without a customer or product.
+    ``is_only_padded`` marks a key that would match without its leading spaces, which the
+    source can put right at once. Lines are totalled per key before anything is joined.
     """
-    columns = [
-        (table, name, data_type)
-        for table, types in BRONZE.items()
-        for name, data_type in types.items()
-    ]
-    counts = (
-        union_all(_numbered_values(bronze(table), table, columns) for table in BRONZE)
-        .groupBy("column_id", "text", "number")
-        .count()
-    )
-    text, rows = F.col("text"), F.col("count")
-    is_null = text.isNull() & F.col("number").isNull()
-    is_blank = F.trim(text) == ""
-    measured = counts.groupBy("column_id").agg(
-        F.sum(rows).alias("row_count"),
-        F.sum(F.when(is_null, rows)).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.sum(F.when(is_blank, rows)).alias("blank_count"),
-        F.sum(F.when(~is_blank & (F.trim(text) != text), rows)).alias("padded_count"),
-        F.max(F.length(text)).alias("max_length"),
-    )
-    names = literal_rows(
-        counts.sparkSession,
-        [(column_id, *column) for column_id, column in enumerate(columns)],
-        "column_id int, table_name string, column_name string, data_type string",
-    )
-    is_text = F.col("data_type") == "string"
-    return names.join(measured, "column_id", "left").select(
-        "table_name",
-        "column_name",
-        *(F.zeroifnull(name).alias(name) for name in ("row_count", "null_count", "distinct_count")),
-        *(
-            F.when(is_text, F.zeroifnull(name)).alias(name)
-            for name in ("blank_count", "padded_count")
-        ),
-        "max_length",
+
+    def unmatched(dimension: Dimension, rows: DataFrame) -> DataFrame:
+        key, natural_key = F.col("key_value"), dimension.compared_as(dimension.natural_key)
+        known = materialize(rows.select(natural_key.cast("string").alias("known")).distinct())
+        return (
+            sales.groupBy(dimension.line_link().cast("string").alias("key_value"))
+            .agg(F.count("*").alias("line_count"), sum_or_zero("sls_sales").alias("revenue"))
+            .join(known, key == F.col("known"), "left_anti")
+            .join(known, F.ltrim(key) == F.col("known"), "left")
+            .select(
+                F.lit(dimension.line_column).alias("column_name"),
+                key,
+                "line_count",
+                "revenue",
+                F.isnotnull("known").alias("is_only_padded"),
+            )
+        )
+
+    return union_all(
+        side_by_side(
+            sales.sparkSession,
+            lambda: unmatched(CUSTOMERS, star.customers(CUSTOMERS.natural_key)),
+            lambda: unmatched(PRODUCTS, star.products(PRODUCTS.natural_key)),
+        )
     )
 
 
@@ -185,19 +175,3 @@ def price_outliers(star: Star, factor: int = 5) -> DataFrame:
 
 def _not_positive(value: Column) -> Column:
     return F.when(value.isNull(), "missing").when(value == 0, "zero").when(value < 0, "negative")
-
-
-def _numbered_values(rows: DataFrame, table: str, columns: list[tuple[str, str, str]]) -> DataFrame:
-    """One row per cell, holding its column's number and its value as text or as an integer."""
-    as_integer = {
-        "date": "unix_date({})",
-        "timestamp_ntz": "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {})",
-        "string": "NULL",
-    }
-    cells = [
-        f"{column_id}, {name if data_type == 'string' else 'string(NULL)'}, "
-        f"bigint({as_integer.get(data_type, '{}').format(name)})"
-        for column_id, (its_table, name, data_type) in enumerate(columns)
-        if its_table == table
-    ]
-    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_id, text, number)")

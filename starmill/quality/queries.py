@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from starmill.operators.frames import union_all
 from starmill.operators.staging import scratch_folder
 from starmill.plans.queries import silver_of, star_of
 from starmill.plans.silver import clean_layer
-from starmill.quality import audits, checks, suites
+from starmill.quality import audits, checks, profiles, suites
 from starmill.schemas import AUDIT, Layer
-from starmill.sources.extracts import raw_tables
+from starmill.sources.delivery import feed_rows
+from starmill.sources.extracts import delivery_lines, raw_tables
 from starmill.sources.tables import StoredTable, new_load_id
 
 
@@ -164,7 +166,19 @@ def crm_erp_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, blanks, stray spaces and longest text of every raw column."""
-    return audits.column_profile(raw_tables(spark, data_dir))
+    return profiles.column_profile(raw_tables(spark, data_dir))
+
+
+def delivery_null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column's share of nulls in the next delivery, against that in the raw tables."""
+    delivered = partial(feed_rows, delivery_lines(spark, data_dir))
+    return profiles.null_drift(raw_tables(spark, data_dir), delivered)
+
+
+def unmatched_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer ids and product numbers that orphan sales, with the revenue at stake."""
+    sales = silver_of(spark, data_dir)("crm_sales_details")
+    return audits.unmatched_keys(sales, star_of(spark, data_dir))
 
 
 def repeated_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:

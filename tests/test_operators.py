@@ -8,6 +8,7 @@ from itertools import accumulate, combinations, pairwise
 from pathlib import Path
 from random import Random
 from statistics import median
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -23,7 +24,7 @@ from starmill.operators.joins import fits_broadcast, lookup
 from starmill.operators.quantiles import exact_median, quantile_scores
 from starmill.operators.ranking import number_rows
 from starmill.operators.similarity import close_texts
-from starmill.operators.staging import materialize, short_lived_tables
+from starmill.operators.staging import materialize, scratch_folder, short_lived_tables
 from tests.comparison import rows_of
 
 
@@ -83,6 +84,12 @@ def test_materialized_rows_lie_in_the_checkpoint_folder(spark):
     assert folder.removeprefix("file:") in file
 
 
+def test_a_cluster_must_name_its_checkpoint_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_short_lived_tables_take_nothing_else_with_them(spark):
     lasting = materialize(spark.range(3))
     with short_lived_tables() as stage:

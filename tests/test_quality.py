@@ -9,7 +9,7 @@ import pytest
 from starmill.defaults import AS_OF
 from starmill.operators.frames import literal_rows
 from starmill.plans.star import StoredStar
-from starmill.quality import checks, suites
+from starmill.quality import checks, profiles, suites
 from starmill.schemas import AUDIT, CLEANED, GOLD, ddl
 from starmill.sources.tables import StoredTable
 from tests.comparison import rows_of
@@ -69,6 +69,16 @@ def test_raw_due_dates_are_checked_by_range_only(spark):
     assert found == [None, -1, 240101, 19000100, 20500102]
 
 
+def test_a_column_that_is_no_longer_filled_has_drifted(spark):
+    def layer(sales):
+        return lambda name: raw_frame(spark, name, sales if name == "crm_sales_details" else [])
+
+    drift = profiles.null_drift(layer([sale()] * 3), layer([sale(), sale(customer=None)]))
+    assert rows_of(drift.where("has_drifted")) == {
+        ("crm_sales_details", "sls_cust_id", 0.0, 0.5, True): 1
+    }
+
+
 def test_gold_suite_finds_repeated_and_dangling_keys(spark, tmp_path):
     keys = {
         "dim_customers": [{"customer_key": key} for key in (1, 2, 2)],
