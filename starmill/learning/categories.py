@@ -13,9 +13,6 @@ from starmill.plans.star import Star
 # Words are hashed into this many slots, which bounds the model however many names there are.
 _WORD_SLOTS = 1 << 16
 
-# Most slots stay empty, so each gets only a small pseudo-count.
-_SMOOTHING = 0.01
-
 
 def predict_categories(star: Star, holdout_every: int = 5) -> DataFrame:
     """A predicted category for each product that has none, and for a held-out share of the rest.
@@ -32,13 +29,18 @@ def predict_categories(star: Star, holdout_every: int = 5) -> DataFrame:
 
 
 def classify_names(training: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``predicted_category`` by naive Bayes on name words; null without training rows."""
+    """Add ``predicted_category`` by naive Bayes on name words; null without training rows.
+
+    The complement variant learns from the words of all other categories, so a brand seen
+    once does not outweigh the word for the goods. A name without words gets the most
+    common category.
+    """
     if training.isEmpty():
         return products.withColumn("predicted_category", F.lit(None).cast("string"))
     labels = StringIndexer(inputCol="category", outputCol="label").fit(training)
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True),
-        NaiveBayes(smoothing=_SMOOTHING),
+        NaiveBayes(modelType="complement"),
         IndexToString(
             inputCol="prediction", outputCol="predicted_category", labels=labels.labelsArray[0]
         ),

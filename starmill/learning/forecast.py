@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import months_after, months_crossed
@@ -25,9 +26,10 @@ GROWTH_LIMITS = (0.5, 2.0)
 def category_forecast(star: Star, cutoff: date, months: int = 6) -> DataFrame:
     """Forecast and actual revenue per category for up to twelve months from ``cutoff``.
 
-    A forecast is the category's revenue of the last twelve months, times the month's
-    usual share of a year, times yearly growth. Season and growth are learned from all
-    categories together, as a single one is too noisy. Only earlier months are used.
+    A forecast is the category's level over the last twelve months, times the month's
+    seasonal factor, times yearly growth. Season and growth are learned from all categories
+    together, as a single one is too noisy. All three are medians, so one freak month, such
+    as a delivery loaded many times over, does not carry forward. Only earlier months count.
     """
     if cutoff.day != 1 or not 1 <= months <= 12:
         raise ValueError("The cutoff must be the first of a month, and months from 1 to 12.")
@@ -36,13 +38,19 @@ def category_forecast(star: Star, cutoff: date, months: int = 6) -> DataFrame:
     monthly = materialize(product_revenue(star, "category", month=from_cutoff))
     history = monthly.where(month.between(-12 * HISTORY_YEARS, -1))
     company = dict(history.groupBy("month").agg(F.greatest(F.sum(revenue), F.lit(0))).collect())
+    seasons, growth = _seasons(company), _growth(company)
 
-    last_year = F.greatest(sum_or_zero(F.when(month.between(-12, -1), revenue)), F.lit(0))
+    def revenue_in(offset: int) -> Column:
+        return sum_or_zero(F.when(month == offset, revenue))
+
+    last_year = range(max(min(company, default=-12), -12), 0)
+    adjusted = [revenue_in(at) / seasons[at % 12] for at in last_year if seasons[at % 12]]
+    level = F.greatest(_median_of(adjusted), F.lit(0.0))
     outlook = (
         F.struct(
             months_after(cutoff, ahead).alias("forecast_month"),
-            sum_or_zero(F.when(month == ahead, revenue)).alias("actual_revenue"),
-            (last_year * _season(company, ahead) * _growth(company)).alias("forecast_revenue"),
+            revenue_in(ahead).alias("actual_revenue"),
+            (level * seasons[ahead] * growth).alias("forecast_revenue"),
         )
         for ahead in range(months)
     )
@@ -54,23 +62,25 @@ def category_forecast(star: Star, cutoff: date, months: int = 6) -> DataFrame:
     )
 
 
-def _season(company: Mapping[int, int], ahead: int) -> float:
-    """The month's share of the whole years in the history; an even share if there is none."""
-    years = [range(-12 * back, -12 * back + 12) for back in range(1, HISTORY_YEARS + 1)]
-    opened = min(company, default=-12)
-    whole = [year for year in years if year[0] >= opened]
-    total = sum(company.get(month, 0) for year in whole for month in year)
-    if not total:
-        return 1 / min(-opened, 12)
-    return sum(company.get(year[ahead], 0) for year in whole) / total
+def _seasons(company: Mapping[int, int]) -> list[float]:
+    """Each month's revenue relative to a typical one; all 1 until a whole year has been seen."""
+    opened = min(company, default=0)
+    years = (
+        [company.get(first + at, 0) for at in range(12)]
+        for first in range(-12 * HISTORY_YEARS, 0, 12)
+        if first >= opened
+    )
+    shapes = [[revenue / median(year) for revenue in year] for year in years if median(year)]
+    return [median(factors) for factors in zip(*shapes, strict=True)] or [1.0] * 12
 
 
 def _growth(company: Mapping[int, int]) -> float:
-    """The damped ratio of the last half year to the same months a year before."""
-    comparable = [month for month in range(-6, 0) if company.get(month - 12)]
-    if not comparable:
-        return 1.0
-    now = sum(company.get(month, 0) for month in comparable)
-    ratio = now / sum(company[month - 12] for month in comparable)
+    """The damped ratio of the last six months to the same months a year before."""
+    ratios = [company.get(at, 0) / company[at - 12] for at in range(-6, 0) if company.get(at - 12)]
     lowest, highest = GROWTH_LIMITS
-    return min(max(ratio**GROWTH_DAMPING, lowest), highest)
+    return min(max(median(ratios or [1.0]) ** GROWTH_DAMPING, lowest), highest)
+
+
+def _median_of(values: list[Column]) -> Column:
+    in_order = F.sort_array(F.array(*values))
+    return (in_order[(len(values) - 1) // 2] + in_order[len(values) // 2]) / 2

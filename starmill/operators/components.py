@@ -35,26 +35,21 @@ def component_roots(edges: DataFrame, one: str, other: str) -> DataFrame:
 
 def _hoist_larger_ends(links: DataFrame) -> DataFrame:
     """Attach each link's larger end to the smallest neighbour of its smaller end."""
-    moved = lookup(links, _smallest_neighbours(links, "low"), "low").select(
+    return lookup(links, _smallest_neighbours(links, "low"), "low").select(
         "high", F.coalesce("smallest", "low").alias("low"), F.isnotnull("smallest").alias("moved")
     )
-    return _distinct(moved)
 
 
 def _merge_smaller_ends(links: DataFrame) -> DataFrame:
-    """Where a node has several smaller neighbours, attach the others to the smallest."""
+    """Where a node has several smaller neighbours, attach the others to the smallest, once."""
     is_other = F.col("low") != F.col("smallest")
     moved = lookup(links, _smallest_neighbours(links, "high"), "high").select(
         F.when(is_other, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("smallest").alias("low"),
         is_other.alias("moved"),
     )
-    return _distinct(moved)
+    return moved.groupBy("high", "low").agg(F.max("moved").alias("moved"))
 
 
 def _smallest_neighbours(links: DataFrame, node: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
-
-
-def _distinct(links: DataFrame) -> DataFrame:
-    return links.groupBy("high", "low").agg(F.max("moved").alias("moved"))

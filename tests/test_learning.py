@@ -117,15 +117,17 @@ def test_forecast_beats_last_month_and_last_years_mean(spark, medium_dir):
     assert learned < error(lambda row: np.mean([revenue[row.category, at] for at in last_year]))
 
 
-def test_forecast_repeats_a_steady_season(spark, tmp_path):
+@pytest.mark.parametrize("freak_days", [[], [20240505], [20230808]])
+def test_forecast_repeats_a_steady_season(spark, tmp_path, freak_days):
     lines = [
         sale(day=year * 10000 + month * 100 + 1, price=100 * month)
         for year in range(2021, 2025)
         for month in range(1, 13)
     ]
+    lines += [sale(day=day, price=500) for day in freak_days] * 100
     data_dir = write_extracts(tmp_path, crm_sales_details=lines)
-    for row in queries.category_sales_forecast(spark, data_dir).collect():
-        assert row.forecast_revenue == pytest.approx(row.actual_revenue)
+    forecast = sorted(queries.category_sales_forecast(spark, data_dir).drop("category").collect())
+    assert [row.forecast_revenue for row in forecast] == pytest.approx(range(700, 1300, 100))
 
 
 def checked_recommendations(spark, data_dir: str) -> tuple[int, int]:
