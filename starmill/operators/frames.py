@@ -31,7 +31,8 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     for the JIT compiler, and the scan ten times slower. A generator stays where it is.
     """
     passing = F.explode(F.when(condition, F.array(F.lit(True))))
-    return rows.select("*", passing.alias("_passes")).drop("_passes")
+    unused_name = max(rows.columns, key=len) + "_passes"
+    return rows.select("*", passing.alias(unused_name)).drop(unused_name)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -41,10 +42,12 @@ class Folder:
         file_system, path = (self / name)._resolve()
         return file_system.exists(path)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, and the folder if need be. An existing file is an error."""
+    def touch(self, name: str, content: bytes = b"") -> None:
+        """Create a small file, and the folder if need be. An existing file is an error."""
         file_system, path = (self / name)._resolve()
-        file_system.create(path, False).close()
+        with closing(file_system.create(path, False)) as stream:
+            if content:
+                stream.write(content)
 
     def create_temporary(self) -> tuple[Folder, Callable[[], None]]:
         """Make a uniquely named subfolder that goes when the application ends.
