@@ -2,16 +2,51 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.llm import warc
+from starmill.llm.bpe import encode_documents, tokenizer_file
 from starmill.llm.documents import identified_texts
 from starmill.llm.exact_dedup import exact_duplicate_groups
+from starmill.llm.language_id import fit_language_model, identify_languages
+from starmill.llm.mixing import Recipe, mix_documents
 from starmill.llm.near_dedup import Similarity, near_duplicate_groups
 from starmill.llm.quality_rules import assess_documents
+from starmill.llm.site_templates import extract_main_text
 from starmill.llm.substring_dedup import remove_repeated_passages
+from starmill.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from starmill.operators.staging import scratch_folder
 from starmill.sources.extracts import extract_path
 
+TOKENIZER = "word_bpe_49k.json"
+
+# A mix as large as the corpus, which reads scarce sources up to three times.
+TRAINING_MIX = Recipe(
+    domains={
+        **dict.fromkeys(["src1", "src2"], "reference"),
+        **dict.fromkeys(["src3", "src4", "src5"], "books"),
+        **dict.fromkeys(["src6", "src7", "src8", "src9"], "news"),
+    },
+    weights={
+        "domain": {"web": 45, "books": 20, "news": 15, "reference": 20},
+        "lang": {"en": 55, "de": 15, "es": 15, "fr": 15},
+        "source": {"src0": 4},
+    },
+    max_epochs=3,
+    seed=2025,
+)
+
+URL_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: those sharing 80% of their four-word shingles."""
@@ -25,11 +60,44 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without its site's template and other furniture."""
+    return extract_main_text(_pages(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from two thirds of them; the rest is ``held_out``."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return identify_languages(docs, fit_language_model(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, the lines that it loses and whether it is kept."""
     return assess_documents(_documents(spark, data_dir)).drop("clean_text")
 
 
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of the ids and of their decoded text."""
+    encoded = encode_documents(_documents(spark, data_dir), tokenizer_file(TOKENIZER), decode=True)
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it reads back from web archives in which equal payloads are stored once."""
+    folder = f"{scratch_folder(spark)}/archives"
+    warc.write_archives(_pages(spark, data_dir), folder, datetime.now(timezone.utc))
+    records = warc.read_records(spark, folder).drop("payload")
+    return warc.archived_pages(warc.assemble_captures(records))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the one with the largest id stays."""
     docs = _documents(spark, data_dir)
@@ -37,5 +105,19 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicate_groups(docs).drop("n_rows").join(digests, "doc_id")
 
 
+def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents and epochs that make up ``TRAINING_MIX``."""
+    return mix_documents(_documents(spark, data_dir), TRAINING_MIX)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by ``URL_RULES`` or by its likeness to those they fit."""
+    return filter_urls(_pages(spark, data_dir), URL_RULES)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(extract_path(data_dir, "documents"))
+
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(extract_path(data_dir, "pages"))
