@@ -13,21 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
-from starmill.operators.staging import materialize
+from starmill.operators.staging import materialize_for_now
 
 
 def component_roots(edges: DataFrame, one: str, other: str) -> DataFrame:
     """``node`` and ``root``, the smallest node connected to it, for each node that has a smaller.
 
     Every pass is stored, so the plan stays short and a lost executor costs one pass at most.
+    A pass is removed as soon as the next is stored.
     """
     links = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
-    links = materialize(links.distinct())
+    links, release = materialize_for_now(links.distinct())
     steps, steps_without_change = cycle([_hoist_larger_ends, _merge_smaller_ends]), 0
     while steps_without_change < 2:
-        links = materialize(next(steps)(links))
+        release_previous = release
+        links, release = materialize_for_now(next(steps)(links))
+        release_previous()
         is_unchanged = links.where("moved").isEmpty()
         steps_without_change = steps_without_change + 1 if is_unchanged else 0
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))

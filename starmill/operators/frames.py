@@ -51,7 +51,9 @@ def concurrently(
     their end before its error is raised.
     """
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    if len(items) <= 1:
+        return [job(item) for item in items]
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
 

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import side_by_side
+from starmill.operators.frames import concurrently, side_by_side
 
 # The frequent-items sketch that finds hot keys: how many it reports and how many it tracks.
 # A key that misses the list holds under a thousandth of the rows and is joined as usual.
 _HOT_KEYS_REPORTED = 1_000
 _HOT_KEYS_TRACKED = 10_000
 
+# In memory, a row takes this much for its null flags and for each field, besides longer values.
+_SLOT_BYTES = 8
+
 
 def lookup(
     rows: DataFrame,
@@ -25,7 +27,7 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``table`` to ``rows`` on the column ``key`` that both have.
 
-    ``table`` should scan stored files, so that its size is known. Within the session's
+    ``table`` should scan stored files, so that measuring it is cheap. Within the session's
     broadcast threshold it is broadcast and ``rows`` are not shuffled at all. Beyond it
     both sides are shuffled, with the hot keys of either side, null included, salted over
     all partitions. The result is that of a plain left join either way.
@@ -34,22 +36,56 @@ def lookup(
     ``keys_like`` if some DataFrame holds the keys of ``rows`` and is cheaper to scan, or
     ``even_rows`` if no key can be hot in ``rows``, as after an aggregation by key.
     """
-    profiled = rows if keys_like is None else keys_like
-    return _left_join(rows, table, key, lambda: [] if even_rows else hot_keys(profiled, key))
+    return lookup_each(rows, [(key, table)], keys_like, even_rows)
 
 
-def lookup_each(rows: DataFrame, tables: Sequence[DataFrame], key: str) -> DataFrame:
-    """``lookup`` in several tables by one key, looking for the hot keys of ``rows`` only once."""
-    joined, hot_in_rows = rows, cache(lambda: hot_keys(rows, key))
-    for table in tables:
-        joined = _left_join(joined, table, key, hot_in_rows)
+def lookup_each(
+    rows: DataFrame,
+    tables: Iterable[tuple[str, DataFrame]],
+    keys_like: DataFrame | None = None,
+    even_rows: bool = False,
+) -> DataFrame:
+    """``lookup`` for each key and table in turn, finding all hot keys of ``rows`` in one pass."""
+    spark, tables = rows.sparkSession, list(tables)
+    fitting = concurrently(spark, fits_broadcast, (table for _, table in tables))
+    large = [entry for entry, fits in zip(tables, fitting, strict=True) if not fits]
+    profiled = rows if keys_like is None else keys_like
+    in_rows, in_tables = side_by_side(
+        spark,
+        lambda: hot_keys(profiled, [] if even_rows else [key for key, _ in large]),
+        lambda: concurrently(spark, lambda entry: hot_keys(entry[1], entry[:1]), large),
+    )
+    joined = rows
+    for (key, table), fits in zip(tables, fitting, strict=True):
+        if fits:
+            joined = joined.join(F.broadcast(table), key, "left")
+        else:
+            joined = _salted_join(joined, table, key, in_rows.get(key, []), in_tables.pop(0)[key])
     return joined
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether the table, unpacked in memory, is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Millions of equal rows compress into a tiny file, so a table that looks small is measured.
+    That stops at the number of rows which could not fit even if all their values were empty.
+    """
+    if not _looks_small(table):
+        return False
+    limit, fixed = _broadcast_limit(table), _SLOT_BYTES * (len(table.columns) + 1)
+    lengths = [
+        f"nvl(octet_length(string(`{name}`)), 0)"
+        for name, kind in table.dtypes
+        if kind.startswith(("string", "binary", "array", "map", "struct"))
+    ]
+    sizes = table.selectExpr(f"{' + '.join([f'{fixed}L', *lengths])} AS size")
+    total = sizes.coalesce(1).limit(limit // fixed + 1).selectExpr("sum(size)").collect()[0][0]
+    return (total or 0) <= limit
+
+
+def sized_for_join(table: DataFrame) -> DataFrame:
+    """The side of a plain join without hot keys, kept from a broadcast that it would not fit."""
+    return table.hint("merge") if _looks_small(table) and not fits_broadcast(table) else table
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -58,19 +94,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys, null included, that would each fill a quarter or more of an even partition.
+def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """By column, the keys, null included, that would each fill a quarter of an even partition.
 
     A key with fewer rows than there are partitions is never hot: copying its matches
     to every partition would cost more than the join itself.
     """
-    sketch = F.call_function(
-        "approx_top_k", F.col(key), F.lit(_HOT_KEYS_REPORTED), F.lit(_HOT_KEYS_TRACKED)
-    )
-    total, frequent = rows.agg(F.count("*"), sketch).first()
+    columns = list(dict.fromkeys(columns))
+    if not columns:
+        return {}
+    sizes = F.lit(_HOT_KEYS_REPORTED), F.lit(_HOT_KEYS_TRACKED)
+    sketches = (F.call_function("approx_top_k", F.col(name), *sizes) for name in columns)
+    total, *frequent = rows.agg(F.count("*"), *sketches).first()
     partitions = shuffle_partitions(rows.sparkSession)
     least = max(total / partitions / 4, partitions)
-    return [entry["item"] for entry in frequent if entry["count"] >= least]
+    return {
+        name: [entry["item"] for entry in entries if entry["count"] >= least]
+        for name, entries in zip(columns, frequent, strict=True)
+    }
 
 
 def salt(columns: Sequence[str], salts: int) -> Column:
@@ -81,16 +122,24 @@ def salt(columns: Sequence[str], salts: int) -> Column:
     return F.pmod(F.xxhash64(*columns, F.spark_partition_id()), F.lit(salts)).cast("int")
 
 
-def _left_join(
-    rows: DataFrame, table: DataFrame, key: str, hot_in_rows: Callable[[], list]
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _looks_small(table: DataFrame) -> bool:
+    """Whether Spark's planner, which goes by compressed file sizes, would broadcast the table."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_limit(table)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, in_rows: list, in_table: list
 ) -> DataFrame:
     """A hot key's rows are scattered over the salts and its matches copied to every salt."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, "left")
-
     salts = shuffle_partitions(rows.sparkSession)
     table = table.where(F.col(key).isNotNull())
-    in_rows, in_table = side_by_side(rows.sparkSession, hot_in_rows, lambda: hot_keys(table, key))
+    if _looks_small(table):
+        table = table.hint("merge")
     left, right, on = rows, table, [key]
     if in_rows:
         is_hot = _is_among(key, in_rows)

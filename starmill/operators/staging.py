@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.session import checkpoint_folder
 from starmill.sources.folders import Folder
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 # Stores rows and returns a scan of them.
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -19,21 +17,26 @@ Stage = Callable[[DataFrame], DataFrame]
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them as Parquet and return a scan of that table.
 
-    The lineage is cut and the table outlives any executor. Its true size is known
-    too, which lets Spark decide soundly whether to broadcast it.
+    The lineage is cut, the table outlives any executor, and it is cheap to measure.
     """
     return _store(rows, scratch_folder(rows.sparkSession))
 
 
+def materialize_for_now(rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """``materialize``, with a function that removes the table once nothing reads it any more."""
+    folder, release = _checkpoint_root(rows.sparkSession).create_temporary()
+    return _store(rows, folder.path), release
+
+
 @contextmanager
 def short_lived_tables() -> Iterator[Stage]:
     """A ``materialize`` whose tables go when the block ends, for jobs that run indefinitely."""
     with ExitStack() as releases:
 
         def stage(rows: DataFrame) -> DataFrame:
-            folder, release = _checkpoint_root(rows.sparkSession).create_temporary()
+            stored, release = materialize_for_now(rows)
             releases.callback(release)
-            return _store(rows, folder.path)
+            return stored
 
         yield stage
 
@@ -50,12 +53,4 @@ def _store(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _checkpoint_root(spark: SparkSession) -> Folder:
-    """The session's checkpoint folder. Only a session on one machine may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="starmill-")
-        context.setCheckpointDir(root)
-    return Folder(spark, root)
+    return Folder(spark, checkpoint_folder(spark))

@@ -26,7 +26,7 @@ def customer_rows(silver: Layer) -> DataFrame:
     demographics = silver("erp_cust_az12").select(link, "bdate", "gen")
     locations = silver("erp_loc_a101").select(link, "cntry")
     gender = F.coalesce(F.nullif("cst_gndr", F.lit(UNKNOWN)), "gen", F.lit(UNKNOWN))
-    return lookup_each(customers, [demographics, locations], "_link").select(
+    return lookup_each(customers, [("_link", demographics), ("_link", locations)]).select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -157,10 +157,8 @@ def link_lines(lines: DataFrame, linkable: Mapping[Dimension, DataFrame]) -> Dat
     No line is lost: one without a match gets nulls, and one with several is repeated.
     A line takes the product's current version, whatever its order date.
     """
-    linked = lines
-    for dimension, table in linkable.items():
-        linked = lookup(linked, table, dimension.link, keys_like=lines).drop(dimension.link)
-    return linked
+    tables = {dimension.link: table for dimension, table in linkable.items()}
+    return lookup_each(lines, tables.items()).drop(*tables)
 
 
 def build_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import side_by_side
-from starmill.operators.joins import fits_broadcast, lookup
+from starmill.operators.joins import fits_broadcast, lookup, lookup_each
 from starmill.operators.staging import materialize
 from starmill.plans.gold import CUSTOMERS, DIMENSIONS, PRODUCTS, Dimension, fact_lines, link_lines
 from starmill.schemas import GOLD, Layer
@@ -95,15 +95,13 @@ class StoredStar(Star):
         }
         fact = self._gold("fact_sales")
         sales = fact.select(*(name for name in fact.columns if name in (*columns, *tables)))
-        for key, table in tables.items():
-            sales = lookup(sales, table, key, keys_like=fact)
-        return sales, list(tables.values())
+        return lookup_each(sales, tables.items()), list(tables.values())
 
     def _summarized(self, per, attributes, columns, summarize):
         summary = summarize(self.sales(per.key, *columns), per.key)
         if list(attributes) == [per.key]:
             return summary
-        described = summary.join(self._keyed(per, attributes), per.key, "left")
+        described = lookup(summary, self._keyed(per, attributes), per.key, even_rows=True)
         return described if per.key in attributes else described.drop(per.key)
 
     def _keyed(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
 # Results never depend on these; they only affect speed and exposure.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,3 +44,18 @@ def build_session(
     if master and master.startswith("local"):
         builder = builder.config("spark.sql.shuffle.partitions", os.cpu_count() or 8)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder that the session names for intermediate tables."""
+    context = spark.sparkContext
+    if not (spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()):
+        _set_up_local_session(spark)
+    return spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+
+
+def _set_up_local_session(spark: SparkSession) -> None:
+    """Give a checkpoint folder to a session that runs in one process. A cluster must name its own."""
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starmill-"))

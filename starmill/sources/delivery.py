@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from starmill.operators.joins import sized_for_join
 from starmill.operators.staging import Stage, materialize
 from starmill.schemas import BRONZE, DELIVERY_LINES
 from starmill.sources.folders import Folder
@@ -29,9 +30,6 @@ FEED_FILES = {
     "erp_px_cat_g1v2": "PX_CAT_G1V2",
 }
 
-# The table of file splits is broadcast up to this many rows, about 250 TB of CSV text.
-_MAX_BROADCAST_SPLITS = 2_000_000
-
 
 def read_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per line of the feeds' CSV files anywhere under a folder."""
@@ -73,10 +71,8 @@ def number_lines(text: DataFrame, stage: Stage = materialize) -> DataFrame:
     splits = stage(
         landed.groupBy("file_name", "split").agg((lines_so_far - F.max("place")).alias("shift"))
     )
-    if splits.count() <= _MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
     return (
-        landed.join(splits, ["file_name", "split"])
+        landed.join(sized_for_join(splits), ["file_name", "split"])
         .withColumn("line_no", F.col("place") + F.col("shift"))
         .select(*DELIVERY_LINES)
     )
