@@ -35,6 +35,13 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.select("*", passing.alias(unused_name)).drop(unused_name)
 
 
+def repeated(rows: DataFrame, times: Column, at_once: int = 10_000) -> DataFrame:
+    """Each row a positive number of times, without an array as long as that number."""
+    remaining = F.explode(F.sequence(times, F.lit(1), F.lit(-at_once)))
+    copy = F.explode(F.sequence(F.lit(1), F.least("_remaining", F.lit(at_once))))
+    return rows.withColumn("_remaining", remaining).withColumn("_copy", copy).select(*rows.columns)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few known rows, such as a catalog listing, read without Python workers."""
     struct = StructType.fromDDL(schema)

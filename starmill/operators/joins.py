@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import concurrently, side_by_side
+from starmill.operators.membership import might_be_among
+from starmill.operators.staging import Stage, materialize
 
 # The frequent-items sketch that finds hot keys: how many it reports and how many it tracks.
 # A key that misses the list holds under a thousandth of the rows and is joined as usual.
@@ -64,6 +66,22 @@ def lookup_each(
     return joined
 
 
+def lookup_few(
+    rows: DataFrame, table: DataFrame, key: str, stage: Stage = materialize
+) -> DataFrame:
+    """``lookup`` in a stored table that only a small share of the rows will match.
+
+    Even if the table is too large to broadcast, the rows that a Bloom filter of its keys rules
+    out pass by without a shuffle. For that, ``rows`` are read twice.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "left")
+    keys = table.select(F.col(key).cast(rows.schema[key].dataType))
+    might_match = might_be_among(keys, key, stage)
+    joined = lookup(rows.where(might_match), table, key)
+    return joined.unionByName(rows.where(~might_match), allowMissingColumns=True)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table, unpacked in memory, is within ``spark.sql.autoBroadcastJoinThreshold``.
 
@@ -138,6 +156,7 @@ def _salted_join(
     """A hot key's rows are scattered over the salts and its matches copied to every salt."""
     salts = shuffle_partitions(rows.sparkSession)
     table = table.where(F.col(key).isNotNull())
+    in_table = [each for each in in_table if each is not None]
     if _looks_small(table):
         table = table.hint("merge")
     left, right, on = rows, table, [key]
