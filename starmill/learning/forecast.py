@@ -2,85 +2,99 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from datetime import date
+from itertools import accumulate
+from math import exp, log
 from statistics import median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import months_after, months_crossed
 from starmill.functions.numbers import sum_or_zero
+from starmill.operators.frames import literal_rows
 from starmill.operators.staging import materialize
 from starmill.plans.revenue import product_revenue
 from starmill.plans.star import Star
 
-# Seasons are learned from this many years.
-HISTORY_YEARS = 3
-
-# Recent growth is assumed to go on at this share of its rate, and within these factors a year.
-GROWTH_DAMPING = 0.75
-GROWTH_LIMITS = (0.5, 2.0)
-
 
 def category_forecast(star: Star, cutoff: date, months: int = 6) -> DataFrame:
     """Forecast and actual revenue per category for up to twelve months from ``cutoff``.
 
-    A forecast is the category's level over the last twelve months, times the month's
-    seasonal factor, times yearly growth. Season and growth are learned from all categories
-    together, as a single one is too noisy. All three are medians, so one freak month, such
-    as a delivery loaded many times over, does not carry forward. Only earlier months count.
+    A forecast is the company's revenue expected for the month, from its season and yearly
+    growth, times the category's mean share. Every month before the cutoff counts and nothing is
+    set by hand. Season and growth are medians, so one freak month, such as a delivery loaded
+    many times over, does not carry forward. A month weighs as much as a typical one of its year
+    earned, so a few misdated lines in a far-off year say next to nothing.
     """
     if cutoff.day != 1 or not 1 <= months <= 12:
         raise ValueError("The cutoff must be the first of a month, and months from 1 to 12.")
     month, revenue = F.col("month"), F.col("total_revenue")
     from_cutoff = months_crossed(F.lit(cutoff), "order_date")
     monthly = materialize(product_revenue(star, "category", month=from_cutoff))
-    history = monthly.where(month.between(-12 * HISTORY_YEARS, -1))
-    company = dict(history.groupBy("month").agg(F.greatest(F.sum(revenue), F.lit(0))).collect())
-    seasons, growth = _seasons(company), _growth(company)
-
-    def revenue_in(offset: int) -> Column:
-        return sum_or_zero(F.when(month == offset, revenue))
-
-    last_year = range(max(min(company, default=-12), -12), 0)
-    adjusted = [revenue_in(at) / seasons[at % 12] for at in last_year if seasons[at % 12]]
-    level = F.greatest(_median_of(adjusted), F.lit(0.0))
+    earning = monthly.where((month < 0) & (revenue > 0))
+    company = dict(earning.groupBy("month").agg(F.sum(revenue)).collect())
+    weights = _month_weights(company)
+    expected = _company_outlook(company, weights)
+
+    # What one unit of a month's revenue adds to a category's weighted mean share.
+    unit_shares = [(at, weights[at] / sum(weights.values()) / company[at]) for at in company]
+    share = sum_or_zero(F.when(revenue > 0, revenue * F.col("unit_share")))
     outlook = (
         F.struct(
             months_after(cutoff, ahead).alias("forecast_month"),
-            revenue_in(ahead).alias("actual_revenue"),
-            (level * seasons[ahead] * growth).alias("forecast_revenue"),
+            sum_or_zero(F.when(month == ahead, revenue)).alias("actual_revenue"),
+            F.round(share * expected[ahead], 2).alias("forecast_revenue"),
         )
         for ahead in range(months)
     )
+    per_month = literal_rows(monthly.sparkSession, unit_shares, "month int, unit_share double")
     return (
-        monthly.groupBy("category")
+        monthly.join(per_month, "month", "left")
+        .groupBy("category")
         .agg(F.min(month).alias("first_month"), F.array(*outlook).alias("outlook"))
         .where(F.col("first_month") < 0)
         .select("category", F.inline("outlook"))
     )
 
 
-def _seasons(company: Mapping[int, int]) -> list[float]:
-    """Each month's revenue relative to a typical one; all 1 until a whole year has been seen."""
-    opened = min(company, default=0)
-    years = (
-        [company.get(first + at, 0) for at in range(12)]
-        for first in range(-12 * HISTORY_YEARS, 0, 12)
-        if first >= opened
-    )
-    shapes = [[revenue / median(year) for revenue in year] for year in years if median(year)]
-    return [median(factors) for factors in zip(*shapes, strict=True)] or [1.0] * 12
+def _month_weights(company: Mapping[int, int]) -> dict[int, float]:
+    """For each month, the median revenue of the twelve that it falls into."""
+    years = defaultdict(list)
+    for at, revenue in company.items():
+        years[at // 12].append(revenue)
+    return {at: median(years[at // 12]) for at in company}
+
 
+def _company_outlook(company: Mapping[int, int], weights: Mapping[int, float]) -> list[float]:
+    """The next twelve months' revenue; a season not yet seen is taken to be like all others."""
+    if not company:
+        return [0.0] * 12
+    yearly_growth = _weighted_median(
+        (log(revenue / company[at - 12]), min(weights[at], weights[at - 12]))
+        for at, revenue in company.items()
+        if at - 12 in company
+    )
+    # Only years with sales grow, so a gap of centuries before a misdated line compounds nothing.
+    years = sorted({at // 12 for at in company}, reverse=True)
+    years_ago = {year: count for count, year in enumerate(years, start=1)}
+
+    def expected(ahead: int) -> float:
+        alike = [at for at in company if at % 12 == ahead] or company
+        return exp(
+            _weighted_median(
+                (log(company[at]) + yearly_growth * years_ago[at // 12], weights[at]) for at in alike
+            )
+        )
 
-def _growth(company: Mapping[int, int]) -> float:
-    """The damped ratio of the last six months to the same months a year before."""
-    ratios = [company.get(at, 0) / company[at - 12] for at in range(-6, 0) if company.get(at - 12)]
-    lowest, highest = GROWTH_LIMITS
-    return min(max(median(ratios or [1.0]) ** GROWTH_DAMPING, lowest), highest)
+    return [expected(ahead) for ahead in range(12)]
 
 
-def _median_of(values: list[Column]) -> Column:
-    in_order = F.sort_array(F.array(*values))
-    return (in_order[(len(values) - 1) // 2] + in_order[len(values) // 2]) / 2
+def _weighted_median(weighted: Iterable[tuple[float, float]]) -> float:
+    """The smallest value that has half the weight at or below it; 0 without values."""
+    in_order = sorted(weighted)
+    half = sum(weight for _, weight in in_order) / 2
+    reached = accumulate(weight for _, weight in in_order)
+    return next((value for (value, _), total in zip(in_order, reached) if total >= half), 0.0)

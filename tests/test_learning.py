@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmill.defaults import TRAINING_CUTOFF as CUTOFF
-from starmill.learning import queries, recommendations
+from starmill.learning import queries
 from starmill.learning.categories import classify_names
 from starmill.learning.clusters import FEATURES
 from starmill.operators.frames import literal_rows, side_by_side
@@ -130,6 +130,33 @@ def test_forecast_repeats_a_steady_season(spark, tmp_path, freak_days):
     assert [row.forecast_revenue for row in forecast] == pytest.approx(range(700, 1300, 100))
 
 
+def test_the_earliest_months_move_the_forecast(spark, tmp_path):
+    def tent_forecast(early_tents: int) -> float:
+        days = [year * 10000 + month * 100 + 1 for year in range(2021, 2025) for month in range(1, 13)]
+        data_dir = write_extracts(
+            tmp_path / str(early_tents),
+            crm_prd_info=[(1, "AA-BB-TENT", "Tent", 1, "M", datetime(2020, 1, 1), None)],
+            erp_px_cat_g1v2=[("AA_BB", "Shelter", "Tents", "No")],
+            crm_sales_details=[sale(product=name, day=day) for day in days for name in ("TENT", "X")]
+            + [sale(product="TENT", day=20210105)] * early_tents,
+        )
+        forecast = queries.category_sales_forecast(spark, data_dir)
+        return forecast.where("category = 'Shelter'").first().forecast_revenue
+
+    assert tent_forecast(0) == 10 < tent_forecast(8)
+
+
+def test_forecast_follows_growth_of_any_size_and_ignores_misdated_lines(spark, tmp_path):
+    lines = [
+        sale(day=year * 10000 + month * 100 + 1, price=1000 * 3 ** (year - 2021))
+        for year in range(2021, 2025)
+        for month in range(1, 13)
+    ]
+    data_dir = write_extracts(tmp_path, crm_sales_details=[*lines, sale(day=10000701)])
+    forecast = queries.category_sales_forecast(spark, data_dir).collect()
+    assert [row.forecast_revenue for row in forecast] == [27_000] * 6
+
+
 def checked_recommendations(spark, data_dir: str) -> tuple[int, int]:
     """The hits of the suggestions, and those of simply suggesting the most widely bought."""
     earlier, later = defaultdict(set), defaultdict(set)
@@ -162,8 +189,7 @@ def test_recommendations_beat_popularity(spark, medium_dir):
     assert hits > 1.1 * baseline_hits
 
 
-def test_a_customer_who_bought_nearly_everything_gets_the_rest(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(recommendations, "STRAND_LENGTH", 10)
+def test_a_customer_who_bought_nearly_everything_gets_the_rest(spark, tmp_path):
     start = datetime(2020, 1, 1)
     purchases = [*((1, number) for number in range(1, 58)), (2, 58), (3, 59), (4, 60)]
     data_dir = write_extracts(
