@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import sum_or_zero
 from starmill.operators.frames import side_by_side
-from starmill.operators.joins import lookup, shuffle_partitions
+from starmill.operators.joins import lookup, lookup_each, shuffle_partitions
 from starmill.operators.ranking import top_per_group
 from starmill.operators.staging import materialize
 
@@ -49,11 +49,11 @@ def _frequent_pairs(
     """Count the pairs that reach ``min_baskets``, without listing those of the largest baskets.
 
     Rare items are pruned first. Pairs are then formed only from lists of about
-    ``tile_size`` items and are counted map-side. A bulk basket, one larger than that,
-    could yield far more pairs than the result has, so it is handled by prefix filtering:
-    each item withholds its ``min_baskets - 1`` largest bulk baskets from pairing. A
-    frequent pair still turns up, in the smallest basket that it shares, and its withheld
-    baskets are added by looking them up. No basket or pair is dropped.
+    ``tile_size`` items, are counted map-side, and meet the threshold before anything is
+    stored. A bulk basket, one larger than that, could yield far more pairs than the result
+    has. So each item withholds its ``min_baskets - 1`` largest bulk baskets, and a pair is
+    not listed in a basket that both its items withhold. A frequent pair still turns up in
+    another, and the baskets that both withheld are then added. No basket or pair is dropped.
     """
     pruned = lookup(contents, rare, "item").where(F.col("count").isNull()).drop("count")
     sized = lookup(pruned, bulk_sizes, "basket", keys_like=contents)
@@ -65,13 +65,21 @@ def _frequent_pairs(
 
     bulk = materialize(sized.where(F.col("size").isNotNull()))
     largest_first = [F.desc("size"), "basket"]
-    withheld = top_per_group(bulk, ["item"], largest_first, min_baskets - 1, "rank")
-    offered = bulk.join(withheld, ["basket", "item"], "left_anti")
-    candidates = materialize(_count(pairs.unionByName(_pairs_by_tiles(offered, tile_size))))
+    withheld = materialize(
+        top_per_group(bulk, ["item"], largest_first, min_baskets - 1, "rank")
+        .groupBy("item")
+        .agg(F.collect_list("basket").alias("withheld"))
+    )
+    is_withheld = F.coalesce(F.array_contains("withheld", F.col("basket")), F.lit(False))
+    marked = materialize(
+        lookup(bulk, withheld, "item").select("basket", "item", is_withheld.alias("is_withheld"))
+    )
+    counted = _count(pairs.unionByName(_pairs_by_tiles(marked, tile_size)))
+    tables = [(side, withheld.toDF(side, f"withheld_by_{side}")) for side in PAIR]
+    by_both = F.array_size(F.array_intersect(*(f"withheld_by_{side}" for side in PAIR)))
     return (
-        candidates.unionByName(_count(_shared_withheld(candidates, withheld, bulk)))
-        .groupBy(*PAIR)
-        .agg(F.sum("baskets").alias("baskets"))
+        lookup_each(counted, tables, keys_like=contents.select("item", "item").toDF(*PAIR))
+        .select(*PAIR, (F.col("baskets") + F.zeroifnull(by_both)).alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
     )
 
@@ -93,24 +101,43 @@ def _pairs_within(lists: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_by_tiles(offered: DataFrame, tile_size: int) -> DataFrame:
-    """The pairs of bulk baskets, each cut into tiles so that many tasks share the work."""
-    tile_count = F.ceil(F.col("size") / tile_size)
-    its_tile = F.pmod(F.xxhash64("item"), tile_count).alias("tile")
-    tiles = offered.groupBy("basket", "size", its_tile).agg(F.collect_list("item").alias("items"))
+def _pairs_by_tiles(bulk: DataFrame, tile_size: int) -> DataFrame:
+    """The pairs of bulk baskets, each cut into tiles so that many tasks share the work.
+
+    The items that withhold a basket fill its last tiles, which meet only the ``open`` ones.
+    """
+    withholds, open_tiles = F.col("is_withheld"), F.col("open")
+    tile_counts = materialize(
+        bulk.groupBy("basket").agg(
+            F.ceil(F.count_if(~withholds) / tile_size).alias("open"),
+            F.ceil(F.count_if(withholds) / tile_size).alias("closed"),
+        )
+    )
+    its_tile = F.when(withholds, open_tiles + F.pmod(F.xxhash64("item"), "closed")).otherwise(
+        F.pmod(F.xxhash64("item"), open_tiles)
+    )
+    tiles = (
+        lookup(bulk, tile_counts, "basket")
+        .where(open_tiles > 0)
+        .groupBy("basket", "open", "closed", its_tile.alias("tile"))
+        .agg(F.collect_list("item").alias("items"))
+    )
     tile, lower, upper = F.col("tile"), F.col("lower"), F.col("upper")
     as_upper = tiles.select(
-        "basket", F.explode(F.sequence(F.lit(0), tile)).alias("lower"), tile.alias("upper"), "items"
+        "basket",
+        F.explode(F.sequence(F.lit(0), F.least(tile, open_tiles - 1))).alias("lower"),
+        tile.alias("upper"),
+        "items",
     )
-    as_lower = tiles.select(
+    as_lower = tiles.where(tile < open_tiles).select(
         "basket",
         tile.alias("lower"),
-        F.explode(F.sequence(tile, tile_count - 1)).alias("upper"),
+        F.explode(F.sequence(tile, open_tiles + F.col("closed") - 1)).alias("upper"),
         F.col("items").alias("others"),
     )
     # A fixed partition count, as Spark would merge these small inputs with large outputs.
     meeting = ["basket", "lower", "upper"]
-    partitions = shuffle_partitions(offered.sparkSession)
+    partitions = shuffle_partitions(bulk.sparkSession)
     as_upper, as_lower = (
         side.where(lower < upper).repartition(partitions, *meeting) for side in (as_upper, as_lower)
     )
@@ -120,25 +147,4 @@ def _pairs_by_tiles(offered: DataFrame, tile_size: int) -> DataFrame:
         .select("one", F.explode("others").alias("other"))
         .select(*_in_order("one", "other"))
     )
-    return _pairs_within(tiles).unionByName(across)
-
-
-def _shared_withheld(candidates: DataFrame, withheld: DataFrame, bulk: DataFrame) -> DataFrame:
-    """One row per candidate pair and basket that holds both items but was withheld by either."""
-    per_item = materialize(withheld.groupBy("item").agg(F.collect_list("basket").alias("withheld")))
-    probes = candidates.select(*PAIR)
-    for side in PAIR:
-        table = per_item.toDF(side, f"withheld_by_{side}")
-        probes = lookup(probes, table, side, keys_like=candidates)
-    baskets = F.array_union(*(f"withheld_by_{side}" for side in PAIR))
-    probes = probes.select(*PAIR, F.explode(baskets).alias("basket"))
-    members = materialize(bulk.select(_membership("item"), F.lit(True).alias("is_member")))
-    for side in PAIR:
-        asked = materialize(probes.select(*PAIR, "basket")).select("*", _membership(side))
-        probes = lookup(asked, members, "membership").where("is_member")
-    return probes
-
-
-def _membership(item: str) -> Column:
-    pair = F.array(F.col("basket").cast("string"), F.col(item).cast("string"))
-    return F.to_json(pair).alias("membership")
+    return _pairs_within(tiles.where(tile < open_tiles)).unionByName(across)

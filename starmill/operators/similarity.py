@@ -16,52 +16,103 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.numbers import int_div
-from starmill.operators.joins import lookup
+from starmill.operators.frames import union_all
+from starmill.operators.joins import lookup, shuffle_partitions
 from starmill.operators.staging import materialize
 
-# From how many texts in a block on, how many segments a signature keeps. Keeping more
-# costs more signatures per text and lets fewer texts share one; with none, length alone
-# decides, which is cheapest among a handful of texts.
-KEPT_SEGMENTS = {2: 0, 64: 2, 50_000: 4}
+# How many segments a block's signatures keep, by how many of its texts would share one
+# signature of the kind before. Keeping more costs more signatures per text and lets fewer
+# texts share one; with none, length alone decides, which is cheapest among a handful.
+KEPT_SEGMENTS = {2: 0, 64: 2, 512: 4}
 
 
 def close_texts(
-    texts: DataFrame, edits: int, kept_segments: Mapping[int, int] = KEPT_SEGMENTS
+    texts: DataFrame,
+    edits: int,
+    kept_segments: Mapping[int, int] = KEPT_SEGMENTS,
+    tile_size: int = 128,
 ) -> DataFrame:
     """``block``, ``text_a``, ``text_b`` and ``distance`` of each pair from 1 to ``edits`` apart.
 
     ``texts`` is a stored table of distinct, non-null ``block`` and ``text``; only texts
     of one block are paired. Distance counts inserted, deleted and replaced code points.
+    The last two arguments shape the work and not the result.
     """
-    sizes = texts.groupBy("block").agg(F.count("*").alias("size"))
-    crowded = materialize(sizes.where(F.col("size") > 1))
-    sized = lookup(texts, crowded, "block").where(F.col("size").isNotNull())
-    shorter = _signatures(sized, edits, kept_segments, as_longer=False)
-    longer = _signatures(sized, edits, kept_segments, as_longer=True)
-
     a, b = F.col("text_a"), F.col("text_b")
     return (
-        shorter.withColumnRenamed("text", "text_a")
-        .join(longer.withColumnRenamed("text", "text_b").hint("merge"), ["signature", "block"])
-        .where((F.length(a) < F.length(b)) | (a < b))
+        comparisons(texts, edits, kept_segments, tile_size)
         .select("block", a, b, F.levenshtein(a, b, edits).alias("distance"))
         .where(F.col("distance") > 0)
         .distinct()
     )
 
 
-def _signatures(
-    sized: DataFrame, edits: int, kept_segments: Mapping[int, int], as_longer: bool
+def comparisons(
+    texts: DataFrame, edits: int, kept_segments: Mapping[int, int], tile_size: int
 ) -> DataFrame:
-    """Each text's own signatures, or those of any text as long or shorter that is close to it."""
-    layouts = F.lit(None)
-    for least_size, kept in sorted(kept_segments.items()):
-        listed = sorted(set(_layouts(edits, kept, edits if as_longer else 0)))
-        literal = ", ".join(f"array({', '.join(map(str, layout))})" for layout in listed)
-        is_this_large = F.col("size") >= least_size
-        layouts = F.when(is_this_large, F.expr(f"array({literal})")).otherwise(layouts)
-
-    layout = F.col("layout")
+    """The pairs that share a signature. A block with a crowded signature gets longer ones."""
+    tiers = sorted(kept_segments.items())
+    shared = materialize(texts.groupBy("block").count().where(F.col("count") > 1))
+    pending = materialize(lookup(texts, shared, "block").dropna().select("block", "text"))
+    pairs = []
+    for (_, kept), (too_many, _) in pairwise(tiers):
+        crowded = materialize(
+            _signature_counts(pending, edits, kept, too_many).groupBy("block").count()
+        )
+        if crowded.isEmpty():
+            return union_all([*pairs, _sharing(pending, edits, kept)])
+        marked = lookup(pending, crowded, "block")
+        pairs.append(_sharing(marked.where(F.col("count").isNull()), edits, kept))
+        pending = materialize(marked.dropna().select("block", "text"))
+    return union_all([*pairs, _sharing_by_tiles(pending, edits, tiers[-1][1], tile_size)])
+
+
+def _signature_counts(texts: DataFrame, edits: int, kept: int, least: int) -> DataFrame:
+    counts = _signatures(texts, edits, kept, 0).groupBy("block", "signature").count()
+    return counts.where(F.col("count") >= least)
+
+
+def _sharing(texts: DataFrame, edits: int, kept: int) -> DataFrame:
+    return _meet(*(_signatures(texts, edits, kept, slack) for slack in (0, edits)), [])
+
+
+def _sharing_by_tiles(texts: DataFrame, edits: int, kept: int, tile_size: int) -> DataFrame:
+    """As ``_sharing``, with the texts of a signature that stays hot dealt out to many tasks."""
+    hot = materialize(
+        _signature_counts(texts, edits, kept, tile_size + 1)
+        .groupBy("signature")
+        .agg(F.ceil(F.sum("count") / tile_size).alias("tiles"))
+    )
+    shorter, longer = (
+        lookup(_signatures(texts, edits, kept, slack), hot, "signature").fillna({"tiles": 1})
+        for slack in (0, edits)
+    )
+    sides = (
+        shorter.withColumn("tile", F.pmod(F.xxhash64("text"), "tiles")),
+        longer.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))),
+    )
+    # A fixed partition count, as Spark would merge these small inputs with large outputs.
+    partitions = shuffle_partitions(texts.sparkSession)
+    spread = (side.repartition(partitions, "signature", "block", "tile") for side in sides)
+    return _meet(*spread, ["tile"])
+
+
+def _meet(shorter: DataFrame, longer: DataFrame, also_on: list[str]) -> DataFrame:
+    a, b = F.col("text_a"), F.col("text_b")
+    longer = longer.withColumnRenamed("text", "text_b").hint("merge")
+    return (
+        shorter.withColumnRenamed("text", "text_a")
+        .join(longer, ["signature", "block", *also_on])
+        .where((F.length(a) < F.length(b)) | (a < b))
+        .select("block", a, b)
+    )
+
+
+def _signatures(texts: DataFrame, edits: int, kept: int, slack: int) -> DataFrame:
+    """Each text's own signatures, or with ``slack``, those of any close text that is not longer."""
+    listed = sorted(set(_layouts(edits, kept, slack)))
+    literal = ", ".join(f"array({', '.join(map(str, layout))})" for layout in listed)
+    layouts, layout = F.expr(f"array({literal})"), F.col("layout")
     segments, length = layout[0], F.col("length") - layout[1]
 
     def run(number: int) -> list[Column]:
@@ -70,9 +121,9 @@ def _signatures(
         return [first, end, F.substr("text", start + shift + 1, stop - start)]
 
     parts = (part for number in range(edits + 1) for part in run(number))
-    return sized.select(
+    return texts.select(
         "block", "text", F.length("text").alias("length"), F.explode(layouts).alias("layout")
-    ).select("block", "text", F.xxhash64(length, *parts).alias("signature"))
+    ).select("block", "text", F.xxhash64("block", length, *parts).alias("signature"))
 
 
 def _layouts(edits: int, kept: int, slack: int) -> Iterator[tuple[int, ...]]:

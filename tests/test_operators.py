@@ -15,15 +15,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmill.operators import cooccurrence
 from starmill.operators.components import component_roots
 from starmill.operators.cooccurrence import associated_pairs
 from starmill.operators.cubes import cube_totals
 from starmill.operators.frames import concurrently, literal_rows
 from starmill.operators.history import as_of_join, with_next_start
-from starmill.operators.joins import fits_broadcast, lookup
+from starmill.operators.joins import fits_broadcast, lookup, lookup_few
+from starmill.operators.membership import might_be_among
 from starmill.operators.quantiles import exact_median, quantile_scores
 from starmill.operators.ranking import number_rows
-from starmill.operators.similarity import close_texts
+from starmill.operators.similarity import KEPT_SEGMENTS, close_texts, comparisons
 from starmill.operators.staging import materialize, scratch_folder, short_lived_tables
 from tests.comparison import rows_of
 
@@ -48,6 +50,7 @@ def wide_spark(spark):
         ("if(id % 3 = 0, 7, id)", "id"),
         ("if(id % 3 = 0, NULL, id)", "id"),
         ("id", "if(id % 3 = 0, 7, id)"),
+        ("if(id % 3 = 0, NULL, id)", "if(id % 3 = 1, NULL, id)"),
         ("if(id % 100 = 0, 7, id)", "if(id % 100 = 0, 7, if(id % 100 = 1, NULL, id))"),
     ],
 )
@@ -78,6 +81,22 @@ def test_only_small_tables_are_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
+@pytest.mark.parametrize(("copies", "width"), [(3_000_000, 2), (20_000, 1_000)])
+def test_a_tiny_file_of_many_equal_rows_is_not_broadcast(spark, copies, width):
+    table = materialize(spark.range(copies).select(F.lit(7).alias("key"), F.lit("x" * width)).toDF("key", "text"))
+    assert sum(Path(urlparse(each).path).stat().st_size for each in table.inputFiles()) < 200_000
+    joined = lookup(spark.range(10).selectExpr("int(id) AS key"), table, "key").agg(F.count("text"))
+    assert joined.collect() == [(copies,)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_that_match_nothing_mostly_pass_by_the_join(shuffling_spark):
+    rows = shuffling_spark.range(20_000).selectExpr("string(nullif(id % 10000, 5)) AS key", "id")
+    table = materialize(shuffling_spark.range(0, 2_000, 4).selectExpr("string(id) key", "-id other"))
+    assert rows_of(lookup_few(rows, table, "key")) == rows_of(rows.join(table, "key", "left"))
+    assert 1_000 <= rows.where(might_be_among(table, "key")).count() < 1_300
+
+
 def test_materialized_rows_lie_in_the_checkpoint_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -209,6 +228,16 @@ def test_two_huge_baskets_count_without_listing_their_pairs(spark):
     assert rows_of(associated_pairs(huge.union(small), 3)) == {(5, 77, 3, 3, 3, 1.0): 1}
 
 
+def test_many_bulk_baskets_store_no_candidate_pairs(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        cooccurrence, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1]
+    )
+    lines = spark.range(30 * 300).selectExpr("id div 300 AS basket", "pmod(hash(id), 2500) AS item")
+    found = associated_pairs(lines, 3).count()
+    assert found and sum(table.count() for table in stored) < 4 * 30 * 300 + found
+
+
 def edit_distance(one: str, other: str) -> int:
     previous = list(range(len(other) + 1))
     for row, letter in enumerate(one, start=1):
@@ -246,6 +275,28 @@ def test_no_close_pair_is_missed(spark, edits, kept):
     assert Counter((row[0], frozenset(row[1:3]), row[3]) for row in found.collect()) == expected
 
 
+def test_a_crowd_with_one_first_name_is_compared_sparingly_and_evenly(wide_spark):
+    names = wide_spark.range(10_000).selectExpr(
+        "'one day' AS block", "concat('alexandra ', left(md5(string(id)), 9)) AS text"
+    )
+    pairs = comparisons(materialize(names), 2, KEPT_SEGMENTS, 128)
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) < 10_000**2 / 200 and max(sizes) < 0.1 * sum(sizes)
+
+
+def test_a_signature_that_stays_hot_is_tiled_and_loses_no_pair(wide_spark):
+    random = Random(7)
+    texts = {"a long first name " + "".join(random.choices("abcdef", k=4)) for _ in range(300)}
+    rows = literal_rows(wide_spark, (("one day", text) for text in texts), "block string, text string")
+    tiers = {2: 0, 8: 2, 16: 4}
+    assert largest_partition_share(comparisons(rows, 2, tiers, 4)) < 0.2
+    assert Counter(frozenset(row[1:3]) for row in close_texts(rows, 2, tiers, 4).collect()) == Counter(
+        frozenset((one, other))
+        for one, other in combinations(texts, 2)
+        if edit_distance(one[-4:], other[-4:]) <= 2
+    )
+
+
 def test_concurrent_jobs_all_end_before_an_error_is_raised(spark):
     finished = []
 
