@@ -16,6 +16,22 @@ def int_avg(values: Column | str) -> Column:
     return int_div(F.sum(values), F.count(values))
 
 
+def mean_ratio_in_tenths(dividend: Column, divisor: Column) -> Column:
+    """Aggregate: the mean quotient in whole tenths, rounded once, with halves away from zero.
+
+    Rows with a null or a divisor of 0 do not count. Whole parts are summed exactly, and
+    fractions to 18 places. What cutting them off can have cost is given back before rounding,
+    so that three thirds make a whole.
+    """
+    unit = F.lit(10**18).cast("decimal(19, 0)")
+    whole = int_div(dividend, divisor)
+    fraction = int_div(F.nullifzero(F.try_mod(dividend, divisor)).cast("int") * unit, divisor)
+    count = F.count(whole).cast("decimal(15, 0)")
+    total = F.sum(whole).cast("decimal(19, 0)") * unit + sum_or_zero(fraction.cast("decimal(18, 0)"))
+    tenths = int_div(F.abs(total) + count * (5 * 10**16 + 1), count * 10**17)
+    return F.when(total < 0, -tenths).otherwise(tenths)
+
+
 def sum_or_zero(values: Column | str) -> Column:
     """Aggregate: the sum, which is 0 rather than null without values."""
     return F.coalesce(F.sum(values), F.lit(0))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import months_crossed, years_crossed
-from starmill.functions.numbers import int_div
+from starmill.functions.numbers import int_div, mean_ratio_in_tenths
 from starmill.functions.text import full_name
 from starmill.plans.star import Star
 from starmill.schemas import GOLD
@@ -100,34 +100,34 @@ def product_report(star: Star, as_of: date) -> DataFrame:
     whatever the quantity; ``margin_at_order_date`` gives the true margin.
     """
     last_order = F.max("order_date")
-    totals = (
-        star.sales(
-            "product_key", "customer_key", "order_number", "order_date", "sales_amount", "quantity"
-        )
-        .groupBy("product_key")
-        .agg(
+
+    def summarize(sales: DataFrame, lines: DataFrame, product: str) -> DataFrame:
+        """Two distinct counts in one aggregate would make three rows of every line."""
+        totals = sales.groupBy(product).agg(
             F.count("*").alias("line_count"),
-            F.count_distinct("order_number").alias("total_orders"),
             F.count_distinct("customer_key").alias("total_customers"),
             F.sum("sales_amount").alias("total_sales"),
             F.sum("quantity").alias("total_quantity"),
-            F.avg(F.try_divide("sales_amount", "quantity")).alias("unit_price"),
+            mean_ratio_in_tenths(F.col("sales_amount"), F.col("quantity")).alias("price_tenths"),
             last_order.alias("last_order_date"),
             months_crossed(F.min("order_date"), last_order).alias("product_lifespan"),
             months_crossed(last_order, F.lit(as_of)).alias("recency"),
         )
-    )
-    products = star.products("product_key", "product_name", "category", "subcategory", "cost")
+        orders = lines.groupBy(F.col(product).alias("ordered")).agg(
+            F.count_distinct("order_number").alias("total_orders")
+        )
+        return totals.join(orders.hint("merge"), F.col(product).eqNullSafe(F.col("ordered")))
+
+    attributes = ["product_name", "category", "subcategory", "cost"]
+    columns = ["customer_key", "order_number", "order_date", "sales_amount", "quantity"]
     sales = F.col("total_sales")
-    # The order of summation leaves noise in the last digits, which must not tip an exact half.
-    unit_price = F.round("unit_price", 9)
     return (
-        totals.join(products, "product_key", "left")
+        star.per_product_key(attributes, columns, summarize)
         .withColumns(
             {
                 "product_segments": product_segment(sales),
                 "total_profit": sales - F.col("line_count") * F.col("cost"),
-                "avg_selling_price": F.round(unit_price, 1),
+                "avg_selling_price": F.col("price_tenths") / 10,
                 "avg_order_revenue": _per_order(sales, F.col("total_orders")),
                 "avg_monthly_revenue": _per_month(sales, F.col("product_lifespan")),
             }

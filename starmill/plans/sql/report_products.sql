@@ -7,7 +7,9 @@ WITH totals AS (
         sum(cost)::BIGINT AS cost_per_line,
         sum(quantity)::BIGINT AS total_quantity,
         count(DISTINCT customer_key) AS total_customers,
-        avg(sales_amount / nullif(quantity, 0))::DECIMAL(38, 9) AS unit_price,
+        -- The mean unit price in units of 1e-16, which integer divisions leave under two too small.
+        sum(sales_amount::HUGEINT * 10_000_000_000_000_000 // nullif(quantity, 0))
+            // count(sales_amount // nullif(quantity, 0)) AS unit_price,
         max(order_date) AS last_order_date,
         date_diff('month', min(order_date), max(order_date))::INTEGER AS product_lifespan
     FROM described_sales
@@ -18,7 +20,8 @@ SELECT
     if(total_sales > 50000, 'High-Performer',
         if(total_sales BETWEEN 10000 AND 49000, 'Mid-Performer', 'Low-Performer')) AS product_segments,
     total_orders, total_sales, total_sales - cost_per_line AS total_profit, total_quantity, total_customers,
-    round(unit_price, 1)::DOUBLE AS avg_selling_price,
+    sign(unit_price) * ((abs(unit_price) + 500_000_000_000_001) // 1_000_000_000_000_000) / 10
+        AS avg_selling_price,
     last_order_date, product_lifespan,
     date_diff('month', last_order_date, DATE '2025-04-01')::INTEGER AS recency,
     if(total_orders > 0, total_sales // total_orders, 0) AS avg_order_revenue,

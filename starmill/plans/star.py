@@ -10,11 +10,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import side_by_side
-from starmill.operators.joins import fits_broadcast, lookup, lookup_each
+from starmill.operators.frames import repeated, side_by_side
+from starmill.operators.joins import fits_broadcast, lookup, lookup_each, lookup_few
 from starmill.operators.staging import materialize
 from starmill.plans.gold import CUSTOMERS, DIMENSIONS, PRODUCTS, Dimension, fact_lines, link_lines
 from starmill.schemas import GOLD, Layer
@@ -22,6 +22,10 @@ from starmill.schemas import GOLD, Layer
 # Takes fact rows and the name of a column, and aggregates them by that column and perhaps more.
 Summary = Callable[[DataFrame, str], DataFrame]
 
+# The same, but takes after the fact rows the order lines, which no other dimension has been
+# joined to or has repeated. They suffice, and are cheaper, for counting distinct values.
+KeyedSummary = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 # How many copies of an order line one row of a repeat count may stand for.
 _COPIES_PER_ROW = 1_000
 
@@ -63,6 +67,16 @@ class Star(ABC):
         """As ``per_customer``, for products."""
         return self._summarized(PRODUCTS, attributes, columns, summarize)
 
+    @abstractmethod
+    def per_product_key(
+        self, attributes: Sequence[str], columns: Sequence[str], summarize: KeyedSummary
+    ) -> DataFrame:
+        """As ``per_product``, with ``product_key``, and all lines without one as a single group."""
+
+    @abstractmethod
+    def orphans(self) -> tuple[DataFrame, int]:
+        """The stored fact rows with a key that finds no dimension row, and the count of all rows."""
+
     @abstractmethod
     def _dimension(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
         """Exactly these columns of a dimension."""
@@ -84,6 +98,29 @@ class StoredStar(Star):
     def __init__(self, gold: Layer):
         self._gold = gold
 
+    def per_product_key(self, attributes, columns, summarize):
+        sales = self.sales(PRODUCTS.key, *columns)
+        summary = summarize(sales, sales, PRODUCTS.key)
+        return lookup(summary, self._keyed(PRODUCTS, attributes), PRODUCTS.key, even_rows=True)
+
+    def orphans(self):
+        fact = marked = self.sales()
+
+        def dangling_keys(dimension: Dimension) -> DataFrame:
+            known = self._dimension(dimension, [dimension.key])
+            dangling = _missing_from(fact, known, dimension.key)
+            return materialize(dangling.withColumn(f"{dimension.link}_dangles", F.lit(True)))
+
+        size, *tables = side_by_side(
+            fact.sparkSession, fact.count, *(partial(dangling_keys, each) for each in DIMENSIONS)
+        )
+        is_orphan = _lacks_a_key()
+        for dimension, table in zip(DIMENSIONS, tables, strict=True):
+            if not table.isEmpty():
+                marked = lookup_few(marked, table, dimension.key)
+                is_orphan |= F.col(f"{dimension.link}_dangles")
+        return materialize(marked.where(is_orphan).select(*fact.columns)), size
+
     def _dimension(self, dimension, columns):
         return self._gold(dimension.table).select(*columns)
 
@@ -121,6 +158,23 @@ class DerivedStar(Star):
         self._silver = silver
         self._numbered: dict[Dimension, DataFrame] = {}
 
+    def per_product_key(self, attributes, columns, summarize):
+        lines, tables = self._join_inputs([PRODUCTS.key, *attributes, *columns])
+        own, link = tables.pop(PRODUCTS), PRODUCTS.link
+        unknown = _missing_from(lines, own, link)
+        lines = lookup_few(lines, materialize(unknown.withColumn("_is_unknown", F.lit(True))), link)
+        lines = lines.withColumn(link, F.when(F.isnull("_is_unknown"), F.col(link)))
+        summary = summarize(_link_and_repeat(lines, tables), lines, link)
+        return lookup(summary, own, link, even_rows=True).drop(link)
+
+    def orphans(self):
+        # Keys come from the dimensions themselves, so only a null one finds no row. All other
+        # rows shrink to a count on the spot, which lets one pass over the fact give both answers.
+        orphan = F.when(_lacks_a_key(), F.struct("*")).alias("orphan")
+        tally = materialize(self.sales().select(orphan).groupBy("orphan").count())
+        size = tally.agg(F.sum("count")).first()[0] or 0
+        return repeated(tally.dropna(subset="orphan"), F.col("count")).select("orphan.*"), size
+
     def _dimension(self, dimension, columns):
         if dimension not in self._numbered:
             if dimension.key not in columns:
@@ -157,6 +211,25 @@ class DerivedStar(Star):
         return linkable if dimension in self._numbered else materialize(linkable)
 
 
+def _missing_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of the rows that the table lacks.
+
+    Spark would run an anti-join before reducing the rows to their distinct keys.
+    """
+    return (
+        rows.select(key, F.lit(False).alias("is_listed"))
+        .union(table.select(key, F.lit(True)))
+        .groupBy(key)
+        .agg(F.max("is_listed").alias("is_listed"))
+        .where(F.col(key).isNotNull() & ~F.col("is_listed"))
+        .select(key)
+    )
+
+
+def _lacks_a_key() -> Column:
+    return F.isnull(CUSTOMERS.key) | F.isnull(PRODUCTS.key)
+
+
 def _repeat_counts(linkable: DataFrame, dimension: Dimension) -> DataFrame:
     """The natural keys that occur more than once, and how often.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.text import has_leading_space, match_key
 from starmill.operators.frames import union_all, where_computed
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup_each
 from starmill.plans.star import Star
 from starmill.schemas import Layer
 
@@ -138,15 +138,17 @@ def orphan_facts(star: Star) -> DataFrame:
 
     The customer or product number is shown for the side that does match.
     """
-    fact = star.sales(reread=True)
-    customers = star.customers("customer_key", "customer_number").withColumn("_buyer", F.lit(True))
-    products = star.products("product_key", "product_number").withColumn("_item", F.lit(True))
-    with_products = lookup(fact, products, "product_key")
-    return (
-        lookup(with_products, customers, "customer_key", keys_like=fact)
-        .where(F.col("_buyer").isNull() | F.col("_item").isNull())
-        .select(*fact.columns, "customer_number", "product_number")
-    )
+    return with_natural_keys(star.orphans()[0], star)
+
+
+def with_natural_keys(facts: DataFrame, star: Star) -> DataFrame:
+    """Some fact rows with the customer and product numbers that their keys find."""
+    numbers = {
+        "customer_key": star.customers("customer_key", "customer_number"),
+        "product_key": star.products("product_key", "product_number"),
+    }
+    described = lookup_each(facts, numbers.items())
+    return described.select(*facts.columns, "customer_number", "product_number")
 
 
 def _count_values(values: DataFrame) -> DataFrame:

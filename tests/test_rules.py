@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.defaults import AS_OF
 from starmill.functions.dates import date_from_int, months_crossed, years_crossed
-from starmill.functions.numbers import int_div
+from starmill.functions.numbers import int_div, mean_ratio_in_tenths
 from starmill.functions.text import full_name, has_leading_space, match_key
 from starmill.operators.frames import literal_rows
 from starmill.plans import queries, reports, silver
@@ -166,6 +166,25 @@ def test_both_reports_on_one_customer_and_product(spark, tmp_path):
     assert product[5:] == (2, 5001, 4701, 5, 1, 1000.3, last_order, 12, 13, 2500, 416)
 
 
+def test_the_mean_unit_price_is_rounded_once_with_halves_away_from_zero(spark):
+    tenths_of_lines = [
+        (1, [(1, 20)]),
+        (-1, [(1, -20)]),
+        (0, [(100_000_000, 2_000_000_001)]),
+        (3, [(1, 3)] * 3 + [(0, 1)]),
+        (102, [(203, 20), (5, 0), (None, 1), (5, None)]),
+        (10 * 2**55, [(2**55, 1)] * 2),
+        (None, [(5, 0)]),
+    ]
+    rows = [(tenths, *line) for tenths, lines in tenths_of_lines for line in lines]
+    means = (
+        literal_rows(spark, rows, "expected bigint, amount bigint, quantity int")
+        .groupBy("expected")
+        .agg(mean_ratio_in_tenths(F.col("amount"), F.col("quantity")))
+    )
+    assert dict(means.collect()) == {tenths: tenths for tenths, _ in tenths_of_lines}
+
+
 def test_a_customer_listed_thousands_of_times_multiplies_revenue(spark, tmp_path):
     data_dir = write_extracts(
         tmp_path,
