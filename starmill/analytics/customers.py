@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from starmill.functions.numbers import sum_or_zero
 from starmill.operators.quantiles import quantile_scores
 from starmill.operators.sketches import rolling_distinct
 from starmill.operators.staging import materialize
+from starmill.plans.reports import customer_segment
 from starmill.plans.revenue import customer_revenue
 from starmill.plans.star import Star
 
@@ -69,6 +72,61 @@ def cohort_retention(star: Star) -> DataFrame:
     )
 
 
+def segment_migration(star: Star, as_of: date) -> DataFrame:
+    """For every month before ``as_of``, how many customers went from which segment to which.
+
+    A segment can change only in a month with orders. Those who order nothing are therefore
+    counted by a running balance per segment, and no customer is repeated for every month.
+    """
+
+    def summarize(lines: DataFrame, customer: str) -> DataFrame:
+        dated = lines.where(F.col("order_date") < as_of)
+        by_month = dated.groupBy(customer, month_start("order_date").alias("snapshot_month"))
+        return by_month.agg(F.sum("sales_amount").alias("sales"))
+
+    month, customers = F.col("snapshot_month"), F.col("total_customers")
+    so_far = Window.partitionBy("customer_key").orderBy(month)
+    segment = customer_segment(
+        months_crossed(F.min(month).over(so_far), month), F.sum("sales").over(so_far)
+    )
+    cell = ["snapshot_month", "from_segment", "to_segment"]
+    ordering = materialize(
+        star.per_customer(["customer_key"], ["order_date", "sales_amount"], summarize)
+        .dropna(subset="customer_key")
+        .withColumn("to_segment", segment)
+        .withColumn("from_segment", F.lag("to_segment").over(so_far))
+        .groupBy(*cell)
+        .agg(F.count("*").alias("total_customers"), F.sum("sales").alias("month_sales"))
+    )
+
+    # Who orders leaves the idle of their old segment, and joins those of the new a month later.
+    leaving = ordering.dropna(subset="from_segment").select(month, "from_segment", -customers)
+    joining = ordering.select(F.add_months(month, 1), "to_segment", customers)
+    in_segment = Window.partitionBy("segment").orderBy("since")
+    last_month = month_start(F.lit(as_of - timedelta(days=1)))
+    until = F.least(F.add_months(F.lead("since").over(in_segment), -1), last_month)
+    idle = (
+        leaving.union(joining)
+        .toDF("since", "segment", "change")
+        .where(F.col("since") <= last_month)
+        .groupBy("since", "segment")
+        .agg(F.sum("change").alias("change"))
+        .withColumns({"total_customers": F.sum("change").over(in_segment), "until": until})
+        .where(customers > 0)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), months_crossed("since", "until"))))
+        .select(
+            F.add_months("since", "step").alias("snapshot_month"),
+            *(F.col("segment").alias(name) for name in cell[1:]),
+            customers,
+        )
+    )
+    return (
+        ordering.unionByName(idle, allowMissingColumns=True)
+        .groupBy(*cell)
+        .agg(*(sum_or_zero(name).alias(name) for name in ("total_customers", "month_sales")))
+    )
+
+
 def rfm_scores(star: Star, levels: int = 5) -> DataFrame:
     """Each buying customer's recency, frequency and spend, scored against all the others."""
     totals = materialize(

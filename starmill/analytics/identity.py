@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.numbers import sum_or_zero
 from starmill.functions.text import full_name
 from starmill.operators.components import component_roots
 from starmill.operators.joins import lookup
@@ -58,15 +59,7 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
     ids gives as many links and not one per pair. ``group_id`` is a group's smallest id.
     """
     records = raw_customers.where(F.col("cst_id").isNotNull())
-    numbered = records.select("cst_id", F.upper(F.trim("cst_key")).alias("number")).where(
-        F.col("number") != ""
-    )
-    shared = materialize(
-        numbered.groupBy("number")
-        .agg(F.min("cst_id").alias("first_id"), F.max("cst_id").alias("last_id"))
-        .where(F.col("first_id") < F.col("last_id"))
-    )
-    roots = component_roots(lookup(numbered, shared, "number"), "cst_id", "first_id")
+    roots = component_roots(_number_links(records), "cst_id", "first_id")
     members = roots.toDF("cst_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     linked = lookup(members, sizes, "group_id").unionByName(
@@ -84,6 +77,67 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
     )
 
 
+def master_ids(raw_customers: DataFrame, star: Star) -> DataFrame:
+    """For each account ``customer_id``, the ``master_id``: the smallest id of the same person.
+
+    Accounts are one person if a chain of shared customer numbers and near-identical names
+    connects them.
+    """
+    links = _number_links(raw_customers).union(duplicate_candidates(star).drop("name_distance"))
+    roots = component_roots(links, "cst_id", "first_id").toDF("customer_id", "root")
+    return (
+        star.customers("customer_id")
+        .distinct()
+        .join(roots, "customer_id", "left")
+        .select("customer_id", F.coalesce("root", "customer_id").alias("master_id"))
+    )
+
+
+def master_records(masters: DataFrame, customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row per person in the stored ``masters``, with their newest known attributes and sales.
+
+    The cleaned order lines are totalled per account and never meet the dimension, so an
+    account that has several rows there counts its lines once.
+    """
+    attributes = ["first_name", "last_name", "country", "gender", "birthdate"]
+    newest_first = F.struct(F.isnull("create_date"), -F.unix_date("create_date"), "customer_key")
+
+    def newest_known(name: str) -> Column:
+        is_known = ~F.col(name).cast("string").isin("", UNKNOWN)
+        return F.min_by(name, F.when(is_known, newest_first)).alias(name)
+
+    described = (
+        lookup(customers, masters, "customer_id")
+        .groupBy("master_id")
+        .agg(*map(newest_known, attributes))
+    )
+    bought = sales.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
+        F.count("*").alias("line_count"), F.sum("sls_sales").alias("total_sales")
+    )
+    figures = ["line_count", "total_sales"]
+    sums = (sum_or_zero(name).alias(name) for name in figures)
+    return (
+        masters.join(bought, "customer_id", "left")
+        .groupBy("master_id")
+        .agg(F.count("*").alias("account_count"), *sums)
+        .join(described, "master_id")
+        .select("master_id", "account_count", *attributes, *figures)
+    )
+
+
+def _number_links(raw_customers: DataFrame) -> DataFrame:
+    """Each ``cst_id`` with the ``first_id`` of every customer number that it shares."""
+    numbered = raw_customers.select("cst_id", F.upper(F.trim("cst_key")).alias("number")).where(
+        F.col("cst_id").isNotNull() & (F.col("number") != "")
+    )
+    shared = materialize(
+        numbered.groupBy("number")
+        .agg(F.min("cst_id").alias("first_id"), F.max("cst_id").alias("last_id"))
+        .where(F.col("first_id") < F.col("last_id"))
+    )
+    return lookup(numbered, shared, "number").select("cst_id", "first_id")
+
+
 def _spelling(text: str) -> Column:
     """One join key for a name within a block; the length keeps the two parts apart."""
     return F.concat_ws(" ", F.length("block").cast("string"), "block", text).alias("spelling")

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.analytics import customers, identity, products, sales
 from starmill.defaults import AS_OF
+from starmill.operators.staging import scratch_folder
 from starmill.plans.queries import report_customers, silver_of, star_of
 from starmill.sources.extracts import raw_tables
+from starmill.sources.tables import StoredTable, new_load_id
 
 
 def sales_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,13 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(star_of(spark, data_dir))
 
 
+def customer_segment_migration(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
+    """Month by month, the customers who moved between or stayed in New, Regular and VIP."""
+    return customers.segment_migration(star_of(spark, data_dir, as_of), as_of)
+
+
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buying customer's score from 1 to 5 on recency, frequency and spend."""
     return customers.rfm_scores(star_of(spark, data_dir))
@@ -69,6 +78,19 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_groups(raw_tables(spark, data_dir)("crm_cust_info"))
 
 
+def customer_master_records(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """One record per person behind the accounts; whose each account is goes to ``location``."""
+    star = star_of(spark, data_dir, as_of)
+    dimension, raw_customers = star.customers(), raw_tables(spark, data_dir)("crm_cust_info")
+    columns = {"customer_id": "bigint", "master_id": "bigint"}
+    masters = StoredTable(spark, location or scratch_folder(spark), columns)
+    masters.replace(identity.master_ids(raw_customers, star), new_load_id())
+    lines = silver_of(spark, data_dir)("crm_sales_details")
+    return identity.master_records(masters.read(), dimension, lines)
+
+
 def product_yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's yearly sales against its own average and the year before."""
     return products.yearly_performance(star_of(spark, data_dir))

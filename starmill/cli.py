@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill import jobs
 from starmill.operators.frames import literal_rows
 from starmill.registry import ready_made_queries
+from starmill.schemas import BRONZE
 from starmill.session import build_session
+from starmill.sources.delivery import DeliveryError
 from starmill.sources.tables import new_load_id
 from starmill.streaming.jobs import ingest_sales_files
 from starmill.warehouse.catalog import Warehouse, WarehouseError
+from starmill.warehouse.exploration import ANALYSES
 
 log = logging.getLogger("starmill")
 
@@ -38,8 +41,13 @@ def ingest_sales(
 
 
 def sql(spark: SparkSession, location: str, statement: str, *, prefix: str) -> DataFrame:
-    """Run SQL on the warehouse's tables, such as gold.report_customers."""
-    Warehouse.existing(spark, location, prefix)
+    """Run SQL on the warehouse's tables, such as gold.report_customers.
+
+    Gold tables named without their layer come from one publication, even during the next.
+    """
+    warehouse = Warehouse.existing(spark, location, prefix)
+    for name, write in warehouse.published_gold().items():
+        warehouse.read_gold(name, write).createOrReplaceTempView(name)
     return spark.sql(statement)
 
 
@@ -65,13 +73,17 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
     "init": (init, "location --prefix --reset"),
     "load-bronze": (jobs.run_bronze_load, "source_dir location --prefix --load-id --allow-missing"),
     "load-silver": (jobs.run_silver_load, "location --prefix --load-id --as-of"),
-    "publish-gold": (jobs.run_gold_publish, "location --prefix --load-id --as-of"),
+    "publish-gold": (jobs.run_gold_publish, "location --prefix --load-id --as-of --only-outdated"),
     "check": (jobs.run_checks, "location --prefix --as-of"),
     "refresh": (
         jobs.run_full_refresh,
         "source_dir location --prefix --load-id --as-of --allow-missing",
     ),
     "merge": (jobs.run_incremental_refresh, "source_dir location --prefix --load-id --as-of"),
+    "reload": (jobs.run_feed_reload, "source_dir location feeds --prefix --load-id --as-of"),
+    "outdated": (jobs.list_outdated, "location --prefix"),
+    "history": (jobs.list_check_history, "location --prefix"),
+    "explore": (jobs.run_exploration, "location --prefix --analyses"),
     "ingest-sales": (ingest_sales, "source_dir job_dir --interval"),
     "sql": (sql, "location statement --prefix"),
     "superseded": (superseded, "location --prefix"),
@@ -89,6 +101,9 @@ def build_parser() -> argparse.ArgumentParser:
         "job_dir": {"help": "folder for the job's tables and progress"},
         "statement": {"help": "a Spark SQL statement"},
         "name": {"choices": list(ready_made_queries()), "metavar": "name", "help": "see: queries"},
+        "feeds": {"nargs": "+", "choices": list(BRONZE), "help": "the tables to replace"},
+        "--analyses": {"nargs": "+", "choices": ANALYSES, "default": ANALYSES, "metavar": "NAME"},
+        "--only-outdated": {"action": "store_true", "help": "leave objects that are up to date"},
         "--prefix": {"default": "", "help": "put before bronze, silver and gold in the catalog"},
         "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
         "--load-id": {"default": new_load_id(), "help": "give that of a stopped run to resume it"},
@@ -119,7 +134,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.info("To resume this run, give --load-id %s", options["load_id"])
     try:
         result = run(build_session(master=master), **options)
-    except (WarehouseError, AnalysisException) as error:
+    except (WarehouseError, DeliveryError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     if output:

@@ -3,9 +3,10 @@
 Beside each package's code lies a ``sql`` folder with one DuckDB statement per result.
 The statements are written for clarity, not scale: they document the rules and are what
 the tests compare the Spark jobs with. A line ``-- uses: a, b`` names the other results
-that a statement reads; all other tables are the extracts. Two prefixes run a result on
-other input: ``delivered_`` on the CSV delivery alone, and ``merged_`` on the cleaned
-tables after that delivery has been merged into them.
+that a statement reads; all other tables are the extracts. Three prefixes run a result on
+other input: ``delivered_`` on the CSV delivery alone, ``merged_`` on the cleaned tables
+after that delivery has been merged into them, and ``reloaded_`` with the products and
+categories taken from the delivery.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ _USES = "-- uses:"
 # For each prefix, the tables and results that are replaced, and by what.
 _STAND_INS = {
     "delivered": {table: f"bronze_{table}" for table in BRONZE},
+    "reloaded": {table: f"bronze_{table}" for table in ("crm_prd_info", "erp_px_cat_g1v2")},
     "merged": {f"silver_{table}": f"{table}_after_merge" for table in BRONZE},
 }
 

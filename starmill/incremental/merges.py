@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,14 @@ from starmill.functions.text import match_key
 from starmill.operators.joins import lookup
 from starmill.operators.ranking import number_rows
 from starmill.operators.staging import materialize
-from starmill.plans.silver import clean_customers, clean_products, clean_sales
+from starmill.plans.silver import (
+    clean_categories,
+    clean_customers,
+    clean_demographics,
+    clean_locations,
+    clean_products,
+    clean_sales,
+)
 from starmill.schemas import BRONZE, CLEANED, ddl
 from starmill.sources.tables import KeyedTable, StoredTable
 
@@ -188,6 +197,16 @@ class CustomerKeyMap:
         return self.table.read().withColumn("is_new", F.col("load_id") == load_id).drop("load_id")
 
 
+def erp_tables(spark: SparkSession, folder: str, as_of: date) -> dict[str, ErpTable]:
+    """The three ERP tables under a folder, by name."""
+    rules = {
+        "erp_cust_az12": partial(clean_demographics, as_of=as_of),
+        "erp_loc_a101": clean_locations,
+        "erp_px_cat_g1v2": clean_categories,
+    }
+    return {name: ErpTable(spark, f"{folder}/{name}", name, rule) for name, rule in rules.items()}
+
+
 def _stamped(rows: DataFrame, load_id: str) -> DataFrame:
     return rows.withColumn("load_id", F.lit(load_id))
 

@@ -5,17 +5,25 @@ The table goes to ``location``, by default a new folder in the shared checkpoint
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmill.defaults import AS_OF
+from starmill.defaults import AS_OF, LOAD_TIME
 from starmill.incremental import merges
-from starmill.incremental.refresh import refresh_incrementally
+from starmill.incremental.refresh import latest_cleaned, refresh_incrementally, reload_feeds
+from starmill.incremental.restatement import revenue_restatement
+from starmill.operators.frames import concurrently
 from starmill.operators.staging import scratch_folder
+from starmill.plans.silver import clean_sales
 from starmill.sources.delivery import feed_rows
 from starmill.sources.extracts import delivery_lines, raw_tables
-from starmill.warehouse.queries import bronze_warehouse_of
+from starmill.warehouse import loads, summaries
+from starmill.warehouse.lineage import outdated_gold
+from starmill.warehouse.queries import bronze_warehouse_of, warehouse_of
 
 _FIRST_LOAD = "extract"
 _NEXT_LOAD = "delivery"
@@ -50,13 +58,66 @@ def extend_customer_keys(
     return keys.read(_NEXT_LOAD)
 
 
+def merge_erp_records(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """The three cleaned ERP tables after replacing the rows of every delivered id."""
+
+    def merged(table: merges.ErpTable) -> DataFrame:
+        rows = _merge(spark, data_dir, table)
+        id_column, *others = rows.columns
+        named = [F.lit(table.name).alias("table_name"), F.col(id_column).alias("record_id")]
+        return rows.select(*named, *others)
+
+    tables = merges.erp_tables(spark, location or scratch_folder(spark), as_of)
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    records = reduce(stack, concurrently(spark, merged, tables.values()))
+    return records.select(*records.drop("is_delivered").columns, "is_delivered")
+
+
+def delivery_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How merging the delivery's corrected, late and new orders would change monthly revenue."""
+    stored = raw_tables(spark, data_dir)("crm_sales_details")
+    incoming = feed_rows(delivery_lines(spark, data_dir), "crm_sales_details")
+    return revenue_restatement(clean_sales(stored), clean_sales(incoming))
+
+
 def warehouse_incremental_refresh(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
     """The customer report published after merging the delivery into all six tables."""
-    warehouse = bronze_warehouse_of(spark, data_dir)
-    refresh_incrementally(warehouse, delivery_lines(spark, data_dir), as_of, _NEXT_LOAD)
-    return warehouse.table("gold", "report_customers")
+    with bronze_warehouse_of(spark, data_dir) as warehouse:
+        refresh_incrementally(warehouse, delivery_lines(spark, data_dir), as_of, _NEXT_LOAD)
+        return warehouse.table("gold", "report_customers")
+
+
+def quality_check_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The outcome of all checks after loading the raw tables, and after merging the delivery."""
+    with warehouse_of(spark, data_dir, as_of) as warehouse:
+        loads.check_layers(warehouse, as_of, latest_cleaned(warehouse, as_of))
+        refresh_incrementally(warehouse, delivery_lines(spark, data_dir), as_of, _NEXT_LOAD)
+        return warehouse.stored("audit", "check_history").read().drop("check_id")
+
+
+def refresh_outdated_gold(
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Collection[str] = ("crm_prd_info", "erp_px_cat_g1v2"),
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Reload some feeds and rebuild what that outdates; each gold object before and after."""
+    with warehouse_of(spark, data_dir, as_of) as warehouse:
+        before, lines = summaries.object_summary(warehouse, ["gold"]), delivery_lines(spark, data_dir)
+        reload_feeds(warehouse, lines, feeds, as_of, LOAD_TIME, _NEXT_LOAD, allow_missing=True)
+        cleaned = latest_cleaned(warehouse, as_of)
+        outdated = outdated_gold(warehouse, cleaned)
+        loads.publish_gold(warehouse, as_of, _NEXT_LOAD, cleaned, only_outdated=True)
+        return before.select(
+            "object_name",
+            F.col("object_name").isin(outdated).alias("source_reloaded"),
+            F.col("row_count").alias("rows_before"),
+            F.col("total_sales").alias("sales_before"),
+        ).join(summaries.object_summary(warehouse, ["gold"]).drop("layer"), "object_name")
 
 
 def _merge(spark: SparkSession, data_dir: str, table: merges.MergedTable) -> DataFrame:

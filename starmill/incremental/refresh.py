@@ -1,79 +1,128 @@
-"""The incremental refresh: merge a partial delivery into all that came before, then publish."""
+"""Changing part of a loaded warehouse: merging a delivery into it, or reloading single feeds."""
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Collection
+from datetime import date, datetime
 from functools import cache, partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from starmill.incremental.merges import (
     CustomerTable,
-    ErpTable,
     MergedTable,
     ProductHistory,
     SalesTable,
+    erp_tables,
 )
-from starmill.operators.frames import concurrently
-from starmill.plans.silver import clean_categories, clean_demographics, clean_locations
-from starmill.schemas import Layer
-from starmill.sources.delivery import feed_rows, rejected_lines
+from starmill.operators.frames import concurrently, side_by_side
+from starmill.schemas import BRONZE
+from starmill.sources.delivery import feed_inventory, feed_rows, rejected_lines
+from starmill.sources.folders import Folder
+from starmill.sources.journals import Journal
+from starmill.sources.tables import StoredTable
+from starmill.warehouse import loads
 from starmill.warehouse.catalog import Warehouse, WarehouseError
-from starmill.warehouse.loads import publish_gold
+from starmill.warehouse.lineage import CleanedState, silver_state
 
-
-class CleanedState(NamedTuple):
-    """Six cleaned tables that belong together, and the load that last wrote them."""
-
-    layer: Layer
-    load_id: str
+_SALES = "crm_sales_details"
 
 
 def refresh_incrementally(
     warehouse: Warehouse, lines: DataFrame, as_of: date, load_id: str
 ) -> None:
-    """Merge a delivery into the warehouse's ``merged`` tables and publish gold from them.
+    """Merge a delivery into the warehouse's ``merged`` tables, update gold and run the checks.
 
     The merged tables start from the bronze layer, and start over whenever a full load has
-    replaced it. Bronze and silver stay as that load left them. An absent feed changes
-    nothing. After a failure, run again with the same ``load_id``.
+    replaced it. Bronze and silver stay as that load left them. An absent feed changes nothing,
+    and a gold object that reads no delivered feed is left alone. A rebuilt dimension is
+    numbered afresh, as by a full load; ``CustomerKeyMap`` has keys that never change.
+
+    After a failure, run again with the same ``load_id``. Until then, any other delivery is
+    refused before it writes anything.
     """
+    spark, journal = warehouse.spark, _merge_journal(warehouse, resuming=load_id)
+    delivered = {row["feed"] for row in feed_inventory(lines).collect()}
 
     def merge(merged: MergedTable) -> None:
         if not merged.table.exists():
             merged.load(warehouse.table("bronze", merged.name), f"before-{load_id}")
-        if merged.table.last_load() != load_id:
+        if merged.name in delivered and merged.table.last_load() != load_id:
             merged.merge(feed_rows(lines, merged.name), load_id)
 
-    warehouse.store("audit", "rejected_lines", lambda: rejected_lines(lines), load_id)
-    concurrently(warehouse.spark, merge, merged_tables(warehouse, as_of).values())
-    publish_gold(warehouse, as_of, load_id, silver=latest_cleaned(warehouse, as_of).layer)
+    with journal.step(load_id):
+        side_by_side(
+            spark,
+            lambda: _add_rejected_lines(warehouse, lines, BRONZE, load_id),
+            lambda: _delivered_sales(warehouse).replace(feed_rows(lines, _SALES), load_id),
+            lambda: concurrently(spark, merge, merged_tables(warehouse, as_of).values()),
+        )
+    cleaned = latest_cleaned(warehouse, as_of)
+    loads.publish_gold(warehouse, as_of, load_id, cleaned, only_outdated=True)
+    loads.check_layers(warehouse, as_of, cleaned)
+
+
+def reload_feeds(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    feeds: Collection[str],
+    as_of: date,
+    load_time: datetime,
+    load_id: str,
+    allow_missing: bool = False,
+) -> None:
+    """Replace the bronze and silver tables of some feeds whole, and all merged into them.
+
+    The other feeds stay, and so does gold, which is then outdated as far as it reads these.
+    """
+    _merge_journal(warehouse)
+    bronze_id, silver_id = (warehouse.reload_id(layer, load_id) for layer in ("bronze", "silver"))
+    loads.delivered_feeds(lines, feeds, allow_missing)
+    _add_rejected_lines(warehouse, lines, feeds, load_id)
+    loads.store_bronze(warehouse, partial(feed_rows, lines), bronze_id, feeds)
+    loads.load_silver(warehouse, as_of, load_time, silver_id, feeds)
+    for name, merged in merged_tables(warehouse, as_of).items():
+        if name in feeds and merged.table.last_load() not in (None, load_id):
+            merged.load(warehouse.table("bronze", name), load_id)
 
 
 def latest_cleaned(warehouse: Warehouse, as_of: date) -> CleanedState:
     """The merged tables if a delivery has been merged since the last full load, else silver."""
+    if _merge_journal(warehouse).last_note() is None:
+        return silver_state(warehouse)
     tables = merged_tables(warehouse, as_of)
-    load_id, *others = {merged.table.last_load() for merged in tables.values()}
-    if others:
-        raise WarehouseError("A merge is unfinished; finish it first.")
-    if load_id is None:
-        return CleanedState(warehouse.layer("silver"), warehouse.require_complete("silver"))
-    return CleanedState(cache(lambda name: tables[name].cleaned()), load_id)
+    return CleanedState(
+        layer=cache(lambda name: tables[name].cleaned()),
+        versions={name: merged.table.last_load() for name, merged in tables.items()},
+        raw_sales=_delivered_sales(warehouse).read,
+    )
 
 
 def merged_tables(warehouse: Warehouse, as_of: date) -> dict[str, MergedTable]:
     """The six merged tables of a warehouse, by name."""
-    erp_rules = {
-        "erp_cust_az12": partial(clean_demographics, as_of=as_of),
-        "erp_loc_a101": clean_locations,
-        "erp_px_cat_g1v2": clean_categories,
-    }
-    kinds = {
-        "crm_cust_info": CustomerTable,
-        "crm_prd_info": ProductHistory,
-        "crm_sales_details": SalesTable,
-        **{name: partial(ErpTable, name=name, clean=rule) for name, rule in erp_rules.items()},
-    }
-    folder = warehouse.merge_folder()
-    return {name: kind(warehouse.spark, f"{folder}/{name}") for name, kind in kinds.items()}
+    spark, folder = warehouse.spark, warehouse.merge_folder()
+    kinds = {"crm_cust_info": CustomerTable, "crm_prd_info": ProductHistory, _SALES: SalesTable}
+    of_crm = {name: kind(spark, f"{folder}/{name}") for name, kind in kinds.items()}
+    return {**of_crm, **erp_tables(spark, folder, as_of)}
+
+
+def _merge_journal(warehouse: Warehouse, resuming: str | None = None) -> Journal:
+    """The merges since the last full load; an error if any but the one named is unfinished."""
+    journal = Journal(Folder(warehouse.spark, warehouse.merge_folder()) / "journal")
+    if (load_id := journal.unfinished()) not in (None, resuming):
+        raise WarehouseError(f"Merge {load_id} is unfinished; resume it or run a full load.")
+    return journal
+
+
+def _delivered_sales(warehouse: Warehouse) -> StoredTable:
+    """The raw order lines of the last merged delivery."""
+    path = f"{warehouse.merge_folder()}/delivered_sales"
+    return StoredTable(warehouse.spark, path, BRONZE[_SALES])
+
+
+def _add_rejected_lines(
+    warehouse: Warehouse, lines: DataFrame, feeds: Collection[str], load_id: str
+) -> None:
+    table = warehouse.stored("audit", "rejected_lines")
+    if load_id not in (write.load_id for write in table.current()):
+        table.append(rejected_lines(lines, feeds), load_id)

@@ -6,18 +6,22 @@ If the files or the as-of date have changed in between, it starts from the begin
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmill.incremental.refresh import latest_cleaned, refresh_incrementally
-from starmill.schemas import LAYERS
+from starmill.incremental.refresh import latest_cleaned, refresh_incrementally, reload_feeds
+from starmill.operators.frames import literal_rows
+from starmill.schemas import GOLD, LAYERS
 from starmill.sources.delivery import delivery_fingerprint, read_delivery
 from starmill.sources.tables import new_load_id
 from starmill.warehouse import loads, summaries
 from starmill.warehouse.catalog import Warehouse
+from starmill.warehouse.exploration import ANALYSES, explore
+from starmill.warehouse.lineage import digest, outdated_gold
 
 
 def run_full_refresh(
@@ -67,25 +71,34 @@ def run_silver_load(
 ) -> DataFrame:
     """Clean the stored bronze layer into silver, stamped with the load time, by default now."""
     warehouse = Warehouse.existing(spark, location, prefix)
-    load_id = _load_on(load_id, warehouse.require_complete("bronze"), as_of)
+    warehouse.require_complete("bronze")
+    load_id = _load_on(load_id, warehouse.versions("bronze"), as_of)
     load_time = load_time or datetime.now()
     loads.load_silver(warehouse, as_of, load_time, load_id)
     return summaries.silver_summary(warehouse, load_time)
 
 
 def run_gold_publish(
-    spark: SparkSession, location: str, as_of: date, *, prefix: str = "", load_id: str | None = None
+    spark: SparkSession,
+    location: str,
+    as_of: date,
+    *,
+    prefix: str = "",
+    load_id: str | None = None,
+    only_outdated: bool = False,
 ) -> DataFrame:
     """Publish the star schema and both reports from silver and any deliveries merged since."""
     warehouse = Warehouse.existing(spark, location, prefix)
     cleaned = latest_cleaned(warehouse, as_of)
-    loads.publish_gold(warehouse, as_of, _load_on(load_id, cleaned.load_id, as_of), cleaned.layer)
+    load_id = _load_on(load_id, cleaned.versions, as_of)
+    loads.publish_gold(warehouse, as_of, load_id, cleaned, only_outdated)
     return summaries.object_summary(warehouse, ["gold"])
 
 
 def run_checks(spark: SparkSession, location: str, as_of: date, *, prefix: str = "") -> DataFrame:
-    """Run the silver and gold quality checks, keeping what they find in the audit area."""
-    return loads.check_layers(Warehouse.existing(spark, location, prefix), as_of, new_load_id())
+    """Run the quality checks on what the last load or merge left, keeping what they find."""
+    warehouse = Warehouse.existing(spark, location, prefix)
+    return loads.check_layers(warehouse, as_of, latest_cleaned(warehouse, as_of))
 
 
 def run_incremental_refresh(
@@ -97,14 +110,52 @@ def run_incremental_refresh(
     prefix: str = "",
     load_id: str | None = None,
 ) -> DataFrame:
-    """Merge CSV files of new and corrected rows into what is loaded, and publish gold again."""
+    """Merge CSV files of new and corrected rows into what is loaded; update and check gold."""
     load_id = _load_on(load_id, delivery_fingerprint(spark, source_dir), as_of)
     warehouse = Warehouse.existing(spark, location, prefix)
     refresh_incrementally(warehouse, read_delivery(spark, source_dir), as_of, load_id)
     return summaries.object_summary(warehouse, ["gold"])
 
 
+def run_feed_reload(
+    spark: SparkSession,
+    source_dir: str,
+    location: str,
+    feeds: Sequence[str],
+    as_of: date,
+    *,
+    prefix: str = "",
+    load_id: str | None = None,
+) -> DataFrame:
+    """Replace the bronze and silver tables of some feeds, and list what that outdates in gold."""
+    load_id = _load_on(load_id, delivery_fingerprint(spark, source_dir), sorted(feeds), as_of)
+    warehouse, lines = Warehouse.existing(spark, location, prefix), read_delivery(spark, source_dir)
+    reload_feeds(warehouse, lines, set(feeds), as_of, datetime.now(), load_id)
+    return list_outdated(spark, location, prefix=prefix)
+
+
+def list_outdated(spark: SparkSession, location: str, *, prefix: str = "") -> DataFrame:
+    """Say of each gold object whether a table that it reads has been written since it was built."""
+    warehouse = Warehouse.existing(spark, location, prefix)
+    outdated = outdated_gold(warehouse, latest_cleaned(warehouse, date.today()))
+    rows = ((name, name in outdated) for name in GOLD)
+    return literal_rows(spark, rows, "object_name string, is_outdated boolean")
+
+
+def list_check_history(spark: SparkSession, location: str, *, prefix: str = "") -> DataFrame:
+    """List the outcome of every check after every load."""
+    history = Warehouse.existing(spark, location, prefix).stored("audit", "check_history")
+    return history.read().orderBy("load_no", F.desc("layer"), "check_name")
+
+
+def run_exploration(
+    spark: SparkSession, location: str, analyses: Sequence[str] = ANALYSES, *, prefix: str = ""
+) -> DataFrame:
+    """Run exploratory analyses on the published warehouse, without loading or changing anything."""
+    report = explore(Warehouse.existing(spark, location, prefix), analyses)
+    return report.orderBy("analysis", "row_no", "column_name")
+
+
 def _load_on(load_id: str | None, *inputs: object) -> str:
     """The id under which tables are recorded: the same only for the same run on the same input."""
-    digest = hashlib.sha256(repr(inputs).encode()).hexdigest()
-    return f"{load_id or new_load_id()}.{digest[:8]}"
+    return f"{load_id or new_load_id()}.{digest(*inputs)}"

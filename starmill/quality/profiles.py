@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import literal_rows, union_all
 from starmill.schemas import BRONZE, Layer
+from starmill.sources.delivery import feed_rows, rejected_lines
 
 # Every raw column with a number, so that the shuffled rows need not carry names.
 _COLUMNS = [
@@ -52,26 +55,40 @@ def column_profile(bronze: Layer) -> DataFrame:
     )
 
 
-def null_drift(stored: Layer, delivered: Layer, tolerance: float = 0.05) -> DataFrame:
+def null_drift(stored: Layer, lines: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Each raw column's share of nulls so far and in a delivery, to catch a broken export.
 
-    A column that a source has stopped filling passes validation, as empty fields are
-    allowed. ``has_drifted`` is set where the two shares differ by more than ``tolerance``;
-    it is null if either side has no rows. Takes one shuffle-free pass over each table.
+    A column that a source has stopped filling passes validation, as empty fields are allowed.
+    ``has_drifted`` is set where the two shares differ by more than ``tolerance``, and on all
+    columns of a feed that has no ``delivered_rows`` or fewer of them than ``rejected_lines``.
     """
     before, now = F.col("stored_null_share"), F.col("delivered_null_share")
+    rejected = rejected_lines(lines).groupBy(F.col("feed").alias("table_name")).count()
+    is_broken = F.col("delivered_rows") < F.greatest("count", F.lit(1))
     return (
-        _null_shares(stored, "stored_null_share")
-        .join(_null_shares(delivered, "delivered_null_share"), ["table_name", "column_name"])
-        .withColumn("has_drifted", F.abs(now - before) > tolerance)
+        _null_shares(stored, "stored")
+        .join(_null_shares(partial(feed_rows, lines), "delivered"), ["table_name", "column_name"])
+        .join(rejected, "table_name", "left")
+        .select(
+            "table_name",
+            "column_name",
+            before,
+            now,
+            (is_broken | F.coalesce(F.abs(now - before) > tolerance, F.lit(False))).alias(
+                "has_drifted"
+            ),
+            "delivered_rows",
+            F.zeroifnull("count").alias("rejected_lines"),
+        )
     )
 
 
-def _null_shares(layer: Layer, share: str) -> DataFrame:
+def _null_shares(layer: Layer, side: str) -> DataFrame:
     def of_table(table: str) -> DataFrame:
         shares = (F.avg(F.isnull(name).cast("int")).alias(name) for name in BRONZE[table])
-        measured = layer(table).agg(F.lit(table).alias("table_name"), *shares)
-        return measured.unpivot("table_name", None, "column_name", share)
+        named = [F.lit(table).alias("table_name"), F.count("*").alias(f"{side}_rows")]
+        measured = layer(table).agg(*named, *shares)
+        return measured.unpivot(measured.columns[:2], None, "column_name", f"{side}_null_share")
 
     return union_all(map(of_table, BRONZE))
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from starmill.plans.queries import silver_of, star_of
 from starmill.plans.silver import clean_layer
 from starmill.quality import audits, checks, profiles, suites
 from starmill.schemas import AUDIT, Layer
-from starmill.sources.delivery import feed_rows
 from starmill.sources.extracts import delivery_lines, raw_tables
 from starmill.sources.tables import StoredTable, new_load_id
 
@@ -26,9 +24,9 @@ def quality_suite_silver(
 ) -> DataFrame:
     """The outcome of all sixteen silver checks; what they find is kept in ``findings_dir``."""
     bronze = raw_tables(spark, data_dir)
-    silver = clean_layer(bronze, as_of)
+    raw_sales, silver = bronze("crm_sales_details"), clean_layer(bronze, as_of)
     findings = StoredTable(spark, findings_dir or scratch_folder(spark), AUDIT["silver_findings"])
-    return suites.run_silver_suite(bronze, silver, as_of, findings, new_load_id())
+    return suites.run_silver_suite(raw_sales, silver, as_of, findings, new_load_id())
 
 
 def quality_suite_gold(
@@ -171,8 +169,7 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's share of nulls in the next delivery, against that in the raw tables."""
-    delivered = partial(feed_rows, delivery_lines(spark, data_dir))
-    return profiles.null_drift(raw_tables(spark, data_dir), delivered)
+    return profiles.null_drift(raw_tables(spark, data_dir), delivery_lines(spark, data_dir))
 
 
 def unmatched_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import literal_rows, union_all
+from starmill.operators.frames import literal_rows, side_by_side, union_all
 from starmill.plans.star import Star
 from starmill.quality import checks
 from starmill.schemas import Layer
 from starmill.sources.tables import StoredTable
 
 
-def silver_violations(bronze: Layer, silver: Layer, as_of: date) -> dict[str, DataFrame]:
+def silver_violations(raw_sales: DataFrame, silver: Layer, as_of: date) -> dict[str, DataFrame]:
     """By name, the eleven checks that pass when they find nothing."""
     products, sales = silver("crm_prd_info"), silver("crm_sales_details")
     return {
@@ -30,7 +30,7 @@ def silver_violations(bronze: Layer, silver: Layer, as_of: date) -> dict[str, Da
         "product_name_spaces": checks.padded_rows(silver, "crm_prd_info"),
         "product_cost": checks.invalid_costs(products),
         "product_date_order": checks.out_of_order(products, "prd_start_dt", "prd_end_dt"),
-        "raw_due_date": checks.invalid_due_dates(bronze("crm_sales_details")),
+        "raw_due_date": checks.invalid_due_dates(raw_sales),
         "sales_date_order": checks.out_of_order(sales, "sls_order_dt", "sls_ship_dt", "sls_due_dt"),
         "sales_consistency": checks.inconsistent_amounts(sales),
         "birthdate_range": checks.implausible_birthdates(silver("erp_cust_az12"), as_of),
@@ -39,33 +39,31 @@ def silver_violations(bronze: Layer, silver: Layer, as_of: date) -> dict[str, Da
 
 
 def run_silver_suite(
-    bronze: Layer, silver: Layer, as_of: date, findings: StoredTable, load_id: str
+    raw_sales: DataFrame, silver: Layer, as_of: date, findings: StoredTable, load_id: str
 ) -> DataFrame:
     """Run the sixteen silver checks. The five value listings get the status ``review``."""
     listings = {
         f"{column}_values": checks.distinct_values(silver, column)
         for column in checks.CODED_COLUMNS
     }
-    found = {**silver_violations(bronze, silver, as_of), **listings}
+    found = {**silver_violations(raw_sales, silver, as_of), **listings}
     status = F.when(F.col("check_name").isin(*listings), "review").otherwise(_pass_or_fail())
     return _keep_and_count(found, findings, load_id).withColumn("status", status)
 
 
 def run_gold_suite(star: Star, findings: StoredTable, load_id: str) -> DataFrame:
     """Check that surrogate keys are unique and that every fact row finds both dimensions."""
-    checked = {
-        "fact_orphans": star.sales(),
-        "customer_key_unique": star.customers(),
-        "product_key_unique": star.products(),
-    }
+    orphans, fact_rows = star.orphans()
+    customers, products = star.customers("customer_key"), star.products("product_key")
     found = {
-        "fact_orphans": checks.orphan_facts(star),
-        "customer_key_unique": checks.repeated_keys(star.customers(), "customer_key"),
-        "product_key_unique": checks.repeated_keys(star.products(), "product_key"),
+        "fact_orphans": checks.with_natural_keys(orphans, star),
+        "customer_key_unique": checks.repeated_keys(customers, "customer_key"),
+        "product_key_unique": checks.repeated_keys(products, "product_key"),
     }
-    sizes = union_all(
-        rows.agg(F.lit(name).alias("check_name"), F.count("*").alias("rows_checked"))
-        for name, rows in checked.items()
+    sizes = literal_rows(
+        findings.spark,
+        zip(found, [fact_rows, *side_by_side(findings.spark, customers.count, products.count)]),
+        "check_name string, rows_checked bigint",
     )
     counts = _keep_and_count(found, findings, load_id)
     return sizes.join(counts, "check_name").withColumn("status", _pass_or_fail())

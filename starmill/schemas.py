@@ -189,6 +189,14 @@ AUDIT: Mapping[str, Columns] = {
         "findings": "bigint",
         "status": "string",
     },
+    "check_history": {
+        "load_no": "int",
+        "layer": "string",
+        "check_name": "string",
+        "findings": "bigint",
+        "status": "string",
+        "check_id": "string",
+    },
 }
 
 

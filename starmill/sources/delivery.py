@@ -8,6 +8,7 @@ line of which file a bad record stood.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -20,7 +21,9 @@ from starmill.schemas import BRONZE, DELIVERY_LINES
 from starmill.sources.folders import Folder
 from starmill.sources.formats import line_pattern
 
-# The files of each feed, such as cust_info.csv or cust_info_00002.csv, in any case.
+log = logging.getLogger(__name__)
+
+# The files of each feed, such as cust_info.csv or cust_info_2025-03.csv, in any case.
 FEED_FILES = {
     "crm_cust_info": "cust_info",
     "crm_prd_info": "prd_info",
@@ -31,9 +34,31 @@ FEED_FILES = {
 }
 
 
+class DeliveryError(ValueError):
+    """A delivery holds files of which it is unclear whether they are to be loaded."""
+
+
 def read_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per line of the feeds' CSV files anywhere under a folder."""
-    return number_lines(delivered_text(spark, source_dir, spark.read))
+    """One row per line of the feeds' CSV files anywhere under a folder.
+
+    No file is passed over silently. One that mentions a feed without being named as its files
+    are, such as ``old_cust_info.csv`` or ``cust_info.txt``, is an error. Any other is logged.
+    """
+    files = spark.read.load(source_dir, "binaryFile", recursiveFileLookup=True)
+    name = F.col("_metadata.file_name")
+    strays = files.where(_feed_of(name).isNull()).select(name.alias("file_name"))
+    if report_stray_files(strays):
+        doubtful = strays.where(F.col("file_name").rlike(f"(?i){'|'.join(FEED_FILES.values())}"))
+        if names := _some_names(doubtful):
+            raise DeliveryError(f"Name these files <feed>_<anything>.csv or remove them: {names}")
+    return number_lines(delivered_text(spark, source_dir, spark.read).dropna(subset="feed"))
+
+
+def report_stray_files(strays: DataFrame) -> bool:
+    """Log the ``file_name`` of files that belong to no feed, and say whether there are any."""
+    if names := _some_names(strays):
+        log.warning("These files belong to no feed and are not loaded: %s", names)
+    return bool(names)
 
 
 def delivery_fingerprint(spark: SparkSession, source_dir: str) -> int | None:
@@ -46,11 +71,10 @@ def delivery_fingerprint(spark: SparkSession, source_dir: str) -> int | None:
 def delivered_text(
     spark: SparkSession, source_dir: str, reader: DataFrameReader | DataStreamReader
 ) -> DataFrame:
-    """The feeds' lines with their file and the split of it that they were read from."""
+    """All files' lines with their feed, if any, and the split that they were read from."""
     return (
         reader.text(source_dir, lineSep="\n", recursiveFileLookup=True)
         .withColumn("feed", _feed_of(F.col("_metadata.file_name")))
-        .where(F.col("feed").isNotNull())
         .select(
             _path_within(Folder(spark, source_dir), "_metadata.file_path").alias("file_name"),
             "feed",
@@ -120,6 +144,11 @@ def feed_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
+def _some_names(files: DataFrame, shown: int = 20) -> str:
+    names = [row.file_name for row in files.distinct().orderBy("file_name").head(shown + 1)]
+    return ", ".join(names[:shown]) + (" and more" if len(names) > shown else "")
+
+
 def _is_skipped() -> Column:
     return (F.col("line_no") == 1) | F.col("line_text").isin("", "\r")
 
@@ -127,7 +156,7 @@ def _is_skipped() -> Column:
 def _feed_of(file_name: Column) -> Column:
     return F.coalesce(
         *(
-            F.when(file_name.rlike(rf"(?i)^{stem}(_[0-9]+)?\.csv(\.gz|\.bz2)?$"), feed)
+            F.when(file_name.rlike(rf"(?i)^{stem}([^a-z].*)?\.csv(\.gz|\.bz2)?$"), feed)
             for feed, stem in FEED_FILES.items()
         )
     )

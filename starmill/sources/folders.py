@@ -49,6 +49,12 @@ class Folder:
             if content:
                 stream.write(content)
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        file_system, path = (self / name)._resolve()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def create_temporary(self) -> tuple[Folder, Callable[[], None]]:
         """Make a uniquely named subfolder that goes when the application ends.
 

@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import literal_rows, union_all
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup_few
+from starmill.operators.staging import Stage, materialize, short_lived_tables
 from starmill.schemas import Columns, ddl
 from starmill.sources.folders import Folder
 
 _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_FOLDER_NAME = re.compile(r"(?P<number>\d{9})-(?P<kind>full|more|dropped)-(?P<load_id>[\w.-]+)")
+_FOLDER_NAME = re.compile(r"(?P<number>\d{9})-(?P<kind>full|more|changes|dropped)-(?P<load_id>[\w.-]+)")
 
 
 def new_load_id() -> str:
@@ -33,7 +34,11 @@ def new_load_id() -> str:
 
 
 class Write(NamedTuple):
-    """One complete write: all the rows (``full``), ``more`` rows, or the table ``dropped``."""
+    """One complete write.
+
+    It holds all the rows (``full``), ``more`` rows, or all the ``changes`` since the last full
+    write, or it says that the table was ``dropped``.
+    """
 
     kind: str
     load_id: str
@@ -48,11 +53,20 @@ class StoredTable:
         self.path = path
         self.columns = columns
         self._folder = Folder(spark, path)
+        self._known_folders: list[re.Match] | None = None
+
+    def become_sole_writer(self) -> None:
+        """List the table's folders now and never again, for a job that writes batch after batch."""
+        self._known_folders = self._folder_names()
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the DataFrame."""
         return self._scan(self.current())
 
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that one load wrote last, whatever came after it."""
+        return self._scan([write for write in self.writes() if write.load_id == load_id][:1])
+
     def replace(self, rows: DataFrame, load_id: str) -> None:
         """Make these the only rows."""
         self._write(rows, "full", load_id)
@@ -92,16 +106,18 @@ class StoredTable:
         """The writes that make up the table now, oldest first."""
         current = []
         for write in self.writes():
-            current.append(write)
+            if write.kind == "full" or not current or current[-1].kind != "changes":
+                current.append(write)
             if write.kind == "full":
                 break
         return current[::-1]
 
     def superseded(self) -> list[str]:
-        """The folders, complete or not, that are older than everything the table consists of."""
+        """The folders, complete or not, that are older than the last write and no part of the table."""
         paths = [(self._folder / name.group()).path for name in self._folder_names()]
-        current = self.current()
-        return paths[: paths.index(current[0].path) if current else -1]
+        current = [write.path for write in self.current()]
+        older = paths[: paths.index(current[-1]) if current else -1]
+        return [path for path in older if path not in current]
 
     def _write(self, rows: DataFrame, kind: str, load_id: str) -> None:
         typed = rows.selectExpr(
@@ -115,13 +131,17 @@ class StoredTable:
         return self.spark.read.schema(ddl(self.columns)).parquet(*(write.path for write in writes))
 
     def _folder_names(self) -> list[re.Match]:
+        if self._known_folders is not None:
+            return self._known_folders
         return [match for name in self._folder.names() if (match := _FOLDER_NAME.fullmatch(name))]
 
     def _next_folder(self, kind: str, load_id: str) -> Folder:
-        number = max((int(name["number"]) for name in self._folder_names()), default=0) + 1
+        number = max((int(name["number"]) for name in self._folder_names()[-1:]), default=0) + 1
         name = f"{number:09d}-{kind}-{load_id}"
-        if not _FOLDER_NAME.fullmatch(name):
+        if not (match := _FOLDER_NAME.fullmatch(name)):
             raise ValueError(f"A load id takes letters, digits, '_', '.' and '-', not {load_id!r}.")
+        if self._known_folders is not None:
+            self._known_folders.append(match)
         return self._folder / name
 
 
@@ -129,9 +149,10 @@ class KeyedTable(StoredTable):
     """A table in which new rows take the place of all older rows with the same key.
 
     An upsert writes only its own rows, so it costs as much as the change and not as
-    much as the table. Reading hides the rows that were replaced. Once ``fold_after``
-    upserts have piled up, they are folded into one write. Rows with a null key are
-    never replaced.
+    much as the table. Reading hides the rows that were replaced, and shuffles hardly any
+    others. Once ``fold_after`` upserts have piled up, they are folded into one write; the
+    whole table is rewritten only when they have grown as large as the rest of it. Rows with
+    a null key are never replaced.
     """
 
     def __init__(
@@ -144,20 +165,30 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, load_id: str) -> None:
         """Replace the stored rows of every key among ``rows`` and add the rest."""
         self.append(rows, load_id)
-        if len(self.current()) > self._fold_after:
-            self.replace(self.read(), load_id)
+        writes = self.current()
+        if len(writes) <= self._fold_after:
+            return
+        base = [write for write in writes if write.kind == "full"]
+        changes = writes[len(base) :]
+        with short_lived_tables() as stage:
+            if self._scan(changes).count() < self._scan(base).count():
+                self._write(self._latest_rows(changes, stage), "changes", load_id)
+            else:
+                self.replace(self._latest_rows(writes, stage), load_id)
 
     def read(self) -> DataFrame:
         """The rows of each key's latest write."""
-        writes = self.current()
+        return self._latest_rows(self.current(), materialize)
+
+    def _latest_rows(self, writes: list[Write], stage: Stage) -> DataFrame:
         if len(writes) <= 1:
             return self._scan(writes)
         parts = [
             self._scan([write]).withColumns({"_key": self.key, "_write": F.lit(number)})
             for number, write in enumerate(writes)
         ]
-        latest = union_all(parts[1:]).groupBy("_key").agg(F.max("_write").alias("_latest"))
-        standing = lookup(union_all(parts[:-1]), latest, "_key").where(
+        latest = stage(union_all(parts[1:]).groupBy("_key").agg(F.max("_write").alias("_latest")))
+        standing = lookup_few(union_all(parts[:-1]), latest, "_key", stage).where(
             F.col("_write") >= F.coalesce("_latest", "_write")
         )
         return union_all(part.select(*self.columns) for part in (standing, parts[-1]))

@@ -27,7 +27,13 @@ from starmill.plans.gold import PRODUCTS, build_fact
 from starmill.plans.reports import customer_segment
 from starmill.plans.silver import clean_customers, clean_sales
 from starmill.schemas import AUDIT, CLEANED, GOLD
-from starmill.sources.delivery import delivered_text, feed_rows, number_lines, rejected_lines
+from starmill.sources.delivery import (
+    delivered_text,
+    feed_rows,
+    number_lines,
+    rejected_lines,
+    report_stray_files,
+)
 from starmill.sources.tables import KeyedTable, StoredTable
 
 SALES_FEED = "crm_sales_details"
@@ -65,13 +71,17 @@ class RunningJob:
 def ingest_sales_files(
     spark: SparkSession, source_dir: str, location: str, interval: str | None = None
 ) -> RunningJob:
-    """``ingest_sales_lines`` for the sales CSV files that land, whole, anywhere under a folder."""
-    text = delivered_text(spark, source_dir, spark.readStream).where(F.col("feed") == SALES_FEED)
+    """``ingest_sales_lines`` for the sales CSV files that land, whole, anywhere under a folder.
+
+    A file that belongs to no feed is logged; it does not stop the job.
+    """
+    text = delivered_text(spark, source_dir, spark.readStream)
     table, store_lines = _sales_sink(spark, location)
 
     def store(batch: DataFrame, load_id: str) -> None:
+        report_stray_files(batch.where(F.col("feed").isNull()).select("file_name"))
         with short_lived_tables() as stage:
-            store_lines(number_lines(batch, stage), load_id)
+            store_lines(number_lines(batch.where(F.col("feed") == SALES_FEED), stage), load_id)
 
     return RunningJob(_start(text, store, location, interval), table)
 
@@ -182,11 +192,13 @@ def _upsert(aggregate: DataFrame, key: str, location: str, interval: str | None)
     """
     columns = dict(aggregate.dtypes)
     table = KeyedTable(aggregate.sparkSession, f"{location}/table", columns, F.col(key))
+    table.become_sole_writer()
     return RunningJob(_start(aggregate, table.upsert, location, interval, "update"), table)
 
 
 def _once(table: StoredTable, store: Store) -> Store:
     """Skip a repeated batch that the table already holds."""
+    table.become_sole_writer()
 
     def store_if_new(batch: DataFrame, load_id: str) -> None:
         if table.last_load() != load_id:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Iterable
-from functools import partial
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache, partial
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +14,27 @@ from pyspark.sql.catalog import Table
 
 from starmill.operators.frames import concurrently, literal_rows
 from starmill.plans.star import Star, StoredStar
-from starmill.schemas import AUDIT, BRONZE, LAYERS, Layer, ddl
+from starmill.schemas import AUDIT, GOLD, LAYERS, Layer, ddl
 from starmill.sources.folders import Folder
+from starmill.sources.journals import Journal
 from starmill.sources.tables import StoredTable, new_load_id
 
 # The folders of a warehouse that hold declared tables.
 _AREAS = {**LAYERS, "audit": AUDIT}
 
+# The audit tables whose every write stays, so that each load's findings can be reviewed.
+_KEPT_PER_LOAD = ("silver_findings", "gold_findings")
+
+# In the id of a table that was reloaded alone, this follows the id of its layer's full load.
+_RELOADED = "_then_"
+
+
+class PublishedObject(NamedTuple):
+    """The folder of a gold table's write, and the versions of the cleaned tables behind it."""
+
+    folder: str
+    sources: dict[str, str]
+
 
 class WarehouseError(RuntimeError):
     """The warehouse is not in a state that allows what was asked."""
@@ -28,8 +44,9 @@ class Warehouse:
     """Bronze, silver and gold tables under ``location``, readable as ``<prefix><layer>.<table>``.
 
     The folder holds the whole state, so any session can open it, with or without a
-    metastore. Opening creates whatever layers and bronze and silver tables are missing.
-    A ``prefix`` lets several warehouses share one catalog.
+    metastore. Opening creates whatever layers and bronze and silver tables are missing,
+    and never moves a table that the catalog has. A ``prefix`` lets several warehouses
+    share one catalog.
     """
 
     def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
@@ -58,8 +75,28 @@ class Warehouse:
         return partial(self.table, layer)
 
     def star(self) -> Star:
-        """The published star schema, for analyses to run on."""
-        return StoredStar(self.layer("gold"))
+        """The published star schema, for analyses to run on; see ``pinned_gold``."""
+        return StoredStar(self.pinned_gold())
+
+    def pinned_gold(self) -> Layer:
+        """The five gold tables as they are published now, whatever is published later.
+
+        The catalog switches over one table at a time, so a reader that goes by its names
+        during a publication could join a new fact to an old dimension. This one cannot.
+        """
+        published = self.published_gold()
+        if not published:
+            raise WarehouseError("Gold has not been published yet.")
+        return cache(lambda name: self.read_gold(name, published[name]))
+
+    def published_gold(self) -> dict[str, PublishedObject]:
+        """The five writes that make up gold and share one numbering of keys, or none."""
+        noted = json.loads(self._publications().last_note() or "{}")
+        return {name: PublishedObject(*fields) for name, fields in noted.items()}
+
+    def read_gold(self, name: str, write: PublishedObject) -> DataFrame:
+        """One write of a gold table."""
+        return self.spark.read.schema(ddl(GOLD[name])).parquet(self._gold_path(name, write))
 
     def sql_name(self, layer: str, name: str) -> str:
         """The name by which SQL finds a table."""
@@ -77,23 +114,37 @@ class Warehouse:
 
     def publish(self, layer: str, names: Iterable[str] | None = None) -> None:
         """Point the catalog at the stored rows of a layer, or of some of its tables."""
-        paths = self._gold_paths() if layer == "gold" else self._latest_paths(layer, names)
+        paths = self._paths(layer, LAYERS[layer] if names is None else names)
         concurrently(self.spark, lambda name: self._point(layer, name, paths[name]), paths)
 
+    def publish_gold(self, objects: Mapping[str, PublishedObject], load_id: str) -> None:
+        """Make these five writes gold in one step, and then point the catalog at them."""
+        if objects != self.published_gold():
+            self._publications().record(load_id, json.dumps(objects, sort_keys=True))
+        self.publish("gold")
+
     def mount_bronze(self, name: str, path: str) -> None:
         """Serve a bronze table from typed Parquet files that lie elsewhere, without a copy.
 
-        This lasts until the table is next loaded or the warehouse is next opened.
+        This lasts until the table is next loaded.
         """
         self._point("bronze", name, Folder(self.spark, path).qualified())
 
+    def versions(self, layer: str) -> dict[str, str | None]:
+        """The load that last wrote each table of a layer."""
+        return {name: self.stored(layer, name).last_load() for name in LAYERS[layer]}
+
     def require_complete(self, layer: str) -> str:
         """Return the load that wrote all of a layer; fail if it is part old and part new."""
-        load_id, *others = {self.stored(layer, name).last_load() for name in LAYERS[layer]}
-        if others or load_id is None:
+        load_id, *others = self._full_loads(layer)
+        if others or not load_id:
             raise WarehouseError(f"The {layer} layer is unfinished; finish loading it first.")
         return load_id
 
+    def reload_id(self, layer: str, load_id: str) -> str:
+        """The id under which a load replaces some tables of a layer and leaves it complete."""
+        return f"{self.require_complete(layer)}{_RELOADED}{load_id}"
+
     def merge_folder(self) -> str:
         """Where the deliveries since the last full load are merged with it."""
         return f"{self.location}/merged/{self.require_complete('bronze')}"
@@ -106,6 +157,7 @@ class Warehouse:
         """
         self._unregister({self.sql_name(layer, each.name): each for layer, each in self._listed()})
         load_id = new_load_id()
+        self._publications().record(load_id, "{}")
         concurrently(self.spark, lambda table: table.drop(load_id), self._tables())
         self._create_tables()
 
@@ -140,20 +192,23 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The folders that no table uses any more, for a retention job to expire."""
-        merged, tables, paths = Folder(self.spark, self.location) / "merged", self._tables(), []
-        in_use = {self.stored("bronze", name).last_load() for name in BRONZE}
+        merged, paths = Folder(self.spark, self.location) / "merged", []
+        tables = [table for table in self._tables() if not table.path.endswith(_KEPT_PER_LOAD)]
+        in_use = self._full_loads("bronze")
         for full_load in merged.names():
             folder = merged / full_load
             if full_load in in_use:
-                tables += [StoredTable(self.spark, (folder / name).path, {}) for name in BRONZE]
+                within = (folder / name for name in folder.names())
+                tables += [StoredTable(self.spark, each.path, {}) for each in within]
             else:
                 paths.append(folder.path)
         paths += [path for table in tables for path in table.superseded()]
-        published = set(self._gold_paths().values())
+        published = set(self._paths("gold", GOLD).values())
         return [path for path in paths if path not in published]
 
     def _create_database(self, layer: str) -> None:
-        database, path = f"{self.prefix}{layer}", f"{self.location}/{layer}"
+        """Spark deletes a database's folder with it, so the tables' files lie outside that."""
+        database, path = f"{self.prefix}{layer}", f"{self.location}/databases/{layer}"
         if not self.spark.catalog.databaseExists(database):
             self.spark.sql(f"CREATE DATABASE {database} LOCATION :path", args={"path": path})
         elif unquote(self.spark.catalog.getDatabase(database).locationUri) != path:
@@ -166,19 +221,26 @@ class Warehouse:
         ]
         missing = [table for table in tables if not table.exists()]
         concurrently(self.spark, lambda table: table.clear(load_id), missing)
-        concurrently(self.spark, self.publish, LAYERS)
-
-    def _latest_paths(self, layer: str, names: Iterable[str] | None) -> dict[str, str]:
-        names = LAYERS[layer] if names is None else names
-        return {name: next(self.stored(layer, name).writes()).path for name in names}
-
-    def _gold_paths(self) -> dict[str, str]:
-        """The gold tables of the newest load that wrote all of them, as keys differ by load."""
-        by_load: dict[str, dict[str, str]] = {}
-        for name in LAYERS["gold"]:
-            for write in self.stored("gold", name).writes():
-                by_load.setdefault(write.load_id, {}).setdefault(name, write.path)
-        return next((paths for paths in by_load.values() if len(paths) == len(LAYERS["gold"])), {})
+        concurrently(self.spark, self._register_missing, LAYERS)
+
+    def _register_missing(self, layer: str) -> None:
+        exists = self.spark.catalog.tableExists
+        self.publish(layer, [each for each in LAYERS[layer] if not exists(self.sql_name(layer, each))])
+
+    def _full_loads(self, layer: str) -> set[str]:
+        return {(each or "").partition(_RELOADED)[0] for each in self.versions(layer).values()}
+
+    def _publications(self) -> Journal:
+        return Journal(Folder(self.spark, self.location) / "publications")
+
+    def _paths(self, layer: str, names: Iterable[str]) -> dict[str, str]:
+        if layer != "gold":
+            return {name: next(self.stored(layer, name).writes()).path for name in names}
+        published = self.published_gold()
+        return {name: self._gold_path(name, published[name]) for name in names if published}
+
+    def _gold_path(self, name: str, write: PublishedObject) -> str:
+        return f"{self.stored('gold', name).path}/{write.folder}"
 
     def _point(self, layer: str, name: str, path: str) -> None:
         """Move a table in one step; any other object of its name is replaced."""

@@ -9,20 +9,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 from datetime import date, datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import concurrently, side_by_side, union_all
+from starmill.operators.frames import concurrently, literal_rows, side_by_side, union_all
 from starmill.plans.gold import CUSTOMERS, PRODUCTS, build_fact
 from starmill.plans.reports import customer_report, product_report
 from starmill.plans.silver import clean_layer
 from starmill.plans.star import StoredStar
 from starmill.quality import suites
-from starmill.schemas import BRONZE, LOAD_TIME_COLUMN, SILVER, Layer
+from starmill.schemas import BRONZE, GOLD, LOAD_TIME_COLUMN, SILVER, Layer
 from starmill.sources.delivery import feed_inventory, feed_rows, rejected_lines
-from starmill.warehouse.catalog import Warehouse, WarehouseError
+from starmill.warehouse.catalog import PublishedObject, Warehouse, WarehouseError
+from starmill.warehouse.lineage import CleanedState, digest, outdated_gold, silver_state
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +43,7 @@ def load_bronze(
     A missing feed would empty its table, so it stops the load before anything is
     replaced; with ``allow_missing`` it is only logged. Returns each feed's inventory.
     """
-    inventory = {row["feed"]: row for row in feed_inventory(lines).collect()}
-    missing = ", ".join(feed for feed in BRONZE if feed not in inventory)
-    if missing and not allow_missing:
-        raise MissingFeedsError(f"The delivery has no lines for: {missing}")
-    if missing:
-        log.warning("The delivery has no lines for %s, which will be left empty.", missing)
-
+    inventory = delivered_feeds(lines, BRONZE, allow_missing)
     side_by_side(
         warehouse.spark,
         lambda: store_bronze(warehouse, lambda feed: feed_rows(lines, feed), load_id),
@@ -57,6 +52,17 @@ def load_bronze(
     return inventory
 
 
+def delivered_feeds(lines: DataFrame, wanted: Iterable[str], allow_missing: bool) -> dict[str, Row]:
+    """Each delivered feed's inventory; an error, or a warning, if a wanted one is missing."""
+    inventory = {row["feed"]: row for row in feed_inventory(lines).collect()}
+    missing = ", ".join(feed for feed in wanted if feed not in inventory)
+    if missing and not allow_missing:
+        raise MissingFeedsError(f"The delivery has no lines for: {missing}")
+    if missing:
+        log.warning("The delivery has no lines for %s, which will be left empty.", missing)
+    return inventory
+
+
 def store_bronze(
     warehouse: Warehouse, raw: Layer, load_id: str, tables: Iterable[str] = tuple(BRONZE)
 ) -> None:
@@ -82,21 +88,23 @@ def load_silver(
 
 
 def publish_gold(
-    warehouse: Warehouse, as_of: date, load_id: str, silver: Layer | None = None
+    warehouse: Warehouse,
+    as_of: date,
+    load_id: str,
+    cleaned: CleanedState | None = None,
+    only_outdated: bool = False,
 ) -> None:
-    """Store the star schema and both reports, then switch the catalog over to all five.
+    """Store the star schema and both reports, then publish all five at once.
 
     Each object is built from the stored ones before it, so all share one numbering of
-    keys. Until the last is stored, analysts keep reading the earlier five. ``silver``
-    stands in for the warehouse's own silver layer.
+    keys. Until the last is stored, analysts keep reading the earlier five. ``cleaned``
+    stands in for the warehouse's own silver layer. With ``only_outdated``, an object whose
+    cleaned tables have not been written since it was built stays as it is.
     """
-    if silver is None:
-        warehouse.require_complete("silver")
-        silver = warehouse.layer("silver")
-
-    def gold(name: str) -> DataFrame:
-        return warehouse.stored("gold", name).read()
-
+    cleaned = cleaned or silver_state(warehouse)
+    silver, objects = cleaned.layer, warehouse.published_gold()
+    due = outdated_gold(warehouse, cleaned) if only_outdated else GOLD
+    gold = cache(lambda name: warehouse.read_gold(name, objects[name]))
     builders = {
         "dim_customers": lambda: CUSTOMERS.build(silver),
         "dim_products": lambda: PRODUCTS.build(silver),
@@ -108,30 +116,47 @@ def publish_gold(
     }
 
     def store(name: str) -> None:
-        warehouse.store("gold", name, builders[name], load_id)
+        if name in due:
+            warehouse.store("gold", name, builders[name], load_id)
+            folder = next(warehouse.stored("gold", name).writes()).path.rpartition("/")[2]
+            objects[name] = PublishedObject(folder, cleaned.versions_for(name))
 
     concurrently(warehouse.spark, store, ["dim_customers", "dim_products"])
     store("fact_sales")
     concurrently(warehouse.spark, store, ["report_customers", "report_products"])
-    warehouse.publish("gold")
+    warehouse.publish_gold(objects, load_id)
 
 
-def check_layers(warehouse: Warehouse, as_of: date, load_id: str) -> DataFrame:
-    """Run the silver and gold checks; keep their findings and outcomes and return the latter."""
-    warehouse.require_complete("gold")
-    bronze, silver = warehouse.layer("bronze"), warehouse.layer("silver")
+def check_layers(warehouse: Warehouse, as_of: date, cleaned: CleanedState) -> DataFrame:
+    """Run the silver and gold checks on what the last load left, and return their outcomes.
+
+    The first check of a load adds them to the ``check_history``, with the ``check_id`` under
+    which the findings tables keep what was found. While gold is behind the cleaned tables, a
+    failed check ``gold_is_current`` counts the outdated objects, and the history waits.
+    """
+    spark, state_id = warehouse.spark, digest(cleaned.versions)
+    check_id = digest(state_id, warehouse.published_gold(), as_of)
     suite_of = {
-        "silver": partial(suites.run_silver_suite, bronze, silver, as_of),
+        "silver": partial(suites.run_silver_suite, cleaned.raw_sales(), cleaned.layer, as_of),
         "gold": partial(suites.run_gold_suite, warehouse.star()),
     }
 
     def check(layer: str) -> DataFrame:
         findings, outcome = warehouse.stored("audit", f"{layer}_findings"), f"{layer}_checks"
-        warehouse.store("audit", outcome, lambda: suite_of[layer](findings, load_id), load_id)
+        warehouse.store("audit", outcome, lambda: suite_of[layer](findings, check_id), check_id)
         rows = warehouse.stored("audit", outcome).read()
         return rows.select(F.lit(layer).alias("layer"), "check_name", "findings", "status")
 
-    return union_all(concurrently(warehouse.spark, check, suite_of))
+    outcomes = union_all(concurrently(spark, check, suite_of))
+    if outdated := outdated_gold(warehouse, cleaned):
+        behind = [("gold", "gold_is_current", len(outdated), "fail")]
+        return outcomes.union(literal_rows(spark, behind, outcomes.schema.toDDL()))
+    history = warehouse.stored("audit", "check_history")
+    checked = [write.load_id for write in history.current()]
+    if state_id not in checked:
+        of_load = {"load_no": F.lit(len(checked) + 1), "check_id": F.lit(check_id)}
+        history.append(outcomes.withColumns(of_load), state_id)
+    return outcomes
 
 
 def refresh(
@@ -160,7 +185,7 @@ def refresh(
     if "gold" in due:
         publish_gold(warehouse, as_of, load_id)
     if "checks" in due:
-        check_layers(warehouse, as_of, load_id)
+        check_layers(warehouse, as_of, silver_state(warehouse))
 
 
 def _replace_tables(

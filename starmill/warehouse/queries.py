@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.defaults import AS_OF, LOAD_TIME
+from starmill.operators.frames import concurrently
 from starmill.operators.staging import scratch_folder
 from starmill.schemas import BRONZE, LAYERS
 from starmill.sources.delivery import feed_rows, rejected_lines
@@ -21,6 +22,8 @@ from starmill.sources.extracts import delivery_lines, extract_path, raw_tables
 from starmill.sources.tables import StoredTable, new_load_id
 from starmill.warehouse import loads, summaries
 from starmill.warehouse.catalog import Warehouse
+from starmill.warehouse.exploration import explore
+from starmill.warehouse.trial import TrialWarehouse
 
 
 def bronze_crm_cust_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,45 +63,46 @@ def bronze_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds the raw tables; each table's rows before and after."""
-    warehouse = bronze_warehouse_of(spark, data_dir, copy=True)
-    before = summaries.row_counts(warehouse, ["bronze", "silver"], "rows_before")
-    warehouse.reset()
-    after = summaries.row_counts(warehouse, ["bronze", "silver"], "rows_after")
-    return (
-        warehouse.list_columns()
-        .groupBy(F.col("table_schema").alias("layer"), "table_name")
-        .agg(F.count("*").cast("int").alias("column_count"))
-        .join(before, ["layer", "table_name"], "left")
-        .join(after, ["layer", "table_name"], "left")
-    )
+    with bronze_warehouse_of(spark, data_dir, copy=True) as warehouse:
+        before = summaries.row_counts(warehouse, ["bronze", "silver"], "rows_before")
+        warehouse.reset()
+        after = summaries.row_counts(warehouse, ["bronze", "silver"], "rows_after")
+        return (
+            warehouse.list_columns()
+            .groupBy(F.col("table_schema").alias("layer"), "table_name")
+            .agg(F.count("*").cast("int").alias("column_count"))
+            .join(before, ["layer", "table_name"], "left")
+            .join(after, ["layer", "table_name"], "left")
+        )
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery into bronze; per feed, the lines loaded, rejected and skipped."""
-    warehouse, lines = _trial_warehouse(spark), delivery_lines(spark, data_dir)
-    inventory = loads.load_bronze(warehouse, lines, new_load_id(), allow_missing=True)
-    return summaries.bronze_summary(warehouse, inventory)
+    with TrialWarehouse(spark) as warehouse:
+        lines = delivery_lines(spark, data_dir)
+        inventory = loads.load_bronze(warehouse, lines, new_load_id(), allow_missing=True)
+        return summaries.bronze_summary(warehouse, inventory)
 
 
 def load_silver(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Clean and store the raw tables; per table, the rows read, stored and stamped."""
-    warehouse = bronze_warehouse_of(spark, data_dir)
-    loads.load_silver(warehouse, as_of, load_time, new_load_id())
-    return summaries.silver_summary(warehouse, load_time)
+    with bronze_warehouse_of(spark, data_dir) as warehouse:
+        loads.load_silver(warehouse, as_of, load_time, new_load_id())
+        return summaries.silver_summary(warehouse, load_time)
 
 
 def publish_gold(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish the star schema and both reports; the rows and revenue of each."""
-    return summaries.object_summary(warehouse_of(spark, data_dir, as_of), ["gold"]).drop("layer")
+    with warehouse_of(spark, data_dir, as_of) as warehouse:
+        return summaries.object_summary(warehouse, ["gold"]).drop("layer")
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Build and check the whole warehouse from the delivery; the rows and revenue per table."""
-    warehouse, lines = _trial_warehouse(spark), partial(delivery_lines, spark, data_dir)
-    loads.refresh(warehouse, lines, as_of, LOAD_TIME, new_load_id(), allow_missing=True)
-    return summaries.object_summary(warehouse, LAYERS).drop("unkeyed_rows")
+    with _refreshed_warehouse(spark, data_dir, as_of) as warehouse:
+        return summaries.object_summary(warehouse, LAYERS).drop("unkeyed_rows")
 
 
 def warehouse_refresh_restart(
@@ -109,48 +113,62 @@ def warehouse_refresh_restart(
 ) -> DataFrame:
     """A recovery drill: stop a refresh midway, resume it and return the customer report."""
     lines, load_id = partial(delivery_lines, spark, data_dir), new_load_id()
-    stopped = warehouse_of(spark, data_dir, as_of, copy_bronze=True)
-    loads.refresh(
-        stopped, lines, as_of, LOAD_TIME, load_id, allow_missing=True, stop_after=stop_after
-    )
-    resumed = Warehouse(spark, stopped.location, stopped.prefix)
-    loads.refresh(resumed, lines, as_of, LOAD_TIME, load_id, allow_missing=True)
-    return resumed.table("gold", "report_customers")
+    with warehouse_of(spark, data_dir, as_of, copy_bronze=True) as stopped:
+        loads.refresh(
+            stopped, lines, as_of, LOAD_TIME, load_id, allow_missing=True, stop_after=stop_after
+        )
+        resumed = Warehouse(spark, stopped.location, stopped.prefix)
+        loads.refresh(resumed, lines, as_of, LOAD_TIME, load_id, allow_missing=True)
+        return resumed.table("gold", "report_customers")
 
 
 def eda_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table and view of a filled warehouse, from its catalog."""
-    return warehouse_of(spark, data_dir).list_tables()
+    with warehouse_of(spark, data_dir) as warehouse:
+        return warehouse.list_tables()
 
 
 def eda_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of a filled warehouse with its position and type, from its catalog."""
-    return warehouse_of(spark, data_dir).list_columns()
+    with warehouse_of(spark, data_dir) as warehouse:
+        return warehouse.list_columns()
+
+
+def explore_published_warehouse(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
+    """All fifteen exploratory analyses of the warehouse built from the delivery, cell by cell."""
+    with _refreshed_warehouse(spark, data_dir, as_of) as built:
+        return explore(Warehouse.existing(spark, built.location, built.prefix))
 
 
 def warehouse_of(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, copy_bronze: bool = False
-) -> Warehouse:
+) -> TrialWarehouse:
     """A trial warehouse with silver and gold built from the folder's raw tables as its bronze."""
-    warehouse, load_id = bronze_warehouse_of(spark, data_dir, copy_bronze), new_load_id()
-    loads.load_silver(warehouse, as_of, LOAD_TIME, load_id)
-    loads.publish_gold(warehouse, as_of, load_id)
+    with bronze_warehouse_of(spark, data_dir, copy_bronze).filling() as warehouse:
+        load_id = new_load_id()
+        loads.load_silver(warehouse, as_of, LOAD_TIME, load_id)
+        loads.publish_gold(warehouse, as_of, load_id)
     return warehouse
 
 
-def bronze_warehouse_of(spark: SparkSession, data_dir: str, copy: bool = False) -> Warehouse:
+def bronze_warehouse_of(spark: SparkSession, data_dir: str, copy: bool = False) -> TrialWarehouse:
     """A trial warehouse whose bronze layer is the folder's raw tables, in place or copied."""
-    warehouse = _trial_warehouse(spark)
-    if copy:
-        loads.store_bronze(warehouse, raw_tables(spark, data_dir), new_load_id())
-    else:
-        for name in BRONZE:
-            warehouse.mount_bronze(name, extract_path(data_dir, name))
+    with TrialWarehouse(spark).filling() as warehouse:
+        if copy:
+            loads.store_bronze(warehouse, raw_tables(spark, data_dir), new_load_id())
+        else:
+            mount = warehouse.mount_bronze
+            concurrently(spark, lambda name: mount(name, extract_path(data_dir, name)), BRONZE)
     return warehouse
 
 
-def _trial_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark), prefix=f"trial_{new_load_id()}_")
+def _refreshed_warehouse(spark: SparkSession, data_dir: str, as_of: date) -> TrialWarehouse:
+    with TrialWarehouse(spark).filling() as warehouse:
+        lines = partial(delivery_lines, spark, data_dir)
+        loads.refresh(warehouse, lines, as_of, LOAD_TIME, new_load_id(), allow_missing=True)
+    return warehouse
 
 
 def _stored_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import literal_rows
-from starmill.sources.delivery import feed_rows, read_delivery, rejected_lines
+from starmill.sources.delivery import DeliveryError, feed_rows, read_delivery, rejected_lines
 from starmill.sources.formats import line_pattern
 from tests.comparison import rows_of
 from tests.samples import awkward_tables, raw_frame, write_csv_files
@@ -85,13 +85,23 @@ def test_files_come_back_line_for_line_however_they_are_split(spark, tmp_path, s
     )
 
 
-def test_feeds_are_found_by_file_name(spark, tmp_path):
+def test_feeds_are_found_by_file_name_and_other_files_are_reported(spark, tmp_path, caplog):
     (tmp_path / "erp a+b").mkdir()
     (tmp_path / "erp a+b" / "loc_a101.CSV").write_text("CID,CNTRY\nK1,US")
     (tmp_path / "LOC_A101_2.csv.gz").write_bytes(gzip.compress(b"CID,CNTRY\n"))
-    (tmp_path / "old_LOC_A101.csv").write_text("CID,CNTRY\n")
+    (tmp_path / "LOC_A101-part 3.csv").write_text("CID,CNTRY\n")
+    (tmp_path / "notes.txt").write_text("nothing to load")
     assert set(rows_of(read_delivery(spark, str(tmp_path)))) == {
         ("erp a+b/loc_a101.CSV", 1, "erp_loc_a101", "CID,CNTRY"),
         ("erp a+b/loc_a101.CSV", 2, "erp_loc_a101", "K1,US"),
         ("LOC_A101_2.csv.gz", 1, "erp_loc_a101", "CID,CNTRY"),
+        ("LOC_A101-part 3.csv", 1, "erp_loc_a101", "CID,CNTRY"),
     }
+    assert "notes.txt" in caplog.text
+
+
+@pytest.mark.parametrize("name", ["old_LOC_A101.csv", "sales_details.txt", "cust_info.csv.zip"])
+def test_a_file_that_only_resembles_a_feeds_stops_the_load(spark, tmp_path, name):
+    (tmp_path / name).write_text("header\n")
+    with pytest.raises(DeliveryError, match=name):
+        read_delivery(spark, str(tmp_path))

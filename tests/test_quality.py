@@ -50,7 +50,7 @@ def violations(spark, table: str | None = None, fault: dict | None = None) -> di
         rows = [sound, sound | fault] if name == table else [sound]
         return literal_rows(spark, (row.values() for row in rows), ddl(CLEANED[name]))
 
-    return suites.silver_violations(lambda name: raw_frame(spark, name, [sale()]), silver, AS_OF)
+    return suites.silver_violations(raw_frame(spark, "crm_sales_details", [sale()]), silver, AS_OF)
 
 
 def test_sound_rows_pass_every_check(spark):
@@ -69,17 +69,31 @@ def test_raw_due_dates_are_checked_by_range_only(spark):
     assert found == [None, -1, 240101, 19000100, 20500102]
 
 
-def test_a_column_that_is_no_longer_filled_has_drifted(spark):
-    def layer(sales):
-        return lambda name: raw_frame(spark, name, sales if name == "crm_sales_details" else [])
-
-    drift = profiles.null_drift(layer([sale()] * 3), layer([sale(), sale(customer=None)]))
-    assert rows_of(drift.where("has_drifted")) == {
-        ("crm_sales_details", "sls_cust_id", 0.0, 0.5, True): 1
-    }
-
-
-def test_gold_suite_finds_repeated_and_dangling_keys(spark, tmp_path):
+def test_unfilled_columns_and_rejected_or_absent_feeds_have_drifted(spark):
+    stored = {"erp_loc_a101": [("K1", "US")], "crm_sales_details": [sale()]}
+    delivered = [
+        ("erp_loc_a101", "K2,DE"),
+        ("erp_loc_a101", "K3,"),
+        ("erp_px_cat_g1v2", "AA_BB,Shelter,Tents,No"),
+        ("crm_sales_details", ",".join(map(str, sale()))),
+        *[("crm_sales_details", ";".join(map(str, sale())))] * 2,
+    ]
+    lines = [("a.csv", at, *line) for at, line in enumerate(delivered, start=2)]
+    drift = profiles.null_drift(
+        lambda name: raw_frame(spark, name, stored.get(name, [])),
+        raw_frame(spark, "source_csv_lines", lines),
+    )
+    found = {row[:2]: row[2:] for row in drift.collect()}
+    assert found["erp_loc_a101", "cid"] == (0.0, 0.0, False, 2, 0)
+    assert found["erp_loc_a101", "cntry"] == (0.0, 0.5, True, 2, 0)
+    assert found["erp_px_cat_g1v2", "id"] == (None, 0.0, False, 1, 0)
+    assert found["crm_sales_details", "sls_sales"] == (0.0, 0.0, True, 1, 2)
+    assert found["crm_cust_info", "cst_id"] == (None, None, True, 0, 0)
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_gold_suite_finds_repeated_and_dangling_keys(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
     keys = {
         "dim_customers": [{"customer_key": key} for key in (1, 2, 2)],
         "dim_products": [{"product_key": key} for key in (1, 3, 3, 4, 4)],

@@ -75,13 +75,14 @@ def test_a_job_resumes_without_losing_or_doubling(spark, awkward_dir, dimensions
         assert_same_table(kept.toArrow(), run_sql(rejected, awkward_dir))
 
 
-def test_csv_files_are_ingested_as_they_land(spark, awkward_dir, tmp_path):
+def test_csv_files_are_ingested_as_they_land(spark, awkward_dir, tmp_path, caplog):
     lines = awkward_tables()["source_csv_lines"]
-    for ending in ("1.csv", "2.csv"):
+    for ending in ("1.csv", ("2.csv", "notes.csv")):
         landed = [line for line in lines if line[0].endswith(ending)]
         source_dir = write_csv_files(tmp_path / "landing", landed)
         result = jobs.ingest_sales_files(spark, source_dir, str(tmp_path / "job")).finish()
     assert_same_table(result.toArrow(), run_sql(sql_definition("stream_sales_files"), awkward_dir))
+    assert "source/notes.csv" in caplog.text
 
 
 def test_a_running_job_keeps_its_table_current(spark, awkward_dir, tmp_path):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.frames import literal_rows
 from starmill.schemas import ddl
+from starmill.sources.folders import Folder
 from starmill.sources.tables import KeyedTable, StoredTable
 from tests.comparison import rows_of
 
@@ -77,3 +78,24 @@ def test_upserts_replace_whole_keys_before_and_after_folding(spark, tmp_path, fr
         table.upsert(frame(*rows), f"load-{load}")
         assert rows_of(table.read()) == Counter(expected)
         assert len(table.current()) <= 3
+
+
+def test_small_changes_are_folded_without_rewriting_the_rest(shuffling_spark, tmp_path):
+    table = KeyedTable(shuffling_spark, str(tmp_path), COLUMNS, F.col("key"), fold_after=2)
+    table.replace(shuffling_spark.range(100).selectExpr("id AS key", "0 AS value"), "extract")
+    for load, key in enumerate([1, 2, 1], start=1):
+        table.upsert(literal_rows(shuffling_spark, [(key, load)], ddl(COLUMNS)), f"load-{load}")
+    assert [write[:2] for write in table.current()] == [("full", "extract"), ("changes", "load-3")]
+    assert dict(table.read().collect()) == {**dict.fromkeys(range(100), 0), 1: 3, 2: 2}
+    assert len(table.superseded()) == 4
+
+
+def test_a_sole_writer_lists_its_folders_only_once(spark, table, frame, monkeypatch):
+    table.append(frame((0, 0)), "earlier")
+    table.become_sole_writer()
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "names", lambda folder: pytest.fail("The folder was listed again."))
+        for load_id in ("first", "second"):
+            table.append(frame((1, 1)), load_id)
+            assert table.last_load() == load_id
+    assert StoredTable(spark, table.path, COLUMNS).read().count() == 3

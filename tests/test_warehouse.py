@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from starmill import jobs
 from starmill.analytics import customers, products, sales
@@ -19,6 +21,7 @@ from starmill.sources.extracts import delivery_lines
 from starmill.sources.tables import StoredTable, new_load_id
 from starmill.warehouse import loads, queries
 from starmill.warehouse.catalog import Warehouse, WarehouseError
+from starmill.warehouse.exploration import explore
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.samples import awkward_tables, write_csv_files
 
@@ -99,6 +102,34 @@ def test_catalog_queries_list_only_their_own_warehouse(spark, refreshed, empty_d
     }
 
 
+def test_trial_runs_leave_the_catalog_as_they_found_it(spark, empty_dir, tmp_path):
+    before = spark.catalog.listDatabases()
+    assert queries.load_silver(spark, empty_dir).count() == 6
+    with pytest.raises(AnalysisException):
+        queries.warehouse_full_refresh(spark, str(tmp_path))
+    assert spark.catalog.listDatabases() == before
+
+
+def test_exploring_gives_every_analysis_in_order_and_changes_nothing(refreshed, awkward_dir):
+    before, cells = files_of(refreshed), defaultdict(lambda: defaultdict(dict))
+    for analysis, row_no, column, value in explore(refreshed).collect():
+        cells[analysis][row_no][column] = value
+    assert len(cells) == 15 and files_of(refreshed) == before
+    assert cells.pop("eda_tables")[7] == {"table_schema": "gold", "table_name": "dim_customers"}
+    assert [*cells.pop("eda_columns")[1].values()][1:] == ["crm_cust_info", "cst_create_date", "7", "date"]
+
+    for analysis, found in cells.items():
+        rows = run_sql(sql_definition(f"delivered_{analysis}"), awkward_dir).to_pylist()
+        rows.sort(key=lambda row: [(value is not None, value) for value in row.values()])
+        last = list(rows[0])[-1]
+        if last.startswith(("total_", "avg_", "rank_")):
+            rows.sort(key=lambda row: (row[last] is not None, row[last]), reverse="rank" not in last)
+        assert found == {
+            row_no: {name: None if value is None else str(value) for name, value in row.items()}
+            for row_no, row in enumerate(rows, start=1)
+        }
+
+
 def test_a_missing_feed_stops_the_load_before_anything_changes(spark, refreshed, tmp_path):
     (tmp_path / "LOC_A101.csv").write_text("CID,CNTRY\nK1,US\n")
     before = files_of(refreshed)
