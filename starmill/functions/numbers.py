@@ -27,7 +27,8 @@ def mean_ratio_in_tenths(dividend: Column, divisor: Column) -> Column:
     whole = int_div(dividend, divisor)
     fraction = int_div(F.nullifzero(F.try_mod(dividend, divisor)).cast("int") * unit, divisor)
     count = F.count(whole).cast("decimal(15, 0)")
-    total = F.sum(whole).cast("decimal(19, 0)") * unit + sum_or_zero(fraction.cast("decimal(18, 0)"))
+    fractions = sum_or_zero(fraction.cast("decimal(18, 0)"))
+    total = F.sum(whole).cast("decimal(19, 0)") * unit + fractions
     tenths = int_div(F.abs(total) + count * (5 * 10**16 + 1), count * 10**17)
     return F.when(total < 0, -tenths).otherwise(tenths)
 

@@ -107,7 +107,8 @@ def refresh_outdated_gold(
 ) -> DataFrame:
     """Reload some feeds and rebuild what that outdates; each gold object before and after."""
     with warehouse_of(spark, data_dir, as_of) as warehouse:
-        before, lines = summaries.object_summary(warehouse, ["gold"]), delivery_lines(spark, data_dir)
+        before = summaries.object_summary(warehouse, ["gold"])
+        lines = delivery_lines(spark, data_dir)
         reload_feeds(warehouse, lines, feeds, as_of, LOAD_TIME, _NEXT_LOAD, allow_missing=True)
         cleaned = latest_cleaned(warehouse, as_of)
         outdated = outdated_gold(warehouse, cleaned)

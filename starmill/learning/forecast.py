@@ -83,11 +83,8 @@ def _company_outlook(company: Mapping[int, int], weights: Mapping[int, float]) -
 
     def expected(ahead: int) -> float:
         alike = [at for at in company if at % 12 == ahead] or company
-        return exp(
-            _weighted_median(
-                (log(company[at]) + yearly_growth * years_ago[at // 12], weights[at]) for at in alike
-            )
-        )
+        grown = {at: log(company[at]) + yearly_growth * years_ago[at // 12] for at in alike}
+        return exp(_weighted_median((grown[at], weights[at]) for at in alike))
 
     return [expected(ahead) for ahead in range(12)]
 

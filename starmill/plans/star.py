@@ -75,7 +75,7 @@ class Star(ABC):
 
     @abstractmethod
     def orphans(self) -> tuple[DataFrame, int]:
-        """The stored fact rows with a key that finds no dimension row, and the count of all rows."""
+        """The stored fact rows with a key that finds no dimension row, and the count of all."""
 
     @abstractmethod
     def _dimension(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame:

@@ -55,7 +55,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def _set_up_local_session(spark: SparkSession) -> None:
-    """Give a checkpoint folder to a session that runs in one process. A cluster must name its own."""
+    """Give a checkpoint folder to a session in one process. A cluster must name its own."""
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starmill-"))

@@ -225,7 +225,8 @@ class Warehouse:
 
     def _register_missing(self, layer: str) -> None:
         exists = self.spark.catalog.tableExists
-        self.publish(layer, [each for each in LAYERS[layer] if not exists(self.sql_name(layer, each))])
+        missing = [name for name in LAYERS[layer] if not exists(self.sql_name(layer, name))]
+        self.publish(layer, missing)
 
     def _full_loads(self, layer: str) -> set[str]:
         return {(each or "").partition(_RELOADED)[0] for each in self.versions(layer).values()}

@@ -51,7 +51,8 @@ def explore(warehouse: Warehouse, analyses: Iterable[str] = ANALYSES) -> DataFra
     star = warehouse.star()
 
     def cells(analysis: str) -> DataFrame:
-        rows = _OF_STAR[analysis](star) if analysis in _OF_STAR else _OF_CATALOG[analysis](warehouse)
+        is_listing = analysis in _OF_CATALOG
+        rows = _OF_CATALOG[analysis](warehouse) if is_listing else _OF_STAR[analysis](star)
         as_text = (F.col(name).cast("string") for name in rows.columns)
         return (
             number_rows(rows, _order_of(rows.columns), "row_no")

@@ -131,14 +131,15 @@ def test_forecast_repeats_a_steady_season(spark, tmp_path, freak_days):
 
 
 def test_the_earliest_months_move_the_forecast(spark, tmp_path):
+    days = [year * 10000 + month * 100 + 1 for year in range(2021, 2025) for month in range(1, 13)]
+    steady = [sale(product=name, day=day) for day in days for name in ("TENT", "X")]
+
     def tent_forecast(early_tents: int) -> float:
-        days = [year * 10000 + month * 100 + 1 for year in range(2021, 2025) for month in range(1, 13)]
         data_dir = write_extracts(
             tmp_path / str(early_tents),
             crm_prd_info=[(1, "AA-BB-TENT", "Tent", 1, "M", datetime(2020, 1, 1), None)],
             erp_px_cat_g1v2=[("AA_BB", "Shelter", "Tents", "No")],
-            crm_sales_details=[sale(product=name, day=day) for day in days for name in ("TENT", "X")]
-            + [sale(product="TENT", day=20210105)] * early_tents,
+            crm_sales_details=steady + [sale(product="TENT", day=20210105)] * early_tents,
         )
         forecast = queries.category_sales_forecast(spark, data_dir)
         return forecast.where("category = 'Shelter'").first().forecast_revenue

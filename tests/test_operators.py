@@ -83,7 +83,7 @@ def test_only_small_tables_are_broadcast(spark):
 
 @pytest.mark.parametrize(("copies", "width"), [(3_000_000, 2), (20_000, 1_000)])
 def test_a_tiny_file_of_many_equal_rows_is_not_broadcast(spark, copies, width):
-    table = materialize(spark.range(copies).select(F.lit(7).alias("key"), F.lit("x" * width)).toDF("key", "text"))
+    table = materialize(spark.range(copies).selectExpr("7 AS key", f"repeat('x', {width}) AS text"))
     assert sum(Path(urlparse(each).path).stat().st_size for each in table.inputFiles()) < 200_000
     joined = lookup(spark.range(10).selectExpr("int(id) AS key"), table, "key").agg(F.count("text"))
     assert joined.collect() == [(copies,)]
@@ -92,7 +92,7 @@ def test_a_tiny_file_of_many_equal_rows_is_not_broadcast(spark, copies, width):
 
 def test_rows_that_match_nothing_mostly_pass_by_the_join(shuffling_spark):
     rows = shuffling_spark.range(20_000).selectExpr("string(nullif(id % 10000, 5)) AS key", "id")
-    table = materialize(shuffling_spark.range(0, 2_000, 4).selectExpr("string(id) key", "-id other"))
+    table = materialize(shuffling_spark.range(0, 2_000, 4).selectExpr("string(id) key", "-id x"))
     assert rows_of(lookup_few(rows, table, "key")) == rows_of(rows.join(table, "key", "left"))
     assert 1_000 <= rows.where(might_be_among(table, "key")).count() < 1_300
 
@@ -287,10 +287,11 @@ def test_a_crowd_with_one_first_name_is_compared_sparingly_and_evenly(wide_spark
 def test_a_signature_that_stays_hot_is_tiled_and_loses_no_pair(wide_spark):
     random = Random(7)
     texts = {"a long first name " + "".join(random.choices("abcdef", k=4)) for _ in range(300)}
-    rows = literal_rows(wide_spark, (("one day", text) for text in texts), "block string, text string")
+    rows = literal_rows(wide_spark, zip(texts), "text string").withColumn("block", F.lit("one day"))
     tiers = {2: 0, 8: 2, 16: 4}
     assert largest_partition_share(comparisons(rows, 2, tiers, 4)) < 0.2
-    assert Counter(frozenset(row[1:3]) for row in close_texts(rows, 2, tiers, 4).collect()) == Counter(
+    found = close_texts(rows, 2, tiers, 4).collect()
+    assert Counter(frozenset(row[1:3]) for row in found) == Counter(
         frozenset((one, other))
         for one, other in combinations(texts, 2)
         if edit_distance(one[-4:], other[-4:]) <= 2

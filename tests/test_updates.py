@@ -101,10 +101,11 @@ def test_merged_faults_fail_the_checks_and_each_load_keeps_its_outcome(shop):
         "sales_details": ["SO3,P2,5,20250105,20250104,0,7,0,7"],
     }
     shop.load(jobs.run_incremental_refresh, faulty)
-    found = dict.fromkeys(["product_cost", "sales_date_order", "raw_due_date", "sales_consistency"], 1)
+    found = {"product_cost": 1, "sales_date_order": 1, "raw_due_date": 1, "sales_consistency": 1}
     assert failures(shop.run(jobs.run_checks, AS_OF)) == found
 
-    shop.load(jobs.run_incremental_refresh, {"sales_details": ["SO3,P2,5,20250105,,20250109,7,1,7"]})
+    corrected = {"sales_details": ["SO3,P2,5,20250105,,20250109,7,1,7"]}
+    shop.load(jobs.run_incremental_refresh, corrected)
     history = shop.run(jobs.list_check_history)
     assert history.count() == 3 * 19
     assert [failures(history.where(f"load_no = {at}")) for at in (1, 2, 3)] == [

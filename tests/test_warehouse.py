@@ -116,14 +116,16 @@ def test_exploring_gives_every_analysis_in_order_and_changes_nothing(refreshed,
         cells[analysis][row_no][column] = value
     assert len(cells) == 15 and files_of(refreshed) == before
     assert cells.pop("eda_tables")[7] == {"table_schema": "gold", "table_name": "dim_customers"}
-    assert [*cells.pop("eda_columns")[1].values()][1:] == ["crm_cust_info", "cst_create_date", "7", "date"]
+    first_column = cells.pop("eda_columns")[1]
+    assert [*first_column.values()] == ["bronze", "crm_cust_info", "cst_create_date", "7", "date"]
 
     for analysis, found in cells.items():
         rows = run_sql(sql_definition(f"delivered_{analysis}"), awkward_dir).to_pylist()
         rows.sort(key=lambda row: [(value is not None, value) for value in row.values()])
         last = list(rows[0])[-1]
         if last.startswith(("total_", "avg_", "rank_")):
-            rows.sort(key=lambda row: (row[last] is not None, row[last]), reverse="rank" not in last)
+            largest_first = "rank" not in last
+            rows.sort(key=lambda row: (row[last] is not None, row[last]), reverse=largest_first)
         assert found == {
             row_no: {name: None if value is None else str(value) for name, value in row.items()}
             for row_no, row in enumerate(rows, start=1)

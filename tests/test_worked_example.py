@@ -14,6 +14,7 @@ from tests.samples import write_extracts
 
 JAN_23, FEB_23, JAN_24 = date(2023, 1, 1), date(2023, 2, 1), date(2024, 1, 1)
 ANA_BORN, BO_BORN = date(1990, 5, 5), date(1970, 1, 1)
+LAUNCH = date(2020, 1, 1)
 
 EXTRACTS = {
     "crm_cust_info": [
@@ -59,8 +60,8 @@ ANSWERS = {
     ],
     "dim_products": [
         (1, 9, "MUG", "Mug", "ZZ_ZZ", None, None, None, 2, "Other sales", date(2019, 1, 1)),
-        (2, 7, "TENT", "Tent", "AA_BB", "Shelter", "Tents", "No", 101, "Mountain", date(2020, 1, 1)),
-        (3, 8, "COT", "Cot", "AA_BB", "Shelter", "Tents", "No", 30, "Mountain", date(2020, 1, 1)),
+        (2, 7, "TENT", "Tent", "AA_BB", "Shelter", "Tents", "No", 101, "Mountain", LAUNCH),
+        (3, 8, "COT", "Cot", "AA_BB", "Shelter", "Tents", "No", 30, "Mountain", LAUNCH),
     ],
     "eda_countries": [("Germany",), ("United States",)],
     "eda_categories": [(None, None), ("Shelter", "Tents")],
@@ -140,7 +141,10 @@ ANSWERS = {
         (JAN_24, 2, 2010, 2010, 2, 2010, 10),
         (None, 1, 20, 20, 1, 20, 20),
     ],
-    "unmatched_sales_keys": [("sls_cust_id", "404", 1, 10, False), ("sls_prd_key", " MUG", 1, 20, True)],
+    "unmatched_sales_keys": [
+        ("sls_cust_id", "404", 1, 10, False),
+        ("sls_prd_key", " MUG", 1, 20, True),
+    ],
 }
 
 # Some of the rows of the longer results.
