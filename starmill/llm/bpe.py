@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmill.llm.documents import or_empty
+from starmill.llm.documents import texts_of
 from starmill.llm.tasks import bounded_batches, pack, ship_library, unpack
 from starmill.llm.words import Words
 
@@ -83,7 +83,7 @@ def encode_documents(
         token_ids = pa.repeat(concatenate(codec, pieces).ids.tobytes(), len(copies))
         return pa.table(_encoded_rows(codec, copies, token_ids, decode))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
+    texts = texts_of(docs)
     is_long = F.octet_length("text") > leaf_chars
     leaf_columns = "doc_id long, text_digest binary, leaf long, text string"
     from_leaves = (

@@ -13,11 +13,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_IDS = 2_000_000
 
 
+def texts_of(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of every row, with null texts made empty."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the rows that have an id, with null texts made empty."""
-    return docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text")
-    )
+    """``texts_of`` the rows that have an id."""
+    return texts_of(docs).where(F.col("doc_id").isNotNull())
 
 
 def or_empty(column: str) -> Column:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.documents import or_empty
+from starmill.llm.documents import or_empty, texts_of
 from starmill.llm.tasks import bounded_batches, ship_library
 from starmill.llm.words import starts_run
 
@@ -82,8 +82,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     gives an empty result.
     """
     ship_library(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
-    return texts.mapInArrow(
+    return texts_of(docs).mapInArrow(
         lambda batches: _predict(batches, model), "doc_id long, lang_pred string, score double"
     )
 

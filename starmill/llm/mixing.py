@@ -78,7 +78,8 @@ def mix_documents(docs: DataFrame, recipe: Recipe, tokens: Column | None = None)
             slices.alias("slices"),
         )
     )
-    placed = _place_in_last_epoch(lookup(sized.select("*", _leaf_key()), plans, "leaf"), recipe.seed)
+    planned = lookup(sized.select("*", _leaf_key()), plans, "leaf")
+    placed = _place_in_last_epoch(planned, recipe.seed)
     left_over = F.col("rest") - F.col("tokens_before")
     epochs = F.col("full_epochs") + (left_over > 0).cast("long")
     is_full = F.col("epoch") < F.col("full_epochs")
@@ -177,8 +178,8 @@ def _place_in_last_epoch(docs: DataFrame, seed: int) -> DataFrame:
     )
 
     def sum_before(column: str, group: str, *order: str) -> Column:
-        earlier = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.zeroifnull(F.sum(column).over(earlier))
+        in_order = Window.partitionBy(group).orderBy(*order)
+        return F.zeroifnull(F.sum(column).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
 
     offsets = (
         ranked.groupBy("leaf", "slice", "leaf_slice")

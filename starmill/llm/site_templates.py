@@ -14,7 +14,7 @@ from itertools import accumulate, compress
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.documents import or_empty
@@ -84,7 +84,7 @@ def site_templates(pages: DataFrame, anywhere: Recurrence, in_article: Recurrenc
     is_total = F.col("subtree") == _EVERY_PAGE
     totals = counts.where(is_total).select("host", F.col("pages").alias("host_pages"))
 
-    def reaches(least: Recurrence):
+    def reaches(least: Recurrence) -> Column:
         return F.col("pages") >= F.greatest(F.lit(least.pages), least.share * F.col("host_pages"))
 
     return (
@@ -116,11 +116,13 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in batch.select(["html", "template", "article_template"]).to_pylist():
             outline = Outline(page["html"])
             is_content, in_article = _content_by_markup(outline)
-            template = set(page["template"] or ()), set(page["article_template"] or ())
-            is_template = _spanned(
-                outline,
-                (each for each in outline.elements if each.hash in template[in_article[each.first]]),
+            outside, inside = set(page["template"] or ()), set(page["article_template"] or ())
+            recurring = (
+                element
+                for element in outline.elements
+                if element.hash in (inside if in_article[element.first] else outside)
             )
+            is_template = _spanned(outline, recurring)
             stays = (content and not gone for content, gone in zip(is_content, is_template))
             texts.append(" ".join(compress(outline.blocks, stays)))
             deleted.append(sum(is_template))

@@ -44,7 +44,7 @@ def signatures(sets: Sets, slots: int) -> np.ndarray:
 
 
 def draw(states: np.ndarray, rank: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each generator state, the position that its shuffle swaps into ``rank``, and its offer."""
+    """For each generator state, the position that it swaps into ``rank``, and its offer."""
     bits = scramble(states)
     swap = np.uint64(rank) + ((bits >> FRACTION_BITS) * np.uint64(slots - rank) >> _SWAP_BITS)
     fraction = bits << _SWAP_BITS >> _SWAP_BITS

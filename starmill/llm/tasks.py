@@ -23,7 +23,7 @@ _served_applications: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on executors that have not installed it, once per application."""
+    """Make this library importable on executors that lack it, once per application."""
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _served_applications:

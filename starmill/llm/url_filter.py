@@ -152,11 +152,12 @@ def _log_ratios(grams: DataFrame, order: int) -> DataFrame:
     )
     shortest_first = F.sort_array(F.collect_list(F.struct("length", *verdicts)))
     blocked, allowed = (_smoothed(F.col("orders")[each]) for each in verdicts)
+    log_ratio = F.round(F.ln(blocked / allowed) / _RESOLUTION).cast("long")
     return (
         lookup(endings.drop(*verdicts), by_ending, "ending")
         .groupBy("gram")
         .agg(shortest_first.alias("orders"))
-        .select("gram", F.round(F.ln(blocked / allowed) / _RESOLUTION).cast("long").alias("log_ratio"))
+        .select("gram", log_ratio.alias("log_ratio"))
     )
 
 
@@ -197,7 +198,8 @@ def _longest_fitting(rules: Sequence[UrlRule]) -> Column:
     def otherwise(longer: Column, rule: UrlRule) -> Column:
         host = rule.host.lower()
         fits_host = (F.col("host") == host) | F.col("host").endswith(f".{host}")
-        found = F.struct(F.lit(host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
+        name = F.lit(host + rule.path).alias("rule")
+        found = F.struct(name, F.lit(rule.verdict).alias("verdict"))
         return longer.when(fits_host & F.col("path").startswith(rule.path), found)
 
     no_rule = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
@@ -205,4 +207,4 @@ def _longest_fitting(rules: Sequence[UrlRule]) -> Column:
 
 
 def _part_of(url: Column, group: int) -> Column:
-    return F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), "://([^/?#]*)([^?#]*)", group)
+    return F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit(""))

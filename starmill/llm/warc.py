@@ -108,8 +108,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     without a response. Records that repeat an id count once, and other types are left out.
     """
     kind, record = F.col("record_type"), F.struct(*records.columns)
-    records = materialize(records.where(kind.isin(*_MAIN_TYPES, "request", "metadata")))
-    mains, companions = records.where(kind.isin(*_MAIN_TYPES)), records.where(~kind.isin(*_MAIN_TYPES))
+    is_main = kind.isin(*_MAIN_TYPES)
+    records = materialize(records.where(is_main | kind.isin("request", "metadata")))
+    mains, companions = records.where(is_main), records.where(~is_main)
 
     def collected(wanted: str) -> Column:
         return F.array_sort(
@@ -149,7 +150,7 @@ def archived_pages(captures: DataFrame) -> DataFrame:
             ).alias("own"),
         )
     )
-    originals = stored.select(F.col("capture_id").alias("refers_to"), F.col("own").alias("original"))
+    originals = stored.select("capture_id", "own").toDF("refers_to", "original")
     full = F.when(F.col("record_type") == "revisit", F.col("original")).otherwise(F.col("own"))
     return lookup(stored, originals, "refers_to").select(
         "own.page_id",

@@ -16,12 +16,14 @@ CLASHING_COLUMNS = """
     kept leaf n_tokens n_words original path rank root rule score shard signature template verdict
 """.split()
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "a\xa0b\u2003c\x1cd\x85e", "🌲 é É\x00", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "a\xa0b\u2003c\x1cd\x85e", "🌲 é É\x00"]
+ODD_TEXTS += ["x" * 70_000]
 
 
 def prose(random: Random, count: int) -> list[str]:
     """Invented words, so many different ones that no two texts share a passage by chance."""
-    return ["".join(random.choices("abdeghiklmnoprstu", k=random.randint(3, 8))) for _ in range(count)]
+    letters = "abdeghiklmnoprstu"
+    return ["".join(random.choices(letters, k=random.randint(3, 8))) for _ in range(count)]
 
 
 def paragraph(random: Random, count: int = 40) -> str:

@@ -16,8 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 # Pieces of text whose tokens depend on what stands beside them.
 AWKWARD = [
     *("<|endoftext|>", "<|startoftext|>", "<|END", "'s", "'ll", "'", "!!", "...", "12", " ", "   "),
-    *("\n", "\xa0", "\x1c", "e\u0301", "\u0316\u0301", "\u1100", "\u1161", "\u11a8", "İ", "ΟΣ", "🌲"),
-    *("the", "ing", "a", "aaaaaaa", "tion", "山", "-" * 40),
+    *("\n", "\xa0", "\x1c", "e\u0301", "\u0316\u0301", "\u1100", "\u1161", "\u11a8"),
+    *("İ", "ΟΣ", "🌲", "the", "ing", "a", "aaaaaaa", "tion", "山", "-" * 40),
 ]
 
 
@@ -30,7 +30,8 @@ def hard_texts() -> list[str]:
     random = Random(1)
     texts = ["".join(random.choices(AWKWARD, k=random.randint(1, 400))) for _ in range(60)]
     texts += ["a" * 3_001, "ab" * 1_500 + "c", "!" * 2_050, " " * 999 + "x", "'s" * 700]
-    texts += ["a" + "\u0316" * 900 + "\u0301" + "b" * 900, "<|endoftext|>" * 90, "x" + " " * 999 + "y"]
+    texts += ["a" + "\u0316" * 900 + "\u0301" + "b" * 900, "<|endoftext|>" * 90]
+    texts += ["x" + " " * 999 + "y"]
     return [*texts, "".join(prose(random, 1_500)), " ".join(prose(random, 1_500))]
 
 
@@ -41,8 +42,8 @@ def test_joined_halves_equal_the_whole(path, leaf_chars):
     for text in hard_texts():
         leaves = bpe.halves(text, leaf_chars)
         packed = codec.encode_all(pa.array(leaves)).to_pylist()
-        pieces = [bpe.Piece(leaf, np.frombuffer(ids, bpe.TOKEN_ID)) for leaf, ids in zip(leaves, packed)]
-        joined = bpe.concatenate(codec, pieces)
+        ids = (np.frombuffer(cell, bpe.TOKEN_ID) for cell in packed)
+        joined = bpe.concatenate(codec, list(map(bpe.Piece, leaves, ids)))
         assert joined.text == text
         assert joined.ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
@@ -51,8 +52,8 @@ def test_documents_encode_and_decode_as_the_library_does(spark, path):
     library = Tokenizer.from_file(path)
     texts = {**dict(enumerate([*hard_texts(), *ODD_TEXTS])), None: "no id " * 200}
     again = [(key, texts[key]) for key in (60, 73)]
-    encoded = bpe.encode_documents(documents(spark, texts, again), path, leaf_chars=500, decode=True)
-    rows = encoded.collect()
+    docs = documents(spark, texts, again)
+    rows = bpe.encode_documents(docs, path, leaf_chars=500, decode=True).collect()
     assert len(rows) == len(texts) + len(again)
     for row in rows:
         ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
@@ -60,7 +61,8 @@ def test_documents_encode_and_decode_as_the_library_does(spark, path):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
     stored = [(row.doc_id, row.token_ids) for row in rows] + [(-1, None)]
-    decoded = bpe.decode_documents(literal_rows(spark, stored, "doc_id long, token_ids binary"), path)
+    encoded = literal_rows(spark, stored, "doc_id long, token_ids binary")
+    decoded = bpe.decode_documents(encoded, path)
     assert by_id(decoded) == {-1: ("",), **{row.doc_id: (row.decoded,) for row in rows}}
 
 

@@ -54,7 +54,8 @@ def test_chunk_hashes_compose_to_the_hash_of_the_whole(spark, chunk_bytes):
 
 def test_dropping_leaves_one_whole_row_of_each_text(spark):
     docs = documents(spark, {1: "a", 2: "a", 3: None, 4: "", 5: "b"}, [(1, "a"), (5, "b")])
-    assert rows_of(drop_exact_duplicates(docs)) == rows_of(documents(spark, {2: "a", 4: "", 5: "b"}))
+    expected = documents(spark, {2: "a", 4: "", 5: "b"})
+    assert rows_of(drop_exact_duplicates(docs)) == rows_of(expected)
 
 
 def test_an_empty_table_has_no_groups(spark):

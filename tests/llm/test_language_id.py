@@ -7,7 +7,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starmill.llm.language_id import fit_language_model, identify_languages, letter_vectors, profiles
+from starmill.llm.language_id import (
+    fit_language_model,
+    identify_languages,
+    letter_vectors,
+    profiles,
+)
 from starmill.operators.frames import literal_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns
 

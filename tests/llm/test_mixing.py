@@ -51,7 +51,7 @@ def test_each_leaf_draws_a_prefix_of_its_seeded_epochs(request, session):
     docs = corpus(spark, [*rows, rows[0], (None, "en", "big", "no id")])
     recipe = replace(RECIPE, total_tokens=5_000, max_epochs=3, seed=5)
 
-    ranks = (F.shiftrightunsigned(F.xxhash64(F.lit(5), F.lit(at).cast("long"), "id"), 2) for at in range(3))
+    ranks = (F.expr(f"shiftrightunsigned(xxhash64(5, {epoch}L, id), 2)") for epoch in range(3))
     rank = dict(spark.range(402).select("id", F.array(*ranks)).collect())
     expected = Counter()
     for leaf in leaf_budgets(docs, recipe).collect():

@@ -109,7 +109,7 @@ def test_the_url_models_learn_what_the_rules_say(results):
 def test_each_pipeline_stage_acts_on_all_that_the_one_before_kept(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     long = " ".join(f"word{at}" for at in range(20_000)) + "."
-    odd = [(-1, None), (-2, ""), (-3, long), (-3, long), (-4, f"New {long}"), (None, long[:400] + ".")]
+    odd = [(-1, None), (-2, ""), (-3, long), (-3, long), (-4, f"New {long}"), (None, long)]
     docs = docs.unionByName(literal_rows(spark, odd, "doc_id long, text string"), True)
     docs, kept = with_clashing_columns(docs), []
     for _, stage in corpus_pipeline.STAGES[:-1]:

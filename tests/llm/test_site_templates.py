@@ -21,7 +21,7 @@ SINGLE_PAGES = {
     "<header>H</header><nav>N</nav><p>body</p><aside>A</aside><footer>F</footer>": "body",
     "<div class='ad'>A</div><div id=comments><p>C</p></div><div class=load>B</div>": "B",
     "<div>outside</div><article><h1>Title</h1><p><b>one<br><p>two</article>end": "Title one two",
-    "<article><header><h1>T</h1><p>by X</p></header><p>a <span class=ad>A</span>b</article>": "T a b",
+    "<article><header><h1>T</h1><p>by X</p></header><p>a <span class=ad>A</span>b": "T a b",
     "<article>story</article><section class='comments'><article>rude</article></section>": "story",
     "<body class='sidebar'><div class='has-sidebar'>B</div><form>name<input></form>": "B",
     "<form><div>menu</div><main><p>whole page in a form</p></main></form>": "whole page in a form",
@@ -48,8 +48,8 @@ def test_markup_alone_cleans_a_single_page(spark):
 @pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
 def test_what_recurs_on_a_host_goes_on_that_host_only(request, session):
     stories = [paragraph(Random(at), 12) for at in range(60)]
-    rows = [(at, f"http://Shop.test/{at}", unmarked_page(story)) for at, story in enumerate(stories)]
-    rows += [(100 + at, f"http://shop.test/copy{at}", unmarked_page(stories[0])) for at in range(60)]
+    rows = [(at, f"http://Shop.test/{at}", unmarked_page(stories[at])) for at in range(60)]
+    rows += [(100 + at, f"http://shop.test/0?{at}", unmarked_page(stories[0])) for at in range(60)]
     lone = [(200, "http://other.test/"), (201, None), (202, "no host"), (None, None)]
     rows += [(key, url, unmarked_page(str(key))) for key, url in lone] + [rows[1]]
 

@@ -72,7 +72,8 @@ def test_the_longest_fitting_rule_decides(spark):
     found = by_id(verdicts)
     assert verdicts.count() == len(rows) + 2
     for at, url, _ in rows:
-        assert found[at][:4] == RULED[url] if url in RULED else found[at][:3] == (*UNRULED[url], None)
+        expected = RULED[url] if url in RULED else (*UNRULED[url], None)
+        assert found[at][: len(expected)] == expected
         assert found[at][3] in (ALLOW, BLOCK)
 
 

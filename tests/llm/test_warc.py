@@ -21,7 +21,8 @@ def record(kind: str, name: str, block: bytes = b"", *concurrent: str) -> bytes:
     """A made-up record of another crawler, with lower-case and folded headers."""
     lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID:\r\n <{name}>"]
     lines += [f"WARC-Concurrent-To: <{other}>" for other in concurrent]
-    return "\r\n".join([*lines, f"content-length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    lines += [f"content-length: {len(block)}", "", ""]
+    return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
 
 
 @pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
@@ -63,9 +64,8 @@ def test_captures_form_across_files_whichever_way_records_point(spark, tmp_path,
         (tmp_path / f"{at}.warc{'.gz' * compressed}").write_bytes(b"".join(members))
 
     captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path), compressed))
-    assert by_id(
-        captures.select("capture_id", "response.payload", "requests.record_id", "metadata.record_id")
-    ) == {
+    parts = ["response.payload", "requests.record_id", "metadata.record_id"]
+    assert by_id(captures.select("capture_id", *parts)) == {
         "<r1>": (binary, ["<q1>"], ["<m1>", "<m2>"]),
         "<q2>": (None, ["<q2>"], []),
         "<r3>": (b"", [], []),
