@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from itertools import accumulate
 from math import exp, log
 from statistics import median
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +20,28 @@ from starmill.operators.staging import materialize
 from starmill.plans.revenue import product_revenue
 from starmill.plans.star import Star
 
+_FITTING_PASSES = 10
+
+
+class Trend(NamedTuple):
+    """A shape of growth, as the scale on which it is a straight line, and the way back."""
+
+    to_line: Callable[[float], float]
+    to_revenue: Callable[[float], float]
+
+
+# Growth by the same amount each year, and by the same factor.
+TRENDS = (Trend(float, float), Trend(log, exp))
+
 
 def category_forecast(star: Star, cutoff: date, months: int = 6) -> DataFrame:
     """Forecast and actual revenue per category for up to twelve months from ``cutoff``.
 
-    A forecast is the company's revenue expected for the month, from its season and yearly
-    growth, times the category's mean share. Every month before the cutoff counts and nothing is
-    set by hand. Season and growth are medians, so one freak month, such as a delivery loaded
-    many times over, does not carry forward. A month weighs as much as a typical one of its year
-    earned, so a few misdated lines in a far-off year say next to nothing.
+    A forecast is the company's trend, times the month's seasonal factor, times the category's
+    mean share. Every month before the cutoff counts, and the trend's shape is chosen by a
+    back-test among those months. Trend and seasons are medians, so one freak month, such as a
+    delivery loaded many times over, does not carry forward. A month weighs as much as a typical
+    one of its year earned, so a few misdated lines in a far-off year say next to nothing.
     """
     if cutoff.day != 1 or not 1 <= months <= 12:
         raise ValueError("The cutoff must be the first of a month, and months from 1 to 12.")
@@ -37,7 +51,7 @@ def category_forecast(star: Star, cutoff: date, months: int = 6) -> DataFrame:
     earning = monthly.where((month < 0) & (revenue > 0))
     company = dict(earning.groupBy("month").agg(F.sum(revenue)).collect())
     weights = _month_weights(company)
-    expected = _company_outlook(company, weights)
+    expected = _company_outlook(company, months)
 
     # What one unit of a month's revenue adds to a category's weighted mean share.
     unit_shares = [(at, weights[at] / sum(weights.values()) / company[at]) for at in company]
@@ -68,25 +82,38 @@ def _month_weights(company: Mapping[int, int]) -> dict[int, float]:
     return {at: median(years[at // 12]) for at in company}
 
 
-def _company_outlook(company: Mapping[int, int], weights: Mapping[int, float]) -> list[float]:
-    """The next twelve months' revenue; a season not yet seen is taken to be like all others."""
-    if not company:
-        return [0.0] * 12
-    yearly_growth = _weighted_median(
-        (log(revenue / company[at - 12]), min(weights[at], weights[at - 12]))
-        for at, revenue in company.items()
-        if at - 12 in company
-    )
-    # Only years with sales grow, so a gap of centuries before a misdated line compounds nothing.
-    years = sorted({at // 12 for at in company}, reverse=True)
-    years_ago = {year: count for count, year in enumerate(years, start=1)}
+def _company_outlook(company: Mapping[int, int], months: int) -> list[float]:
+    """The next months' revenue, by the shape of trend that would best have foreseen the last."""
+    earlier = {at + months: revenue for at, revenue in company.items() if at < -months}
+
+    def back_test_error(shape: Trend) -> float:
+        foreseen = enumerate(_extrapolate(earlier, shape, months), start=-months)
+        return sum(abs(revenue - company.get(at, 0)) for at, revenue in foreseen)
+
+    return _extrapolate(company, min(TRENDS, key=back_test_error), months)
 
-    def expected(ahead: int) -> float:
-        alike = [at for at in company if at % 12 == ahead] or company
-        grown = {at: log(company[at]) + yearly_growth * years_ago[at // 12] for at in alike}
-        return exp(_weighted_median((grown[at], weights[at]) for at in alike))
 
-    return [expected(ahead) for ahead in range(12)]
+def _extrapolate(company: Mapping[int, int], shape: Trend, months: int) -> list[float]:
+    """Fit a trend and a factor per season by turns, and carry both forward."""
+    weights, seasons = _month_weights(company), [1.0] * 12
+    slope = level = 0.0
+
+    def trend(at: int) -> float:
+        return max(shape.to_revenue(level + slope * at), 0.0) if company else 0.0
+
+    for _ in range(_FITTING_PASSES):
+        line = {at: shape.to_line(revenue / seasons[at % 12]) for at, revenue in company.items()}
+        slope = _weighted_median(
+            ((line[at] - line[at - 12]) / 12, min(weights[at], weights[at - 12]))
+            for at in line
+            if at - 12 in line
+        )
+        level = _weighted_median((line[at] - slope * at, weights[at]) for at in line)
+        factors = [[] for _ in seasons]
+        for at in (at for at in company if trend(at) >= 1):
+            factors[at % 12].append((company[at] / trend(at), weights[at]))
+        seasons = [_weighted_median(each) or 1.0 for each in factors]
+    return [trend(ahead) * seasons[ahead] for ahead in range(months)]
 
 
 def _weighted_median(weighted: Iterable[tuple[float, float]]) -> float:

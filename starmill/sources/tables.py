@@ -115,7 +115,7 @@ class StoredTable:
         return current[::-1]
 
     def superseded(self) -> list[str]:
-        """The folders, complete or not, from before the last write that are no part of the table."""
+        """The folders, complete or not, before the last write that are no part of the table."""
         paths = [(self._folder / name.group()).path for name in self._folder_names()]
         current = [write.path for write in self.current()]
         older = paths[: paths.index(current[-1]) if current else -1]
