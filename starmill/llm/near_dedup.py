@@ -1,81 +1,34 @@
 """Near-duplicate detection: SuperMinHash, banding, verification and union-find.
 
 1. Documents with the same shingle set are folded into one, so copies cost nothing further.
-2. Sets that agree in a whole band of their signatures share a bucket.
-3. Each member of a bucket is verified against the bucket's first, which settles a group of
-   near copies in linear work however large it is.
-4. A bucket whose members still lie in several groups is cut into tiles of bounded size. Inside
-   a task, members of different groups are screened by signature and verified on their texts,
-   and only links that unite two groups come out. Nothing is capped and no pair list is built.
+2. Sets that agree in a whole band of their signatures share a bucket. A bucket's centre is the
+   member that has the most company over all its bands, and so lies closest to what the others
+   have in common. The buckets of one centre make up its neighbourhood of candidates.
+3. Candidates are verified on their full sets; see ``verification``.
+4. The verified links are united into groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import cached_property
-from itertools import accumulate
-from math import comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.documents import identified_texts, with_ids, without_ids
-from starmill.llm.shingles import exact_shingles, hashed_shingles
+from starmill.llm.documents import identified_texts, without_ids
+from starmill.llm.shingles import hashed_shingles
 from starmill.llm.superminhash import signatures
-from starmill.llm.tasks import bounded_batches, pack, ship_library, unpack
+from starmill.llm.tasks import bounded_batches, pack, ship_library
 from starmill.llm.union_find import group_roots
+from starmill.llm.verification import Similarity, verified_links
 from starmill.operators.joins import lookup
 from starmill.operators.staging import materialize
 
 # A stored signature keeps the low 16 bits of each slot.
-_SLOT = "<u2"
-_SLOT_BYTES = 2
-
-# The chance that signatures screen out a pair which lies exactly at the threshold.
-_SCREENING_RISK = 1e-8
-
-# A member weighs at least this many shingles, which bounds the members of a block.
-_LEAST_WEIGHT = 2_000
-
-_TILE = ["bucket", "band", "low_block", "high_block"]
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are near copies, and how finely candidates are sought.
-
-    With the defaults, a pair exactly at the threshold shares no band less than once in a
-    million times. ``block_shingles`` bounds the work of one task and changes no result.
-    """
-
-    shingle_words: int = 5
-    threshold: Fraction = Fraction(4, 5)
-    bands: int = 36
-    band_slots: int = 5
-    block_shingles: int = 500_000
-
-    @property
-    def slots(self) -> int:
-        """The length of a signature."""
-        return self.bands * self.band_slots
-
-    @cached_property
-    def least_agreement(self) -> int:
-        """The number of equal slots that a pair at the threshold all but surely reaches."""
-        equal, slots = self.threshold, self.slots
-        chances = (comb(slots, k) * equal**k * (1 - equal) ** (slots - k) for k in range(slots))
-        return sum(at_most <= _SCREENING_RISK for at_most in accumulate(chances))
-
-    def holds(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """Whether the Jaccard similarity of two sets reaches the threshold, in whole numbers."""
-        shared = len(np.intersect1d(one, other, assume_unique=True))
-        union = len(one) + len(other) - shared
-        return shared * self.threshold.denominator >= union * self.threshold.numerator
+_SLOT = np.dtype("<u2")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -99,10 +52,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         .groupBy("set_digest", "n_shingles", "signature")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
+    links = verified_links(materialize(_neighbourhoods(sets, similarity)), texts, similarity)
     grouped_sets = materialize(
-        _with_component(sets, _linked_roots(sets, texts, similarity))
-        .where((F.col("copies") > 1) | (F.col("component") != F.col("doc_id")))
-        .select("set_digest", "component")
+        sets.join(group_roots(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .where((F.col("copies") > 1) | F.col("root").isNotNull())
+        .select("set_digest", F.coalesce("root", "doc_id").alias("component"))
     )
     component = F.coalesce("component", "doc_id")
     return lookup(signed.drop("signature"), grouped_sets, "set_digest").select(
@@ -119,104 +73,22 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return without_ids(docs, materialize(dropped.select("doc_id")))
 
 
-def _linked_roots(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and ``root`` of the distinct sets that are linked to one with a smaller id."""
-    members = materialize(_bucket_members(sets, similarity))
-    candidates = materialize(members.select("doc_id").distinct())
-    texts = materialize(with_ids(texts, candidates))
-    to_firsts = materialize(_links_to_firsts(members, texts, similarity))
-
-    tiles = _tiles(materialize(_with_component(members, group_roots(to_firsts))), similarity)
-    tiles = tiles.join(with_ids(sets, candidates).select("doc_id", "signature"), "doc_id")
-    across_groups = (
-        tiles.groupBy(*_TILE)
-        .applyInArrow(lambda tile: _screen(tile, similarity), tiles.schema)
-        .join(texts, "doc_id")
-        .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _unite(tile, similarity), "one long, other long")
-    )
-    return group_roots(to_firsts.unionByName(materialize(across_groups)))
-
-
-def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per set and bucket that it shares with another, with the bucket's ``first`` id."""
-    width = similarity.band_slots * _SLOT_BYTES
+def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """``centre``, ``doc_id`` and ``n_shingles`` of the sets that share a bucket with another."""
+    width = similarity.band_slots * _SLOT.itemsize
     band_values = F.substring("signature", F.col("band") * width + 1, F.lit(width))
     banded = sets.withColumn(
         "band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))
-    ).select(F.xxhash64("band", band_values).alias("bucket"), "band", "doc_id", "n_shingles")
-    shared = materialize(
-        banded.groupBy("bucket")
-        .agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-        .drop("size")
-    )
-    return lookup(banded, shared, "bucket").where(F.col("first").isNotNull())
-
-
-def _links_to_firsts(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = materialize(
-        members.where(F.col("doc_id") != F.col("first")).select("doc_id", "first").distinct()
-    )
-    firsts = texts.select(F.col("doc_id").alias("first"), F.col("text").alias("first_text"))
-    return lookup(pairs.join(texts, "doc_id"), firsts, "first", keys_like=pairs).mapInArrow(
-        lambda batches: _verify(batches, similarity), "one long, other long"
-    )
-
-
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
-
-
-def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal the members of unsettled buckets into blocks, and pair the blocks up as tiles.
-
-    A large bucket's main group gets blocks of its own, numbered after the ``mixed`` blocks
-    of all others. They never meet each other, so a few outsiders beside a huge group cost
-    linear work.
-    """
-
-    def blocks_for(weight: Column) -> Column:
-        return F.ceil(weight / similarity.block_shingles)
-
-    set_apart = F.when(F.col("total") > similarity.block_shingles, F.col("largest")).otherwise(0)
-    unsettled = materialize(
-        members.groupBy("bucket", "component")
-        .agg(F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("weight"))
-        .groupBy("bucket")
-        .agg(
-            F.max_by("component", "weight").alias("main"),
-            F.max("weight").alias("largest"),
-            F.sum("weight").alias("total"),
-        )
-        .where(F.col("total") > F.col("largest"))
-        .select(
-            "bucket",
-            "main",
-            blocks_for(F.col("total") - set_apart).alias("mixed"),
-            blocks_for(set_apart).alias("pure"),
-        )
-    )
-    mixed, pure, scatter = F.col("mixed"), F.col("pure"), F.xxhash64("doc_id")
-    is_set_apart = (pure > 0) & (F.col("component") == F.col("main"))
-    block = F.when(is_set_apart, mixed + F.pmod(scatter, pure)).otherwise(F.pmod(scatter, mixed))
-    partners = F.when(is_set_apart, mixed).otherwise(mixed + pure)
-    return (
-        lookup(members, unsettled, "bucket")
-        .where(F.col("main").isNotNull())
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(
-            "bucket",
-            "band",
-            F.least("block", "partner").alias("low_block"),
-            F.greatest("block", "partner").alias("high_block"),
-            "block",
-            "doc_id",
-            "component",
-        )
+    ).select(F.xxhash64("band", band_values).alias("bucket"), "doc_id", "n_shingles")
+    shared = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1))
+    members = materialize(
+        lookup(banded, shared, "bucket")
+        .where(F.col("count").isNotNull())
+        .withColumn("company", F.sum("count").over(Window.partitionBy("doc_id")))
     )
+    most_central = F.max(F.struct("company", "doc_id"))["doc_id"]
+    centres = materialize(members.groupBy("bucket").agg(most_central.alias("centre")))
+    return lookup(members, centres, "bucket").select("centre", "doc_id", "n_shingles").distinct()
 
 
 def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -231,57 +103,3 @@ def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator
                 "signature": pack(slots.ravel(), np.arange(len(sets) + 1) * similarity.slots),
             }
         )
-
-
-def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, ["text", "first_text"]):
-        pairs = batch.num_rows
-        both_texts = pa.concat_arrays([batch["text"], batch["first_text"]])
-        sets = exact_shingles(both_texts, similarity.shingle_words)
-        linked = batch.filter([similarity.holds(sets[at], sets[pairs + at]) for at in range(pairs)])
-        yield pa.record_batch({"one": linked["doc_id"], "other": linked["first"]})
-
-
-def _screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """The members that have a candidate in this tile; only their texts need to be fetched."""
-    is_needed = np.zeros(tile.num_rows, bool)
-    for member, others in _candidates(tile, tile["component"].to_numpy(), similarity):
-        is_needed[member] = is_needed[others] = True
-    return tile.filter(is_needed)
-
-
-def _unite(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Verified links that each unite two groups, so fewer than the tile has members."""
-    sets = exact_shingles(tile["text"], similarity.shingle_words)
-    groups, links = tile["component"].to_numpy().copy(), []
-    for member, others in _candidates(tile, groups, similarity):
-        for other in others:
-            if groups[member] != groups[other] and similarity.holds(sets[member], sets[other]):
-                groups[groups == groups[other]] = groups[member]
-                links.append((member, other))
-    ids = tile["doc_id"].to_numpy()[np.array(links, int).reshape(-1, 2)]
-    return pa.table({"one": ids[:, 0], "other": ids[:, 1]})
-
-
-def _candidates(
-    tile: pa.Table, groups: np.ndarray, similarity: Similarity
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each member with the later ones of other groups that it may be similar to.
-
-    A pair is left to the first band that it shares, and there to the tile of its two blocks.
-    """
-    slots = unpack(tile["signature"], _SLOT)[0].reshape(-1, similarity.bands, similarity.band_slots)
-    band, blocks = tile["band"][0].as_py(), tile["block"].to_numpy()
-    is_one_block = tile["low_block"][0] == tile["high_block"][0]
-    for member in range(tile.num_rows - 1):
-        later = slice(member + 1, None)
-        is_open = groups[later] != groups[member]
-        if not is_one_block:
-            is_open &= blocks[later] != blocks[member]
-        others = np.flatnonzero(is_open) + later.start
-        if len(others):
-            equal = slots[others] == slots[member]
-            is_close = equal.sum(axis=(1, 2)) >= similarity.least_agreement
-            others = others[is_close][~equal[is_close, :band].all(axis=2).any(axis=1)]
-        if len(others):
-            yield member, others
