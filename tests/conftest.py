@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmill.session import build_session
 from tests.samples import awkward_tables, write_extracts
@@ -61,3 +62,20 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def plans_of(monkeypatch):
+    """Given a query, the physical plans of its result and of every table that it stores."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    def plans(query, *arguments) -> str:
+        monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+        frames.append(query(*arguments))
+        return "".join(each._jdf.queryExecution().executedPlan().toString() for each in frames)
+
+    return plans

@@ -56,8 +56,19 @@ def test_the_feed_filter_reaches_the_scan(spark, small_dir, explain):
     assert re.search(r"PushedFilters: .*In\(feed", plan)
 
 
-def test_nothing_is_broadcast_beyond_the_threshold(shuffling_spark, small_dir, explain):
-    assert "Broadcast" not in explain(QUERIES["report_products"](shuffling_spark, small_dir))
+def test_nothing_is_broadcast_beyond_the_threshold(shuffling_spark, small_dir, plans_of):
+    assert "Broadcast" not in plans_of(QUERIES["report_products"], shuffling_spark, small_dir)
+
+
+@pytest.mark.parametrize("name", ["report_customers", "product_revenue_pareto"])
+def test_no_step_is_a_cross_join_or_sorts_in_one_task(spark, small_dir, plans_of, name):
+    plans = plans_of(QUERIES[name], spark, small_dir)
+    assert not re.search(r"Python|Cartesian|NestedLoop|Sort .*\n.*Exchange SinglePartition", plans)
+
+
+def test_the_gold_checks_build_the_fact_once(shuffling_spark, small_dir, plans_of):
+    plans = plans_of(QUERIES["quality_suite_gold"], shuffling_spark, small_dir)
+    assert len(re.findall(r"FileScan parquet \[sls_", plans)) == 1
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, explain):
