@@ -132,3 +132,9 @@ def test_the_pipeline_runs_on_an_empty_table(spark, small_dir, tmp_path):
     no_rows = pq.read_table(f"{small_dir}/documents.parquet").slice(0, 0)
     pq.write_table(no_rows, tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name", ["training_mix", "url_verdicts"])
+def test_no_step_runs_python_or_a_cross_join(spark, small_dir, plans_of, name):
+    plans = plans_of(getattr(queries, name), spark, small_dir)
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans)
