@@ -43,8 +43,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the whole documents that ``MIX`` draws."""
-    return with_ids(docs, materialize(mix_documents(docs, MIX).select("doc_id")))
+    """Keep the documents that ``MIX`` draws whole, so that no source exceeds its budget."""
+    drawn = mix_documents(docs, MIX).where(F.col("budgeted_tokens") == F.col("n_tokens"))
+    return with_ids(docs, materialize(drawn.select("doc_id")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
