@@ -78,7 +78,7 @@ def lookup_few(
         return rows.join(F.broadcast(table), key, "left")
     keys = table.select(F.col(key).cast(rows.schema[key].dataType))
     might_match = might_be_among(keys, key, stage)
-    joined = lookup(rows.where(might_match), table, key)
+    joined = lookup(stage(rows.where(might_match)), table, key)
     return joined.unionByName(rows.where(~might_match), allowMissingColumns=True)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.frames import repeated, side_by_side
 from starmill.operators.joins import fits_broadcast, lookup, lookup_each, lookup_few
+from starmill.operators.membership import might_be_among
 from starmill.operators.staging import materialize
 from starmill.plans.gold import CUSTOMERS, DIMENSIONS, PRODUCTS, Dimension, fact_lines, link_lines
 from starmill.schemas import GOLD, Layer
@@ -67,11 +68,13 @@ class Star(ABC):
         """As ``per_customer``, for products."""
         return self._summarized(PRODUCTS, attributes, columns, summarize)
 
-    @abstractmethod
     def per_product_key(
         self, attributes: Sequence[str], columns: Sequence[str], summarize: KeyedSummary
     ) -> DataFrame:
         """As ``per_product``, with ``product_key``, and all lines without one as a single group."""
+        summary = self._summarized_by_key(columns, summarize)
+        products = self.products(PRODUCTS.key, *attributes)
+        return lookup(summary, products, PRODUCTS.key, even_rows=True)
 
     @abstractmethod
     def orphans(self) -> tuple[DataFrame, int]:
@@ -91,6 +94,10 @@ class Star(ABC):
     ) -> DataFrame:
         """The summary of fact columns per row of a dimension, with the row's attributes."""
 
+    @abstractmethod
+    def _summarized_by_key(self, columns: Sequence[str], summarize: KeyedSummary) -> DataFrame:
+        """The summary of fact columns per ``product_key``, null included."""
+
 
 class StoredStar(Star):
     """The star as stored in a gold layer."""
@@ -98,11 +105,6 @@ class StoredStar(Star):
     def __init__(self, gold: Layer):
         self._gold = gold
 
-    def per_product_key(self, attributes, columns, summarize):
-        sales = self.sales(PRODUCTS.key, *columns)
-        summary = summarize(sales, sales, PRODUCTS.key)
-        return lookup(summary, self._keyed(PRODUCTS, attributes), PRODUCTS.key, even_rows=True)
-
     def orphans(self):
         fact = marked = self.sales()
 
@@ -141,6 +143,10 @@ class StoredStar(Star):
         described = lookup(summary, self._keyed(per, attributes), per.key, even_rows=True)
         return described if per.key in attributes else described.drop(per.key)
 
+    def _summarized_by_key(self, columns, summarize):
+        sales = self.sales(PRODUCTS.key, *columns)
+        return summarize(sales, sales, PRODUCTS.key)
+
     def _keyed(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
         wanted = [name for name in dimension.columns if name in (dimension.key, *columns)]
         return self._dimension(dimension, wanted)
@@ -158,15 +164,6 @@ class DerivedStar(Star):
         self._silver = silver
         self._numbered: dict[Dimension, DataFrame] = {}
 
-    def per_product_key(self, attributes, columns, summarize):
-        lines, tables = self._join_inputs([PRODUCTS.key, *attributes, *columns])
-        own, link = tables.pop(PRODUCTS), PRODUCTS.link
-        unknown = _missing_from(lines, own, link)
-        lines = lookup_few(lines, materialize(unknown.withColumn("_is_unknown", F.lit(True))), link)
-        lines = lines.withColumn(link, F.when(F.isnull("_is_unknown"), F.col(link)))
-        summary = summarize(_link_and_repeat(lines, tables), lines, link)
-        return lookup(summary, own, link, even_rows=True).drop(link)
-
     def orphans(self):
         # Keys come from the dimensions themselves, so only a null one finds no row. All other
         # rows shrink to a count on the spot, which lets one pass over the fact give both answers.
@@ -192,6 +189,23 @@ class DerivedStar(Star):
         summary = summarize(_link_and_repeat(lines, tables), per.link)
         return lookup(summary, own, per.link, even_rows=True).drop(per.link)
 
+    def _summarized_by_key(self, columns, summarize):
+        key, link = PRODUCTS.key, PRODUCTS.link
+        lines, tables = self._join_inputs([key, *columns])
+        own = tables.pop(PRODUCTS)
+
+        def summary_by(column: str, rows: DataFrame) -> DataFrame:
+            return summarize(_link_and_repeat(rows, tables), rows, column)
+
+        if fits_broadcast(own):
+            return summary_by(key, lines.join(F.broadcast(own), link, "left"))
+        # Summarizing by product number spares the lines a shuffle. Only those of unknown
+        # numbers, which belong in one group, are then picked out and summarized again.
+        by_number = materialize(lookup(summary_by(link, lines), own, link, even_rows=True))
+        is_suspect = might_be_among(by_number.where(F.isnull(key)), link) | F.isnull(link)
+        unknown = lookup(materialize(lines.where(is_suspect)), own, link).where(F.isnull(key))
+        return by_number.dropna(subset=key).drop(link).unionByName(summary_by(key, unknown))
+
     def _join_inputs(self, columns: Sequence[str]) -> tuple[DataFrame, dict[Dimension, DataFrame]]:
         lines, *tables = side_by_side(
             self._spark,
