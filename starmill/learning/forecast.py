@@ -22,6 +22,9 @@ from starmill.plans.star import Star
 
 _FITTING_PASSES = 10
 
+# No revenue is larger. A trend followed back to a line misdated by centuries could overflow.
+_LOG_OF_LARGEST_BIGINT = log(2**63)
+
 
 class Trend(NamedTuple):
     """A shape of growth, as the scale on which it is a straight line, and the way back."""
@@ -31,7 +34,7 @@ class Trend(NamedTuple):
 
 
 # Growth by the same amount each year, and by the same factor.
-TRENDS = (Trend(float, float), Trend(log, exp))
+TRENDS = (Trend(float, float), Trend(log, lambda line: exp(min(line, _LOG_OF_LARGEST_BIGINT))))
 
 
 def category_forecast(star: Star, cutoff: date, months: int = 6) -> DataFrame:
