@@ -5,54 +5,53 @@ that any repeat covers a whole block wherever it starts.
 
 1. **Index and probe.** The blocks are indexed by hash, and every rolling window of a block's
    length probes the index. A block that another window hits is an anchor.
-2. **Extend.** Each anchor grows to the shortest repeat's length in every way: by no words to
-   the left and the rest to the right, by one to the left, and so on. An extension holds if an
-   earlier document's anchor grew into the same words. Extensions meet by fingerprint rather
-   than pair by pair, so a passage in a million documents costs a million steps, not their square.
-3. **Chain.** Extensions that overlap or touch make up the maximal repeats, which are cut out.
-
-Documents are dealt into shards of bounded size once, and the three steps read that same
-shuffle. A shard sends each distinct hash once, packed with the others for the same bucket of
-the index, and gets one bit back for it. So a hot passage reaches its bucket once per shard.
+2. **Choose whom to extend against.** A common block has a million hits, and extending each
+   against each would take their square. So anchors offer fingerprints of their context, and
+   every context is referred to the earliest document that offered it.
+3. **Extend.** Hits that lie on one diagonal with one source are taken together. The source's
+   words along it are fetched, and the hits grow word by word, to the left and right, into
+   maximal exact repeats. Only words that were compared and found equal are cut out.
+
+Documents are dealt into shards of bounded size once, and all steps read that same shuffle.
+A shard sends each distinct hash once, packed with the others for the same bucket of the index.
+So a hot passage reaches its bucket once per shard, and is fetched from its source once in all.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from starmill.llm.anchors import Shard, answers_to
 from starmill.llm.documents import identified_texts
-from starmill.llm.tasks import bounds_of, pack, ship_library, unpack
-from starmill.llm.words import GOLDEN_GAMMA, Words, positions_within, scramble, starts_run
+from starmill.llm.tasks import ship_library, unpack
 from starmill.operators.joins import shuffle_partitions
 
 _PROBES = "shard int, bucket int, blocks binary, probes binary"
-_EXTENSIONS = "shard int, bucket int, fingerprints binary, first_ids binary"
-_ANSWERS = "shard int, bucket int, step string, count long, bits binary"
+_CONTEXTS = "shard int, bucket int, fingerprints binary, ids binary, places binary"
+_HITS = "shard int, bucket int, count long, bits binary"
+_SOURCES = f"{_HITS}, ids binary, places binary"
+_STRETCH = "source_id long, source_start long, length long"
 _RESULT = (
     "doc_id long, n_words long, n_removed long, "
-    "repeats array<struct<start: long, length: long>>, text string"
+    "repeats array<struct<start: long, length: long, source_id: long, source_start: long>>, "
+    "text string"
 )
 
-# An index key holds its bucket above this many bits of hash. A false hit fails to extend.
-_KEY_BITS = np.uint64(32)
-
 
 def remove_repeated_passages(
     docs: DataFrame, min_words: int = 50, shard_bytes: int = 4 << 20
 ) -> DataFrame:
     """Remove every run of ``min_words`` or more words that a document with a smaller id holds.
 
-    Returns ``doc_id``, ``n_words``, ``n_removed``, ``repeats`` (the removed spans, as word
-    positions from 0) and ``text``, the remaining words joined by single spaces. Repeats are
-    judged on the input, and a passage repeated only within one document stays. Two different
-    extensions are mistaken for each other with a chance below 1e-13 each, at any corpus size.
+    Returns ``doc_id``, ``n_words``, ``n_removed``, ``repeats`` and ``text``, the remaining words
+    joined by single spaces. A repeat names its word positions, from 0, here and in its earliest
+    source; it ends where the words differ or another source takes over. Repeats are judged on
+    the input, and a passage repeated only within one document stays.
 
     A null or blank text has no words, and texts of any length are read whole. A repeated row
     gets its answer again, a row without an id is left out, other columns are ignored, and an
@@ -62,154 +61,37 @@ def remove_repeated_passages(
     total_bytes = identified_texts(docs).agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(ceil(total_bytes / shard_bytes), shuffle_partitions(docs.sparkSession))
 
+    def shard_of(id_column: str) -> Column:
+        return F.pmod(F.xxhash64(id_column), F.lit(shards)).cast("int")
+
     def by_shard() -> GroupedData:
-        shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
-        return identified_texts(docs).withColumn("shard", shard).groupBy("shard")
+        return identified_texts(docs).withColumn("shard", shard_of("doc_id")).groupBy("shard")
 
-    def opened(rows: pa.Table) -> _Shard:
-        return _Shard(rows, min_words, buckets=shards)
+    def in_shards(step, messages: DataFrame, schema: str) -> DataFrame:
+        together = by_shard().cogroup(messages.groupBy("shard"))
+        return together.applyInArrow(
+            lambda rows, received: step(Shard(rows, min_words, shards), received), schema
+        )
 
-    anchors = (
+    hits = (
         by_shard()
-        .applyInArrow(lambda rows: opened(rows).blocks_and_probes(), _PROBES)
+        .applyInArrow(lambda rows: Shard(rows, min_words, shards).blocks_and_probes(), _PROBES)
         .groupBy("bucket")
-        .applyInArrow(_probe_index, _ANSWERS)
+        .applyInArrow(_probe_index, _HITS)
     )
-    extended = (
-        by_shard()
-        .cogroup(anchors.groupBy("shard"))
-        .applyInArrow(lambda rows, answers: opened(rows).extensions(answers), _EXTENSIONS)
+    sources = (
+        in_shards(Shard.contexts, hits, _CONTEXTS)
         .groupBy("bucket")
-        .applyInArrow(_match_extensions, _ANSWERS)
+        .applyInArrow(_earliest_sources, _SOURCES)
     )
-    return (
-        by_shard()
-        .cogroup(anchors.unionByName(extended).groupBy("shard"))
-        .applyInArrow(lambda rows, answers: opened(rows).without_repeats(answers), _RESULT)
-    )
-
-
-@dataclass(frozen=True)
-class _Extensions:
-    """Where a shard's extensions start, and ``which`` of its distinct extensions each one is."""
+    answers = sources.unionByName(hits, allowMissingColumns=True)
+    diagonals = in_shards(Shard.diagonals, answers, f"shard int, {_STRETCH}, starts array<long>")
 
-    starts: np.ndarray
-    which: np.ndarray
-    buckets: np.ndarray
-    fingerprints: np.ndarray
-    first_ids: np.ndarray
-
-
-class _Shard:
-    """The words of a shard's documents, one after the other in the order of their ids."""
-
-    def __init__(self, rows: pa.Table, min_words: int, buckets: int):
-        rows = rows.sort_by("doc_id")
-        self._number = rows["shard"][0].as_py()
-        self._buckets = np.uint64(buckets)
-        self._min_words, self._block_words = min_words, (min_words + 1) // 2
-        self._ids = rows["doc_id"].to_numpy()
-        self._words = Words.of(rows["text"])
-        self._word_hashes = self._words.vocabulary_hashes()
-        self._places = positions_within(self._words.counts)
-        self._words_left = np.repeat(self._words.counts, self._words.counts) - self._places
-
-    def blocks_and_probes(self) -> pa.Table:
-        """The distinct keys of the blocks and of all other rolling windows, by bucket."""
-        block_starts = self._block_starts()
-        blocks, first = np.unique(self._index_keys(block_starts), return_index=True)
-        is_probe = self._words_left >= self._block_words
-        is_probe[block_starts[first]] = False
-        probes = np.sort(self._index_keys(np.flatnonzero(is_probe)))
-        probes = probes[starts_run(probes)]
-        return self._by_bucket(
-            blocks=(blocks >> _KEY_BITS, blocks.astype("<u4")),
-            probes=(probes >> _KEY_BITS, probes.astype("<u4")),
-        )
-
-    def extensions(self, answers: pa.Table) -> pa.Table:
-        """The distinct extensions of the anchors, each with its smallest id here, by bucket."""
-        grown = self._extend(answers)
-        return self._by_bucket(
-            fingerprints=(grown.buckets, grown.fingerprints.astype("<u8")),
-            first_ids=(grown.buckets, grown.first_ids.astype("<i8")),
-        )
-
-    def without_repeats(self, answers: pa.Table) -> pa.Table:
-        """Chain the extensions that hold into maximal repeats, and cut those out."""
-        grown, words = self._extend(answers), self._words
-        seen_elsewhere = _answered(answers, "extend")[grown.which]
-        seen_here = grown.first_ids[grown.which] < self._id_at(grown.starts)
-        is_removed = self._covered(grown.starts[seen_elsewhere | seen_here], 0, self._min_words)
-
-        starts = np.flatnonzero(is_removed & (starts_run(is_removed) | (self._places == 0)))
-        is_run_end = starts_run(is_removed[::-1])[::-1] | (self._words_left == 1)
-        lengths = np.flatnonzero(is_removed & is_run_end) + 1 - starts
-        repeats = pa.StructArray.from_arrays([self._places[starts], lengths], ["start", "length"])
-        kept_bounds = bounds_of(~is_removed)[words.bounds]
-        kept = pa.ListArray.from_arrays(kept_bounds, words.vocabulary.take(words.codes[~is_removed]))
-        return pa.table(
-            {
-                "doc_id": self._ids,
-                "n_words": words.counts,
-                "n_removed": words.counts - np.diff(kept_bounds),
-                "repeats": pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), repeats),
-                "text": pc.binary_join(kept, " "),
-            }
-        )
-
-    def _extend(self, answers: pa.Table) -> _Extensions:
-        block_starts = self._block_starts()
-        _, which_block = np.unique(self._index_keys(block_starts), return_inverse=True)
-        anchors = block_starts[_answered(answers, "probe")[which_block]]
-        reaches_anchor = self._covered(anchors, self._block_words - self._min_words, 1)
-        starts = np.flatnonzero(reaches_anchor & (self._words_left >= self._min_words))
-
-        fingerprints, first, which = np.unique(
-            self._hashes(starts, self._min_words), return_index=True, return_inverse=True
-        )
-        # An independent hash picks the bucket, so only a bucket's own fingerprints can collide.
-        buckets = self._hashes(starts[first], self._min_words, family=1) % self._buckets
-        order = np.argsort(buckets, kind="stable")
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        first_ids = self._id_at(starts)[first[order]]
-        return _Extensions(starts, rank[which], buckets[order], fingerprints[order], first_ids)
-
-    def _block_starts(self) -> np.ndarray:
-        is_aligned = self._places % self._block_words == 0
-        return np.flatnonzero(is_aligned & (self._words_left >= self._block_words))
-
-    def _index_keys(self, starts: np.ndarray) -> np.ndarray:
-        return self._hashes(starts, self._block_words) % (self._buckets << _KEY_BITS)
-
-    def _hashes(self, starts: np.ndarray, length: int, family: int = 0) -> np.ndarray:
-        word_hashes = self._word_hashes[family][self._words.codes]
-        hashes = np.zeros(len(starts), np.uint64)
-        for offset in range(length):
-            hashes *= GOLDEN_GAMMA
-            hashes += word_hashes[offset:][starts]
-        return scramble(hashes)
-
-    def _id_at(self, positions: np.ndarray) -> np.ndarray:
-        return self._ids[np.searchsorted(self._words.bounds, positions, "right") - 1]
-
-    def _covered(self, positions: np.ndarray, first: int, end: int) -> np.ndarray:
-        """Whether each word lies from ``first`` to just before ``end`` words after a position."""
-        size = len(self._places)
-        opening = np.bincount(np.maximum(positions + first, 0), minlength=size + 1)
-        closing = np.bincount(positions + end, minlength=size + 1)
-        return np.cumsum(opening - closing)[:size] > 0
-
-    def _by_bucket(self, **columns: tuple[np.ndarray, np.ndarray]) -> pa.Table:
-        """A row per bucket, from each column's ascending buckets and the values that go there."""
-        used = np.unique(np.concatenate([to[starts_run(to)] for to, _ in columns.values()]))
-        cells = {
-            name: pack(values, np.append(np.searchsorted(to, used), len(to)))
-            for name, (to, values) in columns.items()
-        }
-        shard = np.full(len(used), self._number, np.int32)
-        return pa.table({"shard": shard, "bucket": used.astype(np.int32), **cells})
+    stretch = ["source_id", "source_start", "length"]
+    wanted = diagonals.select(*stretch).distinct().withColumn("shard", shard_of("source_id"))
+    passages = in_shards(Shard.passages, wanted, f"{_STRETCH}, passage string")
+    with_passages = diagonals.join(passages.hint("merge"), stretch)
+    return in_shards(Shard.without_repeats, with_passages, _RESULT)
 
 
 def _probe_index(bucket: pa.Table) -> pa.Table:
@@ -218,45 +100,17 @@ def _probe_index(bucket: pa.Table) -> pa.Table:
     index, which, holders = np.unique(blocks, return_inverse=True, return_counts=True)
     probes = np.sort(unpack(bucket["probes"], "<u4")[0])
     is_probed = np.searchsorted(probes, index, "right") > np.searchsorted(probes, index)
-    return _answers(bucket, "probe", (is_probed | (holders > 1))[which], bounds)
+    return answers_to(bucket, bounds, (is_probed | (holders > 1))[which])
 
 
-def _match_extensions(bucket: pa.Table) -> pa.Table:
-    """Tell each shard which of its extensions another shard has under a smaller id."""
+def _earliest_sources(bucket: pa.Table) -> pa.Table:
+    """Tell each shard which of its contexts another shard has under a smaller id, and where."""
     fingerprints, bounds = unpack(bucket["fingerprints"], "<u8")
-    first_ids, _ = unpack(bucket["first_ids"], "<i8")
-    distinct, which = np.unique(fingerprints, return_inverse=True)
-    earliest = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, which, first_ids)
-    return _answers(bucket, "extend", earliest[which] < first_ids, bounds)
-
-
-def _answers(bucket: pa.Table, step: str, flags: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    """One bit for each value that the shards sent, filled up to whole bytes for each shard."""
-    counts = np.diff(bounds)
-    places, byte_bounds = _bit_places(counts)
-    padded = np.zeros(byte_bounds[-1] * 8, bool)
-    padded[places] = flags
-    return pa.table(
-        {
-            "shard": bucket["shard"],
-            "bucket": bucket["bucket"],
-            "step": pa.repeat(step, len(counts)),
-            "count": counts,
-            "bits": pack(np.packbits(padded), byte_bounds),
-        }
-    )
-
-
-def _answered(answers: pa.Table, step: str) -> np.ndarray:
-    """The bits that a shard got back in a step, in the order in which it sent the values."""
-    answers = answers.filter(pc.equal(answers["step"], step)).sort_by("bucket")
-    if not answers.num_rows:
-        return np.zeros(0, bool)
-    places, _ = _bit_places(answers["count"].to_numpy())
-    return np.unpackbits(unpack(answers["bits"], "u1")[0]).view(bool)[places]
-
-
-def _bit_places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    byte_bounds = bounds_of((counts + 7) // 8)
-    return np.repeat(byte_bounds[:-1] * 8, counts) + positions_within(counts), byte_bounds
+    ids, places = unpack(bucket["ids"], "<i8")[0], unpack(bucket["places"], "<u4")[0]
+    by_id = np.argsort(ids, kind="stable")
+    _, first, which = np.unique(fingerprints[by_id], return_index=True, return_inverse=True)
+    earliest = np.empty_like(by_id)
+    earliest[by_id] = by_id[first][which]
+    has_earlier = ids[earliest] < ids
+    named = earliest[has_earlier]
+    return answers_to(bucket, bounds, has_earlier, ids=ids[named], places=places[named])

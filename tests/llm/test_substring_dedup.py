@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
 from random import Random
 
 import pytest
@@ -30,7 +29,8 @@ def quoting_texts() -> dict[int, str | None]:
 
 
 @pytest.mark.parametrize(
-    ("min_words", "shard_bytes"), [(13, 1 << 20), (13, 5_000), (50, 1 << 20), (8, 1 << 20), (1, 9_000)]
+    ("min_words", "shard_bytes"),
+    [(13, 1 << 20), (13, 5_000), (50, 1 << 20), (8, 1 << 20), (1, 9_000)],
 )
 def test_exactly_the_repeated_windows_go(spark, min_words, shard_bytes):
     texts = quoting_texts()
@@ -44,15 +44,18 @@ def test_exactly_the_repeated_windows_go(spark, min_words, shard_bytes):
         n_words, n_removed, spans, text = found[key]
         assert (n_words, n_removed) == (len(words), len(removed))
         assert text == " ".join(word for at, word in enumerate(words) if at not in removed)
-        assert {at for start, length in spans for at in range(start, start + length)} == removed
-        assert all(sum(one) < other[0] for one, other in pairwise(spans))
+        assert {span.start + at for span in spans for at in range(span.length)} == removed
+        for start, length, source_id, source_start in spans:
+            source = brute_force.words(texts[source_id])
+            assert source_id < key and words[start:][:length] == source[source_start:][:length]
 
 
 def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     words = prose(Random(3), 300_000)
     docs = documents(spark, {1: " ".join(words), 2: " ".join(["Own", *words[-55:], "end."])})
     found = by_id(remove_repeated_passages(docs))
-    assert found[2] == (57, 55, [(1, 55)], "Own end.") and found[1][:3] == (300_000, 0, [])
+    assert found[2] == (57, 55, [(1, 55, 1, 299_945)], "Own end.")
+    assert found[1][:3] == (300_000, 0, [])
 
 
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}])
