@@ -139,7 +139,8 @@ def _line_measures(lines: Column, rules: QualityRules) -> Column:
 
     # A blank line gets its number behind a line feed, so that it is no repeat of another.
     tagged = F.transform(
-        lines, lambda line, at: F.when(line.rlike(WORD), line).otherwise(F.concat_ws("\n", line, at))
+        lines,
+        lambda line, at: F.when(line.rlike(WORD), line).otherwise(F.concat_ws("\n", line, at)),
     )
     firsts = F.transform(F.array_distinct(tagged), lambda line: F.substring_index(line, "\n", 1))
     return let(
@@ -167,13 +168,18 @@ def _line_fault(line: Column, rules: QualityRules) -> Column:
 
 def _word_measures(words: Column, window: int) -> Column:
     """Windows are spelled out and sorted only in texts where two of them hash alike."""
-    starts = F.sequence(F.lit(1), F.size(words) - window + 1)
+
+    def window_at(items: Column, start: Column) -> list[Column]:
+        """Inside a lambda, ``slice`` would copy the whole array for every window."""
+        return [items[start + offset] for offset in range(window)]
+
+    starts = F.sequence(F.lit(0), F.size(words) - window)
     window_hashes = let(
         F.transform(words, lambda word: F.xxhash64(word)),
-        lambda hashes: F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, window))),
+        lambda hashes: F.transform(starts, lambda at: F.xxhash64(*window_at(hashes, at))),
     )
     windows = F.transform(
-        starts, lambda at: _struct(words=F.concat_ws(" ", F.slice(words, at, window)), start=at)
+        starts, lambda at: _struct(words=F.concat_ws(" ", *window_at(words, at)), start=at)
     )
     repeat_words = (
         F.when(F.size(words) <= window, 0)

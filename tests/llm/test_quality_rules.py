@@ -40,7 +40,7 @@ def test_each_line_goes_by_its_own_rule(spark):
 
 
 def test_repeated_lines_go_and_blank_ones_stay(spark):
-    (row,) = assess_documents(documents(spark, {1: f"Hello.\n\n \n{BODY}\n\nHello.\n \n"})).collect()
+    row = assess_documents(documents(spark, {1: f"Hello.\n\n \n{BODY}\n\nHello.\n \n"})).first()
     assert (row.n_dup_lines, row.clean_text) == (1, f"Hello.\n\n \n{BODY}\n\n \n")
 
 
@@ -55,7 +55,8 @@ def test_a_document_goes_once_it_loses_over_two_fifths(spark):
 
 def test_base_measures_equal_plain_python(spark):
     random = Random(3)
-    texts = [*ODD_TEXTS, "<a> & *b* #1 $2 3% |", "a\r\na\r\na\n\n\n", " ".join(prose(random, 60_000) * 2)]
+    texts = [*ODD_TEXTS, "<a> & *b* #1 $2 3% |", "a\r\na\r\na\n\n\n"]
+    texts += [" ".join(prose(random, 200_000) * 2)]
     texts += ["go " * count for count in (7, 8, 9, 19, 20)]
     texts += [" ".join(prose(random, count)) for count in (8, 9, 19, 20)]
     for filler in (41, 42, 43):
