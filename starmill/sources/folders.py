@@ -55,6 +55,12 @@ class Folder:
         with closing(file_system.open(path)) as stream:
             return bytes(stream.readAllBytes())
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that no other has."""
+        (file_system, path), (_, new_path) = (self / name)._resolve(), (self / new_name)._resolve()
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}.")
+
     def create_temporary(self) -> tuple[Folder, Callable[[], None]]:
         """Make a uniquely named subfolder that goes when the application ends.
 
