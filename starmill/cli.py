@@ -24,11 +24,13 @@ from starmill.warehouse.exploration import ANALYSES
 log = logging.getLogger("starmill")
 
 
-def init(spark: SparkSession, location: str, *, prefix: str, reset: bool) -> DataFrame:
+def init(
+    spark: SparkSession, location: str, *, prefix: str, reset: bool, drop_managed: bool
+) -> DataFrame:
     """Create the layers and their empty tables, and list them."""
     warehouse = Warehouse(spark, location, prefix)
     if reset:
-        warehouse.reset()
+        warehouse.reset(drop_managed)
     return warehouse.list_tables()
 
 
@@ -70,7 +72,7 @@ def queries(spark: SparkSession) -> DataFrame:
 
 # Each command's function, and the arguments that it takes after the session.
 COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
-    "init": (init, "location --prefix --reset"),
+    "init": (init, "location --prefix --reset --drop-managed"),
     "load-bronze": (jobs.run_bronze_load, "source_dir location --prefix --load-id --allow-missing"),
     "load-silver": (jobs.run_silver_load, "location --prefix --load-id --as-of"),
     "publish-gold": (jobs.run_gold_publish, "location --prefix --load-id --as-of --only-outdated"),
@@ -109,6 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--load-id": {"default": new_load_id(), "help": "give that of a stopped run to resume it"},
         "--allow-missing": {"action": "store_true", "help": "empty the tables of absent feeds"},
         "--reset": {"action": "store_true", "help": "first drop everything in the warehouse"},
+        "--drop-managed": {"action": "store_true", "help": "let a reset drop managed tables too"},
         "--interval": {"help": "keep running and look this often, such as '1 minute'"},
         "--master": {"help": "Spark master, if spark-submit does not set one"},
         "--output": {"help": "write the result as Parquet to this new folder"},

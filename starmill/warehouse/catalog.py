@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterable, Mapping
 from functools import cache, partial
@@ -13,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.catalog import Table
 
 from starmill.operators.frames import concurrently, literal_rows
+from starmill.operators.staging import scratch_folder
 from starmill.plans.star import Star, StoredStar
 from starmill.schemas import AUDIT, GOLD, LAYERS, Layer, ddl
 from starmill.sources.folders import Folder
 from starmill.sources.journals import Journal
 from starmill.sources.tables import StoredTable, new_load_id
 
+log = logging.getLogger(__name__)
+
 # The folders of a warehouse that hold declared tables.
 _AREAS = {**LAYERS, "audit": AUDIT}
 
@@ -149,13 +153,14 @@ class Warehouse:
         """Where the deliveries since the last full load are merged with it."""
         return f"{self.location}/merged/{self.require_complete('bronze')}"
 
-    def reset(self) -> None:
+    def reset(self, drop_managed: bool = False) -> None:
         """Drop everything in the three layers and recreate the empty bronze and silver tables.
 
-        No file is deleted. For that reason a managed table that somebody has put into a
-        layer, whose files would go with it, stops the reset before anything has changed.
+        No file is deleted. A managed table that somebody has put into a layer stops the reset
+        before anything has changed. With ``drop_managed`` it is dropped too, and its files stay.
         """
-        self._unregister({self.sql_name(layer, each.name): each for layer, each in self._listed()})
+        entries = {self.sql_name(layer, each.name): each for layer, each in self._listed()}
+        self._unregister(entries, drop_managed)
         load_id = new_load_id()
         self._publications().record(load_id, "{}")
         concurrently(self.spark, lambda table: table.drop(load_id), self._tables())
@@ -256,13 +261,28 @@ class Warehouse:
                 self._unregister({table: entry})
         self.spark.sql(f"{statement} LOCATION :path", args={"path": path})
 
-    def _unregister(self, entries: dict[str, Table]) -> None:
+    def _unregister(self, entries: dict[str, Table], drop_managed: bool = False) -> None:
         managed = [name for name, entry in entries.items() if entry.tableType == "MANAGED"]
-        if managed:
+        if managed and not drop_managed:
             raise WarehouseError(f"Drop or move these managed tables first: {', '.join(managed)}")
+        for name in managed:
+            self._detach_files(name)
         for name, entry in entries.items():
             self.spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {name}")
 
+    def _detach_files(self, table: str) -> None:
+        """Point a managed table at a new, empty folder, so that dropping it deletes only that."""
+        spark, parts = self.spark, [""]
+        if any(column.isPartition for column in spark.catalog.listColumns(table)):
+            listed = spark.sql(f"SHOW PARTITIONS {table}").collect()
+            parts += [_partition_clause(row["partition"]) for row in listed]
+        empty = Folder(spark, scratch_folder(spark)).qualified()
+        for part in parts:
+            spark.sql(f"ALTER TABLE {table} {part} SET LOCATION :path", args={"path": empty})
+        if spark.table(table).inputFiles():
+            raise WarehouseError(f"Dropping {table} would delete its files; drop it yourself.")
+        log.warning("The files of %s stay where they are, for its owner to remove.", table)
+
     def _listed(self) -> list[tuple[str, Table]]:
         return [
             (layer, table)
@@ -273,3 +293,10 @@ class Warehouse:
 
     def _tables(self) -> list[StoredTable]:
         return [self.stored(area, name) for area, tables in _AREAS.items() for name in tables]
+
+
+def _partition_clause(name: str) -> str:
+    """The SQL that picks the partition of this name, such as ``year=2024/country=DE``."""
+    pairs = (map(unquote, level.split("=")) for level in name.split("/"))
+    conditions = (f"`{key}` = {json.dumps(value, ensure_ascii=False)}" for key, value in pairs)
+    return f"PARTITION ({', '.join(conditions)})"

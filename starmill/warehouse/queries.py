@@ -65,7 +65,7 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds the raw tables; each table's rows before and after."""
     with bronze_warehouse_of(spark, data_dir, copy=True) as warehouse:
         before = summaries.row_counts(warehouse, ["bronze", "silver"], "rows_before")
-        warehouse.reset()
+        warehouse.reset(drop_managed=True)
         after = summaries.row_counts(warehouse, ["bronze", "silver"], "rows_after")
         return (
             warehouse.list_columns()

@@ -68,7 +68,7 @@ def test_step_by_step_load(run, tmp_path):
     superseded = run("superseded", *warehouse)
     assert "bronze/crm_cust_info/000000001" in superseded and superseded.count("/merged/") == 1
     assert "|sales_details.csv|1 " in run("ingest-sales", source, tmp_path / "ingest")
-    assert "gold" not in run("init", *warehouse, "--reset")
+    assert "gold" not in run("init", *warehouse, "--reset", "--drop-managed")
 
 
 def test_ready_made_queries_can_be_listed_and_stored(spark, run, small_dir, tmp_path):

@@ -220,3 +220,13 @@ def test_reset_leaves_a_managed_table_to_its_owner(spark, tmp_path):
     with pytest.raises(WarehouseError, match="notes"):
         warehouse.reset()
     assert warehouse.table("gold", "notes").count() == 3
+
+
+@pytest.mark.parametrize("partitions", [[], ["topic", "id"]])
+def test_reset_drops_a_managed_table_on_request_and_keeps_its_files(spark, tmp_path, partitions):
+    warehouse = Warehouse(spark, str(tmp_path), new_prefix())
+    notes = spark.range(3).selectExpr("'text' AS note", "if(id > 0, 'a/b=\"c', NULL) topic", "id")
+    notes.write.saveAsTable(warehouse.sql_name("gold", "notes"), partitionBy=partitions)
+    warehouse.reset(drop_managed=True)
+    assert warehouse.list_tables().count() == 12
+    assert rows_of(spark.read.parquet(f"{tmp_path}/databases/gold/notes")) == rows_of(notes)
