@@ -18,6 +18,7 @@ from starmill.llm.quality_rules import assess_documents
 from starmill.llm.site_templates import extract_main_text
 from starmill.llm.substring_dedup import remove_repeated_passages
 from starmill.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from starmill.llm.warc_files import read_records
 from starmill.operators.staging import scratch_folder
 from starmill.sources.extracts import extract_path
 
@@ -94,7 +95,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it reads back from web archives in which equal payloads are stored once."""
     folder = f"{scratch_folder(spark)}/archives"
     warc.write_archives(_pages(spark, data_dir), folder, datetime.now(timezone.utc))
-    records = warc.read_records(spark, folder).drop("payload")
+    records = read_records(spark, folder).drop("payload")
     return warc.archived_pages(warc.assemble_captures(records))
 
 

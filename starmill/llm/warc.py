@@ -1,56 +1,32 @@
-"""Web archives (WARC 1.1): writing pages, reading records, and assembling captures.
+"""Web archives (WARC 1.1): pages as records, and records as captures and pages again.
 
 A crawler stores one fetch as several records: the request, the response and metadata, tied
 together by ``WARC-Concurrent-To`` and not always in one file. ``assemble_captures`` joins
-them by those identifiers into one nested row. Files go through Spark's own text source and
-sink, so they may lie on any file system and a lost task leaves no partial file.
+them by those identifiers into one nested row. ``warc_files`` reads and writes the records.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import groupby
-from operator import itemgetter
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmill.llm.documents import or_empty
-from starmill.llm.tasks import BATCH_BYTES, bounded_batches, ship_library
+from starmill.llm.warc_files import LINE_END, write_records
 from starmill.operators.joins import lookup
 from starmill.operators.staging import materialize
 
-_LINE_END = "\r\n"
-_BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 
 # The types of record that a capture is built around.
 _MAIN_TYPES = ("response", "revisit", "resource")
 
-_RECORD = pa.schema(
-    {
-        "record_id": pa.string(),
-        "record_type": pa.string(),
-        "date": pa.string(),
-        "target_uri": pa.string(),
-        "concurrent_to": pa.list_(pa.string()),
-        "refers_to": pa.string(),
-        "http_head": pa.string(),
-        "fields": pa.map_(pa.string(), pa.string()),
-        "payload": pa.binary(),
-    }
-)
-
 
 def write_archives(
     pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 1_000
 ) -> None:
-    """Write a request, a response and a metadata record per page, as gzip files in a new folder.
+    """Write a request, a response and a metadata record per page, as archives in a new folder.
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the largest
     ``page_id`` is the response, and the others are revisit records that refer to it. The
@@ -58,8 +34,8 @@ def write_archives(
 
     Null html is an empty payload, long ones are stored whole, and a null or empty url is
     ``about:blank``. A repeated row writes the same records again, which read back as one
-    capture. A row without an id is left out, other columns are ignored, and an empty table
-    gives an archive without records.
+    capture; rows that share an id but differ are a capture each. A row without an id is left
+    out, other columns are ignored, and an empty table gives an archive without records.
     """
     url = F.coalesce(F.nullif(or_empty("url"), F.lit("")), F.lit("about:blank"))
     for character in " \t\r\n":
@@ -69,6 +45,7 @@ def write_archives(
         "page_id",
         url.alias("url"),
         html.alias("html"),
+        F.sha1(html).alias("sha1"),
         F.when(F.octet_length(html) >= min_revisit_bytes, F.sha2(html, 256)).alias("content"),
     )
     originals = materialize(
@@ -78,25 +55,8 @@ def write_archives(
         .drop("lowest")
     )
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records = lookup(keyed, originals, "content").select(F.explode(_page_records(F.lit(date))))
-    records.write.text(folder, compression="gzip", lineSep=_BLANK_LINE.decode())
-
-
-def read_records(spark: SparkSession, path: str, compressed: bool = True) -> DataFrame:
-    """A row per record of the archives at a path.
-
-    Besides the WARC headers, a row has the ``http_head``, the named ``fields`` of a metadata
-    block, and the ``payload`` with its ``payload_bytes`` and ``payload_sha1``. Files ending in
-    ``.gz`` are streamed a record at a time; pass ``compressed=False`` for plain ones, which are
-    read a file at a time. A damaged or cut-off file is an error that names it.
-    """
-    ship_library(spark)
-    pieces = spark.read.text(path, wholetext=not compressed, lineSep=_BLANK_LINE.decode()).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece")
-    )
-    return pieces.mapInArrow(_parse_files, from_arrow_schema(_RECORD)).withColumns(
-        {"payload_bytes": F.length("payload").cast("long"), "payload_sha1": F.sha1("payload")}
-    )
+    records = F.explode(_page_records(F.lit(date))).alias("record")
+    write_records(lookup(keyed, originals, "content").select(records), folder)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -136,18 +96,21 @@ def archived_pages(captures: DataFrame) -> DataFrame:
     """The pages that ``write_archives`` stored, with each revisit resolved to its original.
 
     Returns ``page_id``, ``payload_bytes`` and ``payload_digest`` (SHA-1) of the full payload,
-    ``record_type``, ``refers_to`` (the original's page id) and ``url``.
+    ``record_type``, ``refers_to`` (the original's page id) and ``url``; and the full ``payload``
+    itself if the captures carry theirs.
     """
     page_id = F.get("metadata", 0)["fields"]["page-id"].try_cast("long")
+    has_payload = "payload" in captures.schema["response"].dataType.names
+    content = ["response.payload_bytes", "response.payload_sha1"]
+    if has_payload:
+        content.append("response.payload")
     stored = materialize(
         captures.where(F.col("response").isNotNull()).select(
             "capture_id",
             "response.record_type",
             "response.refers_to",
             "response.target_uri",
-            F.struct(
-                page_id.alias("page_id"), "response.payload_bytes", "response.payload_sha1"
-            ).alias("own"),
+            F.struct(page_id.alias("page_id"), *content).alias("own"),
         )
     )
     originals = stored.select("capture_id", "own").toDF("refers_to", "original")
@@ -159,6 +122,7 @@ def archived_pages(captures: DataFrame) -> DataFrame:
         "record_type",
         F.col("original.page_id").alias("refers_to"),
         F.col("target_uri").alias("url"),
+        *([full["payload"].alias("payload")] if has_payload else []),
     )
 
 
@@ -188,13 +152,13 @@ def _capture_ids(records: DataFrame, mains: DataFrame) -> DataFrame:
 
 def _page_records(date: Column) -> Column:
     """The three records of a page, each without the blank line that ends it."""
-    page_id, url, html, original = map(F.col, ("page_id", "url", "html", "original"))
+    page_id, url, html, sha1, original = map(F.col, ("page_id", "url", "html", "sha1", "original"))
     is_revisit = original["page_id"] != page_id
 
     def record(role: str, kind: Column, headers: dict[str, Column], block: Column) -> Column:
         headers = {
             "WARC-Type": kind,
-            "WARC-Record-ID": _record_id(role, page_id, url, date),
+            "WARC-Record-ID": _record_id(role, page_id, url, sha1, date),
             "WARC-Date": date,
             "WARC-Target-URI": url,
             **headers,
@@ -202,7 +166,7 @@ def _page_records(date: Column) -> Column:
         }
         return F.concat(_head(F.lit("WARC/1.1"), headers), block)
 
-    to_response = {"WARC-Concurrent-To": _record_id("response", page_id, url, date)}
+    to_response = {"WARC-Concurrent-To": _record_id("response", page_id, url, sha1, date)}
     host, target = (F.regexp_extract(url, "://([^/?#]*)/?([^#]*)", group) for group in (1, 2))
     request = record(
         "request",
@@ -214,7 +178,7 @@ def _page_records(date: Column) -> Column:
         F.lit("HTTP/1.1 200 OK"),
         {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.octet_length(html)},
     )
-    original_id = _record_id("response", original["page_id"], original["url"], date)
+    original_id = _record_id("response", original["page_id"], original["url"], sha1, date)
     response = record(
         "response",
         F.when(is_revisit, "revisit").otherwise("response"),
@@ -223,7 +187,7 @@ def _page_records(date: Column) -> Column:
             "WARC-Refers-To": F.when(is_revisit, original_id),
             "WARC-Refers-To-Target-URI": F.when(is_revisit, original["url"]),
             "WARC-Refers-To-Date": F.when(is_revisit, date),
-            "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.sha1(html)),
+            "WARC-Payload-Digest": F.concat(F.lit("sha1:"), sha1),
             "Content-Type": F.lit("application/http; msgtype=response"),
         },
         F.when(is_revisit, http_head).otherwise(F.concat(http_head, html)),
@@ -232,7 +196,7 @@ def _page_records(date: Column) -> Column:
         "metadata",
         F.lit("metadata"),
         {**to_response, "Content-Type": F.lit("application/warc-fields")},
-        F.concat(F.lit("page-id: "), page_id, F.lit(_LINE_END)),
+        F.concat(F.lit("page-id: "), page_id, F.lit(LINE_END)),
     )
     return F.array(request, response, metadata)
 
@@ -240,78 +204,10 @@ def _page_records(date: Column) -> Column:
 def _head(first_line: Column, headers: dict[str, Column]) -> Column:
     """A first line, the headers that are not null, and a blank line."""
     lines = (F.concat(F.lit(f"{name}: "), value) for name, value in headers.items())
-    return F.concat_ws(_LINE_END, first_line, *lines, F.lit(_LINE_END))
+    return F.concat_ws(LINE_END, first_line, *lines, F.lit(LINE_END))
 
 
-def _record_id(role: str, page_id: Column, url: Column, date: Column) -> Column:
+def _record_id(role: str, *capture: Column) -> Column:
     """A name-based UUID, so that a retried task writes the same identifiers."""
-    digest = F.md5(F.concat_ws(" ", F.lit(role), page_id, url, date))
+    digest = F.md5(F.concat_ws(" ", F.lit(role), *capture))
     return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
-
-
-def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (
-        row
-        for batch in bounded_batches(batches, ["piece"])
-        for row in zip(batch["file"].to_numpy(False), batch["piece"].to_numpy(False), strict=True)
-    )
-    rows, size = [], 0
-    for file, own in groupby(pieces, itemgetter(0)):
-        for head, block in _split_records(map(itemgetter(1), own), file):
-            rows.append(_record_row(head, block))
-            size += len(head) + len(block)
-            if size >= BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, _RECORD)
-                rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _RECORD)
-
-
-def _split_records(pieces: Iterable[bytes], file: str) -> Iterator[tuple[bytes, bytes]]:
-    """The head and block of each record, from a file's content cut at its blank lines.
-
-    A block is as long as its head says, whatever it holds.
-    """
-    head_pattern = re.compile(rb"[\r\n]*(WARC/\d.*?\r\n)\r\n", re.DOTALL)
-    length_pattern = re.compile(rb"\nContent-Length:\s*(\d+)", re.IGNORECASE)
-    unread = bytearray()
-    for piece in pieces:
-        unread += piece + _BLANK_LINE
-        while (head := head_pattern.match(unread)) and (length := length_pattern.search(head[1])):
-            end = head.end() + int(length[1])
-            if len(unread) < end + len(_BLANK_LINE):
-                break
-            yield bytes(head[1]), bytes(unread[head.end() : end])
-            del unread[:end]
-        else:
-            if unread.strip(b"\r\n"):
-                raise ValueError(f"{file} holds no WARC record at {bytes(unread[:40])!r}")
-    if unread.strip(b"\r\n"):
-        raise ValueError(f"{file} ends in the middle of a record")
-
-
-def _record_row(head: bytes, block: bytes) -> dict:
-    named = _named_fields(head)
-    headers = dict(named)
-    content_type, http_head = headers.get("content-type", ""), None
-    if content_type.startswith("application/http"):
-        raw_head, _, block = block.partition(_BLANK_LINE)
-        http_head = raw_head.decode(errors="replace")
-    has_fields = content_type.startswith("application/warc-fields")
-    return {
-        "record_id": headers.get("warc-record-id"),
-        "record_type": headers.get("warc-type"),
-        "date": headers.get("warc-date"),
-        "target_uri": headers.get("warc-target-uri"),
-        "concurrent_to": [value for name, value in named if name == "warc-concurrent-to"],
-        "refers_to": headers.get("warc-refers-to"),
-        "http_head": http_head,
-        "fields": dict(_named_fields(block)) if has_fields else None,
-        "payload": block,
-    }
-
-
-def _named_fields(lines: bytes) -> list[tuple[str, str]]:
-    """The ``name: value`` lines, with names in lower case and folded lines joined."""
-    text = _FOLDED_LINE.sub(" ", lines.decode(errors="replace"))
-    parts = (line.partition(":") for line in text.split(_LINE_END))
-    return [(name.lower(), value.strip(" \t")) for name, colon, value in parts if colon]

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import zlib
 from datetime import datetime, timezone
 
 import pytest
 
 from starmill.llm import warc
+from starmill.llm.warc_files import read_records
+from tests.comparison import rows_of
 from tests.llm.corpus import by_id, pages
 
 NOON = datetime(2025, 4, 1, 12, tzinfo=timezone.utc)
@@ -35,13 +38,14 @@ def test_pages_come_back_byte_for_byte_and_large_copies_are_revisits(request, tm
     folder, last = str(tmp_path / "archives"), len(rows) - 1
     warc.write_archives(pages(spark, [*rows, rows[2], rows[last], (None, None, "x")]), folder, NOON)
 
-    captures = warc.assemble_captures(warc.read_records(spark, folder))
+    captures = warc.assemble_captures(read_records(spark, folder))
     found = warc.archived_pages(captures).collect()
     assert sorted(row.page_id for row in found) == list(range(len(rows)))
-    for page_id, *columns, _ in found:
+    for page_id, *columns, _, resolved in found:
         payload = (payloads[page_id] or "").encode()
         kind = ["revisit", last] if 8 <= page_id < last else ["response", None]
         assert columns == [len(payload), hashlib.sha1(payload).hexdigest(), *kind]
+        assert resolved == payload
     for _, response, (fetch,), (metadata,) in captures.collect():
         stored = (payloads[int(metadata.fields["page-id"])] or "").encode()
         assert response.payload == (stored if response.record_type == "response" else b"")
@@ -63,7 +67,7 @@ def test_captures_form_across_files_whichever_way_records_point(spark, tmp_path,
         members = map(gzip.compress, records) if compressed else records
         (tmp_path / f"{at}.warc{'.gz' * compressed}").write_bytes(b"".join(members))
 
-    captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path), compressed))
+    captures = warc.assemble_captures(read_records(spark, str(tmp_path)))
     parts = ["response.payload", "requests.record_id", "metadata.record_id"]
     assert by_id(captures.select("capture_id", *parts)) == {
         "<r1>": (binary, ["<q1>"], ["<m1>", "<m2>"]),
@@ -76,10 +80,49 @@ def test_captures_form_across_files_whichever_way_records_point(spark, tmp_path,
 def test_a_damaged_file_is_named(spark, tmp_path, content):
     (tmp_path / "damaged.warc.gz").write_bytes(gzip.compress(content))
     with pytest.raises(Exception, match="damaged.warc.gz"):
-        warc.read_records(spark, str(tmp_path)).collect()
+        read_records(spark, str(tmp_path)).collect()
 
 
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     folder = str(tmp_path / "archives")
     warc.write_archives(pages(spark, []), folder, NOON)
-    assert warc.archived_pages(warc.assemble_captures(warc.read_records(spark, folder))).isEmpty()
+    assert warc.archived_pages(warc.assemble_captures(read_records(spark, folder))).isEmpty()
+
+
+def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    folder, payloads = tmp_path / "archives", ["small", "x" * (1 << 24), "last"]
+    warc.write_archives(pages(spark, [(1, None, html) for html in payloads]), str(folder), NOON)
+
+    members = []
+    for file in folder.glob("part-*"):
+        assert file.name.endswith(".warc.gz")
+        rest = file.read_bytes()
+        while rest:
+            unpacker = zlib.decompressobj(wbits=31)
+            members.append(unpacker.decompress(rest))
+            assert unpacker.eof
+            rest = unpacker.unused_data
+    records = list(filter(None, members))
+    assert len(records) == 3 * len(payloads)
+    assert all(each.startswith(b"WARC/1.1\r\n") and each.endswith(b"\r\n\r\n") for each in records)
+    captures = warc.assemble_captures(read_records(spark, str(folder)).drop("payload"))
+    sizes = rows_of(captures.select("response.payload_bytes"))
+    assert sizes == {(len(html),): 1 for html in payloads}
+
+
+def test_a_plain_file_is_read_across_splits_beside_a_gzip_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "331")
+    blocks = {f"r{at}": LOOKALIKE.encode() * at + bytes([255 - at]) for at in range(12)}
+    plain = b"".join(record("resource", name, block) for name, block in blocks.items())
+    (tmp_path / "plain.warc").write_bytes(plain)
+    (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(record("resource", "packed", b"x")))
+    found = rows_of(read_records(session, str(tmp_path)).select("record_id", "payload"))
+    assert found == {(f"<{name}>", block): 1 for name, block in {**blocks, "packed": b"x"}.items()}
+
+
+def test_records_without_an_id_stay_apart(spark, tmp_path):
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 1\r\n\r\n"
+    (tmp_path / "anonymous.warc").write_bytes(head + b"a\r\n\r\n" + head + b"b\r\n\r\n")
+    captures = warc.assemble_captures(read_records(spark, str(tmp_path)))
+    assert rows_of(captures.select("response.payload")) == {(b"a",): 1, (b"b",): 1}
