@@ -5,6 +5,8 @@ are encoded in parallel tasks and joined again in pairs, up the same tree. Token
 are wrong, so a window around each join is encoded anew, and doubled until its tokens agree
 exactly with the left side's on the left and with the right side's on the right. Merges act
 on neighbours only, so beyond an agreement nothing can differ from encoding the whole text.
+
+The leaves of repeated rows are counted map-side, so each is shuffled and encoded only once.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from tokenizers import Tokenizer
 from starmill.llm.documents import texts_of
 from starmill.llm.tasks import bounded_batches, pack, ship_library, unpack
 from starmill.llm.words import Words
+from starmill.operators.frames import repeated
 
 TOKEN_ID = "<u4"
 
@@ -74,14 +77,13 @@ def encode_documents(
 
     def join_leaves(leaves: pa.Table) -> pa.Table:
         codec = _codec(definition.value)
-        _, in_order = np.unique(leaves["leaf"], return_index=True)
         pieces = [
             Piece(leaf["text"], np.frombuffer(leaf["token_ids"], TOKEN_ID))
-            for leaf in leaves.take(in_order).to_pylist()
+            for leaf in leaves.sort_by("leaf").to_pylist()
         ]
-        copies = leaves.filter(pc.equal(leaves["leaf"], 0))["doc_id"].combine_chunks()
-        token_ids = pa.repeat(concatenate(codec, pieces).ids.tobytes(), len(copies))
-        return pa.table(_encoded_rows(codec, copies, token_ids, decode))
+        token_ids = pa.array([concatenate(codec, pieces).ids.tobytes()])
+        row = _encoded_rows(codec, leaves["doc_id"][:1].combine_chunks(), token_ids, decode)
+        return pa.table(row).append_column("copies", leaves["copies"][:1])
 
     texts = texts_of(docs)
     is_long = F.octet_length("text") > leaf_chars
@@ -89,12 +91,14 @@ def encode_documents(
     from_leaves = (
         texts.where(is_long)
         .mapInArrow(lambda batches: _leaves(batches, leaf_chars), leaf_columns)
-        .repartition("doc_id", "text_digest", "leaf")
-        .mapInArrow(encode_leaves, f"{leaf_columns}, token_ids binary")
+        .groupBy("doc_id", "text_digest", "leaf", "text")
+        .agg(F.count("*").alias("copies"))
+        .mapInArrow(encode_leaves, f"{leaf_columns}, copies long, token_ids binary")
         .groupBy("doc_id", "text_digest")
-        .applyInArrow(join_leaves, schema)
+        .applyInArrow(join_leaves, f"{schema}, copies long")
     )
-    return texts.where(~is_long).mapInArrow(encode_whole, schema).unionByName(from_leaves)
+    whole = texts.where(~is_long).mapInArrow(encode_whole, schema)
+    return whole.unionByName(repeated(from_leaves, F.col("copies")).drop("copies"))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -7,12 +7,45 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.frames import repeated
+from starmill.operators.staging import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The most ids that are broadcast to save a shuffle of the texts: 16 MB of numbers.
 BROADCAST_IDS = 2_000_000
 
 
+class Corpus:
+    """A table's ``texts``, one for each id, for the operators that refer to documents by id.
+
+    Rows that share an id are one document, with the greatest of their texts in byte order. They
+    are folded map-side, so an id that most rows have fills no task. Rows without an id go.
+    """
+
+    def __init__(self, docs: DataFrame):
+        self.texts = identified_texts(docs)
+        counts = self.texts.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
+        self._repeats = materialize(counts.where(F.col("n_rows") > 1))
+        self._has_repeats = not self._repeats.isEmpty()
+        if self._has_repeats:
+            shared = with_ids(self.texts, self._repeats).groupBy("doc_id")
+            folded = materialize(shared.agg(F.max("text").alias("text")))
+            self.texts = without_ids(self.texts, self._repeats).union(folded)
+
+    def with_row_counts(self, answers: DataFrame) -> DataFrame:
+        """Add ``n_rows``, the number of the table's rows, to a row for each ``doc_id``."""
+        if not self._has_repeats:
+            return answers.withColumn("n_rows", F.lit(1).cast("long"))
+        return answers.join(self._repeats.hint("merge"), "doc_id", "left").fillna(1, "n_rows")
+
+    def per_row(self, answers: DataFrame) -> DataFrame:
+        """Repeat the row for each ``doc_id`` as often as the table has that id."""
+        if not self._has_repeats:
+            return answers
+        return repeated(self.with_row_counts(answers), F.col("n_rows")).drop("n_rows")
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of every row, with null texts made empty."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))

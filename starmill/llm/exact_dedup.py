@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.documents import identified_texts, let, with_ids, without_ids
+from starmill.llm.documents import Corpus, let, or_empty, with_ids, without_ids
 from starmill.llm.tasks import bounded_batches, ship_library
 from starmill.operators.frames import union_all
 from starmill.operators.joins import lookup
@@ -37,62 +37,60 @@ def exact_duplicate_groups(
 
     Returns ``doc_id``, ``keep_id`` (the group's largest id), ``group_size``, ``kept`` and
     ``n_rows``. Null equals the empty text. Neither ``chunk_bytes`` nor ``primes`` changes the
-    result. An id names one text: rows that repeat it are one document, counted in ``n_rows``.
-    A row without an id is left out, other columns are ignored, and an empty table gives an
-    empty result.
+    result. Rows that share an id are one document, with the greatest of their texts, and are
+    counted in ``n_rows``. A row without an id is left out, other columns are ignored, and an
+    empty table gives an empty result.
     """
-    texts = identified_texts(docs)
-    prints = materialize(fingerprints(texts, chunk_bytes, primes))
+    corpus = Corpus(docs)
+    prints = materialize(fingerprints(corpus.texts, chunk_bytes, primes))
     compared, pending = [], prints
     while not compared or not pending.isEmpty():
-        compared.append(materialize(_compare_with_last(pending, texts, chunk_bytes)))
+        compared.append(materialize(_compare_with_last(pending, corpus.texts, chunk_bytes)))
         pending = compared[-1].where(~F.col("is_copy"))
 
     copies = union_all(compared).where("is_copy").select("doc_id", "keep_id")
     sizes = materialize(copies.groupBy("keep_id").agg(F.count("*").alias("group_size")))
     keep_id = F.coalesce("keep_id", "doc_id")
-    return prints.join(lookup(copies, sizes, "keep_id"), "doc_id", "left").select(
+    groups = prints.join(lookup(copies, sizes, "keep_id"), "doc_id", "left").select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (keep_id == F.col("doc_id")).alias("kept"),
-        "n_rows",
     )
+    return corpus.with_row_counts(groups)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row, with all its columns, of each document that ``exact_duplicate_groups`` keeps."""
+    """One row, with all its columns, of each document that ``exact_duplicate_groups`` keeps.
+
+    Of rows that share an id, the one with the greatest text stays; the other columns break ties.
+    """
     groups = exact_duplicate_groups(docs)
     surplus = materialize(groups.where(~F.col("kept") | (F.col("n_rows") > 1)))
     single, repeated = without_ids(docs, surplus), surplus.where("kept")
     if repeated.isEmpty():
         return single
-    return single.union(with_ids(docs, repeated).dropDuplicates(["doc_id"]))
+    greatest = F.max_by(F.struct("*"), F.struct(or_empty("text"), F.to_json(F.struct("*"))))
+    chosen = with_ids(docs, repeated).groupBy("doc_id").agg(greatest.alias("row"))
+    return single.union(chosen.select("row.*"))
 
 
 def fingerprints(
-    docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: Sequence[int] = PRIMES
+    texts: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: Sequence[int] = PRIMES
 ) -> DataFrame:
-    """``doc_id``, ``n_rows`` and a ``fingerprint`` that is the same however the text is cut."""
-    ship_library(docs.sparkSession)
-    texts, primes = identified_texts(docs), tuple(primes)
+    """``doc_id`` and ``fingerprint`` of a ``Corpus``'s texts, the same however they are cut."""
+    ship_library(texts.sparkSession)
+    primes = tuple(primes)
     is_huge = F.octet_length("text") > chunk_bytes
     in_place = _chunks(texts.where(~is_huge), chunk_bytes)
     spread = _chunks(texts.where(is_huge), chunk_bytes).repartition("doc_id", "offset")
     terms = in_place.unionByName(spread).mapInArrow(
         lambda batches: _shifted_hashes(batches, chunk_bytes, primes),
-        "doc_id long, offset long, length long, hashes array<long>",
+        "doc_id long, length long, hashes array<long>",
     )
     residues = [F.sum(F.col("hashes")[at]) % prime for at, prime in enumerate(primes)]
-    return (
-        terms.groupBy(*terms.columns)
-        .count()
-        .groupBy("doc_id")
-        .agg(
-            F.max("count").alias("n_rows"),
-            F.concat_ws(":", F.sum("length"), *residues).alias("fingerprint"),
-        )
-    )
+    fingerprint = F.concat_ws(":", F.sum("length"), *residues)
+    return terms.groupBy("doc_id").agg(fingerprint.alias("fingerprint"))
 
 
 def _compare_with_last(prints: DataFrame, texts: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -160,7 +158,6 @@ def _shifted_hashes(
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "offset": batch["offset"],
                 "length": [len(chunk) for chunk in chunks],
                 "hashes": list(map(hashes, chunks, batch["offset"].to_pylist())),
             }

@@ -62,9 +62,10 @@ def mix_documents(docs: DataFrame, recipe: Recipe, tokens: Column | None = None)
     The result depends on the seed and the ids, and not on the partitioning.
 
     A null language or source is ``unknown``. A null or blank text has no tokens and is never
-    drawn, and a long one counts whole. Ties in the order go to the smaller id. A repeated row
-    counts once, a row without an id is left out, and other columns are ignored. An empty table
-    gives an empty mix, and a budget beyond the corpus gives all that the epochs allow.
+    drawn, and a long one counts whole. Ties in the order go to the smaller id, then to the
+    shorter text. Rows that agree in id, leaf and tokens count once, a row without an id is left
+    out, and other columns are ignored. An empty table gives an empty mix, and a budget beyond the
+    corpus gives all that the epochs allow.
     """
     sized = materialize(_sized(docs, recipe, tokens))
     slices = F.greatest(
@@ -186,7 +187,7 @@ def _place_in_last_epoch(docs: DataFrame, seed: int) -> DataFrame:
         .agg(F.sum("n_tokens").alias("tokens"))
         .select("leaf_slice", sum_before("tokens", "leaf", "slice").alias("offset"))
     )
-    within_slice = sum_before("n_tokens", "leaf_slice", "rank", "doc_id")
+    within_slice = sum_before("n_tokens", "leaf_slice", "rank", "doc_id", "n_tokens")
     return ranked.join(offsets, "leaf_slice").withColumn(
         "tokens_before", F.col("offset") + within_slice
     )

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.documents import identified_texts, without_ids
+from starmill.llm.documents import Corpus, without_ids
 from starmill.llm.shingles import hashed_shingles
 from starmill.llm.superminhash import signatures
 from starmill.llm.tasks import bounded_batches, pack, ship_library
@@ -36,13 +36,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept``
     (the document is that one). A null, empty or blank text has no shingles and stays alone.
-    Texts of any length are read whole. A repeated row gets its answer again, a row without
-    an id is left out, other columns are ignored, and an empty table gives an empty result.
+    Texts of any length are read whole. Rows that share an id all get the answer for the
+    greatest of their texts. A row without an id is left out, other columns are ignored, and an
+    empty table gives an empty result.
     """
     ship_library(docs.sparkSession)
-    texts = identified_texts(docs)
+    corpus = Corpus(docs)
     signed = materialize(
-        texts.mapInArrow(
+        corpus.texts.mapInArrow(
             lambda batches: _sign(batches, similarity),
             "doc_id long, n_shingles long, set_digest string, signature binary",
         )
@@ -52,19 +53,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         .groupBy("set_digest", "n_shingles", "signature")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    links = verified_links(materialize(_neighbourhoods(sets, similarity)), texts, similarity)
+    links = verified_links(materialize(_neighbourhoods(sets, similarity)), corpus.texts, similarity)
     grouped_sets = materialize(
         sets.join(group_roots(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .where((F.col("copies") > 1) | F.col("root").isNotNull())
         .select("set_digest", F.coalesce("root", "doc_id").alias("component"))
     )
     component = F.coalesce("component", "doc_id")
-    return lookup(signed.drop("signature"), grouped_sets, "set_digest").select(
+    groups = lookup(signed.drop("signature"), grouped_sets, "set_digest").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
         (component == F.col("doc_id")).alias("kept"),
     )
+    return corpus.per_row(groups)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmill.llm.anchors import Shard, answers_to
-from starmill.llm.documents import identified_texts
+from starmill.llm.documents import Corpus
 from starmill.llm.tasks import ship_library, unpack
 from starmill.operators.joins import shuffle_partitions
 
@@ -53,19 +53,21 @@ def remove_repeated_passages(
     source; it ends where the words differ or another source takes over. Repeats are judged on
     the input, and a passage repeated only within one document stays.
 
-    A null or blank text has no words, and texts of any length are read whole. A repeated row
-    gets its answer again, a row without an id is left out, other columns are ignored, and an
-    empty table gives an empty result. ``shard_bytes`` bounds a task's memory, not the result.
+    A null or blank text has no words, and texts of any length are read whole. Rows that share an
+    id all get the answer for the greatest of their texts. A row without an id is left out, other
+    columns are ignored, and an empty table gives an empty result. ``shard_bytes`` bounds a task's
+    memory, not the result.
     """
     ship_library(docs.sparkSession)
-    total_bytes = identified_texts(docs).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    corpus = Corpus(docs)
+    total_bytes = corpus.texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(ceil(total_bytes / shard_bytes), shuffle_partitions(docs.sparkSession))
 
     def shard_of(id_column: str) -> Column:
         return F.pmod(F.xxhash64(id_column), F.lit(shards)).cast("int")
 
     def by_shard() -> GroupedData:
-        return identified_texts(docs).withColumn("shard", shard_of("doc_id")).groupBy("shard")
+        return corpus.texts.withColumn("shard", shard_of("doc_id")).groupBy("shard")
 
     def in_shards(step, messages: DataFrame, schema: str) -> DataFrame:
         together = by_shard().cogroup(messages.groupBy("shard"))
@@ -91,7 +93,7 @@ def remove_repeated_passages(
     wanted = diagonals.select(*stretch).distinct().withColumn("shard", shard_of("source_id"))
     passages = in_shards(Shard.passages, wanted, f"{_STRETCH}, passage string")
     with_passages = diagonals.join(passages.hint("merge"), stretch)
-    return in_shards(Shard.without_repeats, with_passages, _RESULT)
+    return corpus.per_row(in_shards(Shard.without_repeats, with_passages, _RESULT))
 
 
 def _probe_index(bucket: pa.Table) -> pa.Table:
