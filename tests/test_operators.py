@@ -233,9 +233,9 @@ def test_many_bulk_baskets_store_no_candidate_pairs(spark, monkeypatch):
     monkeypatch.setattr(
         cooccurrence, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1]
     )
-    lines = spark.range(30 * 300).selectExpr("id div 300 AS basket", "pmod(hash(id), 2500) AS item")
+    lines = spark.range(50_000).selectExpr("id div 500 AS basket", "pmod(hash(id), 7200) AS item")
     found = associated_pairs(lines, 3).count()
-    assert found and sum(table.count() for table in stored) < 4 * 30 * 300 + found
+    assert found and sum(table.count() for table in stored) < 4 * 50_000 + found
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -276,12 +276,12 @@ def test_no_close_pair_is_missed(spark, edits, kept):
 
 
 def test_a_crowd_with_one_first_name_is_compared_sparingly_and_evenly(wide_spark):
-    names = wide_spark.range(10_000).selectExpr(
+    names = wide_spark.range(40_000).selectExpr(
         "'one day' AS block", "concat('alexandra ', left(md5(string(id)), 9)) AS text"
     )
     pairs = comparisons(materialize(names), 2, KEPT_SEGMENTS, 128)
     sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) < 10_000**2 / 200 and max(sizes) < 0.1 * sum(sizes)
+    assert sum(sizes) < 40_000**2 / 200 and max(sizes) < 0.1 * sum(sizes)
 
 
 def test_a_signature_that_stays_hot_is_tiled_and_loses_no_pair(wide_spark):
