@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from math import ceil
+from math import ceil, inf, prod
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,17 @@ _SLOT_BYTES = 8
 # So many narrow rows a task can sort or hash in a few hundred megabytes.
 ROWS_PER_TASK = 1_000_000
 
+# A task of a grid join holds at most so much of each table, and streams so many rows past them.
+_SLICE_BYTES = 40 << 20
+_ROWS_PER_CELL = 8 * ROWS_PER_TASK
+
+
+class KeyProfile(NamedTuple):
+    """A DataFrame's number of rows and, by column, its hot keys."""
+
+    rows: int
+    hot: dict[str, list]
+
 
 def lookup(
     rows: DataFrame,
@@ -51,22 +63,28 @@ def lookup_each(
     keys_like: DataFrame | None = None,
     even_rows: bool = False,
 ) -> DataFrame:
-    """``lookup`` for each key and table in turn, finding all hot keys of ``rows`` in one pass."""
+    """``lookup`` for each key and table in turn, finding all hot keys of ``rows`` in one pass.
+
+    Large tables with different keys share one shuffle of ``rows`` where that moves less data.
+    """
     spark, tables = rows.sparkSession, list(tables)
     fitting = concurrently(spark, fits_broadcast, (table for _, table in tables))
     large = [entry for entry, fits in zip(tables, fitting, strict=True) if not fits]
     profiled = rows if keys_like is None else keys_like
-    in_rows, in_tables = side_by_side(
+    of_rows, in_tables = side_by_side(
         spark,
-        lambda: hot_keys(profiled, [] if even_rows else [key for key, _ in large]),
-        lambda: concurrently(spark, lambda entry: hot_keys(entry[1], entry[:1]), large),
+        lambda: key_profile(profiled, [] if even_rows else [key for key, _ in large]),
+        lambda: concurrently(spark, lambda entry: hot_keys(entry[1], entry[:1])[entry[0]], large),
     )
+    is_even = all(each is None for hot in in_tables for each in hot)
+    if is_even and not any(fitting) and (slices := _grid_slices(rows, of_rows.rows, tables)):
+        return _grid_join(rows, dict(tables), slices, of_rows.hot)
     joined = rows
     for (key, table), fits in zip(tables, fitting, strict=True):
         if fits:
             joined = joined.join(F.broadcast(table), key, "left")
         else:
-            joined = _salted_join(joined, table, key, in_rows.get(key, []), in_tables.pop(0)[key])
+            joined = _salted_join(joined, table, key, of_rows.hot.get(key, []), in_tables.pop(0))
     return joined
 
 
@@ -94,13 +112,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     """
     if not _looks_small(table):
         return False
-    limit, fixed = _broadcast_limit(table), _SLOT_BYTES * (len(table.columns) + 1)
-    lengths = [
-        f"nvl(octet_length(string(`{name}`)), 0)"
-        for name, kind in table.dtypes
-        if kind.startswith(("string", "binary", "array", "map", "struct"))
-    ]
-    sizes = table.selectExpr(f"{' + '.join([f'{fixed}L', *lengths])} AS size")
+    limit, fixed, sizes = _broadcast_limit(table), _fixed_bytes(table), _row_sizes(table)
     total = sizes.coalesce(1).limit(limit // fixed + 1).selectExpr("sum(size)").collect()[0][0]
     return (total or 0) <= limit
 
@@ -127,18 +139,32 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], at_least: int = 0) -> dict
     A key with fewer rows than there are partitions is never hot: copying its matches
     to every partition would cost more than the join itself. Nor is one with under ``at_least``.
     """
+    return key_profile(rows, columns, at_least).hot
+
+
+def key_profile(
+    rows: DataFrame, columns: Sequence[str], at_least: int = 0, always_hot: float = inf
+) -> KeyProfile:
+    """The number of rows and their ``hot_keys``, also those with ``always_hot`` rows or more."""
     columns = list(dict.fromkeys(columns))
     if not columns:
-        return {}
+        return KeyProfile(0, {})
     sizes = F.lit(_HOT_KEYS_REPORTED), F.lit(_HOT_KEYS_TRACKED)
     sketches = (F.call_function("approx_top_k", F.col(name), *sizes) for name in columns)
     total, *frequent = rows.agg(F.count("*"), *sketches).first()
     partitions = shuffle_partitions(rows.sparkSession)
-    least = max(total / partitions / 4, partitions, at_least)
-    return {
+    least = min(max(total / partitions / 4, partitions, at_least), always_hot)
+    hot = {
         name: [entry["item"] for entry in entries if entry["count"] >= least]
         for name, entries in zip(columns, frequent, strict=True)
     }
+    return KeyProfile(total, hot)
+
+
+def is_among(key: str, keys: list) -> Column:
+    """Whether the column holds one of the keys, of which null may be one. Never null itself."""
+    listed = F.col(key).isin([each for each in keys if each is not None])
+    return F.when(F.col(key).isNull(), None in keys).otherwise(listed)
 
 
 def salt(columns: Sequence[str], salts: int) -> Column:
@@ -153,6 +179,19 @@ def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _fixed_bytes(table: DataFrame) -> int:
+    return _SLOT_BYTES * (len(table.columns) + 1)
+
+
+def _row_sizes(table: DataFrame) -> DataFrame:
+    lengths = [
+        f"nvl(octet_length(string(`{name}`)), 0)"
+        for name, kind in table.dtypes
+        if kind.startswith(("string", "binary", "array", "map", "struct"))
+    ]
+    return table.selectExpr(f"{' + '.join([f'{_fixed_bytes(table)}L', *lengths])} AS size")
+
+
 def _looks_small(table: DataFrame) -> bool:
     """Whether Spark's planner, which goes by compressed file sizes, would broadcast the table."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -170,14 +209,14 @@ def _salted_join(
         table = table.hint("merge")
     left, right, on = rows, table, [key]
     if in_rows:
-        is_hot = _is_among(key, in_rows)
+        is_hot = is_among(key, in_rows)
         left = left.withColumn("_row_salt", _salt_where(is_hot, rows.columns, salts))
         right = right.withColumn("_row_salt", _every_salt_where(is_hot, salts))
         on.append("_row_salt")
     if not in_table:
         return left.join(right, on, "left").drop("_row_salt")
 
-    is_hot = _is_among(key, in_table)
+    is_hot = is_among(key, in_table)
     left = left.withColumn("_table_salt", _every_salt_where(is_hot, salts))
     right = right.withColumns(
         {"_table_salt": _salt_where(is_hot, table.columns, salts), "_found": F.lit(True)}
@@ -190,9 +229,60 @@ def _salted_join(
     )
 
 
-def _is_among(key: str, keys: list) -> Column:
-    listed = F.col(key).isin([each for each in keys if each is not None])
-    return F.when(F.col(key).isNull(), None in keys).otherwise(listed)
+def _grid_slices(
+    rows: DataFrame, row_count: int, tables: Sequence[tuple[str, DataFrame]]
+) -> dict[str, int] | None:
+    """By key, the slices of a grid join, unless its copies outweigh the shuffles that it saves."""
+    spark, keys, kinds = rows.sparkSession, [key for key, _ in tables], dict(rows.dtypes)
+    hash_alike = all(kinds.get(key) == dict(table.dtypes)[key] for key, table in tables)
+    if not (row_count and hash_alike and len(set(keys)) == len(keys) > 1):
+        return None
+
+    def measure(table: DataFrame) -> int:
+        return _row_sizes(table).agg(F.sum("size")).first()[0] or 0
+
+    sizes = dict(zip(keys, concurrently(spark, measure, dict(tables).values()), strict=True))
+    slices = {key: size // _SLICE_BYTES + 1 for key, size in sizes.items()}
+    largest = max(sizes, key=sizes.get)
+    others = prod(slices.values()) // slices[largest]
+    tasks = tasks_for(spark, row_count, _ROWS_PER_CELL)
+    slices[largest] = max(slices[largest], ceil(tasks / others))
+    copies = sum(size * (prod(slices.values()) // slices[key] - 1) for key, size in sizes.items())
+    return slices if copies < (len(keys) - 1) * row_count * _fixed_bytes(rows) else None
+
+
+def _grid_join(
+    rows: DataFrame, tables: dict[str, DataFrame], slices: dict[str, int], hot: dict[str, list]
+) -> DataFrame:
+    """Each table is cut into slices by its key, and each combination of slices is one task's cell.
+
+    A row goes to the one cell that has the slices of all its keys, so it is shuffled once and
+    never sorted. A hot key's rows are scattered over the slices and its matches copied to each.
+    """
+    cells, stride, cell, copies = prod(slices.values()), 1, F.lit(0), {}
+    for key, count in slices.items():
+        is_hot, own = is_among(key, hot[key]), F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+        cell += stride * F.when(is_hot, salt(rows.columns, count)).otherwise(own)
+        lies_in = F.when(is_hot, _steps(count)).otherwise(F.array(own))
+        copies[key] = (
+            tables[key]
+            .where(F.col(key).isNotNull())
+            .withColumn("_slice", F.explode(lies_in))
+            .withColumn("_before", F.explode(_steps(stride)))
+            .withColumn("_after", F.explode(_steps(cells, stride * count)))
+            .withColumn("_cell", F.col("_before") + stride * F.col("_slice") + F.col("_after"))
+            .drop("_slice", "_before", "_after")
+        )
+        stride *= count
+    joined = rows.withColumn("_cell", cell).repartitionById(cells, "_cell")
+    for key, table in copies.items():
+        dealt = table.repartitionById(cells, "_cell").hint("shuffle_hash")
+        joined = joined.join(dealt, [key, "_cell"], "left")
+    return joined.drop("_cell")
+
+
+def _steps(stop: int, step: int = 1) -> Column:
+    return F.sequence(F.lit(0), F.lit(stop - 1), F.lit(step))
 
 
 def _salt_where(condition: Column, columns: Sequence[str], salts: int) -> Column:
