@@ -23,12 +23,24 @@ def mean_ratio_in_tenths(dividend: Column, divisor: Column) -> Column:
     fractions to 18 places. What cutting them off can have cost is given back before rounding,
     so that three thirds make a whole.
     """
-    unit = F.lit(10**18).cast("decimal(19, 0)")
+    return mean_in_tenths(**ratio_sums(dividend, divisor))
+
+
+def ratio_sums(dividend: Column, divisor: Column) -> dict[str, Column]:
+    """Aggregates, by name, that can be summed over groups and then given to ``mean_in_tenths``."""
     whole = int_div(dividend, divisor)
-    fraction = int_div(F.nullifzero(F.try_mod(dividend, divisor)).cast("int") * unit, divisor)
-    count = F.count(whole).cast("decimal(15, 0)")
-    fractions = sum_or_zero(fraction.cast("decimal(18, 0)"))
-    total = F.sum(whole).cast("decimal(19, 0)") * unit + fractions
+    fraction = int_div(F.nullifzero(F.try_mod(dividend, divisor)).cast("int") * _unit(), divisor)
+    return {
+        "quotients": F.count(whole),
+        "wholes": F.sum(whole),
+        "fractions": sum_or_zero(fraction.cast("decimal(18, 0)")),
+    }
+
+
+def mean_in_tenths(quotients: Column, wholes: Column, fractions: Column) -> Column:
+    """``mean_ratio_in_tenths`` from its ``ratio_sums``."""
+    count = quotients.cast("decimal(15, 0)")
+    total = wholes.cast("decimal(19, 0)") * _unit() + fractions
     tenths = int_div(F.abs(total) + count * (5 * 10**16 + 1), count * 10**17)
     return F.when(total < 0, -tenths).otherwise(tenths)
 
@@ -36,3 +48,7 @@ def mean_ratio_in_tenths(dividend: Column, divisor: Column) -> Column:
 def sum_or_zero(values: Column | str) -> Column:
     """Aggregate: the sum, which is 0 rather than null without values."""
     return F.coalesce(F.sum(values), F.lit(0))
+
+
+def _unit() -> Column:
+    return F.lit(10**18).cast("decimal(19, 0)")

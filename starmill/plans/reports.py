@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import months_crossed, years_crossed
-from starmill.functions.numbers import int_div, mean_ratio_in_tenths
+from starmill.functions.numbers import int_div, mean_in_tenths, ratio_sums
 from starmill.functions.text import full_name
+from starmill.operators.distinct import subtotals_with_distinct
 from starmill.plans.star import Star
 from starmill.schemas import GOLD
 
@@ -99,27 +100,34 @@ def product_report(star: Star, as_of: date) -> DataFrame:
     Undated lines count. ``total_profit`` charges the current unit cost once per line,
     whatever the quantity; ``margin_at_order_date`` gives the true margin.
     """
-    last_order = F.max("order_date")
+    prices = ratio_sums(F.col("sales_amount"), F.col("quantity"))
+    sums = {
+        "line_count": F.count("is_line"),
+        "total_sales": F.sum("sales_amount"),
+        "total_quantity": F.sum("quantity"),
+    }
+    distinct = {"total_customers": "customer_key", "total_orders": "order_number"}
+    dates = {"first_order": F.min("order_date"), "last_order": F.max("order_date")}
+    subtotals = [total.alias(name) for name, total in {**sums, **prices, **dates}.items()]
+    last_order = F.max("last_order")
 
     def summarize(sales: DataFrame, lines: DataFrame, product: str) -> DataFrame:
-        """Two distinct counts in one aggregate would make three rows of every line."""
-        totals = sales.groupBy(product).agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("customer_key").alias("total_customers"),
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            mean_ratio_in_tenths(F.col("sales_amount"), F.col("quantity")).alias("price_tenths"),
-            last_order.alias("last_order_date"),
-            months_crossed(F.min("order_date"), last_order).alias("product_lifespan"),
-            months_crossed(last_order, F.lit(as_of)).alias("recency"),
-        )
-        orders = lines.groupBy(F.col(product).alias("ordered")).agg(
-            F.count_distinct("order_number").alias("total_orders")
+        marked = sales.select(F.lit(True).alias("is_line"), "*")
+        return (
+            subtotals_with_distinct(marked, product, subtotals, distinct, keys_like=lines)
+            .groupBy(product)
+            .agg(
+                *(F.sum(name).alias(name) for name in (*sums, *distinct)),
+                mean_in_tenths(**{name: F.sum(name) for name in prices}).alias("price_tenths"),
+                last_order.alias("last_order_date"),
+                months_crossed(F.min("first_order"), last_order).alias("product_lifespan"),
+                months_crossed(last_order, F.lit(as_of)).alias("recency"),
+            )
         )
-        return totals.join(orders.hint("merge"), F.col(product).eqNullSafe(F.col("ordered")))
 
     attributes = ["product_name", "category", "subcategory", "cost"]
-    columns = ["customer_key", "order_number", "order_date", "sales_amount", "quantity"]
+    # What the lines of an order share comes last and together, which compresses best in a shuffle.
+    columns = ["quantity", "sales_amount", "order_date", "customer_key", "order_number"]
     sales = F.col("total_sales")
     return (
         star.per_product_key(attributes, columns, summarize)
