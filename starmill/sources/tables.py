@@ -23,6 +23,9 @@ from starmill.operators.staging import Stage, materialize, short_lived_tables
 from starmill.schemas import Columns, ddl
 from starmill.sources.folders import Folder
 
+# Every write stays on disk until it is expired, so small files are worth a little more CPU time.
+_COMPRESSION = "zstd"
+
 _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER_NAME = re.compile(
@@ -125,7 +128,8 @@ class StoredTable:
         typed = rows.selectExpr(
             *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items())
         )
-        typed.write.option(_MARK_COMPLETE, "true").parquet(self._next_folder(kind, load_id).path)
+        writer = typed.write.option(_MARK_COMPLETE, "true").option("compression", _COMPRESSION)
+        writer.parquet(self._next_folder(kind, load_id).path)
 
     def _scan(self, writes: list[Write]) -> DataFrame:
         if not writes:

@@ -99,3 +99,14 @@ def test_a_sole_writer_lists_its_folders_only_once(spark, table, frame, monkeypa
             table.append(frame((1, 1)), load_id)
             assert table.last_load() == load_id
     assert StoredTable(spark, table.path, COLUMNS).read().count() == 3
+
+
+def test_stored_rows_take_much_less_room_than_with_the_default_codec(spark, tmp_path):
+    rows = spark.range(100_000, numPartitions=1).selectExpr("int(id) AS key", "id * 3 AS value")
+    rows.write.parquet(str(tmp_path / "plain"))
+    StoredTable(spark, str(tmp_path / "stored"), COLUMNS).replace(rows, "first")
+    stored, plain = (
+        sum(file.stat().st_size for file in (tmp_path / name).rglob("*.parquet"))
+        for name in ("stored", "plain")
+    )
+    assert stored < 0.75 * plain
