@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmill.functions.text import has_leading_space, match_key
 from starmill.operators.frames import union_all, where_computed
 from starmill.operators.joins import lookup_each
+from starmill.operators.staging import materialize
 from starmill.plans.star import Star
 from starmill.schemas import Layer
 
@@ -42,9 +43,13 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def invalid_primary_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values of a column that are null or occur more than once, with their counts."""
+    """The values of a column that are null or occur more than once, with their counts.
+
+    They are found in a job of their own. Bare keys compress so well that, in a union with
+    larger shuffles, adaptive execution would give millions of them to a single task.
+    """
     counts = rows.groupBy(key).agg(F.count("*").alias("duplicate_count"))
-    return counts.where(F.col(key).isNull() | (F.col("duplicate_count") > 1))
+    return materialize(counts.where(F.col(key).isNull() | (F.col("duplicate_count") > 1)))
 
 
 def padded_rows(layer: Layer, table: str) -> DataFrame:

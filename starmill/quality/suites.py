@@ -1,8 +1,8 @@
 """The checks that follow a silver load and a gold publication, run together.
 
-A suite runs all its checks as one Spark job and stores every row that they find, as
-JSON beside the check's name. The outcome is counted from that table. A failed check
-stops nothing and changes no data.
+A suite counts keys first, runs all its other checks as one Spark job and stores every row
+that they find, as JSON beside the check's name. The outcome is counted from that table.
+A failed check stops nothing and changes no data.
 """
 
 from __future__ import annotations

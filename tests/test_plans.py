@@ -93,3 +93,10 @@ def test_generated_code_stays_small_enough_to_be_compiled(spark, small_dir, expl
     session.conf.set("spark.sql.adaptive.enabled", "false")
     code = explain(QUERIES[name](session, small_dir), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= JIT_METHOD_LIMIT
+
+
+@pytest.mark.parametrize("name", ["quality_suite_silver", "dq_customer_pk"])
+def test_keys_are_counted_apart_from_other_checks(spark, small_dir, plans_of, name):
+    jobs = re.split(r"\n(?=\w)", plans_of(QUERIES[name], spark, small_dir))
+    counting = [plan for plan in jobs if re.search(r"keys=\[cst_id\S+ functions=\[count", plan)]
+    assert counting and not any("Union" in plan for plan in counting)
