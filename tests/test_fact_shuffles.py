@@ -10,6 +10,7 @@ from starmill.schemas import GOLD
 
 JOBS = [
     "warehouse_refresh_restart",
+    "eda_columns",
 ]
 
 
@@ -18,7 +19,8 @@ def test_lines_and_each_dimension_are_shuffled_once(shuffling_spark, small_dir,
     plans, write = [], DataFrameWriter.parquet
 
     def recording_write(writer, path):
-        if writer._df.columns == list(GOLD["fact_sales"]):
+        # The checks keep orphans, which have the fact's columns, in an intermediate table.
+        if writer._df.columns == list(GOLD["fact_sales"]) and not path.endswith("/rows"):
             plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
         write(writer, path)
 
