@@ -11,6 +11,7 @@ from starmill.schemas import GOLD
 JOBS = [
     "warehouse_refresh_restart",
     "eda_columns",
+    "eda_tables",
 ]
 
 
