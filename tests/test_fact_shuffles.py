@@ -12,6 +12,7 @@ JOBS = [
     "warehouse_refresh_restart",
     "eda_columns",
     "eda_tables",
+    "publish_gold",
 ]
 
 
