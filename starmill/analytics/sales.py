@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from starmill.functions.dates import month_number, month_start
 from starmill.functions.numbers import sum_or_zero
 from starmill.functions.text import match_key
 from starmill.operators.cubes import cube_totals
-from starmill.operators.frames import where_computed
+from starmill.operators.frames import side_by_side, where_computed
 from starmill.operators.sketches import heavy_hitters
+from starmill.operators.staging import materialize
 from starmill.plans.star import Star
 
 # The percentiles of order value, and the sketch accuracy: ranks are off by 1 in this many at most.
@@ -23,17 +26,36 @@ def monthly_trend(star: Star) -> DataFrame:
 
     The windows run over one row per month. They look back by calendar month rather than
     by row, so a month without sales is a null and not the month before it.
+
+    Lines shrink to one row per customer and month before they meet the customers, and orders
+    are counted apart, so that no task sorts the lines or holds two distinct counts at once.
     """
+    month = month_start("order_date").alias("order_month")
+    sums = {"total_sales": "sales_amount", "total_quantity": "quantity"}
+
+    def summarize(lines: DataFrame, customer: str) -> DataFrame:
+        totals = (F.sum(column).alias(name) for name, column in sums.items())
+        return lines.dropna(subset="order_date").groupBy(customer, month).agg(*totals)
+
+    orders = (
+        star.lines("order_date", "order_number")
+        .dropna(subset="order_date")
+        .groupBy(month)
+        .agg(F.count_distinct("order_number").alias("total_orders"))
+    )
+    by_customer, orders = side_by_side(
+        orders.sparkSession,
+        partial(star.per_customer, ["customer_key"], ["order_date", *sums.values()], summarize),
+        partial(materialize, orders),
+    )
     monthly = (
-        star.sales("order_date", "order_number", "customer_key", "sales_amount", "quantity")
-        .where(F.col("order_date").isNotNull())
-        .groupBy(month_start("order_date").alias("order_month"))
+        by_customer.groupBy("order_month")
         .agg(
-            sum_or_zero("sales_amount").alias("total_sales"),
-            sum_or_zero("quantity").alias("total_quantity"),
-            F.count_distinct("order_number").alias("total_orders"),
-            F.count_distinct("customer_key").alias("total_customers"),
+            *(sum_or_zero(name).alias(name) for name in sums),
+            F.count("customer_key").alias("total_customers"),
         )
+        .join(orders, "order_month", "left")
+        .select("order_month", *sums, "total_orders", "total_customers")
     )
     months, sales = Window.orderBy(month_number("order_month")), F.sum("total_sales")
     return monthly.withColumns(

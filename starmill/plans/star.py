@@ -76,6 +76,10 @@ class Star(ABC):
         products = self.products(PRODUCTS.key, *attributes)
         return lookup(summary, products, PRODUCTS.key, even_rows=True)
 
+    @abstractmethod
+    def lines(self, *columns: str) -> DataFrame:
+        """Fact columns other than keys, with no join. Only the repeats of rows may differ."""
+
     @abstractmethod
     def orphans(self) -> tuple[DataFrame, int]:
         """The stored fact rows with a key that finds no dimension row, and the count of all."""
@@ -105,6 +109,9 @@ class StoredStar(Star):
     def __init__(self, gold: Layer):
         self._gold = gold
 
+    def lines(self, *columns):
+        return self._gold("fact_sales").select(*columns)
+
     def orphans(self):
         fact = marked = self.sales()
 
@@ -164,6 +171,9 @@ class DerivedStar(Star):
         self._silver = silver
         self._numbered: dict[Dimension, DataFrame] = {}
 
+    def lines(self, *columns):
+        return fact_lines(self._silver("crm_sales_details")).select(*columns)
+
     def orphans(self):
         # Keys come from the dimensions themselves, so only a null one finds no row. All other
         # rows shrink to a count on the spot, which lets one pass over the fact give both answers.

@@ -100,3 +100,7 @@ def test_keys_are_counted_apart_from_other_checks(spark, small_dir, plans_of, na
     jobs = re.split(r"\n(?=\w)", plans_of(QUERIES[name], spark, small_dir))
     counting = [plan for plan in jobs if re.search(r"keys=\[cst_id\S+ functions=\[count", plan)]
     assert counting and not any("Union" in plan for plan in counting)
+
+
+def test_the_monthly_trend_does_not_copy_lines_to_count_them(spark, small_dir, plans_of):
+    assert "Expand" not in plans_of(QUERIES["sales_trend_monthly"], spark, small_dir)
