@@ -13,6 +13,7 @@ JOBS = [
     "eda_columns",
     "eda_tables",
     "publish_gold",
+    "stream_fact_sales",
 ]
 
 
