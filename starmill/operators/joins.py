@@ -274,7 +274,7 @@ def _grid_join(
             .drop("_slice", "_before", "_after")
         )
         stride *= count
-    joined = rows.withColumn("_cell", cell).repartitionById(cells, "_cell")
+    joined = rows.select(cell.alias("_cell"), "*").repartitionById(cells, "_cell")
     for key, table in copies.items():
         dealt = table.repartitionById(cells, "_cell").hint("shuffle_hash")
         joined = joined.join(dealt, [key, "_cell"], "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.text import match_key
 from starmill.operators.joins import lookup, lookup_each
+from starmill.operators.packing import pack, unpack
 from starmill.operators.ranking import number_rows
 from starmill.plans.silver import UNKNOWN
 from starmill.schemas import GOLD, Layer
@@ -136,6 +137,9 @@ PRODUCTS = Dimension(
 # In the order of joining: customers last, so that totals per customer find their rows together.
 DIMENSIONS = (PRODUCTS, CUSTOMERS)
 
+# How many low bits of these columns tend to differ between neighbouring order lines.
+_LINE_BITS = {"order_date": 24, "shipping_date": 8, "due_date": 8, "quantity": 8, "price": 16}
+
 
 def fact_lines(sales: DataFrame) -> DataFrame:
     """Cleaned order lines under their gold names, with a join column for each dimension."""
@@ -167,4 +171,15 @@ def build_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
         PRODUCTS: PRODUCTS.linkable(products, PRODUCTS.key),
         CUSTOMERS: CUSTOMERS.linkable(customers, CUSTOMERS.key),
     }
-    return link_lines(fact_lines(sales), keys).select(*GOLD["fact_sales"])
+    # What differs from line to line comes last and together, which compresses best in a shuffle.
+    lines = fact_lines(sales).select(
+        *_LINE_BITS, _toggled_amount(), PRODUCTS.link, "order_number", CUSTOMERS.link
+    )
+    linked = unpack(link_lines(pack(lines, _LINE_BITS), keys), _LINE_BITS)
+    return linked.withColumn("sales_amount", _toggled_amount()).select(*GOLD["fact_sales"])
+
+
+def _toggled_amount() -> Column:
+    """0 where the amount is quantity times price, as most are. Applied twice, the amount itself."""
+    expected = F.coalesce(F.try_multiply("quantity", "price"), F.lit(0))
+    return F.col("sales_amount").bitwiseXOR(expected).alias("sales_amount")
