@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import ROWS_PER_TASK, is_among, key_profile, tasks_for
+from starmill.operators.packing import PACKED, pack, unpack
 
 
 def subtotals_with_distinct(
@@ -16,11 +17,13 @@ def subtotals_with_distinct(
     totals: Sequence[Column],
     distinct: Mapping[str, str],
     keys_like: DataFrame | None = None,
+    bits: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """One or more rows per key, with ``totals`` and distinct counts that add up to the key's.
 
     ``distinct`` maps each count's name to the column whose non-null values it counts. The
     ``totals`` must skip nulls and read other columns. ``keys_like`` is as in ``lookup``.
+    ``bits`` names columns other than the key to ``pack`` for the shuffle.
 
     Spark's own distinct count shuffles all totals beside each value, and hardly shrinks rows
     that mostly differ. Here a key's rows meet in one task instead. Those of a hot key go once
@@ -37,12 +40,14 @@ def subtotals_with_distinct(
         turn = counted.index(name) if name in counted else 0
         return F.when(~is_hot | (F.col("_turn") == turn), F.col(name)).alias(name)
 
-    values = [in_its_turn(name) for name in rows.columns if name != key]
+    values, bits = [name for name in rows.columns if name != key], bits or {}
     counts = [F.size(F.collect_set(column)).alias(name) for name, column in distinct.items()]
+    shared = rows.withColumn("_turn", F.explode(turns)).select(
+        F.when(is_hot, share).otherwise(0).alias("_share"), key, *map(in_its_turn, values)
+    )
+    packed = pack(shared, bits).select("_share", *values, PACKED, key)
     return (
-        rows.withColumn("_turn", F.explode(turns))
-        .select(F.when(is_hot, share).otherwise(0).alias("_share"), key, *values)
-        .repartition(tasks, key, "_share")
+        unpack(packed.repartition(tasks, key, "_share"), bits)
         .groupBy(key, "_share")
         .agg(*totals, *counts)
         .drop("_share")

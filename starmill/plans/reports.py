@@ -32,6 +32,9 @@ VIP_SALES = 5000
 HIGH_PERFORMER_SALES = 50000
 MID_PERFORMER_SALES = (10000, 49000)
 
+# How many low bits of these columns tend to differ between fact rows.
+_FACT_BITS = {"order_date": 16, "customer_key": 28, "quantity": 4, "sales_amount": 16}
+
 
 def customer_report(star: Star, as_of: date) -> DataFrame:
     """Age group, value segment, recency, totals and average spend of each buying customer.
@@ -114,7 +117,7 @@ def product_report(star: Star, as_of: date) -> DataFrame:
     def summarize(sales: DataFrame, lines: DataFrame, product: str) -> DataFrame:
         marked = sales.select(F.lit(True).alias("is_line"), "*")
         return (
-            subtotals_with_distinct(marked, product, subtotals, distinct, keys_like=lines)
+            subtotals_with_distinct(marked, product, subtotals, distinct, lines, _FACT_BITS)
             .groupBy(product)
             .agg(
                 *(F.sum(name).alias(name) for name in (*sums, *distinct)),
@@ -126,7 +129,6 @@ def product_report(star: Star, as_of: date) -> DataFrame:
         )
 
     attributes = ["product_name", "category", "subcategory", "cost"]
-    # What the lines of an order share comes last and together, which compresses best in a shuffle.
     columns = ["quantity", "sales_amount", "order_date", "customer_key", "order_number"]
     sales = F.col("total_sales")
     return (

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from starmill.defaults import AS_OF
 from starmill.operators.distinct import subtotals_with_distinct
 from starmill.operators.staging import materialize
+from starmill.plans.gold import build_fact
 from starmill.plans.queries import star_of
 from starmill.plans.reports import product_report
 from starmill.plans.star import StoredStar
 from tests.comparison import rows_of
+from tests.volumes import invented_star, largest_shuffle
 
 
 def test_subtotals_add_up_and_hot_keys_are_split(shuffling_spark):
@@ -34,3 +36,12 @@ def test_the_product_report_reads_the_fact_once(spark, small_dir):
     report = product_report(StoredStar(gold.get), AS_OF)
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == len(gold)
+
+
+def test_the_product_report_shuffles_less_than_its_plain_columns(spark, shuffling_spark):
+    sales, customers, products = invented_star(shuffling_spark)
+    fact = materialize(build_fact(sales, customers, products))
+    read = ["product_key", "quantity", "sales_amount", "order_date", "customer_key", "order_number"]
+    plain = fact.select(*read).repartition(spark.sparkContext.defaultParallelism, "product_key")
+    report = product_report(StoredStar({"fact_sales": fact, "dim_products": products}.get), AS_OF)
+    assert largest_shuffle(report) < 0.9 * largest_shuffle(plain)
