@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import ROWS_PER_TASK, is_among, key_profile, tasks_for
 from starmill.operators.packing import PACKED, pack, unpack
 
+# A task takes up to so many rows where that keeps the shuffle from spilling.
+_MOST_ROWS_PER_TASK = 4 * ROWS_PER_TASK
+
 
 def subtotals_with_distinct(
     rows: DataFrame,
@@ -32,7 +35,7 @@ def subtotals_with_distinct(
     counted = list(dict.fromkeys(distinct.values()))
     profiled = rows if keys_like is None else keys_like
     profile = key_profile(profiled, [key], always_hot=ROWS_PER_TASK // 4)
-    tasks, is_hot = tasks_for(rows.sparkSession, profile.rows), is_among(key, profile.hot[key])
+    tasks, is_hot = _task_count(rows.sparkSession, profile.rows), is_among(key, profile.hot[key])
     turns = F.sequence(F.lit(0), F.when(is_hot, len(counted) - 1).otherwise(0))
     share = F.pmod(F.get(F.array(*map(F.xxhash64, counted)), "_turn"), F.lit(tasks))
 
@@ -46,9 +49,22 @@ def subtotals_with_distinct(
         F.when(is_hot, share).otherwise(0).alias("_share"), key, *map(in_its_turn, values)
     )
     packed = pack(shared, bits).select("_share", *values, PACKED, key)
+    # Spark drops a constant share from the grouping alone, and would then shuffle a second time.
+    group = [key, "_share"] if profile.hot[key] else [key]
     return (
-        unpack(packed.repartition(tasks, key, "_share"), bits)
-        .groupBy(key, "_share")
+        unpack(packed.repartition(tasks, *group), bits)
+        .groupBy(*group)
         .agg(*totals, *counts)
         .drop("_share")
     )
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    """``tasks_for`` the rows, but within the shuffle's bypass threshold while memory allows.
+
+    Up to that many partitions, rows go straight to their shuffle files. With more, each map
+    task buffers them first, and one that reads a full split spills most and writes them twice.
+    """
+    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    fewest = tasks_for(spark, rows, _MOST_ROWS_PER_TASK)
+    return max(fewest, min(tasks_for(spark, rows), unbuffered))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmill.defaults import AS_OF
 from starmill.operators.distinct import subtotals_with_distinct
+from starmill.operators.joins import KeyProfile
 from starmill.operators.staging import materialize
 from starmill.plans.gold import build_fact
 from starmill.plans.queries import star_of
@@ -45,3 +47,12 @@ def test_the_product_report_shuffles_less_than_its_plain_columns(spark, shufflin
     plain = fact.select(*read).repartition(spark.sparkContext.defaultParallelism, "product_key")
     report = product_report(StoredStar({"fact_sales": fact, "dim_products": products}.get), AS_OF)
     assert largest_shuffle(report) < 0.9 * largest_shuffle(plain)
+
+
+@pytest.mark.parametrize(("millions", "tasks"), [(150, 150), (360, 200), (2_000, 500)])
+def test_tasks_grow_within_bounds_before_the_shuffle_buffers(spark, monkeypatch, millions, tasks):
+    profile = KeyProfile(millions * 1_000_000, {"key": []})
+    monkeypatch.setattr("starmill.operators.distinct.key_profile", lambda *_, **__: profile)
+    rows = spark.range(10).selectExpr("id % 2 AS key", "id AS buyer")
+    parts = subtotals_with_distinct(rows, "key", [], {"buyers": "buyer"})
+    assert parts.rdd.getNumPartitions() == tasks
