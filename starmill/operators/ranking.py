@@ -34,7 +34,8 @@ def number_rows(
     stored = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
         .orderBy(*order, "_origin")
-        .select(*rows.columns, F.monotonically_increasing_id().alias("_place"))
+        .select(*rows.columns, F.monotonically_increasing_id().alias("_place")),
+        compression="zstd",
     ).withColumn("_slice", F.shiftright("_place", _POSITION_BITS).cast("int"))
 
     weights = {number: F.lit(1), **{new: F.zeroifnull(old) for new, old in running_totals.items()}}

@@ -14,12 +14,13 @@ from starmill.sources.folders import Folder
 Stage = Callable[[DataFrame], DataFrame]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, store them as Parquet and return a scan of that table.
 
     The lineage is cut, the table outlives any executor, and it is cheap to measure.
+    ``compression`` names a codec to use in place of the session's.
     """
-    return _store(rows, scratch_folder(rows.sparkSession))
+    return _store(rows, scratch_folder(rows.sparkSession), compression)
 
 
 def materialize_for_now(rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
@@ -47,8 +48,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    writer = rows.write.option("compression", compression) if compression else rows.write
+    writer.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
