@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from math import ceil, inf, prod
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ ROWS_PER_TASK = 1_000_000
 _SLICE_BYTES = 40 << 20
 _ROWS_PER_CELL = 8 * ROWS_PER_TASK
 
+# Left-joins to some rows each table on its key.
+Lookup = Callable[[DataFrame, Iterable[tuple[str, DataFrame]]], DataFrame]
+
 
 class KeyProfile(NamedTuple):
     """A DataFrame's number of rows and, by column, its hot keys."""
@@ -88,6 +92,105 @@ def lookup_each(
     return joined
 
 
+class RepeatedLookup:
+    """``lookup_each`` for batch after batch, which does not shuffle the same tables again.
+
+    Large tables are dealt to the cells of a grid once and stay on the executors' disks until
+    ``release``; Spark rebuilds what a lost executor held. A batch then shuffles only its own rows
+    and the matches of its hot keys. Tables that can be broadcast, have hot keys of their own or
+    together fill no more than one slice are left to ``lookup_each``.
+    """
+
+    def __init__(self):
+        self._tables: list[tuple[str, DataFrame]] = []
+        self._sizes: dict[str, int] = {}
+        self._grids: dict[tuple[str, ...], tuple[dict[str, int], dict[str, DataFrame]]] = {}
+
+    def __call__(self, rows: DataFrame, tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+        tables = list(tables)
+        if not self._knows(tables):
+            self._measure(rows.sparkSession, tables)
+        sizes = {
+            key: self._sizes[key]
+            for key, table in tables
+            if key in self._sizes and _hash_alike(rows, table, key)
+        }
+        if sum(sizes.values()) <= _SLICE_BYTES:
+            return lookup_each(rows, tables)
+        count, hot = key_profile(rows, list(sizes))
+        grids = [_slices_for(rows.sparkSession, count, sizes)]
+        if not _copies_pay_off(rows, count, sizes, grids[0]):
+            grids = [_slices_for(rows.sparkSession, count, {key: sizes[key]}) for key in sizes]
+        joined = rows
+        for slices in grids:
+            joined = self._join(joined, *self._grid(slices), hot)
+        others = [(key, table) for key, table in tables if key not in sizes]
+        return lookup_each(joined, others, keys_like=rows)
+
+    def release(self) -> None:
+        """Free the executors' disks. Rows that were joined before can still be computed."""
+        while self._grids:
+            _, (_, kept) = self._grids.popitem()
+            for table in kept.values():
+                table.unpersist()
+
+    def _knows(self, tables: list[tuple[str, DataFrame]]) -> bool:
+        return len(tables) == len(self._tables) and all(
+            (key, table.columns) == (known_key, known.columns) and table.sameSemantics(known)
+            for (key, table), (known_key, known) in zip(tables, self._tables, strict=True)
+        )
+
+    def _measure(self, spark: SparkSession, tables: list[tuple[str, DataFrame]]) -> None:
+        keys = [key for key, _ in tables]
+
+        def size_to_keep(entry: tuple[str, DataFrame]) -> int:
+            key, table = entry
+            if keys.count(key) > 1 or fits_broadcast(table):
+                return 0
+            is_even = all(each is None for each in hot_keys(table, [key])[key])
+            return _unpacked_bytes(table) if is_even else 0
+
+        self.release()
+        sizes = zip(keys, concurrently(spark, size_to_keep, tables), strict=True)
+        self._tables, self._sizes = tables, {key: size for key, size in sizes if size}
+
+    def _grid(self, slices: dict[str, int]) -> tuple[dict[str, int], dict[str, DataFrame]]:
+        """The grid for these keys, in the slices that the first batch to need it asked for."""
+        keys, tables = tuple(slices), dict(self._tables)
+        if keys not in self._grids:
+            kept = {}
+            self._grids[keys] = slices, kept
+            for key, count in slices.items():
+                dealt = _deal_table(tables[key], key, slices, F.array(_own_slice(key, count)))
+                kept[key] = dealt.persist(StorageLevel.DISK_ONLY)
+            # The planner knows how a cached table is partitioned only once it is filled.
+            concurrently(tables[keys[0]].sparkSession, lambda table: table.count(), kept.values())
+        return self._grids[keys]
+
+    def _join(
+        self,
+        rows: DataFrame,
+        slices: dict[str, int],
+        kept: dict[str, DataFrame],
+        hot: dict[str, list],
+    ) -> DataFrame:
+        """A hot key's row finds the kept matches in the key's own slice, and copies elsewhere."""
+        joined, tables = _deal_rows(rows, slices, hot), dict(self._tables)
+        for key, count in slices.items():
+            joined = _join_in_cells(joined, kept[key], key)
+            if all(each is None for each in hot[key]):
+                continue
+            names = {name: f"_copied_{name}" for name in tables[key].columns if name != key}
+            matches = tables[key].where(is_among(key, hot[key])).withColumnsRenamed(names)
+            elsewhere = F.array_remove(_steps(count), _own_slice(key, count))
+            joined = (
+                _join_in_cells(joined, _deal_table(matches, key, slices, elsewhere), key)
+                .withColumns({name: F.coalesce(name, copy) for name, copy in names.items()})
+                .drop(*names.values())
+            )
+        return joined.drop("_cell")
+
+
 def lookup_few(
     rows: DataFrame, table: DataFrame, key: str, stage: Stage = materialize
 ) -> DataFrame:
@@ -233,22 +336,38 @@ def _grid_slices(
     rows: DataFrame, row_count: int, tables: Sequence[tuple[str, DataFrame]]
 ) -> dict[str, int] | None:
     """By key, the slices of a grid join, unless its copies outweigh the shuffles that it saves."""
-    spark, keys, kinds = rows.sparkSession, [key for key, _ in tables], dict(rows.dtypes)
-    hash_alike = all(kinds.get(key) == dict(table.dtypes)[key] for key, table in tables)
+    spark, keys = rows.sparkSession, [key for key, _ in tables]
+    hash_alike = all(_hash_alike(rows, table, key) for key, table in tables)
     if not (row_count and hash_alike and len(set(keys)) == len(keys) > 1):
         return None
+    measured = concurrently(spark, _unpacked_bytes, dict(tables).values())
+    sizes = dict(zip(keys, measured, strict=True))
+    slices = _slices_for(spark, row_count, sizes)
+    return slices if _copies_pay_off(rows, row_count, sizes, slices) else None
+
+
+def _hash_alike(rows: DataFrame, table: DataFrame, key: str) -> bool:
+    return dict(rows.dtypes).get(key) == dict(table.dtypes)[key]
+
 
-    def measure(table: DataFrame) -> int:
-        return _row_sizes(table).agg(F.sum("size")).first()[0] or 0
+def _unpacked_bytes(table: DataFrame) -> int:
+    return _row_sizes(table).agg(F.sum("size")).first()[0] or 0
 
-    sizes = dict(zip(keys, concurrently(spark, measure, dict(tables).values()), strict=True))
+
+def _slices_for(spark: SparkSession, row_count: int, sizes: dict[str, int]) -> dict[str, int]:
     slices = {key: size // _SLICE_BYTES + 1 for key, size in sizes.items()}
     largest = max(sizes, key=sizes.get)
     others = prod(slices.values()) // slices[largest]
     tasks = tasks_for(spark, row_count, _ROWS_PER_CELL)
     slices[largest] = max(slices[largest], ceil(tasks / others))
+    return slices
+
+
+def _copies_pay_off(
+    rows: DataFrame, row_count: int, sizes: dict[str, int], slices: dict[str, int]
+) -> bool:
     copies = sum(size * (prod(slices.values()) // slices[key] - 1) for key, size in sizes.items())
-    return slices if copies < (len(keys) - 1) * row_count * _fixed_bytes(rows) else None
+    return copies < (len(sizes) - 1) * row_count * _fixed_bytes(rows)
 
 
 def _grid_join(
@@ -259,28 +378,48 @@ def _grid_join(
     A row goes to the one cell that has the slices of all its keys, so it is shuffled once and
     never sorted. A hot key's rows are scattered over the slices and its matches copied to each.
     """
-    cells, stride, cell, copies = prod(slices.values()), 1, F.lit(0), {}
+    joined = _deal_rows(rows, slices, hot)
     for key, count in slices.items():
-        is_hot, own = is_among(key, hot[key]), F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
-        cell += stride * F.when(is_hot, salt(rows.columns, count)).otherwise(own)
-        lies_in = F.when(is_hot, _steps(count)).otherwise(F.array(own))
-        copies[key] = (
-            tables[key]
-            .where(F.col(key).isNotNull())
-            .withColumn("_slice", F.explode(lies_in))
-            .withColumn("_before", F.explode(_steps(stride)))
-            .withColumn("_after", F.explode(_steps(cells, stride * count)))
-            .withColumn("_cell", F.col("_before") + stride * F.col("_slice") + F.col("_after"))
-            .drop("_slice", "_before", "_after")
-        )
-        stride *= count
-    joined = rows.select(cell.alias("_cell"), "*").repartitionById(cells, "_cell")
-    for key, table in copies.items():
-        dealt = table.repartitionById(cells, "_cell").hint("shuffle_hash")
-        joined = joined.join(dealt, [key, "_cell"], "left")
+        own = F.array(_own_slice(key, count))
+        lies_in = F.when(is_among(key, hot[key]), _steps(count)).otherwise(own)
+        joined = _join_in_cells(joined, _deal_table(tables[key], key, slices, lies_in), key)
     return joined.drop("_cell")
 
 
+def _deal_rows(rows: DataFrame, slices: dict[str, int], hot: dict[str, list]) -> DataFrame:
+    cell = F.lit(0)
+    for key, count in slices.items():
+        scattered = F.when(is_among(key, hot[key]), salt(rows.columns, count))
+        cell += _stride(slices, key) * scattered.otherwise(_own_slice(key, count))
+    return rows.select(cell.alias("_cell"), "*").repartitionById(prod(slices.values()), "_cell")
+
+
+def _deal_table(table: DataFrame, key: str, slices: dict[str, int], lies_in: Column) -> DataFrame:
+    """Send each row to every cell of the slices in the array ``lies_in``."""
+    cells, stride = prod(slices.values()), _stride(slices, key)
+    return (
+        table.where(F.col(key).isNotNull())
+        .withColumn("_slice", F.explode(lies_in))
+        .withColumn("_before", F.explode(_steps(stride)))
+        .withColumn("_after", F.explode(_steps(cells, stride * slices[key])))
+        .withColumn("_cell", F.col("_before") + stride * F.col("_slice") + F.col("_after"))
+        .drop("_slice", "_before", "_after")
+        .repartitionById(cells, "_cell")
+    )
+
+
+def _join_in_cells(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return rows.join(table.hint("shuffle_hash"), [key, "_cell"], "left")
+
+
+def _own_slice(key: str, count: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+
+
+def _stride(slices: dict[str, int], key: str) -> int:
+    return prod(list(slices.values())[: list(slices).index(key)])
+
+
 def _steps(stop: int, step: int = 1) -> Column:
     return F.sequence(F.lit(0), F.lit(stop - 1), F.lit(step))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.text import match_key
-from starmill.operators.joins import lookup, lookup_each
+from starmill.operators.joins import Lookup, lookup, lookup_each
 from starmill.operators.packing import pack, unpack
 from starmill.operators.ranking import number_rows
 from starmill.plans.silver import UNKNOWN
@@ -155,17 +155,21 @@ def fact_lines(sales: DataFrame) -> DataFrame:
     )
 
 
-def link_lines(lines: DataFrame, linkable: Mapping[Dimension, DataFrame]) -> DataFrame:
+def link_lines(
+    lines: DataFrame, linkable: Mapping[Dimension, DataFrame], look_up: Lookup = lookup_each
+) -> DataFrame:
     """Join dimension columns to order lines.
 
     No line is lost: one without a match gets nulls, and one with several is repeated.
     A line takes the product's current version, whatever its order date.
     """
     tables = {dimension.link: table for dimension, table in linkable.items()}
-    return lookup_each(lines, tables.items()).drop(*tables)
+    return look_up(lines, tables.items()).drop(*tables)
 
 
-def build_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def build_fact(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, look_up: Lookup = lookup_each
+) -> DataFrame:
     """The sales fact: cleaned order lines with the keys of the two finished dimensions."""
     keys = {
         PRODUCTS: PRODUCTS.linkable(products, PRODUCTS.key),
@@ -175,7 +179,7 @@ def build_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     lines = fact_lines(sales).select(
         *_LINE_BITS, _toggled_amount(), PRODUCTS.link, "order_number", CUSTOMERS.link
     )
-    linked = unpack(link_lines(pack(lines, _LINE_BITS), keys), _LINE_BITS)
+    linked = unpack(link_lines(pack(lines, _LINE_BITS), keys, look_up), _LINE_BITS)
     return linked.withColumn("sales_amount", _toggled_amount()).select(*GOLD["fact_sales"])
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmill.functions.dates import months_crossed
 from starmill.functions.numbers import sum_or_zero
 from starmill.operators.frames import side_by_side
-from starmill.operators.joins import lookup
+from starmill.operators.joins import RepeatedLookup, lookup
 from starmill.operators.staging import short_lived_tables
 from starmill.plans.gold import PRODUCTS, build_fact
 from starmill.plans.reports import customer_segment
@@ -58,15 +58,22 @@ class RunningJob:
 
     query: StreamingQuery
     table: StoredTable
+    release: Callable[[], None] | None = None
 
     def finish(self) -> DataFrame:
         """Wait for the job to end, raising its error if it fails, and read its table."""
         try:
             self.query.awaitTermination()
         finally:
-            self.query.stop()
+            self.stop()
         return self.table.read()
 
+    def stop(self) -> None:
+        """End the job and free what it keeps on the executors between batches."""
+        self.query.stop()
+        if self.release:
+            self.release()
+
 
 def ingest_sales_files(
     spark: SparkSession, source_dir: str, location: str, interval: str | None = None
@@ -100,13 +107,19 @@ def maintain_fact(
     location: str,
     interval: str | None = None,
 ) -> RunningJob:
-    """Clean arriving order lines, give them the keys of two stored dimensions and append them."""
+    """Clean arriving order lines, give them the keys of two stored dimensions and append them.
+
+    The keys of large dimensions are shuffled once for all batches, and kept on the executors
+    until the job's ``finish`` or ``stop``.
+    """
     table = StoredTable(raw_sales.sparkSession, f"{location}/table", GOLD["fact_sales"])
+    look_up = RepeatedLookup()
 
     def store(batch: DataFrame, load_id: str) -> None:
-        table.append(build_fact(clean_sales(batch), customers, products), load_id)
+        table.append(build_fact(clean_sales(batch), customers, products, look_up), load_id)
 
-    return RunningJob(_start(raw_sales, _once(table, store), location, interval), table)
+    query = _start(raw_sales, _once(table, store), location, interval)
+    return RunningJob(query, table, look_up.release)
 
 
 def maintain_daily_revenue(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators import joins
 from tests.comparison import rows_of
+from tests.volumes import shuffled_rows
 
 
 @pytest.mark.parametrize("slice_bytes", [1 << 20, 3_000])
@@ -26,3 +27,63 @@ def test_rows_are_shuffled_once_for_two_large_tables(shuffling_spark, monkeypatc
     assert rows_of(joined) == rows_of(plain)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.25 * sum(sizes)
+
+
+@pytest.fixture
+def look_up(monkeypatch):
+    monkeypatch.setattr(joins, "_SLICE_BYTES", 6_000)
+    monkeypatch.setattr(joins, "tasks_for", lambda *_: 8)
+    repeated = joins.RepeatedLookup()
+    yield repeated
+    repeated.release()
+
+
+def items_and_buyers(spark) -> dict:
+    return {
+        "item": spark.range(330).selectExpr("string(nullif(id % 300, 4)) AS item", "-id cost"),
+        "buyer": spark.range(650).selectExpr("nullif(id % 600, 9) buyer", "nullif(id, 607) name"),
+    }
+
+
+def batch_of(spark, size: int, hot_buyer: str, hot_item: str):
+    return spark.range(size).selectExpr(
+        f"if(id % 2 = 0, {hot_buyer}, nullif(id % 701, 3)) AS buyer",
+        f"if(id % 3 = 0, {hot_item}, string(id % 401)) AS item",
+        "id AS line",
+    )
+
+
+def assert_joined_plainly(joined, rows, tables: dict) -> None:
+    for key, table in tables.items():
+        rows = rows.join(table, key, "left")
+    assert sorted(joined.dtypes) == sorted(rows.dtypes)
+    assert rows_of(joined.select(*rows.columns)) == rows_of(rows)
+
+
+def test_kept_tables_serve_batches_of_any_size_and_skew(shuffling_spark, look_up):
+    tables = items_and_buyers(shuffling_spark)
+    # A small batch is shuffled once per table, the second time with its repeated items.
+    for size, hot_buyer, hot_item, own_rows, hot_matches in [
+        (0, "7", "NULL", 0, 0),
+        (6_000, "7", "NULL", 6_000, 12),
+        (5_000, "-1", "'5'", 5_000, 8),
+        (60, "8", "'6'", 60 + 99, 28),
+    ]:
+        rows = batch_of(shuffling_spark, size, hot_buyer, hot_item)
+        joined = look_up(rows, tables.items())
+        assert shuffled_rows(joined) == own_rows + hot_matches
+        assert_joined_plainly(joined, rows, tables)
+        if size > 1_000:
+            sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+            assert max(sizes) < 0.25 * sum(sizes)
+
+
+def test_other_tables_take_the_place_of_the_kept_ones(shuffling_spark, look_up):
+    rows, tables = batch_of(shuffling_spark, 900, "7", "NULL"), items_and_buyers(shuffling_spark)
+    for changed in [
+        {},
+        {"buyer": tables["buyer"].withColumn("name", -F.col("name"))},
+        {"item": shuffling_spark.range(330).selectExpr("string(least(id, 200)) item", "id cost")},
+    ]:
+        tables |= changed
+        assert_joined_plainly(look_up(rows, tables.items()), rows, tables)

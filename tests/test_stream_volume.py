@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starmill.plans.gold import fact_lines
+from starmill.operators import joins
+from starmill.plans.gold import build_fact, fact_lines
 from starmill.schemas import BRONZE
 from starmill.sources.tables import StoredTable
 from starmill.streaming.jobs import SALES_FEED, maintain_fact
 from starmill.streaming.sources import landing_stream
-from tests.volumes import invented_star, largest_shuffle
+from tests.comparison import rows_of
+from tests.volumes import cached_tables, invented_star, largest_shuffle, shuffled_rows
 
 
 def test_fact_batches_shuffle_less_than_their_plain_lines(shuffling_spark, tmp_path, monkeypatch):
@@ -29,3 +31,28 @@ def test_fact_batches_shuffle_less_than_their_plain_lines(shuffling_spark, tmp_p
     fact = maintain_fact(stream, customers, products, str(tmp_path / "fact")).finish()
     assert (len(shuffled), fact.count()) == (2, sales.count())
     assert sum(shuffled) < 0.85 * largest_shuffle(fact_lines(sales).repartition(8, "_customer_id"))
+
+
+def test_fact_batches_share_one_shuffle_of_the_dimensions(shuffling_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "_SLICE_BYTES", 50_000)
+    monkeypatch.setattr(joins, "tasks_for", lambda *_: 4)
+    sales, customers, products = invented_star(shuffling_spark, 8_000)
+    columns, landing = BRONZE[SALES_FEED], str(tmp_path / "landing")
+    dates = {name: F.date_format(name, "yyyyMMdd") for name in columns if name.endswith("_dt")}
+    raw = sales.withColumns(dates).select(*(F.col(name).cast(columns[name]) for name in columns))
+    raw.write.parquet(landing)
+    shuffled, cached, append = [], [], StoredTable.append
+    cached_before = cached_tables(shuffling_spark)
+
+    def measuring_append(table, rows, load_id):
+        shuffled.append(shuffled_rows(rows))
+        cached.append(cached_tables(shuffling_spark) - cached_before)
+        append(table, rows, load_id)
+
+    monkeypatch.setattr(StoredTable, "append", measuring_append)
+    stream = landing_stream(shuffling_spark, landing, columns, files_per_batch=1)
+    fact = maintain_fact(stream, customers, products, str(tmp_path / "fact")).finish()
+    assert shuffled == [4_000, 4_000]
+    assert len(cached[0]) == 2 and cached[1] == cached[0]
+    assert cached_tables(shuffling_spark) <= cached_before
+    assert rows_of(fact) == rows_of(build_fact(sales, customers, products))

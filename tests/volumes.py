@@ -45,3 +45,25 @@ def largest_shuffle(rows: DataFrame) -> int:
     size = largest(execution.executedPlan())
     assert size, "The plan shuffles nothing."
     return size
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and return how many all shuffles wrote, apart from those of caches."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(total(children.apply(at)) for at in range(children.size()))
+
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return total(execution.executedPlan())
+
+
+def cached_tables(spark: SparkSession) -> set[int]:
+    """The ids of everything that the executors keep for the application."""
+    return set(spark.sparkContext._jsc.getPersistentRDDs())
